@@ -1,0 +1,42 @@
+"""A lookup join that stays balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clientele.runtime import literal_frame
+from clientele.schemas import LONG, struct
+
+ROWS_PER_SLICE = 2_000_000
+# Any key beyond this many holds under a thousandth of the rows, and joins without being split.
+MOST_HOT_KEYS = 1000
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Left-join ``facts`` to a table with one row per key, splitting the hot keys.
+
+    A first pass over the key column finds the keys, null included, with over ``rows_per_slice``
+    rows. Their rows are dealt into slices by input partition, which also parts exact copies,
+    and their lookup rows are repeated for each slice. ``facts`` must come from a scan or a
+    checkpoint, so that a retried task sees the same partition.
+    """
+    sizes = facts.groupBy(key).count().where(F.col("count") > rows_per_slice)
+    hot = sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    if not hot:
+        return facts.join(lookup, key, "left")
+
+    slices = literal_frame(
+        facts.sparkSession,
+        [(value, -(-rows // rows_per_slice)) for value, rows in hot],
+        struct(_hot_key=facts.schema[key].dataType, _slices=LONG),
+    )
+
+    def sliced(df: DataFrame, slice_no) -> DataFrame:
+        counted = df.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return counted.select(*df.columns, slice_no.alias("_slice"))
+
+    count = F.coalesce("_slices", F.lit(1))
+    dealt = sliced(facts, F.pmod(F.xxhash64(F.spark_partition_id()), count))
+    repeated = sliced(lookup, F.explode(F.sequence(F.lit(0).cast(LONG), count - 1)))
+    return dealt.join(repeated, [key, "_slice"], "left").drop("_slice")
