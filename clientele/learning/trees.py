@@ -1,0 +1,167 @@
+"""The array arithmetic that one boosting task does on one block of rows.
+
+Splits and leaf values follow the second-order objective of Chen and Guestrin (2016) for the
+logistic loss. :mod:`clientele.learning.boosting` spreads the blocks and combines their results.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+THRESHOLDS_PER_FEATURE = 64
+# A split must lower the summed loss by more than rounding noise.
+LEAST_GAIN = 1e-6
+
+
+class Settings(NamedTuple):
+    """How trees are grown. ``min_leaf_weight`` is the least summed curvature of a leaf."""
+
+    max_depth: int
+    learning_rate: float
+    l1: float
+    l2: float
+    min_leaf_weight: float
+
+    def leaf_values(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """One penalised Newton step per leaf, shortened by the learning rate."""
+        step = -self._shrunk(slope) / (curvature + self.l2 + 1e-12)
+        return (self.learning_rate * step).astype(np.float32)
+
+    def loss_drop(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Twice the loss that a full Newton step removes from a leaf."""
+        return self._shrunk(slope) ** 2 / (curvature + (self.l2 + 1e-12))
+
+    def _shrunk(self, slope: np.ndarray) -> np.ndarray:
+        return slope - np.clip(slope, -self.l1, self.l1) if self.l1 else slope
+
+
+class Tree(NamedTuple):
+    """Nodes in breadth-first order. A row above ``threshold`` goes to node ``left + 1``.
+
+    A leaf has an infinite threshold and is its own left child, so rows stay once they reach it.
+    """
+
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def single_leaf(cls) -> "Tree":
+        zero = np.zeros(1, dtype=np.intp)
+        return cls(0, zero, np.full(1, np.inf, np.float32), zero, np.zeros(1, np.float32))
+
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """The leaf of every row of a row-major matrix."""
+        cells = features.ravel()
+        row_start = np.arange(len(features)) * features.shape[1]
+        node = np.zeros(len(features), dtype=np.intp)
+        for _ in range(self.depth):
+            above = cells.take(row_start + self.feature.take(node)) > self.threshold.take(node)
+            node = self.left.take(node) + above
+        return node
+
+
+def margins(trees: Iterable[Tree], features: np.ndarray) -> np.ndarray:
+    """The log odds that ``trees`` add to each row."""
+    total = np.zeros(len(features))
+    for tree in trees:
+        total += tree.value.take(tree.leaves(features))
+    return total
+
+
+class Block(NamedTuple):
+    """Distinct feature rows, how many examples and positives each has, and its log odds."""
+
+    features: np.ndarray
+    examples: np.ndarray
+    positives: np.ndarray
+    margin: np.ndarray
+
+    def derivatives(self, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slope and curvature of each row's loss at ``margin``."""
+        chance = 0.5 + 0.5 * np.tanh(0.5 * margin)
+        return self.examples * chance - self.positives, self.examples * chance * (1 - chance)
+
+    def grow(self, count: int, settings: Settings) -> Iterator[Tree]:
+        """Grow ``count`` trees, each on the errors that the ones before it leave in this block."""
+        candidates = _Candidates(self.features)
+        margin = self.margin.copy()
+        for _ in range(count):
+            tree = _grow_tree(self.features, candidates, *self.derivatives(margin), settings)
+            margin += margins([tree], self.features)
+            yield tree
+
+    def leaf_sums(self, trees: Iterable[Tree], settings: Settings) -> np.ndarray:
+        """Summed slope and curvature per node of ``trees``, stepping through them in order."""
+        margin = self.margin.copy()
+        sums = []
+        for tree in trees:
+            leaf = tree.leaves(self.features)
+            pair = [np.bincount(leaf, part, len(tree.left)) for part in self.derivatives(margin)]
+            margin += settings.leaf_values(*pair).take(leaf)
+            sums.append(pair)
+        return np.concatenate(sums, axis=1)
+
+
+class _Candidates:
+    """Quantile thresholds of all features, numbered in one sequence.
+
+    ``slots`` holds, per row and feature, the highest candidate that the row lies above. Rows
+    above none need no slot, which spares the work for the zeros of indicator columns.
+    """
+
+    def __init__(self, features: np.ndarray):
+        ordered = np.sort(features, axis=0)
+        picks = np.linspace(0, len(features) - 1, THRESHOLDS_PER_FEATURE + 1).astype(int)
+        cuts = [np.unique(column)[:-1] for column in ordered[picks].T]
+        sizes = np.array([len(cut) for cut in cuts])
+        self.threshold = np.concatenate(cuts)
+        self.feature = np.repeat(np.arange(len(cuts)), sizes)
+        self.feature_end = sizes.cumsum()[self.feature]
+        self.count = len(self.threshold)
+        passed = np.column_stack([np.searchsorted(c, x) for c, x in zip(cuts, features.T)])
+        slots = np.where(passed > 0, sizes.cumsum() - sizes + passed - 1, self.count)
+        self.slots = np.sort(slots, axis=1)[:, : (passed > 0).sum(axis=1).max()].copy()
+
+    def sums_above(self, rows, place, width, *parts) -> Iterator[np.ndarray]:
+        """Per part, its sum over the rows above each candidate in each of ``width`` nodes."""
+        stride = self.count + 1
+        cells = (self.slots.take(rows, axis=0) + (place * stride)[:, None]).ravel()
+        for part in parts:
+            histogram = np.bincount(cells, part.repeat(self.slots.shape[1]), width * stride)
+            tail = histogram.reshape(width, stride)[:, ::-1].cumsum(axis=1)[:, ::-1]
+            yield tail[:, :-1] - tail[:, self.feature_end]
+
+
+def _grow_tree(features, candidates: _Candidates, slope, curvature, settings: Settings) -> Tree:
+    """Split all nodes of a level at once, until no split helps or the depth is reached."""
+    rows = np.arange(len(features))
+    place = np.zeros(len(rows), dtype=np.intp)
+    levels, first, width = [], 0, 1
+    while width:
+        node_slope, node_curvature = (np.bincount(place, p, width) for p in (slope, curvature))
+        feature = np.zeros(width, dtype=np.intp)
+        threshold = np.full(width, np.inf, dtype=np.float32)
+        splits = np.zeros(width, dtype=bool)
+        if len(levels) < settings.max_depth and candidates.count:
+            right = tuple(candidates.sums_above(rows, place, width, slope, curvature))
+            left = node_slope[:, None] - right[0], node_curvature[:, None] - right[1]
+            drop = settings.loss_drop(*left) + settings.loss_drop(*right)
+            drop *= np.minimum(left[1], right[1]) >= settings.min_leaf_weight
+            splits = drop.max(axis=1) - settings.loss_drop(node_slope, node_curvature) > LEAST_GAIN
+            best = drop.argmax(axis=1)[splits]
+            feature[splits] = candidates.feature[best]
+            threshold[splits] = candidates.threshold[best]
+        child = 2 * (splits.cumsum() - 1)
+        pointer = first + np.where(splits, width + child, np.arange(width))
+        value = settings.leaf_values(node_slope, node_curvature)
+        levels.append((feature, threshold, pointer, value))
+
+        going_on = splits.take(place)
+        rows, place, slope, curvature = (part[going_on] for part in (rows, place, slope, curvature))
+        place = child.take(place) + (features[rows, feature.take(place)] > threshold.take(place))
+        first, width = first + width, 2 * int(splits.sum())
+    return Tree(len(levels) - 1, *map(np.concatenate, zip(*levels)))
