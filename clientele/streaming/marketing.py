@@ -1,0 +1,63 @@
+"""A marketing outbox that follows the change log as it grows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clientele.config import PROFILE_UPDATES, MessageFormat
+from clientele.operators.outbox import batch_payloads, number_batches, with_messages
+from clientele.runtime import output_folder
+from clientele.schemas import INT, STRING, struct
+from clientele.sources.tables import Table
+from clientele.streaming.pacing import CATCH_UP, Pacing
+
+MESSAGES = struct(
+    member_id=STRING, created_on=STRING, new_rfm=STRING, message=STRING, batch_id=STRING
+)
+BATCHES = struct(batch_id=STRING, n_messages=INT, payload=STRING)
+_CHANGE = ("created_on", "member_id", "new_rfm")
+
+
+class OutboxFeed:
+    """Batches each distinct change once, however late it is repeated.
+
+    The stored ``messages`` are the memory of what has been batched. They are committed after an
+    arrival's ``batches``, which a restart rebuilds with the same ids and the same bodies.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, style: MessageFormat = PROFILE_UPDATES):
+        self.messages = Table(spark, f"{folder}/messages", MESSAGES)
+        self.batches = Table(spark, f"{folder}/batches", BATCHES)
+        self._style = style
+
+    def absorb(self, log: DataFrame, arrival_no: int) -> None:
+        part = f"arrival {arrival_no}"
+        if part in self.messages.parts:
+            return
+        changes = log.withColumnRenamed("category", "new_rfm").select(*_CHANGE)
+        numbered = number_batches(self._unseen(changes), _CHANGE, self._style.batch_size)
+        batch_id = F.concat_ws("/", F.lit(arrival_no), "batch_no")
+        messages = with_messages(numbered, self._style).withColumn("batch_id", batch_id)
+        self.batches.put(batch_payloads(messages, "batch_id"), part)
+        self.messages.put(messages, part)
+
+    def _unseen(self, changes: DataFrame) -> DataFrame:
+        """The distinct changes not stored yet. Messages lie in day order, so few are read."""
+        if not self.messages.parts:
+            return changes.distinct()
+        days = changes.agg(F.min("created_on"), F.max("created_on")).first()
+        stored = self.messages.read().where(F.col("created_on").between(*days))
+        return changes.distinct().subtract(stored.select(*_CHANGE))
+
+
+def marketing_sync_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pacing: Pacing = CATCH_UP,
+    style: MessageFormat = PROFILE_UPDATES,
+) -> DataFrame:
+    """Feed the marketing outbox from the change log as it grows, batching each change once."""
+    folder = f"{output_folder(spark, output)}/marketing_sync_stream"
+    feed = OutboxFeed(spark, folder, style)
+    pacing.run_batches(pacing.watch_table(spark, data_dir, "segment_log"), feed.absorb, folder)
+    return feed.messages.read()
