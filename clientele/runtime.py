@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each expression was built costs several calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -27,7 +27,6 @@ class FileFormat:
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,7 +37,7 @@ PARQUET = FileFormat("parquet")
 CSV = FileFormat(
     "csv",
     # Records may span lines, so a reader cannot split a file; files are kept short instead.
-    {**_CSV_DIALECT, "maxRecordsPerFile": "2000000"},
+    {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "2000000"},
     {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": _NO_TEXT},
 )
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
