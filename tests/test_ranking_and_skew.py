@@ -1,0 +1,50 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from clientele.operators.ranking import number_rows, preview, rank_within
+from clientele.operators.skew import lookup_join
+from tests.support import rows_of, session_settings
+
+UNCOALESCED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def test_rows_are_numbered_across_partitions_in_code_point_order(spark):
+    ids = spark.range(1000).select(F.col("id").cast("string"))
+    with session_settings(spark, UNCOALESCED):
+        numbered = number_rows(ids, ["id"])
+    assert numbered.rdd.getNumPartitions() > 1
+    assert dict(numbered.collect()) == {id_: n for n, id_ in enumerate(sorted(map(str, range(1000))))}
+
+
+def test_no_rows_can_be_numbered(spark):
+    assert number_rows(spark.range(0), ["id"]).collect() == []
+
+
+def test_ranks_restart_in_groups_that_span_partitions(spark):
+    rows = spark.range(300).withColumn("group", F.least(F.col("id") % 10, F.lit(2)))
+    with session_settings(spark, UNCOALESCED):
+        ranked = rank_within(rows, "group", [F.desc("id")], "rank").collect()
+    for group in range(3):
+        members = sorted((row for row in ranked if row.group == group), reverse=True)
+        assert [row.rank for row in members] == list(range(1, len(members) + 1))
+
+
+def test_preview_takes_the_first_rows_by_key(spark):
+    assert [row.id for row in preview(spark.range(99, 0, -1), ["id"]).collect()] == [1, 2, 3, 4, 5]
+
+
+def test_a_hot_key_is_split_and_the_join_stays_whole(spark):
+    key = F.when(F.col("id") % 4 < 2, 7).when(F.col("id") % 4 == 2, F.col("id") % 500)
+    facts = spark.range(0, 6400, numPartitions=64).select(key.alias("key"))
+    lookup = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    with session_settings(spark, UNCOALESCED):
+        joined = lookup_join(facts, lookup, "key", rows_per_slice=100)
+        assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+        placed = joined.select("key", "value", F.spark_partition_id().alias("task")).collect()
+    for hot in (7, None):
+        tasks = Counter(row.task for row in placed if row.key == hot)
+        assert max(tasks.values()) < tasks.total() / 2
