@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientele.config import LONG_TENURE_LABEL, TENURE_LABELS
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def snapshot_date(run_date: date) -> date:
@@ -24,7 +24,7 @@ def days_from(first: date, last: date) -> list[date]:
 
 def parse_day(text: str) -> Column:
     """The day in a text column; null unless it is a real one, written exactly ``yyyy-MM-dd``."""
-    return F.when(F.col(text).rlike(_ISO_DAY), F.col(text).try_cast("date"))
+    return F.when(F.col(text).rlike(ISO_DAY), F.col(text).try_cast("date"))
 
 
 def month_of(day: str) -> Column:

@@ -36,3 +36,14 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     ]
     counts = confusion_counts(predictions, ["split"])
     return counts.select("split", F.inline(F.array(*cells)), "accuracy")
+
+
+def calibration(predictions: DataFrame, bands: int) -> DataFrame:
+    """Per band of predicted probability, from 0, the churn that was expected and that was seen."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return predictions.groupBy(band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("label").alias("n_churned"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("churn_rate"),
+    )

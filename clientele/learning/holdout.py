@@ -69,7 +69,8 @@ class Holdout:
         self.refusals = unseen_levels(encoded, key)
 
         self._sizes = Counter()
-        for refused, split, outcome, n in encoded.groupBy("refused", "split", "label").count().take(8):
+        groups = encoded.groupBy("refused", "split", "label").count()
+        for refused, split, outcome, n in groups.collect():
             self._sizes["refused" if refused else split, outcome] += n
         if not (self._sizes["train", 0] and self._sizes["train", 1]):
             raise ValueError("the training rows must hold both labels")

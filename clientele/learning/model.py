@@ -46,7 +46,8 @@ class ChurnModel:
         """
         encoded = self.encoder.transform(customers)
         scored = self.predict(encoded.withColumn("features", array_to_vector("features")))
-        results = [F.when(~F.col("refused"), F.col(c)).alias(c) for c in ("probability", "prediction")]
+        accepted = ~F.col("refused")
+        results = [F.when(accepted, F.col(c)).alias(c) for c in ("probability", "prediction")]
         return scored.select(column(key), "refused", *results, "unseen")
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -29,10 +29,13 @@ def project_segment_mix(
 
 
 def _rate_matrix(movements: DataFrame) -> DataFrame:
-    """Cells of ``origin, category, rate``. One extra cell per segment carries its size ``today``."""
+    """Cells of ``origin, category, rate``. An extra cell per segment holds its size ``today``."""
     leaving = F.sum("n_members").over(Window.partitionBy("origin"))
     seen = movements.dropna(subset="origin").select(
-        "origin", "category", (F.col("n_members") / leaving).alias("rate"), F.lit(0.0).alias("today")
+        "origin",
+        "category",
+        (F.col("n_members") / leaving).alias("rate"),
+        F.lit(0.0).alias("today"),
     )
     sizes = movements.groupBy("category").agg(F.sum("n_members").cast(DOUBLE).alias("today"))
     origins = seen.select(F.col("origin").alias("category"), F.lit(0.0).alias("rate")).distinct()

@@ -50,6 +50,12 @@ def with_previous(rows: DataFrame) -> DataFrame:
     return entries(rows).withColumns(neighbours).withColumn("logged", is_logged())
 
 
+def previous_per_member(rows: DataFrame) -> DataFrame:
+    """The second-newest entry of each member who has one."""
+    newest = with_previous(rows).where(F.col("is_newest") & F.col("previous_on").isNotNull())
+    return newest.select("member_id", *PREVIOUS.values()).toDF("member_id", *PREVIOUS)
+
+
 def pending_changes(rows: DataFrame) -> DataFrame:
     """The newest entries that belong in the log, of ``kind`` ``first_seen`` or ``changed``."""
     kind = F.when(F.col("previous_on").isNull(), "first_seen").otherwise("changed")

@@ -75,7 +75,8 @@ def single_status_metrics(
         return totals.join(eligible, "member_id", "semi")
     # With further keys, a shared account still has very many rows after grouping.
     marked = eligible.select("member_id", F.lit(True).alias("_eligible"))
-    return lookup_join(materialize(totals), marked, "member_id").where("_eligible").drop("_eligible")
+    joined = lookup_join(materialize(totals), marked, "member_id")
+    return joined.where("_eligible").drop("_eligible")
 
 
 def metrics_by_view(
@@ -123,7 +124,8 @@ def metrics_by_day(
         .select("member_id", "signup_date", "ineligible", "increments", days)
         .withColumn("step", F.try_element_at("increments", "day"))
     )
-    so_far = Window.partitionBy("member_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    by_day = Window.partitionBy("member_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day = F.col("day")
     totals = calendar.withColumns(
         {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions.values import column, nan_as_null, zero_if_null
 from clientele.runtime import literal_frame
-from clientele.schemas import DOUBLE, STRING, struct
+from clientele.schemas import DOUBLE, INT, STRING, struct
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -91,32 +91,19 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def sketch_columns(df: DataFrame) -> DataFrame:
     """Each column's rows, nulls and estimated distinct values. Only sketches are shuffled."""
-
-    def summary(name: str) -> Column:
-        value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            sketch.alias("sketch"),
-        )
-
-    # Merging in two steps keeps the sketches of very many tasks from meeting in a single one.
-    merge_group = F.spark_partition_id() % 256
-    summaries = df.groupBy(merge_group).agg(F.array(*map(summary, df.columns)).alias("columns"))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in map(column, df.columns)]
     totals = (
-        summaries.select(F.inline("columns"))
-        .groupBy("column_name")
+        df.select(F.posexplode(F.array(*hashes)).alias("column_no", "hash"))
+        .groupBy("column_no")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_missing").alias("n_missing"),
-            zero_if_null(estimate).alias("approx_distinct"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count("hash")).alias("n_missing"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("approx_distinct"),
         )
     )
-    names = literal_frame(df.sparkSession, zip(df.columns), struct(column_name=STRING))
-    return names.join(totals, "column_name", "left").fillna(0)
+    layout = struct(column_no=INT, column_name=STRING)
+    names = literal_frame(df.sparkSession, enumerate(df.columns), layout)
+    return names.join(totals, "column_no", "left").drop("column_no").fillna(0)
 
 
 def duplicate_groups(df: DataFrame, key: str) -> DataFrame:

@@ -47,10 +47,13 @@ def _order_tests(rules: PurchaseRules) -> dict[str, Column]:
 
 def _member_tests(as_of: date, rules: PurchaseRules) -> dict[str, Column]:
     kind = F.col("member_type")
-    any_kind = rules.member_type is None
+    if rules.member_type is None:
+        admitted = kind != rules.excluded_member_type
+    else:
+        admitted = kind == rules.member_type
     return {
         "blocked": ~F.col("member_id").isin(list(rules.blocked_ids)),
-        "member_type": kind != rules.excluded_member_type if any_kind else kind == rules.member_type,
+        "member_type": admitted,
         "flagged": F.col("is_flagged") == 0,
         "signup": F.col("signup_date") <= F.lit(as_of),
     }

@@ -73,7 +73,7 @@ def quantile_cuts_by(
 
     found: dict[tuple, Decimal] = {}
     work = [(_Search(s, _ranks(counts[s], percents)), buckets) for s, buckets in histograms.items()]
-    while searches := [rest for search, buckets in work for rest in _narrow(search, buckets, found)]:
+    while searches := [rest for step in work for rest in _narrow(*step, found)]:
         work = zip(searches, _divide(values, searches))
 
     def cuts(series: tuple) -> Cuts:

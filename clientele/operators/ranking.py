@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions.values import constant
+from clientele.operators.skew import lookup_join
 from clientele.runtime import materialize
 
+BROADCAST_GROUPS = 10_000
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order.
@@ -37,11 +40,14 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
 
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each of a few large groups from 1. ``group`` must not be null."""
+    """Number the rows of each group from 1, however large it is. ``group`` must not be null."""
     numbered = number_rows(df, [group, *order], "_overall")
-    starts = numbered.groupBy(group).agg(F.min("_overall").alias("_start"))
-    rank = F.col("_overall") - F.col("_start") + 1
-    return numbered.join(starts, group).select(*df.columns, rank.alias(name))
+    starts = materialize(numbered.groupBy(group).agg(F.min("_overall").alias("_start")))
+    if starts.count() <= BROADCAST_GROUPS:
+        joined = numbered.join(F.broadcast(starts), group)
+    else:
+        joined = lookup_join(numbered, starts, group)
+    return joined.select(*df.columns, (F.col("_overall") - F.col("_start") + 1).alias(name))
 
 
 def paginate(df: DataFrame, key: str, page_size: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """A lookup join that stays balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.runtime import literal_frame
 from clientele.schemas import LONG, struct
 
-ROWS_PER_SLICE = 2_000_000
+ROWS_PER_SLICE = 250_000
+MOST_SLICES = 50_000
 # Any key beyond this many holds under a thousandth of the rows, and joins without being split.
 MOST_HOT_KEYS = 1000
 
@@ -28,11 +31,11 @@ def lookup_join(
 
     slices = literal_frame(
         facts.sparkSession,
-        [(value, -(-rows // rows_per_slice)) for value, rows in hot],
+        [(value, min(math.ceil(rows / rows_per_slice), MOST_SLICES)) for value, rows in hot],
         struct(_hot_key=facts.schema[key].dataType, _slices=LONG),
     )
 
-    def sliced(df: DataFrame, slice_no) -> DataFrame:
+    def sliced(df: DataFrame, slice_no: Column) -> DataFrame:
         counted = df.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return counted.select(*df.columns, slice_no.alias("_slice"))
 

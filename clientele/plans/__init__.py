@@ -2,5 +2,6 @@
 
 A job that stores something also takes ``output``. Given the same folder again it resumes or
 replaces its earlier work; given none it takes a new folder under ``spark.checkpoint.dir``.
+Each module lists its jobs in ``JOBS``, which is what the command line offers.
 The ``*_sql`` modules state the same results in DuckDB SQL, as an independent check.
 """

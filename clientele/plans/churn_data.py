@@ -11,6 +11,7 @@ from clientele.learning.features import numeric_scaling, one_hot_levels, unseen_
 from clientele.learning.holdout import encode_customers
 from clientele.learning.splits import SEED, TEST_SHARE, binary_label, is_held_out, split_of
 from clientele.operators import profiling
+from clientele.operators.ranking import preview
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import CUSTOMERS
 from clientele.sources.inputs import scan_files, scan_table
@@ -49,6 +50,11 @@ def churn_workbook_ingest(
     return customers
 
 
+def churn_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """Show the customers with the lowest ids, for a first look at the table."""
+    return preview(profiling.without_nan(read_customers(spark, data_dir)), [KEY], rows)
+
+
 def churn_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each column's role, missing values and number of distinct values."""
     return profiling.column_profile(read_customers(spark, data_dir).drop(KEY))
@@ -93,6 +99,26 @@ def churn_holdout_split(
     return labelled.select(KEY, LABEL, _split(test_share, seed).alias("split"))
 
 
+def churn_holdout_overlap(
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Count, per label, the test rows that have a twin among the training rows.
+
+    A model can get those right from memory, so their share bounds how much duplicate customers
+    flatter the test accuracy.
+    """
+    labelled = churn_merge_synonyms(spark, data_dir).where(F.col(LABEL).isin(0, 1))
+    held_out = is_held_out(KEY, test_share, seed)
+    profiles = labelled.groupBy(*labelled.drop(KEY).columns).agg(
+        F.count_if(held_out).alias("tested"), F.bool_or(~held_out).alias("trained_on")
+    )
+    overlap = profiles.groupBy(LABEL).agg(
+        F.sum("tested").alias("test_rows"),
+        F.sum(F.when(F.col("trained_on"), F.col("tested")).otherwise(0)).alias("seen_in_training"),
+    )
+    return overlap.withColumn("share", F.try_divide("seen_in_training", "test_rows"))
+
+
 def churn_one_hot_levels(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -132,3 +158,18 @@ def churn_feature_matrix(
         lambda: encoder.save(spark, f"{folder}/encoder"),
     )
     return matrix
+
+
+JOBS = (
+    churn_workbook_ingest,
+    churn_preview,
+    churn_column_profile,
+    churn_categorical_levels,
+    churn_duplicate_report,
+    churn_merge_synonyms,
+    churn_holdout_split,
+    churn_holdout_overlap,
+    churn_one_hot_levels,
+    churn_numeric_scaling,
+    churn_feature_matrix,
+)

@@ -29,6 +29,16 @@ _SPLIT = f"""(
 
 HOLDOUT_SPLIT = f"SELECT customer_id, churn, split FROM {_SPLIT} WHERE split <> 'unlabelled'"
 
+HOLDOUT_OVERLAP = f"""
+    SELECT churn, count(*) FILTER (split = 'test') AS test_rows,
+           count(*) FILTER (split = 'test' AND has_twin) AS seen_in_training,
+           seen_in_training / nullif(test_rows, 0) AS share
+    FROM (SELECT *, bool_or(split = 'train') OVER (PARTITION BY {", ".join(CUSTOMERS.names[1:])})
+          AS has_twin FROM {_SPLIT} WHERE split <> 'unlabelled')
+    GROUP BY churn"""
+
+PREVIEW = f"SELECT * FROM {_RAW} ORDER BY customer_id LIMIT 5"
+
 COLUMN_PROFILE = f"WITH raw AS {_RAW} " + _for_each(
     CUSTOMERS.names[1:],
     """SELECT '{name}' AS column_name,

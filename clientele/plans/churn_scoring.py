@@ -80,3 +80,6 @@ def retention_priority_list(
     ranked = rank_within(at_risk, "category", [F.desc("revenue_at_risk"), "member_id"], "risk_rank")
     priorities = Table(spark, f"{folder}/retention_priorities", sorted_by=["risk_rank"])
     return priorities.replace(ranked, F.col("category")).read()
+
+
+JOBS = (churn_batch_scoring, retention_priority_list)

@@ -14,7 +14,8 @@ from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import scan_files, scan_table
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
-from clientele.sources.tables import DailyTable, Table
+from clientele.sources.tables import Table
+from clientele.stores.history import SegmentHistory
 
 logger = logging.getLogger(__name__)
 
@@ -43,14 +44,14 @@ def snapshot_publish(
     The table starts as a copy of ``segment_snapshots``. A rerun replaces that day's rows only.
     """
     folder = output_folder(spark, output)
-    state = DailyTable(spark, f"{folder}/state")
+    history = SegmentHistory(spark, folder)
     exported, _ = in_parallel(
         spark,
         lambda: export_snapshot(rfm_segments(spark, data_dir, as_of, folder, rules), as_of, folder),
-        lambda: state.adopt(scan_table(spark, data_dir, "segment_snapshots")),
+        lambda: history.adopt_state(scan_table(spark, data_dir, "segment_snapshots")),
     )
-    state.put_day(exported, as_of.isoformat())
-    stored = state.read()
+    history.load(exported, as_of)
+    stored = history.state.read()
     census = stored.groupBy("created_on", "category").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("rfm_score") == UNSCORED).alias("n_unscored")
     )
@@ -127,3 +128,6 @@ def load_snapshot_files(files: DataFrame, folder: str) -> DataFrame:
     stored = records.put(accepted_records(checked), load).read()
     logger.info("snapshot_records holds %d rows after %s", stored.count(), load)
     return stored
+
+
+JOBS = (snapshot_publish, snapshot_jsonl_export, member_metrics_paged_export, snapshot_csv_load)

@@ -83,3 +83,14 @@ def revenue_by_segment_at_order(
         )
         .withColumn("order_month", month_of("order_month"))
     )
+
+
+JOBS = (
+    segment_periods,
+    segment_state_as_of,
+    segment_daily_headcount,
+    segment_transition_matrix,
+    segment_dwell_times,
+    segment_mix_forecast,
+    revenue_by_segment_at_order,
+)

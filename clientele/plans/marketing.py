@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clientele.config import LAST_LOGGED_DAY, PROFILE_UPDATES, MessageFormat
-from clientele.operators.outbox import Sender, net_changes, with_messages
+from clientele.operators.outbox import Sender, daily_delta, net_changes, with_messages
 from clientele.runtime import output_folder
 from clientele.sources.inputs import scan_table
 from clientele.sources.senders import DryRunSender
@@ -19,6 +19,13 @@ LAST_SYNCED_DAY = date(2021, 12, 4)
 VENDOR_UPDATES = MessageFormat(vendor_code="abc")
 
 
+def segment_daily_delta(
+    spark: SparkSession, data_dir: str, day: date = LAST_LOGGED_DAY
+) -> DataFrame:
+    """List who was logged on one day and into which segment, for systems that take a table."""
+    return daily_delta(scan_table(spark, data_dir, "segment_log"), day)
+
+
 def marketing_sync_outbox(
     spark: SparkSession,
     data_dir: str,
@@ -64,3 +71,11 @@ def marketing_sync_catch_up(
     """After an outage, store one message for each member whose segment changed on balance."""
     changes = net_changes(scan_table(spark, data_dir, "segment_log"), synced_until, day)
     return store(with_messages(changes, style), f"{output_folder(spark, output)}/catch_up_outbox")
+
+
+JOBS = (
+    segment_daily_delta,
+    marketing_sync_outbox,
+    marketing_sync_delivery,
+    marketing_sync_catch_up,
+)

@@ -2,6 +2,10 @@
 
 from clientele.plans.common_sql import entries, message, segment_on
 
+SEGMENT_DAILY_DELTA = f"""
+    SELECT member_id, category AS new_rfm
+    FROM {entries("segment_log", "created_on = '2021-12-18'")}"""
+
 OUTBOX_BATCHES = f"""
     SELECT batch_no, count(*)::INT AS n_messages,
            '[' || string_agg({message("category")}, ',' ORDER BY member_id) || ']' AS payload

@@ -134,3 +134,6 @@ def _snapshots_with_changes(
     before = F.lag("category").over(Window.partitionBy("member_id").orderBy("created_on"))
     changes = rows.withColumn("logged", ~F.col("category").eqNullSafe(before))
     return changes.where(F.col("created_on") > eve)
+
+
+JOBS = (daily_segmentation_run, segment_backfill)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import AS_OF, METRICS, PURCHASES, UNSCORED, PurchaseRules
+from clientele.functions.dates import ISO_DAY
 from clientele.functions.scores import segment_of
 from clientele.functions.values import money_total, zero_if_null
 from clientele.operators.metrics import metrics_by_view, repeated_orders
@@ -15,9 +16,23 @@ from clientele.operators.quantiles import quantile_cuts
 from clientele.operators.scoring import cut_points, score_columns
 from clientele.runtime import literal_frame, materialize, output_folder
 from clientele.schemas import STRING, struct
-from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table
+from clientele.sources.inputs import read_order_book, read_segment_rules, run_sql, scan_table
 from clientele.sources.tables import store
 
+_DAILY_ORDER_VOLUME = """
+    SELECT order_day, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
+           count_if(to_date(loaded_at) > order_day) AS n_late_rows,
+           CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS amount
+    FROM (SELECT *, try_cast(order_date AS DATE) AS order_day FROM {member_orders}
+          WHERE order_date RLIKE :iso_day AND order_date <= CAST(:as_of AS STRING))
+    WHERE order_day IS NOT NULL
+    GROUP BY order_day"""
+
+
+def daily_order_volume(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Total each day's order rows, and those loaded too late for that night, to spot thin loads."""
+    return run_sql(spark, data_dir, _DAILY_ORDER_VOLUME, {"as_of": as_of, "iso_day": ISO_DAY})
+
 
 def order_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every order column in one pass: exact missing counts, estimated distinct counts."""
@@ -37,7 +52,10 @@ def order_qualification_audit(
     their reason in ``faulty_orders``.
     """
     judged = judge_orders(read_order_book(spark, data_dir), as_of, rules)
-    faulty = judged.where(F.col("reason").isin("invalid_date", "unknown_member"))
+    is_faulty = F.col("reason").isin("invalid_date", "unknown_member")
+    fault = F.when(is_faulty, F.struct(*judged.columns)).alias("fault")
+    judged = materialize(judged.select("reason", "order_id", "member_id", "amount", fault))
+    faulty = judged.where(is_faulty).select("fault.*")
     store(faulty, f"{output_folder(spark, output)}/faulty_orders")
     totals = judged.groupBy("reason").agg(
         F.count("*").alias("n_rows"),
@@ -81,3 +99,12 @@ def late_order_restatement(
         .withColumns(categories)
         .select("member_id", *scores, *categories, late_rows)
     )
+
+
+JOBS = (
+    order_profile_approx,
+    daily_order_volume,
+    order_qualification_audit,
+    repeated_order_impact,
+    late_order_restatement,
+)

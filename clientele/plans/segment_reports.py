@@ -137,3 +137,12 @@ def churn_rate_by_segment(
             money_total(F.when(left, F.col("revenue"))).alias("churned_revenue"),
         )
     )
+
+
+JOBS = (
+    segment_value_summary,
+    segment_rule_coverage,
+    non_purchaser_audience,
+    segment_purchase_backtest,
+    churn_rate_by_segment,
+)

@@ -167,3 +167,15 @@ def consumer_segmentation_run(
     path = f"{output_folder(spark, output)}/consumer_segments"
     export = Table(spark, path, file_format=JSON_LINES)
     return export.replace(scored.select(*keys, *METRICS, "rfm_score", "category")).read()
+
+
+JOBS = (
+    rfm_segments,
+    member_rfm_metrics,
+    rfm_quintile_cuts,
+    rfm_cuts_approx,
+    rfm_segments_approx,
+    rfm_scores_from_csv,
+    single_status_member_metrics,
+    consumer_segmentation_run,
+)

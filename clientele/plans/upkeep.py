@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import AS_OF, LAST_LOGGED_DAY, LAST_SNAPSHOT_DAY, PURCHASES, PurchaseRules
-from clientele.operators.history import latest_per_member, pending_changes, reconcile, with_previous
+from clientele.operators.history import (
+    pending_changes,
+    previous_per_member,
+    reconcile,
+    with_previous,
+)
 from clientele.operators.qualification import qualifying_orders
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import SNAPSHOT, STRING, struct
@@ -53,10 +58,10 @@ def segment_state_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the state table, grown by daily loads, with the newest row of each member."""
-    state = DailyTable(spark, f"{output_folder(spark, output)}/state")
-    state.adopt(scan_table(spark, data_dir, "segment_snapshots"))
-    state.table.replace(latest_per_member(state.read()), "compacted")
-    return state.read()
+    history = SegmentHistory(spark, output_folder(spark, output))
+    history.adopt_state(scan_table(spark, data_dir, "segment_snapshots"))
+    history.compact()
+    return history.state.read().select(*SNAPSHOT.names)
 
 
 def pending_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +69,11 @@ def pending_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_changes(scan_table(spark, data_dir, "segment_snapshots"))
 
 
+def segment_previous_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each member's second-newest state row: what to fall back on after a bad load."""
+    return previous_per_member(scan_table(spark, data_dir, "segment_snapshots"))
+
+
 def state_log_reconciliation(
     spark: SparkSession, data_dir: str, until: date = LAST_LOGGED_DAY
 ) -> DataFrame:
@@ -99,3 +109,14 @@ def member_metrics_upsert(
     for delivery_no, (after, before) in enumerate(zip(begun, not_ended), start=1):
         running.merge(delivery_no, orders.where(after & before), eligible)
     return running.metrics.read()
+
+
+JOBS = (
+    segment_history_refresh,
+    segment_history_replay,
+    segment_state_compaction,
+    pending_segment_changes,
+    segment_previous_state,
+    state_log_reconciliation,
+    member_metrics_upsert,
+)

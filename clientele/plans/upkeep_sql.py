@@ -28,6 +28,10 @@ PENDING_SEGMENT_CHANGES = f"""
            previous_category, previous_score, previous_on
     FROM {_LOGGED_ENTRIES} WHERE next_on IS NULL"""
 
+PREVIOUS_STATE = f"""
+    SELECT * FROM {entries("segment_snapshots")}
+    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY created_on DESC) = 2"""
+
 COMPACTED_STATE = f"SELECT * FROM {newest('segment_snapshots')}"
 
 STATE_LOG_DISAGREEMENTS = f"""

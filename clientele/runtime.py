@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -59,15 +58,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the length of a ``with`` block."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

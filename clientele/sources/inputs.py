@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clientele.config import STANDARD_SEGMENTS
 from clientele.operators.qualification import OrderBook
-from clientele.runtime import literal_frame
+from clientele.runtime import in_parallel, literal_frame
 from clientele.schemas import INPUT_TABLES, require_columns
 from clientele.sources.folders import Folder
 
@@ -48,7 +49,7 @@ def named_files(files: DataFrame) -> DataFrame:
 def read_order_book(spark: SparkSession, data_dir: str) -> OrderBook:
     """The members, their orders and the block list."""
     names = ("members", "member_orders", "blocked_members")
-    return OrderBook(*(scan_table(spark, data_dir, name) for name in names))
+    return OrderBook(*in_parallel(spark, *(partial(scan_table, spark, data_dir, n) for n in names)))
 
 
 def read_segment_rules(spark: SparkSession, data_dir: str) -> dict[str, str]:

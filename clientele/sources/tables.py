@@ -90,7 +90,7 @@ class Table:
     def put(
         self, df: DataFrame, part: str | Column, covers: Iterable[str] = (), **notes
     ) -> "Table":
-        """Add or replace parts and keep the others. A part in ``covers`` without rows is emptied."""
+        """Add or replace parts. Those in ``covers`` that get no rows are emptied; others stay."""
         base = self._current()
         kept = base["parts"] | dict.fromkeys(covers)
         return self._commit({**base, "parts": kept}, df, part, notes)

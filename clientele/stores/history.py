@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators.history import refresh_history
+from clientele.operators.history import latest_per_member, refresh_history
 from clientele.runtime import materialize
 from clientele.schemas import BOOLEAN, SNAPSHOT, STRING, struct
 from clientele.sources.tables import DailyTable
@@ -24,9 +24,11 @@ class SegmentHistory:
         self.state = DailyTable(spark, f"{folder}/state", STATE)
         self.log = DailyTable(spark, f"{folder}/log")
 
-    def adopt_state(self, rows: DataFrame, before: date) -> None:
-        """Start from the rows dated before a day, unless there is a state already."""
-        self.state.adopt(rows.where(F.col("created_on") < before.isoformat()).to(STATE))
+    def adopt_state(self, rows: DataFrame, before: date | None = None) -> None:
+        """Start from ``rows``, or those dated before a day, unless there is a state already."""
+        if before is not None:
+            rows = rows.where(F.col("created_on") < before.isoformat())
+        self.state.adopt(rows.to(STATE))
 
     def is_applied(self, day: date) -> bool:
         """Whether ``day`` is the last day applied. Raises if a later one is."""
@@ -54,3 +56,7 @@ class SegmentHistory:
         refreshed = materialize(refresh_history(state.where(F.col("created_on") < text), snapshot))
         self.log.put_day(refreshed.where("logged"), text)
         self.state.table.replace(refreshed, "compacted", applied_day=text)
+
+    def compact(self) -> None:
+        """Reduce the state to each member's newest row, without logging anything."""
+        self.state.table.replace(latest_per_member(self.state.read()), "compacted")

@@ -33,3 +33,6 @@ def churn_scoring_stream(
     pacing.run(sink.partitionBy("refused"), folder)
     stored = spark.read.schema(scored.schema).parquet(f"{folder}/predictions")
     return stored.select(*scored.columns).drop("unseen")
+
+
+JOBS = (churn_scoring_stream,)

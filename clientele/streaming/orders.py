@@ -101,3 +101,6 @@ def live_segments_stream(
 
     pacing.run_batches(pacing.watch_table(spark, data_dir, "member_orders"), absorb, folder)
     return live.read()
+
+
+JOBS = (order_metrics_stream, live_segments_stream)

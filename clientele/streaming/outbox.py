@@ -61,3 +61,6 @@ def marketing_sync_stream(
     feed = OutboxFeed(spark, folder, style)
     pacing.run_batches(pacing.watch_table(spark, data_dir, "segment_log"), feed.absorb, folder)
     return feed.messages.read()
+
+
+JOBS = (marketing_sync_stream,)

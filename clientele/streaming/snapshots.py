@@ -112,3 +112,6 @@ def snapshot_file_stream(
         stream = pacing.watch_files(spark, files, "*.csv")
     pacing.run_batches(stream, absorb, folder)
     return state.read()
+
+
+JOBS = (segment_change_stream, snapshot_file_stream)

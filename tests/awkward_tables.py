@@ -28,7 +28,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "segment_log": _history(draw, _log_days(), 1100),
         "churn_customers": [_customer(draw, customer_id) for customer_id in range(-5, 300)],
     }
-    tables["churn_customers"] += [(1000 + n, *tables["churn_customers"][n % 3][1:]) for n in range(5)]
+    customers = tables["churn_customers"]
+    customers += [(1000 + n, *customers[n % 3][1:]) for n in range(5)]
     for name, rows in tables.items():
         files = 3 if len(rows) > 100 else 1
         for file_no in range(files):

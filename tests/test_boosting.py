@@ -104,7 +104,8 @@ def test_fewer_distinct_rows_than_blocks(spark):
 @pytest.mark.parametrize("labels, majority", [([0, 1], 0), ([1, 1, 0], 1)])
 def test_a_rate_of_zero_predicts_the_majority(spark, labels, majority):
     rows = examples(spark, [[label] for label in labels], labels)
-    assert {row.prediction for row in BoostedTrees(stepSize=0).fit(rows).transform(rows).collect()} == {majority}
+    scored = BoostedTrees(stepSize=0).fit(rows).transform(rows)
+    assert {row.prediction for row in scored.collect()} == {majority}
 
 
 @pytest.mark.parametrize("labels", [[1, 1], [0, 1, 2]])

@@ -74,13 +74,15 @@ def assert_counts_add_up(row) -> None:
 def test_tree_models(spark, tables, output, usable, majority_errors, job, error_share, settings):
     rows = job(spark, tables, output).collect()
     assert in_order(row[:3] for row in rows) == in_order(row[:3] for row in usable)
-    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows)
+    assert all(0 <= row.probability <= 1 for row in rows)
+    assert all(row.prediction == (row.probability > 0.5) for row in rows)
     assert errors(rows, "test") <= error_share * majority_errors
     assert errors(rows, "train") <= 0.05 * sum(row.split == "train" for row in rows)
 
     model = ChurnModel.load(spark, f"{output}/model")
     assert settings.items() <= model.settings.items()
-    reloaded = {row[0]: row.probability for row in model.score(read_customers(spark, tables)).collect()}
+    scored = model.score(read_customers(spark, tables))
+    reloaded = dict(scored.select("customer_id", "probability").collect())
     assert all(reloaded[row.customer_id] == row.probability for row in rows)
 
 
@@ -109,7 +111,8 @@ def test_logistic_weights_reach_the_minimum_found_by_newtons_method(spark, scale
 def test_confusion_matrices_of_the_default_classifier(spark, tables, usable, majority_errors):
     cells = churn_models.churn_train_evaluate(spark, tables).collect()
     assert len(cells) == 8
-    assert {(c.split, c.actual): c.actual_rows for c in cells} == Counter(row[1:3] for row in usable)
+    sizes = {(cell.split, cell.actual): cell.actual_rows for cell in cells}
+    assert sizes == Counter(row[1:3] for row in usable)
     wrong = sum(c.n_rows for c in cells if c.split == "test" and c.actual != c.predicted)
     assert wrong <= 0.8 * majority_errors
 
@@ -117,11 +120,14 @@ def test_confusion_matrices_of_the_default_classifier(spark, tables, usable, maj
 @pytest.mark.parametrize("classifier", [GBTClassifier, LinearSVC])
 def test_any_classifier_label_and_test_share(spark, awkward_dir, output, classifier):
     customers = read_customers(spark, awkward_dir).withColumnRenamed("churn", "left")
-    _, predictions = churn_models.train_and_save(customers, classifier(maxIter=3), output, "left", 0.5)
+    _, predictions = churn_models.train_and_save(
+        customers, classifier(maxIter=3), output, label="left", test_share=0.5
+    )
     assert 0.35 < predictions.where("split = 'test'").count() / predictions.count() < 0.65
     reloaded = ChurnModel.load(spark, f"{output}/model").score(customers.where("left IN (0, 1)"))
     columns = "customer_id", "probability", "prediction"
-    assert rows_of(reloaded.where("NOT refused").select(*columns)) == rows_of(predictions.select(*columns))
+    accepted = reloaded.where("NOT refused")
+    assert rows_of(accepted.select(*columns)) == rows_of(predictions.select(*columns))
     refused = Table(spark, f"{output}/refused_rows").read()
     assert refused.count() == reloaded.where("refused").count() > 0
 
@@ -129,7 +135,7 @@ def test_any_classifier_label_and_test_share(spark, awkward_dir, output, classif
 def test_test_rows_never_affect_a_fit(spark, awkward_dir):
     customers, held_out = read_customers(spark, awkward_dir), is_held_out("customer_id")
     spoilt = customers.withColumns(
-        {name: F.when(held_out, 1 - F.col(name)).otherwise(F.col(name)) for name in ("churn", "tenure")}
+        {c: F.when(held_out, 1 - F.col(c)).otherwise(F.col(c)) for c in ("churn", "tenure")}
     )
     first, second = (Holdout(rows).fit(boosted_model(trees=5)) for rows in (customers, spoilt))
     assert rows_of(first.score(customers)) == rows_of(second.score(customers))
@@ -172,6 +178,14 @@ def test_every_column_breaks_down_the_same_errors(spark, tables, majority_errors
     assert len(totals) == 5 and fn + tp == majority_errors and fp + fn <= 0.4 * majority_errors
 
 
+def test_probabilities_hold_up_on_the_test_rows(spark, tables, majority_errors):
+    bands = churn_models.churn_calibration(spark, tables).collect()
+    assert all(row.band <= 10 * row.mean_probability <= row.band + 1 for row in bands)
+    assert sum(row.n_churned for row in bands) == majority_errors
+    misjudged = sum(abs(row.mean_probability - row.churn_rate) * row.n_rows for row in bands)
+    assert misjudged <= 0.05 * sum(row.n_rows for row in bands)
+
+
 @pytest.mark.parametrize(
     "job, grid",
     [
@@ -198,7 +212,7 @@ def test_tuning_chains_its_stages_and_a_restart_skips_finished_trials(
     with stop_before_commit("model"):
         churn_tuning.churn_tuning_run(spark, tables, output=output)
     fits, fit_blocks = [], BoostedTrees.fit_blocks
-    monkeypatch.setattr(BoostedTrees, "fit_blocks", lambda *call: fits.append(1) or fit_blocks(*call))
+    monkeypatch.setattr(BoostedTrees, "fit_blocks", lambda *on: fits.append(on) or fit_blocks(*on))
     trials = sorted(churn_tuning.churn_tuning_run(spark, tables, output=output).collect())
     assert len(fits) == 1 and Counter(row.stage for row in trials) == {1: 13, 2: 10, 3: 20}
 
@@ -207,7 +221,8 @@ def test_tuning_chains_its_stages_and_a_restart_skips_finished_trials(
     assert all(row.learning_rate == second.learning_rate for row in trials if row.stage == 3)
     model = ChurnModel.load(spark, f"{output}/model")
     assert len(model.classifier.trees) == final.n_trees
-    predicted = {row[0]: row.prediction for row in model.score(read_customers(spark, tables)).collect()}
+    scored = model.score(read_customers(spark, tables))
+    predicted = dict(scored.select("customer_id", "prediction").collect())
     hits = [predicted[key] == label for key, split, label, _ in usable if split == "test"]
     assert sum(hits) / len(hits) == final.accuracy and hits.count(False) <= 0.5 * majority_errors
 
@@ -218,7 +233,8 @@ def test_the_study_from_workbooks(spark, output):
     for row in rows:
         assert_counts_add_up(row)
         assert row.fp + row.fn <= 0.8 * row.n_churned
-    profile = {path.name: Table(spark, str(path)).read() for path in Path(output, "profile").iterdir()}
+    folders = Path(output, "profile").iterdir()
+    profile = {folder.name: Table(spark, str(folder)).read() for folder in folders}
     assert (profile["preview"].count(), profile["columns"].count()) == (5, 16)
     assert profile["duplicates"].first().has_duplicates and not profile["levels"].isEmpty()
     assert len(ChurnModel.load(spark, f"{output}/model").classifier.trees) == 400
@@ -235,7 +251,8 @@ def test_batch_scoring_refuses_unseen_levels_and_a_rerun_replaces_it(
     quarantine = Table(spark, f"{output}/refused_customers").read().collect()
     assert {row[0] for row in quarantine} == {row[0] for row in rows if row.refused} != set()
     with pytest.raises(SchemaError, match="tenure is missing"):
-        churn_scoring.score_customers(read_customers(spark, tables).drop("tenure"), saved_model, output)
+        incomplete = read_customers(spark, tables).drop("tenure")
+        churn_scoring.score_customers(incomplete, saved_model, output)
 
 
 def test_streamed_scores_equal_batch_scores(spark, tables, data_dir, output, saved_model):

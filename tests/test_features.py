@@ -96,7 +96,8 @@ def test_missing_values_and_signed_zeros_do_not_tell_rows_apart(spark):
 
 def test_estimated_distinct_counts_are_within_five_percent(spark):
     tables = sample_tables("sf0.1")
-    profile = {row[0]: row[1:] for row in order_quality.order_profile_approx(spark, tables).collect()}
+    found = order_quality.order_profile_approx(spark, tables)
+    profile = {row[0]: row[1:] for row in found.collect()}
     assert set(profile) == set(ORDERS.names)
     for name, (n_rows, n_missing, estimate) in profile.items():
         counts = f"SELECT count(*), count({name}), count(DISTINCT {name}) FROM member_orders"

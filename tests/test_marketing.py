@@ -29,7 +29,8 @@ def test_the_short_last_batch_is_kept(spark, count, sizes):
 
 @pytest.mark.parametrize("category", [None, 'a "b" \\ /\n\té😀\u2028\x7f\x01\x1f'])
 def test_a_payload_is_compact_json_with_only_the_required_escapes(spark, category):
-    (batch,) = sync_outbox(changes(spark, 1, category), DAY, MessageFormat(vendor_code="v")).collect()
+    style = MessageFormat(vendor_code="v")
+    (batch,) = sync_outbox(changes(spark, 1, category), DAY, style).collect()
     value = {"userId": "m000", "attributes": {"RFM Category": category}}
     update = {"vendorCode": "v", "identifier": "m000", "key": "profileSync", "value": value}
     assert json.loads(batch.payload) == [update]

@@ -59,7 +59,8 @@ def test_scoring_needs_no_shuffle_join_or_python(plan_of):
 def test_copies_shrink_before_the_shuffle_and_nothing_meets_in_one_task(plan_of, job):
     plan = plan_of(job)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
-    assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop", "Python"))
+    for step in ("SinglePartition", "Cartesian", "NestedLoop", "Python"):
+        assert step not in plan
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -17,7 +17,7 @@ def test_rows_are_numbered_across_partitions_in_code_point_order(spark):
     with session_settings(spark, UNCOALESCED):
         numbered = number_rows(ids, ["id"])
     assert numbered.rdd.getNumPartitions() > 1
-    assert dict(numbered.collect()) == {id_: n for n, id_ in enumerate(sorted(map(str, range(1000))))}
+    assert sorted(numbered.collect()) == list(zip(sorted(map(str, range(1000))), range(1000)))
 
 
 def test_no_rows_can_be_numbered(spark):

@@ -22,10 +22,7 @@ from clientele.plans import (
     upkeep,
     upkeep_sql,
 )
-from clientele.streaming import marketing as marketing_streams
-from clientele.streaming import orders as order_streams
-from clientele.streaming import snapshots as snapshot_streams
-from clientele.streaming import streams_sql
+from clientele.streaming import orders, outbox, snapshots, streams_sql
 from tests.support import assert_matches_sql
 
 SQL_BY_JOB = {
@@ -40,6 +37,7 @@ SQL_BY_JOB = {
     segment_reports.non_purchaser_audience: segment_reports_sql.NON_PURCHASER_AUDIENCE,
     segment_reports.segment_purchase_backtest: segment_reports_sql.SEGMENT_PURCHASE_BACKTEST,
     segment_reports.churn_rate_by_segment: segment_reports_sql.CHURN_RATE_BY_SEGMENT,
+    order_quality.daily_order_volume: order_quality_sql.DAILY_ORDER_VOLUME,
     order_quality.order_qualification_audit: order_quality_sql.ORDER_QUALIFICATION_AUDIT,
     order_quality.repeated_order_impact: order_quality_sql.REPEATED_ORDER_IMPACT,
     order_quality.late_order_restatement: order_quality_sql.LATE_ORDER_RESTATEMENT,
@@ -52,6 +50,7 @@ SQL_BY_JOB = {
     upkeep.segment_history_replay: upkeep_sql.REPLAYED_LOG,
     upkeep.segment_state_compaction: upkeep_sql.COMPACTED_STATE,
     upkeep.pending_segment_changes: upkeep_sql.PENDING_SEGMENT_CHANGES,
+    upkeep.segment_previous_state: upkeep_sql.PREVIOUS_STATE,
     upkeep.state_log_reconciliation: upkeep_sql.STATE_LOG_DISAGREEMENTS,
     upkeep.member_metrics_upsert: upkeep_sql.MERGED_MEMBER_METRICS,
     log_reports.segment_periods: log_reports_sql.SEGMENT_PERIODS,
@@ -61,18 +60,21 @@ SQL_BY_JOB = {
     log_reports.segment_dwell_times: log_reports_sql.SEGMENT_DWELL_TIMES,
     log_reports.segment_mix_forecast: log_reports_sql.SEGMENT_MIX_FORECAST,
     log_reports.revenue_by_segment_at_order: log_reports_sql.REVENUE_BY_SEGMENT_AT_ORDER,
+    marketing.segment_daily_delta: marketing_sql.SEGMENT_DAILY_DELTA,
     marketing.marketing_sync_outbox: marketing_sql.OUTBOX_BATCHES,
     marketing.marketing_sync_delivery: marketing_sql.OUTAGE_DRILL_RECEIPTS,
     marketing.marketing_sync_catch_up: marketing_sql.CATCH_UP_MESSAGES,
-    order_streams.order_metrics_stream: streams_sql.ORDER_METRICS,
-    order_streams.live_segments_stream: streams_sql.LIVE_SEGMENTS,
-    snapshot_streams.segment_change_stream: streams_sql.SEGMENT_CHANGES,
-    marketing_streams.marketing_sync_stream: streams_sql.OUTBOX_MESSAGES,
+    orders.order_metrics_stream: streams_sql.ORDER_METRICS,
+    orders.live_segments_stream: streams_sql.LIVE_SEGMENTS,
+    snapshots.segment_change_stream: streams_sql.SEGMENT_CHANGES,
+    outbox.marketing_sync_stream: streams_sql.OUTBOX_MESSAGES,
+    churn_data.churn_preview: churn_data_sql.PREVIEW,
     churn_data.churn_column_profile: churn_data_sql.COLUMN_PROFILE,
     churn_data.churn_categorical_levels: churn_data_sql.CATEGORICAL_LEVELS,
     churn_data.churn_duplicate_report: churn_data_sql.DUPLICATE_GROUPS,
     churn_data.churn_merge_synonyms: churn_data_sql.MERGED_CUSTOMERS,
     churn_data.churn_holdout_split: churn_data_sql.HOLDOUT_SPLIT,
+    churn_data.churn_holdout_overlap: churn_data_sql.HOLDOUT_OVERLAP,
     churn_data.churn_one_hot_levels: churn_data_sql.ONE_HOT_LEVELS,
     churn_data.churn_numeric_scaling: churn_data_sql.NUMERIC_SCALING,
     churn_data.churn_feature_matrix: churn_data_sql.FEATURE_MATRIX,

@@ -35,11 +35,13 @@ def shop(data_dir, members, orders, blocked=()):
 
 
 def evaluate(spark, kind, name, values, expression):
-    return [row[0] for row in literal_frame(spark, zip(values), struct(**{name: kind})).select(expression).collect()]
+    table = literal_frame(spark, zip(values), struct(**{name: kind}))
+    return [row[0] for row in table.select(expression).collect()]
 
 
 def test_only_real_days_in_iso_form_are_parsed(spark):
-    bad = ["2021-02-29", "2021-2-01", "2021-02-01 ", "2021-02-01\n", "٢٠٢١-02-01", "0000-01-01", None]
+    bad = ["2021-02-29", "2021-2-01", "2021-02-01 ", "2021-02-01\n", "0000-01-01", None]
+    bad.append("\N{FULLWIDTH DIGIT TWO}021-02-01")
     parsed = evaluate(spark, STRING, "text", ["2020-02-29", *bad], parse_day("text"))
     assert parsed == [date(2020, 2, 29)] + [None] * len(bad)
 
@@ -114,7 +116,8 @@ def test_purchasers_without_a_rule_can_get_a_label_of_their_own(spark, awkward_d
 def test_segments_of_the_sample_tables(spark):
     tables = sample_tables("sf0.01")
     assert read_segment_rules(spark, tables) == STANDARD_SEGMENTS
-    assert_matches_sql(segmentation.rfm_segments(spark, tables), segmentation_sql.RFM_SEGMENTS, tables)
+    segments = segmentation.rfm_segments(spark, tables)
+    assert_matches_sql(segments, segmentation_sql.RFM_SEGMENTS, tables)
 
 
 def test_approximate_segments_follow_the_stored_cuts(spark, output):
@@ -142,15 +145,17 @@ def test_approximate_segments_follow_the_stored_cuts(spark, output):
 def test_scoring_from_a_given_extract_reads_no_orders(spark, tmp_path):
     extract = tmp_path / "metrics.csv"
     lines = [f"00{n},{10 * n}.05,{n + 1},{10 * n}" for n in range(6)]
-    extract.write_text("\r\n".join(["member_id,total_payable_amount,order_count,diff_in_date", *lines]))
+    header = "member_id,total_payable_amount,order_count,diff_in_date"
+    extract.write_text("\r\n".join([header, *lines]))
     scored = segmentation.rfm_scores_from_csv(spark, "nowhere", extract=str(extract))
     assert rows_of(scored.select("member_id", "rfm_score")) == [
-        ("000", "155"), ("001", "155"), ("002", "244"), ("003", "333"), ("004", "422"), ("005", "511"),
+        (f"00{n}", code) for n, code in enumerate(["155", "155", "244", "333", "422", "511"])
     ]
 
 
 def test_inputs_with_a_wrong_schema_are_refused(spark, data_dir):
-    spark.sql("SELECT 1 AS member_id, 'x' AS member_type").write.parquet(f"{data_dir}/members.parquet")
+    members = spark.sql("SELECT 1 AS member_id, 'x' AS member_type")
+    members.write.parquet(f"{data_dir}/members.parquet")
     with pytest.raises(SchemaError, match="member_id is int, not string; is_flagged is missing"):
         scan_table(spark, data_dir, "members")
 

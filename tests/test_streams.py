@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from clientele.plans import upkeep_sql
+from clientele.plans.common_sql import valid_day
 from clientele.schemas import SNAPSHOT
 from clientele.sources.tables import Table
 from clientele.streaming import streams_sql
-from clientele.streaming.marketing import OutboxFeed, marketing_sync_stream
 from clientele.streaming.orders import live_segments_stream, order_metrics_stream
+from clientele.streaming.outbox import OutboxFeed, marketing_sync_stream
 from clientele.streaming.pacing import Pacing
 from clientele.streaming.snapshots import ChangeTracker, segment_change_stream, snapshot_file_stream
 from tests.csv_by_hand import expected_records
@@ -21,17 +22,21 @@ FILE_BY_FILE = Pacing(files_per_batch=1)
 HEADER = "member_id,category,rfm_score,created_on\n"
 
 
-def test_order_metrics_survive_a_stop_within_an_arrival(spark, awkward_dir, output, stop_before_commit):
+def test_order_metrics_survive_a_stop_within_an_arrival(
+    spark, awkward_dir, output, stop_before_commit
+):
     with stop_before_commit("metrics", version=2):
         order_metrics_stream(spark, awkward_dir, output=output, pacing=FILE_BY_FILE)
     metrics = order_metrics_stream(spark, awkward_dir, output=output, pacing=FILE_BY_FILE)
     assert_matches_sql(metrics, streams_sql.ORDER_METRICS, awkward_dir)
-    undated = "SELECT * FROM member_orders WHERE TRY_CAST(order_date AS DATE)::TEXT = order_date IS NOT TRUE"
+    undated = f"SELECT * FROM member_orders WHERE {valid_day('order_date')} IS NULL"
     quarantine = Table(spark, f"{output}/order_metrics_stream/quarantined_orders").read()
     assert assert_matches_sql(quarantine.drop("reason"), undated, awkward_dir)
 
 
-def test_live_segments_survive_a_stop_after_the_metrics(spark, awkward_dir, output, stop_before_commit):
+def test_live_segments_survive_a_stop_after_the_metrics(
+    spark, awkward_dir, output, stop_before_commit
+):
     with stop_before_commit("segments", version=2):
         live_segments_stream(spark, awkward_dir, output=output, pacing=FILE_BY_FILE)
     segments = live_segments_stream(spark, awkward_dir, output=output, pacing=FILE_BY_FILE)
@@ -61,7 +66,8 @@ def test_more_of_a_day_can_retract_a_change_but_an_older_day_is_set_aside(spark,
     late = ("other", "A", "111", "2021-12-19")
     add_file(data_dir, "segment_snapshots", [("m", "A", "111", "2021-12-20"), late])
     assert rows_of(segment_change_stream(spark, data_dir, output)) == [first]
-    assert rows_of(ChangeTracker(spark, f"{output}/segment_change_stream").late_rows.read()) == [late]
+    tracker = ChangeTracker(spark, f"{output}/segment_change_stream")
+    assert rows_of(tracker.late_rows.read()) == [late]
 
 
 def test_each_change_is_batched_once_and_batches_never_change(
@@ -78,7 +84,8 @@ def test_each_change_is_batched_once_and_batches_never_change(
     batches = rows_of(feed.batches.read())
     assert written_early < set(batches)
     assert {name: size for name, size, _ in batches} == Counter(row.batch_id for row in messages)
-    assert max(size for _, size, _ in batches) == 10 and sum(size < 10 for _, size, _ in batches) <= 3
+    sizes = [size for _, size, _ in batches]
+    assert max(sizes) == 10 and sum(size < 10 for size in sizes) <= 3
     bodies = {name: json.loads(payload) for name, _, payload in batches}
     assert all(json.loads(row.message) in bodies[row.batch_id] for row in messages)
 

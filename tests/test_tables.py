@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from clientele.runtime import literal_frame
 from clientele.schemas import INT, SNAPSHOT, STRING, struct
@@ -50,7 +49,7 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, output):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output, stop_before_commit):
     table = Table(spark, f"{output}/numbers").replace(spark.range(3))
     with pytest.raises(Exception, match="midway"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("midway"))))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('midway')) AS id"))
     with stop_before_commit("numbers"):
         table.replace(spark.range(9))
     assert Table(spark, f"{output}/numbers").read().count() == 3
@@ -72,7 +71,8 @@ def test_the_second_of_two_competing_writers_fails(spark, output):
 
 def test_replacing_a_day_hides_its_adopted_rows_only(spark, output):
     log = DailyTable(spark, output)
-    log.adopt(snapshot(spark, ("a", "2021-01-01"), ("b", "2021-01-02"), ("c", "2021-01-03"), ("d", "")))
+    days = ("2021-01-01", "2021-01-02", "2021-01-03", "")
+    log.adopt(snapshot(spark, *zip("abcd", days)))
     log.adopt(snapshot(spark, ("ignored", "2021-01-01")))
     log.put_day(snapshot(spark, ("x", "2021-01-02")), "2021-01-02")
     log.put_days(snapshot(spark), covers=["2021-01-03"])

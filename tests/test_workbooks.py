@@ -44,15 +44,18 @@ def workbook(rows: dict[int, list], tabs: int = 2, inline: bool = False) -> byte
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     data = "".join(
-        f'<row r="{no}">' + "".join(cell(f"{chr(65 + i)}{no}", v) for i, v in enumerate(row)) + "</row>"
+        f'<row r="{no}">' + "".join(map(cell, (f"{c}{no}" for c in "ABCDEFGH"), row)) + "</row>"
         for no, row in rows.items()
     )
     sheets = "".join(f'<sheet name="tab {n}" r:id="link{n}"/>' for n in range(tabs))
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">'
+        f"<sheets>{sheets}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "sheet2.xml"), ("worksheet", "/xl/data.xml"), ("sharedStrings", "text.xml")
+            ("worksheet", "sheet2.xml"),
+            ("worksheet", "/xl/data.xml"),
+            ("sharedStrings", "text.xml"),
         ),
         "xl/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
         "xl/data.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>',
@@ -85,7 +88,7 @@ def test_columns_are_found_by_name_and_text_is_kept_as_it_is(spark):
 
 
 def test_bad_rows_and_files_get_a_reason(spark):
-    rows = [SHEET.names, [1, "a", "2.5", 1], [2, 7], [3, "a", 1, 1.5], [4, "a", 1, 2**31], [None, "a"]]
+    rows = [SHEET.names, [1, "a", "2.5"], [2, 7], [3, "a", 1, 1.5], [4, "a", 1, 2**31], [None, "a"]]
     rows += [[2**63], [Number("1E-30")], [], [-(2**63), None, None, -(2**31)]]
     sound = workbook(dict(enumerate(rows, start=1)))
     found = read(spark, rows=sound, cut=sound[:-40], one_tab=workbook({}, tabs=1), null=None)
@@ -131,7 +134,8 @@ def rows_by_pattern(name: str, content: bytes | None) -> list[tuple]:
     sheet = {}
     cell = r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(?:<v>|<is><t.*?>)(.*?)</[vt]>'
     for letters, row_no, kind, text in re.findall(cell, parts[f"xl/{target}"], re.S):
-        value = (unescape(shared[int(text)] if kind == "s" else text) or None) if kind else float(text)
+        written = unescape(shared[int(text)] if kind == "s" else text)
+        value = (written or None) if kind else float(written)
         sheet.setdefault(int(row_no), {})[letters] = value
     place = {title: letters for letters, title in reversed(sheet.pop(1).items())}
 
@@ -152,5 +156,5 @@ def rows_by_pattern(name: str, content: bytes | None) -> list[tuple]:
 def test_the_sample_workbooks(spark):
     tables = sample_tables("sf0.1")
     files = pq.read_table(f"{tables}/churn_workbooks.parquet").to_pylist()
-    expected = [row for file in files for row in rows_by_pattern(file["file_name"], file["content"])]
+    expected = [row for file in files for row in rows_by_pattern(*file.values())]
     assert expected and rows_of(churn_workbook_ingest(spark, tables)) == in_order(expected)
