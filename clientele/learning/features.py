@@ -125,10 +125,13 @@ class FeatureEncoder:
         indicators = map(_indicators, map(F.col, places), map(len, self.levels.values()))
         numbers = F.array(*map(self._standardised, self.scales)).cast("array<double>")
         all_places = F.array(*places).cast("array<int>")
-        unseen = F.filter(level_cells(list(self.levels)), lambda _, no: all_places[no] == 0)
+        unseen = (
+            F.when(F.col(place) == 0, level_cells([name])).otherwise(F.array())
+            for place, name in zip(places, self.levels)
+        )
         added = {
             "features": F.concat(*indicators, numbers),
-            "unseen": unseen,
+            "unseen": F.concat(level_cells([]), *unseen),
             "refused": F.array_contains(all_places, 0),
         }
         return rows.withColumns(places).withColumns(added).drop(*places)

@@ -23,26 +23,30 @@ ROWS_PER_TASK = 25_000
 _FOLD_RESULTS = struct(classifier=STRING, fold=INT, n_refused=LONG, n_scored=LONG, n_correct=LONG)
 
 
-def encode_customers(
+def fit_encoder(
     customers: DataFrame,
-    key: str = "customer_id",
-    label: str = "churn",
-    held_out: Column | None = None,
+    key: str,
+    label: str,
+    held_out: Column,
     synonyms: Mapping[str, str] = SYNONYMS,
-) -> tuple[FeatureEncoder, DataFrame]:
-    """An encoder fitted on the training rows, and all rows with ``split``, ``label`` and features.
+) -> FeatureEncoder:
+    """Learn every column but ``key`` and ``label`` from the labelled rows not ``held_out``."""
+    train = customers.where(binary_label(label).isNotNull() & ~held_out)
+    return FeatureEncoder.fit(train.drop(key, label), synonyms)
 
-    Every column but ``key`` and ``label`` is a feature. ``held_out`` marks the test rows; by
-    default they are a fifth of all keys.
-    """
+
+def with_split(rows: DataFrame, label: str, held_out: Column) -> DataFrame:
+    """Add ``split``, and ``label`` as 0, 1 or null."""
     outcome = binary_label(label)
-    split = split_of(outcome, is_held_out(key) if held_out is None else held_out)
-    encoder = FeatureEncoder.fit(customers.where(split == "train").drop(key, label), synonyms)
-    return encoder, encoder.transform(customers).withColumns({"split": split, "label": outcome})
+    return rows.withColumns({"split": split_of(outcome, held_out), "label": outcome})
 
 
 class Holdout:
-    """The labelled rows of ``encode_customers``, materialized. Test rows never affect a fit."""
+    """The labelled rows of a table, encoded and materialized. Test rows never affect a fit.
+
+    ``held_out`` marks the test rows; by default they are a fifth of all keys. ``rows`` holds
+    those that can be used, and ``refusals`` the unseen levels of the others.
+    """
 
     def __init__(
         self,
@@ -53,18 +57,20 @@ class Holdout:
         synonyms: Mapping[str, str] = SYNONYMS,
         needs_test_rows: bool = True,
     ):
-        labelled = customers.where(binary_label(label).isNotNull())
-        self.encoder, encoded = encode_customers(labelled, key, label, held_out, synonyms)
-        encoded = encoded.select(
-            column(key),
-            "split",
-            "label",
-            "refused",
-            "unseen",
-            array_to_vector("features").alias("features"),
-            *map(column, self.encoder.levels),
+        held_out = is_held_out(key) if held_out is None else held_out
+        labelled = customers.where(column(label).isin(0, 1))
+        self.encoder, size = in_parallel(
+            customers.sparkSession,
+            lambda: fit_encoder(labelled, key, label, held_out, synonyms),
+            labelled.count,
+        )
+        rows = self.encoder.transform(spread(labelled, key, 2 + size // ROWS_PER_TASK))
+        encoded = materialize(
+            with_split(rows, label, held_out).select(
+                *map(column, (key, "split", "label", "refused", "unseen", *self.encoder.levels)),
+                array_to_vector("features").alias("features"),
+            )
         )
-        encoded = materialize(spread(encoded, key, 2 + labelled.count() // ROWS_PER_TASK))
         self.rows = encoded.where(~F.col("refused")).drop("refused", "unseen")
         self.refusals = unseen_levels(encoded, key)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clientele.config import SYNONYMS
 from clientele.learning.features import numeric_scaling, one_hot_levels, unseen_levels
-from clientele.learning.holdout import encode_customers
+from clientele.learning.holdout import fit_encoder, with_split
 from clientele.learning.splits import SEED, TEST_SHARE, binary_label, is_held_out, split_of
 from clientele.operators import profiling
 from clientele.operators.ranking import preview
@@ -149,7 +149,9 @@ def churn_feature_matrix(
     A customer with a level unseen in training gets no vector, and is listed in ``refused_rows``.
     """
     customers, folder = read_customers(spark, data_dir), output_folder(spark, output)
-    encoder, rows = encode_customers(customers, KEY, LABEL, is_held_out(KEY, test_share, seed))
+    held_out = is_held_out(KEY, test_share, seed)
+    encoder = fit_encoder(customers, KEY, LABEL, held_out)
+    rows = with_split(encoder.transform(customers), LABEL, held_out)
     features = F.when(~F.col("refused"), F.col("features")).alias("features")
     matrix, _, _ = in_parallel(
         spark,

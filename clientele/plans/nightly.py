@@ -37,48 +37,81 @@ def daily_segmentation_run(
     run_date: date = RUN_DATE,
     output: str | None = None,
     sender: Sender = DryRunSender(),
-    on_complete: Callable[[dict], None] | None = None,
+    on_complete: Callable[[date], None] | None = None,
     rules: PurchaseRules = PURCHASES,
     style: MessageFormat = PROFILE_UPDATES,
 ) -> DataFrame:
     """Segment all members as of yesterday, update state and log, and tell marketing the changes.
 
     On the first night, state and log start from ``segment_snapshots`` and ``segment_log`` where
-    those exist. The run can be stopped anywhere and started again. Only once every batch is
-    accepted does it write ``completed/DAY.json`` and call ``on_complete``, for example to ping
-    a monitor. Returns the new state, with ``logged`` true for the day's changes.
+    those exist. The run can be stopped anywhere: the next one, on the same date or a later one,
+    first finishes what was begun. A day is sent only after all batches of earlier days are
+    accepted, so an old update never overtakes a newer one. ``on_complete``, which may ping a
+    monitor, is called last, and only if nothing is left to send. Returns the new state, with
+    ``logged`` true for the day's changes.
     """
     day, folder = snapshot_date(run_date), output_folder(spark, output)
     history, outbox = SegmentHistory(spark, folder), MarketingOutbox(spark, folder)
-
-    if not history.is_applied(day):
-        old_state = scan_table_if_any(spark, data_dir, "segment_snapshots")
-        old_log = scan_table_if_any(spark, data_dir, "segment_log")
-        exported, _, _ = in_parallel(
-            spark,
-            lambda: export_snapshot(rfm_segments(spark, data_dir, day, folder, rules), day, folder),
-            lambda: history.adopt_state(old_state, before=day),
-            lambda: history.log.adopt(old_log),
-        )
-        snapshot = history.load(exported, day)
-        logger.info("the state holds %d rows after loading %s", history.state.read().count(), day)
-        history.apply(snapshot, day)
-
-    outbox.fill(history.log.read([day.isoformat()]), day, style)
-    outbox.deliver(day, sender)
-    if refused := outbox.outstanding(day).count():
-        logger.warning("%d batches of %s were refused; run again to resend them", refused, day)
-    else:
-        _signal_completion(Folder(spark, folder), day, on_complete)
+    history.refuse_if_stale(day)
+    journal = _Journal(spark, folder)
+    open_days = journal.begin(day)
+
+    for open_day in open_days:
+        if history.applied_day < open_day:
+            _segment_into(history, spark, data_dir, open_day, folder, rules)
+    for open_day in open_days:
+        outbox.fill(history.log.read([open_day.isoformat()]), open_day, style)
+        if refused := outbox.deliver(open_day, sender):
+            logger.warning("%d batches of %s were refused and wait for a rerun", refused, open_day)
+            break
+        journal.complete(open_day)
+    if on_complete and not refused:
+        on_complete(day)
     return history.state.read().select(*SNAPSHOT.names, "logged")
 
 
-def _signal_completion(folder: Folder, day: date, on_complete: Callable | None) -> None:
-    marker, summary = f"completed/{day}.json", {"day": day.isoformat()}
-    if not folder.has(marker):
-        folder.create_json(marker, summary)
-    if on_complete:
-        on_complete(summary)
+class _Journal:
+    """Marker files that tell which days were ``begun``, and which of those were ``completed``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Folder(spark, folder)
+
+    def begin(self, day: date) -> list[date]:
+        """Mark ``day`` as begun, and return it after all earlier days that are still open."""
+        self._mark("begun", day)
+        still_open = self._days("begun") - self._days("completed")
+        return [*sorted(earlier for earlier in still_open if earlier < day), day]
+
+    def complete(self, day: date) -> None:
+        self._mark("completed", day)
+
+    def _mark(self, stage: str, day: date) -> None:
+        if not self._folder.has(f"{stage}/{day}.json"):
+            self._folder.create_json(f"{stage}/{day}.json", {stage: day.isoformat()})
+
+    def _days(self, stage: str) -> set[date]:
+        markers = (name for name in self._folder.names(stage) if name.endswith(".json"))
+        return {date.fromisoformat(name.removesuffix(".json")) for name in markers}
+
+
+def _segment_into(
+    history: SegmentHistory,
+    spark: SparkSession,
+    data_dir: str,
+    day: date,
+    folder: str,
+    rules: PurchaseRules,
+) -> None:
+    """Export one day's segments, load the export into the state, log its changes and compact."""
+    exported, _, _ = in_parallel(
+        spark,
+        lambda: export_snapshot(rfm_segments(spark, data_dir, day, folder, rules), day, folder),
+        lambda: history.adopt_state(scan_table_if_any(spark, data_dir, "segment_snapshots"), day),
+        lambda: history.log.adopt(scan_table_if_any(spark, data_dir, "segment_log")),
+    )
+    snapshot = history.load(exported, day)
+    logger.info("the state holds %d rows after loading %s", history.state.read().count(), day)
+    history.apply(snapshot, day)
 
 
 def segment_backfill(

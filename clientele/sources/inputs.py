@@ -1,4 +1,8 @@
-"""The input tables: one Parquet file or folder each, named ``NAME.parquet``, in one folder."""
+"""The input tables.
+
+``data_dir`` is a folder with one Parquet file or folder per table, named ``NAME.parquet``, or
+``catalog:DATABASE`` for tables or views of the same names in the session's catalog.
+"""
 
 import re
 from collections.abc import Mapping
@@ -14,6 +18,7 @@ from clientele.runtime import in_parallel, literal_frame
 from clientele.schemas import INPUT_TABLES, require_columns
 from clientele.sources.folders import Folder
 
+_CATALOG = "catalog:"
 _SCORE_CODE = r"\A([1-5]{3}|000)\z"
 _SCORE_CODES = 5**3 + 1
 
@@ -22,16 +27,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """The table's full name, if the inputs are in a catalog and not in a folder."""
+    return f"{data_dir.removeprefix(_CATALOG)}.{name}" if data_dir.startswith(_CATALOG) else None
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if full_name := catalog_name(data_dir, name):
+        return spark.catalog.tableExists(full_name)
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of one input table, after checking that it has them."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    full_name = catalog_name(data_dir, name)
+    table = spark.table(full_name) if full_name else spark.read.parquet(table_path(data_dir, name))
     require_columns(table, INPUT_TABLES[name], name)
     return table.select(*INPUT_TABLES[name].names)
 
 
 def scan_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``scan_table``, with no rows for a table that does not exist."""
-    if Folder(spark, data_dir).has(f"{name}.parquet"):
+    if has_table(spark, data_dir, name):
         return scan_table(spark, data_dir, name)
     return literal_frame(spark, [], INPUT_TABLES[name])
 
@@ -57,7 +74,7 @@ def read_segment_rules(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
     Only 126 codes can occur, which bounds what is fetched. A code with two rules is an error.
     """
-    if not Folder(spark, data_dir).has("segment_rules.parquet"):
+    if not has_table(spark, data_dir, "segment_rules"):
         return dict(STANDARD_SEGMENTS)
     table = scan_table(spark, data_dir, "segment_rules")
     rules = table.where(F.col("rfm_score").rlike(_SCORE_CODE)).take(_SCORE_CODES + 1)

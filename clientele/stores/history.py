@@ -30,12 +30,14 @@ class SegmentHistory:
             rows = rows.where(F.col("created_on") < before.isoformat())
         self.state.adopt(rows.to(STATE))
 
-    def is_applied(self, day: date) -> bool:
-        """Whether ``day`` is the last day applied. Raises if a later one is."""
-        applied = self.state.table.notes.get("applied_day", "")
-        if applied > day.isoformat():
-            raise StaleSnapshot(f"the state is as of {applied}, which is later than {day}")
-        return applied == day.isoformat()
+    @property
+    def applied_day(self) -> date:
+        """The last day applied; the earliest possible date if none has been."""
+        return date.fromisoformat(self.state.table.notes.get("applied_day", date.min.isoformat()))
+
+    def refuse_if_stale(self, day: date) -> None:
+        if self.applied_day > day:
+            raise StaleSnapshot(f"the state is as of {self.applied_day}, later than {day}")
 
     def load(self, snapshot: DataFrame, day: date) -> DataFrame:
         """Append a snapshot to the state without compacting it, and return its stored rows."""
@@ -48,7 +50,8 @@ class SegmentHistory:
         The log comes first, because compacting forgets the rows that changes are found against.
         After a stop between the two, the same log rows are found again and replace themselves.
         """
-        if self.is_applied(day):
+        self.refuse_if_stale(day)
+        if self.applied_day == day:
             return
         state, text = self.state.read(), day.isoformat()
         if not state.where(F.col("created_on") > text).isEmpty():

@@ -43,12 +43,17 @@ class MarketingOutbox:
         """The day's batches that have no accepted receipt."""
         return self.batches(day).join(self.receipts(day).where("accepted"), "batch_id", "anti")
 
-    def deliver(self, day: date, sender: Sender, connections: int | None = None) -> None:
-        """Offer the outstanding batches, by default on one connection per core."""
+    def deliver(self, day: date, sender: Sender, connections: int | None = None) -> int:
+        """Offer the outstanding batches, and return how many were refused.
+
+        By default every core opens a connection; ``connections`` spares a weaker receiver.
+        """
         run_no = len(self._runs(day)) + 1
+        run = f"{day} run {run_no}"
         connections = connections or self._batches.spark.sparkContext.defaultParallelism
         receipts = deliver_batches(self.outstanding(day), sender, connections)
-        self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), f"{day} run {run_no}")
+        stored = self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), run).read([run])
+        return stored.where(~F.col("accepted")).count()
 
     def _runs(self, day: date) -> list[str]:
         return [part for part in self._receipts.parts if part.startswith(f"{day} ")]

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from clientele.schemas import INPUT_TABLES
-from clientele.sources.inputs import named_files, table_path
+from clientele.schemas import INPUT_TABLES, require_columns
+from clientele.sources.inputs import catalog_name, named_files, table_path
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -25,6 +25,10 @@ class Pacing:
 
     def watch_table(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream of its Parquet files, oldest first, under its schema."""
+        if full_name := catalog_name(data_dir, name):
+            stream = self._reader(spark).table(full_name)
+            require_columns(stream, INPUT_TABLES[name], name)
+            return stream.select(*INPUT_TABLES[name].names)
         literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", table_path(data_dir, name))
         # A pattern, unlike a plain path, may stand for a single file as well as for a folder.
         pattern = f"{literal[:-1]}[{literal[-1]}]"

@@ -129,3 +129,11 @@ def test_watching_a_folder_of_files(spark, tmp_path, output, stop_before_commit)
         for kind in ("files", "records")
     )
     assert rows_of(files.union(records)) == [("field_count",), ("invalid_date",), ("no_member",)]
+
+
+def test_tables_can_come_from_the_catalog(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/shop'")
+    for name in ("members", "member_orders", "blocked_members"):
+        spark.catalog.createTable(f"shop.{name}", f"{awkward_dir}/{name}.parquet")
+    segments = live_segments_stream(spark, "catalog:shop")
+    assert_matches_sql(segments, streams_sql.LIVE_SEGMENTS, awkward_dir)

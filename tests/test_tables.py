@@ -9,10 +9,8 @@ from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.tables import DailyTable, KeyedTable, Table
 from tests.support import in_order, rows_of
 
-TRICKY_TEXT = [
-    "000", "", None, " padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "end\r", "\\N", "\\", "#x",
-    "é😀", "null", '""', "\t",
-]
+TRICKY_TEXT = ["000", "", None, "null", " padded ", "\t", 'a "b", c', '""', "\\N", "\\", "#x"]
+TRICKY_TEXT += ["two\nlines", "cr\r\nlf", "end\r", "é😀", "nul\x00byte", "\x00", "x" * 100_000]
 
 
 def snapshot(spark, *pairs):
