@@ -20,7 +20,7 @@ class PenalisedLogistic(Estimator):
 
     def _fit(self, dataset: DataFrame) -> Model:
         penalty = 1 / (self.c * dataset.count())
-        solver = LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=1e-6)
+        solver = LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=1e-4)
         return solver.fit(dataset)
 
 

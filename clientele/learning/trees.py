@@ -4,7 +4,7 @@ Splits and leaf values follow the second-order objective of Chen and Guestrin (2
 logistic loss. :mod:`clientele.learning.boosting` spreads the blocks and combines their results.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,8 @@ import numpy as np
 THRESHOLDS_PER_FEATURE = 64
 # A split must lower the summed loss by more than rounding noise.
 LEAST_GAIN = 1e-6
+_TREES_AT_ONCE = 50
+_ROWS_AT_ONCE = 256
 
 
 class Settings(NamedTuple):
@@ -53,22 +55,34 @@ class Tree(NamedTuple):
         zero = np.zeros(1, dtype=np.intp)
         return cls(0, zero, np.full(1, np.inf, np.float32), zero, np.zeros(1, np.float32))
 
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf of every row of a row-major matrix."""
-        cells = features.ravel()
-        row_start = np.arange(len(features)) * features.shape[1]
-        node = np.zeros(len(features), dtype=np.intp)
-        for _ in range(self.depth):
-            above = cells.take(row_start + self.feature.take(node)) > self.threshold.take(node)
-            node = self.left.take(node) + above
-        return node
 
+def leaves(trees: Sequence[Tree], features: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree in turn, the leaf of every row.
 
-def margins(trees: Iterable[Tree], features: np.ndarray) -> np.ndarray:
+    Many trees are walked at once for a few rows at a time, so that both stay in the CPU's cache.
+    """
+    for first in range(0, len(trees), _TREES_AT_ONCE):
+        depths, feature, threshold, left, _ = zip(*trees[first : first + _TREES_AT_ONCE])
+        roots = np.cumsum([0, *map(len, left[:-1])])[:, None]
+        left = [pointers + root for pointers, root in zip(left, roots)]
+        feature, threshold, left = map(np.concatenate, (feature, threshold, left))
+        found = np.empty((len(roots), len(features)), dtype=np.intp)
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            rows = features[start : start + _ROWS_AT_ONCE]
+            row_start = np.arange(len(rows)) * rows.shape[1]
+            node = roots.repeat(len(rows), axis=1)
+            for _ in range(max(depths)):
+                above = rows.take(row_start + feature.take(node)) > threshold.take(node)
+                node = left.take(node) + above
+            found[:, start : start + _ROWS_AT_ONCE] = node - roots
+        yield from found
+
+
+def margins(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
     """The log odds that ``trees`` add to each row."""
     total = np.zeros(len(features))
-    for tree in trees:
-        total += tree.value.take(tree.leaves(features))
+    for tree, leaf in zip(trees, leaves(trees, features)):
+        total += tree.value.take(leaf)
     return total
 
 
@@ -94,12 +108,11 @@ class Block(NamedTuple):
             margin += margins([tree], self.features)
             yield tree
 
-    def leaf_sums(self, trees: Iterable[Tree], settings: Settings) -> np.ndarray:
+    def leaf_sums(self, trees: Sequence[Tree], settings: Settings) -> np.ndarray:
         """Summed slope and curvature per node of ``trees``, stepping through them in order."""
         margin = self.margin.copy()
         sums = []
-        for tree in trees:
-            leaf = tree.leaves(self.features)
+        for tree, leaf in zip(trees, leaves(trees, self.features)):
             pair = [np.bincount(leaf, part, len(tree.left)) for part in self.derivatives(margin)]
             margin += settings.leaf_values(*pair).take(leaf)
             sums.append(pair)

@@ -11,7 +11,7 @@ from clientele.config import PROFILE_UPDATES, REQUEST_HEADERS, MessageFormat
 from clientele.functions.messages import json_array, profile_message
 from clientele.operators.history import latest_per_member
 from clientele.operators.ranking import number_rows
-from clientele.operators.timeline import dated_entries
+from clientele.operators.timeline import segments_on
 from clientele.schemas import BOOLEAN, STRING, struct
 
 # Takes a batch's id, its JSON body and the request headers; tells whether it was accepted.
@@ -26,15 +26,7 @@ def daily_delta(log: DataFrame, day: date) -> DataFrame:
 
 def net_changes(log: DataFrame, synced_until: date, day: date) -> DataFrame:
     """The members whose segment on ``day`` is not the one they had on ``synced_until``."""
-
-    def segment_on(until: date):
-        return F.max_by("category", F.when(F.col("day") <= F.lit(until), F.col("day")))
-
-    members = (
-        dated_entries(log, max(synced_until, day))
-        .groupBy("member_id")
-        .agg(segment_on(synced_until).alias("synced_rfm"), segment_on(day).alias("new_rfm"))
-    )
+    members = segments_on(log, synced_rfm=synced_until, new_rfm=day)
     new = F.col("new_rfm")
     return members.where(new.isNotNull() & ~new.eqNullSafe(F.col("synced_rfm")))
 

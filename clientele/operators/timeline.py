@@ -20,13 +20,27 @@ def _by_day() -> Window:
     return Window.partitionBy("member_id").orderBy("day")
 
 
-def dated_entries(log: DataFrame, until: date | None = None) -> DataFrame:
-    """The usable entries, up to ``until`` if given, with ``day`` in place of ``created_on``."""
+def _usable_rows(log: DataFrame, until: date | None) -> DataFrame:
     if until is not None:
         log = log.where(F.col("created_on") <= until.isoformat())
-    usable = log.where(F.col("category").isNotNull() & parse_day("created_on").isNotNull())
+    return log.where(F.col("category").isNotNull() & parse_day("created_on").isNotNull())
+
+
+def dated_entries(log: DataFrame, until: date | None = None) -> DataFrame:
+    """The usable entries, up to ``until`` if given, with ``day`` in place of ``created_on``."""
     day = F.col("created_on").try_cast("date").alias("day")
-    return entries(usable).select("member_id", "category", "rfm_score", day)
+    return entries(_usable_rows(log, until)).select("member_id", "category", "rfm_score", day)
+
+
+def segments_on(log: DataFrame, **days: date) -> DataFrame:
+    """Each member's segment on each named day, null before their first entry, in one shuffle."""
+    day, score = F.col("created_on").try_cast("date"), F.col("rfm_score")
+    precedence = F.struct(-F.unix_date(day), score.isNull(), score, "category")
+    segments = [
+        F.min(F.when(day <= F.lit(until), precedence))["category"].alias(name)
+        for name, until in days.items()
+    ]
+    return _usable_rows(log, max(days.values())).groupBy("member_id").agg(*segments)
 
 
 def _with_origin(log: DataFrame, until: date | None = None) -> DataFrame:
@@ -143,15 +157,7 @@ def dwell_times(log: DataFrame, percents: Mapping[str, int]) -> DataFrame:
 
 def movements(log: DataFrame, start: date, end: date) -> DataFrame:
     """``n_members`` by segment on ``start`` (``origin``, null for newcomers) and on ``end``."""
-    early_day = F.when(F.col("day") <= F.lit(start), F.col("day"))
-    members = (
-        dated_entries(log, end)
-        .groupBy("member_id")
-        .agg(
-            F.max_by("category", early_day).alias("origin"),
-            F.max_by("category", "day").alias("category"),
-        )
-    )
+    members = segments_on(log, origin=start, category=end)
     return members.groupBy("origin", "category").agg(F.count("*").alias("n_members"))
 
 

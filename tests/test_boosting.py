@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clientele.learning.boosting import BoostedTrees
-from clientele.learning.trees import Block, Settings, margins
+from clientele.learning.trees import Block, Settings, leaves, margins
 from clientele.runtime import literal_frame
 from clientele.schemas import DOUBLE, INT, struct
 from tests.support import rows_of
@@ -69,8 +69,8 @@ def test_leaf_values_are_newton_steps_over_all_rows(spark):
     booster = BoostedTrees(maxIter=3, maxDepth=3, treesPerPass=1, blockCells=300, l2=2.0)
     model = booster.fit(examples(spark, features, labels))
     margin = np.full(len(labels), np.log(labels.sum() / (~labels).sum()))
-    for tree in model.trees:
-        leaf, chance = tree.leaves(features.astype(np.float32)), 1 / (1 + np.exp(-margin))
+    for tree, leaf in zip(model.trees, leaves(model.trees, features.astype(np.float32))):
+        chance = 1 / (1 + np.exp(-margin))
         step = np.bincount(leaf, labels - chance) / (np.bincount(leaf, chance * (1 - chance)) + 2)
         np.testing.assert_allclose(tree.value[leaf], 0.3 * step[leaf], atol=1e-6)
         margin += tree.value[leaf]
