@@ -4,6 +4,7 @@ A job's options are its keyword parameters, so the two cannot drift apart.
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import os
@@ -11,7 +12,8 @@ import urllib.request
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
-from typing import get_args, get_origin
+from types import UnionType
+from typing import Union, get_args, get_origin
 
 from clientele.plans import (
     churn_data,
@@ -31,13 +33,28 @@ from clientele.plans import (
 from clientele.runtime import build_session
 from clientele.sources.senders import DryRunSender, HttpSender
 from clientele.streaming import churn, orders, outbox, snapshots
-from clientele.streaming.pacing import Pacing
 
 _JOB_MODULES = (
-    *(nightly, segmentation, segment_reports, order_quality, exports, upkeep, log_reports),
-    *(marketing, churn_study, churn_data, churn_models, churn_tuning, churn_scoring),
-    *(orders, snapshots, outbox, churn),
+    nightly,
+    segmentation,
+    segment_reports,
+    order_quality,
+    exports,
+    upkeep,
+    log_reports,
+    marketing,
+    churn_study,
+    churn_data,
+    churn_models,
+    churn_tuning,
+    churn_scoring,
+    orders,
+    snapshots,
+    outbox,
+    churn,
 )
+# Parameters that take the place of the input tables.
+_OTHER_SOURCES = ("files", "extract")
 _CONVERTERS = {date: date.fromisoformat, int: int, float: float, str: str, Decimal: Decimal}
 
 
@@ -50,55 +67,65 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clientele", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="folder of the input tables")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help="folder of the input tables, or catalog:DATABASE")
+        for parameter in _parameters(job):
+            group = source if parameter.name in _OTHER_SOURCES else command
+            _add_options(group, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", help="new folder for the result, which is otherwise shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_options(command, parameter)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the input folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_options(command, name: str, hint: type, default) -> None:
     """Add the options for one parameter, if it can be written on a command line."""
-    flag, hint = "--" + parameter.name.replace("_", "-"), parameter.annotation
-    if hint is Pacing:
-        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-        command.add_argument("--poll-seconds", type=int, help="keep running, at this interval")
-    elif parameter.name in ("sender", "senders"):
+    flag = "--" + name.replace("_", "-")
+    if get_origin(hint) in (UnionType, Union):
+        hint = get_args(hint)[0]
+    many = get_origin(hint) in (Sequence, tuple)
+    if name in ("sender", "senders"):
         choice = command.add_mutually_exclusive_group(required=True)
         choice.add_argument("--endpoint", help="URL that the batches are posted to")
         choice.add_argument("--dry-run", action="store_true", help="mark batches sent, send none")
         command.add_argument("--api-key-variable", help="environment variable with the API key")
-    elif parameter.name == "on_complete":
+    elif name == "on_complete":
         command.add_argument("--heartbeat", help="URL to request once the run is complete")
+    elif dataclasses.is_dataclass(hint):
+        for field in dataclasses.fields(hint):
+            _add_options(command, field.name, field.type, getattr(default, field.name))
     elif hint is bool:
         command.add_argument(flag, action="store_true")
-    elif convert := _CONVERTERS.get((get_args(hint) or [hint])[0]):
-        command.add_argument(
-            flag,
-            type=convert,
-            nargs="+" if get_origin(hint) is Sequence else None,
-            default=parameter.default,
-            help=None if parameter.default is None else "default: %(default)s",
-        )
+    elif convert := _CONVERTERS.get(get_args(hint)[0] if many else hint):
+        shown = " ".join(map(str, default if many else [default])) if default else "none"
+        nargs = "+" if many else None
+        command.add_argument(flag, type=convert, nargs=nargs, default=default, help=f"[{shown}]")
 
 
 def job_arguments(options: argparse.Namespace) -> dict:
     """The keyword arguments that the parsed options stand for."""
-    wanted = inspect.signature(options.job).parameters
-    arguments = dict(vars(options))
-    if "pacing" in wanted:
-        arguments["pacing"] = Pacing(options.files_per_batch, options.poll_seconds)
-    if "endpoint" in arguments:
+    given = dict(vars(options))
+    if "endpoint" in given:
         variable = options.api_key_variable
         headers = {"apiKey": os.environ[variable]} if variable else {}
         sender = DryRunSender() if options.dry_run else HttpSender(options.endpoint, headers)
-        arguments.update(sender=sender, senders=[sender])
-    if url := arguments.get("heartbeat"):
-        arguments["on_complete"] = lambda _: urllib.request.urlopen(url, timeout=30).close()
-    return {name: value for name, value in arguments.items() if name in wanted}
+        given.update(sender=sender, senders=[sender])
+    if url := given.get("heartbeat"):
+        given["on_complete"] = lambda _: urllib.request.urlopen(url, timeout=30).close()
+
+    arguments = {}
+    for parameter in _parameters(options.job):
+        if dataclasses.is_dataclass(kind := parameter.annotation):
+            arguments[parameter.name] = kind(*(given[f.name] for f in dataclasses.fields(kind)))
+        elif parameter.name in given:
+            arguments[parameter.name] = given[parameter.name]
+    return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clientele.runtime import literal_frame
 from clientele.schemas import LONG, struct
 
-ROWS_PER_SLICE = 250_000
-MOST_SLICES = 50_000
+ROWS_PER_SLICE = 20_000
+MOST_SLICES = 20_000
 # Any key beyond this many holds under a thousandth of the rows, and joins without being split.
 MOST_HOT_KEYS = 1000
 

@@ -150,7 +150,8 @@ class DailyTable:
             self.table.replace(rows, "adopted")
 
     def replace(self, rows: DataFrame) -> None:
-        self.table.replace(rows, self._part())
+        """Make ``rows`` the whole table. Rebalancing keeps each task from writing to every day."""
+        self.table.replace(rows.hint("rebalance", "created_on"), self._part())
 
     def put_day(self, rows: DataFrame, day: str) -> None:
         """Make ``rows``, which must all be dated ``day``, the rows of that day."""

@@ -10,6 +10,8 @@ from clientele.operators.outbox import Sender, deliver_batches, sync_outbox
 from clientele.schemas import BOOLEAN, INT, LONG, STRING, struct
 from clientele.sources.tables import Table
 
+BATCHES_PER_WAVE = 500_000
+
 _BATCH = struct(batch_id=STRING, batch_no=LONG, n_messages=INT)
 BATCHES = struct(_BATCH, payload=STRING)
 RECEIPTS = struct(_BATCH, run_no=INT, accepted=BOOLEAN, error=STRING)
@@ -37,23 +39,37 @@ class MarketingOutbox:
         return self._batches.read([day.isoformat()])
 
     def receipts(self, day: date) -> DataFrame:
-        return self._receipts.read(self._runs(day))
+        return self._receipts.read(self._waves(day))
 
     def outstanding(self, day: date) -> DataFrame:
         """The day's batches that have no accepted receipt."""
         return self.batches(day).join(self.receipts(day).where("accepted"), "batch_id", "anti")
 
-    def deliver(self, day: date, sender: Sender, connections: int | None = None) -> int:
+    def deliver(
+        self,
+        day: date,
+        sender: Sender,
+        connections: int | None = None,
+        batches_per_wave: int = BATCHES_PER_WAVE,
+    ) -> int:
         """Offer the outstanding batches, and return how many were refused.
 
         By default every core opens a connection; ``connections`` spares a weaker receiver.
+        Receipts are stored after each wave, so a stop makes the next run resend one wave at most.
         """
-        run_no = len(self._runs(day)) + 1
-        run = f"{day} run {run_no}"
         connections = connections or self._batches.spark.sparkContext.defaultParallelism
-        receipts = deliver_batches(self.outstanding(day), sender, connections)
-        stored = self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), run).read([run])
-        return stored.where(~F.col("accepted")).count()
+        run_no = len({part.partition(" wave ")[0] for part in self._waves(day)}) + 1
+        outstanding, batch_no = self.outstanding(day), F.col("batch_no")
+        first, last = outstanding.agg(F.min(batch_no), F.max(batch_no)).first()
+        if first is None:
+            return 0
+        waves = []
+        for start in range(first, last + 1, batches_per_wave):
+            wave = outstanding.where(batch_no.between(start, start + batches_per_wave - 1))
+            receipts = deliver_batches(wave, sender, connections)
+            waves.append(f"{day} run {run_no} wave {len(waves) + 1}")
+            self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), waves[-1])
+        return self._receipts.read(waves).where(~F.col("accepted")).count()
 
-    def _runs(self, day: date) -> list[str]:
+    def _waves(self, day: date) -> list[str]:
         return [part for part in self._receipts.parts if part.startswith(f"{day} ")]

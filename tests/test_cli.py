@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from clientele import cli
+from clientele.config import PurchaseRules
 from clientele.sources.senders import HttpSender
 from clientele.streaming.pacing import Pacing
 
@@ -22,11 +23,12 @@ def test_options_follow_the_parameters_of_the_job():
         "learning_rates": [Decimal("0.05"), Decimal("0.2")],
         "output": None,
     }
-    line = "order_metrics_stream --poll-seconds 30 --as-of 2022-01-05 --output o"
+    line = "order_metrics_stream --poll-seconds 30 --as-of 2022-01-05 --statuses 15 20"
     assert arguments_for(line) == {
         "as_of": date(2022, 1, 5),
-        "output": "o",
+        "output": None,
         "pacing": Pacing(poll_seconds=30),
+        "rules": PurchaseRules(statuses=[15, 20]),
     }
 
 

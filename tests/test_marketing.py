@@ -65,6 +65,16 @@ def test_each_batch_is_offered_until_accepted_and_reading_sends_nothing(spark, o
     assert len(first_run) == 3 and resent in first_run and resent[2] == REQUEST_HEADERS
 
 
+def test_a_stop_keeps_the_receipts_of_finished_waves(spark, output, stop_before_commit):
+    outbox = MarketingOutbox(spark, output)
+    outbox.fill(changes(spark, 45), DAY)
+    with stop_before_commit("receipts", version=2):
+        outbox.deliver(DAY, DryRunSender(), batches_per_wave=2)
+    assert outbox.deliver(DAY, DryRunSender(refuse_every=4), batches_per_wave=2) == 1
+    offers = outbox.receipts(DAY).select("run_no", "batch_no")
+    assert rows_of(offers) == [(1, 0), (1, 1), (2, 2), (2, 3), (2, 4)]
+
+
 def test_only_batches_whose_body_changed_are_sent_again(spark, output):
     outbox = MarketingOutbox(spark, output)
     outbox.fill(changes(spark, 13), DAY)
