@@ -16,10 +16,11 @@ from clientele.learning.features import FeatureEncoder, unseen_levels
 from clientele.learning.model import ChurnModel
 from clientele.learning.splits import SEED, binary_label, fold_of, is_held_out, split_of
 from clientele.runtime import in_parallel, literal_frame, materialize, spread
-from clientele.schemas import INT, LONG, STRING, struct
+from clientele.schemas import INT, LONG, STRING, SchemaError, struct
 
 # Fits run many short jobs, for which a task should be worth starting.
 ROWS_PER_TASK = 25_000
+_ADDED_COLUMNS = {"split", "label", "features", "unseen", "refused", "probability", "prediction"}
 _FOLD_RESULTS = struct(classifier=STRING, fold=INT, n_refused=LONG, n_scored=LONG, n_correct=LONG)
 
 
@@ -31,8 +32,10 @@ def fit_encoder(
     synonyms: Mapping[str, str] = SYNONYMS,
 ) -> FeatureEncoder:
     """Learn every column but ``key`` and ``label`` from the labelled rows not ``held_out``."""
-    train = customers.where(binary_label(label).isNotNull() & ~held_out)
-    return FeatureEncoder.fit(train.drop(key, label), synonyms)
+    train = customers.where(binary_label(label).isNotNull() & ~held_out).drop(key, label)
+    if taken := _ADDED_COLUMNS.intersection(map(str.lower, train.columns)):
+        raise SchemaError(f"rename these columns, which training adds itself: {sorted(taken)}")
+    return FeatureEncoder.fit(train, synonyms)
 
 
 def with_split(rows: DataFrame, label: str, held_out: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import scan_files, scan_table
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
-from clientele.sources.tables import Table
+from clientele.sources.tables import GrowingTable, Table
 from clientele.stores.history import SegmentHistory
 
 logger = logging.getLogger(__name__)
@@ -114,19 +114,21 @@ def load_snapshot_files(files: DataFrame, folder: str) -> DataFrame:
     A stop at any point therefore neither loses a file nor loads one twice.
     """
     spark = files.sparkSession
-    records = Table(spark, f"{folder}/snapshot_records", struct(FILE_NAMES, SNAPSHOT))
-    seen = Table(spark, f"{folder}/seen_files", FILE_NAMES)
-    rejects = Table(spark, f"{folder}/rejected_files")
+    records = GrowingTable(spark, f"{folder}/snapshot_records", struct(FILE_NAMES, SNAPSHOT))
+    seen = GrowingTable(spark, f"{folder}/seen_files", FILE_NAMES)
+    rejects = GrowingTable(spark, f"{folder}/rejected_files")
 
-    finished = records.parts
-    fresh = spread(files, "file_name").join(seen.read(finished), "file_name", "anti")
+    load_no = records.last_turn + 1
+    fresh = spread(files, "file_name").join(seen.read(without_turn=load_no), "file_name", "anti")
     checked = materialize(check_files(fresh))
-    load = f"load {len(finished) + 1}"
     in_parallel(
-        spark, lambda: seen.put(checked, load), lambda: rejects.put(rejected_files(checked), load)
+        spark,
+        lambda: seen.append(checked, load_no),
+        lambda: rejects.append(rejected_files(checked), load_no),
     )
-    stored = records.put(accepted_records(checked), load).read()
-    logger.info("snapshot_records holds %d rows after %s", stored.count(), load)
+    records.append(accepted_records(checked), load_no)
+    stored = records.read()
+    logger.info("snapshot_records holds %d rows", stored.count())
     return stored
 
 

@@ -9,7 +9,7 @@ from clientele.config import LAST_LOGGED_DAY, PROFILE_UPDATES, MessageFormat
 from clientele.operators.outbox import Sender, daily_delta, net_changes, with_messages
 from clientele.runtime import output_folder
 from clientele.sources.inputs import scan_table
-from clientele.sources.senders import DryRunSender
+from clientele.sources.senders import DryRunSender, require_no_output
 from clientele.sources.tables import store
 from clientele.stores.outbox import MarketingOutbox
 
@@ -43,7 +43,7 @@ def marketing_sync_delivery(
     spark: SparkSession,
     data_dir: str,
     day: date = LAST_LOGGED_DAY,
-    senders: Sequence[Sender] = OUTAGE_DRILL,
+    senders: Sequence[Sender] | None = None,
     connections: int | None = None,
     output: str | None = None,
     style: MessageFormat = PROFILE_UPDATES,
@@ -51,8 +51,11 @@ def marketing_sync_delivery(
     """Deliver a day's batches, in one run per sender, and return the receipts.
 
     Each run offers only the batches that have not been accepted yet, so naming a sender twice
-    retries what it refused. Without senders of its own, the job rehearses an outage.
+    retries what it refused. With neither output nor senders, the job rehearses an outage.
     """
+    if senders is None:
+        require_no_output(output)
+        senders = OUTAGE_DRILL
     outbox = MarketingOutbox(spark, output_folder(spark, output))
     outbox.fill(scan_table(spark, data_dir, "segment_log"), day, style)
     for sender in senders:

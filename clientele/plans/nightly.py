@@ -18,7 +18,7 @@ from clientele.runtime import in_parallel, output_folder
 from clientele.schemas import BOOLEAN, SNAPSHOT, struct
 from clientele.sources.folders import Folder
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table_if_any
-from clientele.sources.senders import DryRunSender
+from clientele.sources.senders import DryRunSender, require_no_output
 from clientele.sources.tables import DailyTable
 from clientele.stores.history import SegmentHistory
 from clientele.stores.outbox import MarketingOutbox
@@ -36,7 +36,7 @@ def daily_segmentation_run(
     data_dir: str,
     run_date: date = RUN_DATE,
     output: str | None = None,
-    sender: Sender = DryRunSender(),
+    sender: Sender | None = None,
     on_complete: Callable[[date], None] | None = None,
     rules: PurchaseRules = PURCHASES,
     style: MessageFormat = PROFILE_UPDATES,
@@ -48,8 +48,11 @@ def daily_segmentation_run(
     first finishes what was begun. A day is sent only after all batches of earlier days are
     accepted, so an old update never overtakes a newer one. ``on_complete``, which may ping a
     monitor, is called last, and only if nothing is left to send. Returns the new state, with
-    ``logged`` true for the day's changes.
+    ``logged`` true for the day's changes. With neither output nor sender, it is a dry run.
     """
+    if sender is None:
+        require_no_output(output)
+        sender = DryRunSender()
     day, folder = snapshot_date(run_date), output_folder(spark, output)
     history, outbox = SegmentHistory(spark, folder), MarketingOutbox(spark, folder)
     history.refuse_if_stale(day)

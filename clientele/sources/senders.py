@@ -34,3 +34,9 @@ class DryRunSender:
 
     def __call__(self, batch_id: str, payload: str, headers: Mapping[str, str]) -> bool:
         return self.refuse_every is None or int(batch_id.split("/")[1]) % self.refuse_every != 0
+
+
+def require_no_output(output: str | None) -> None:
+    """Guard a job that falls back on a dry run, whose receipts would pass for real ones."""
+    if output is not None:
+        raise ValueError("name a sender when giving an output folder; DryRunSender sends nothing")

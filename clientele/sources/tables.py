@@ -95,6 +95,12 @@ class Table:
         kept = base["parts"] | dict.fromkeys(covers)
         return self._commit({**base, "parts": kept}, df, part, notes)
 
+    def fold(self, parts: Sequence[str], into: str) -> "Table":
+        """Rewrite several parts as a single one. The table's rows stay the same."""
+        base = self._current()
+        kept = {name: path for name, path in base["parts"].items() if name not in parts}
+        return self._commit({**base, "parts": kept}, self.read(parts), into, {})
+
     def _current(self) -> dict:
         return self._versions.newest() or {"version": 0, "parts": {}, "notes": {}}
 
@@ -176,6 +182,46 @@ class DailyTable:
         return F.when(dated, F.col("created_on")).otherwise(self.UNDATED)
 
 
+class GrowingTable:
+    """Rows that are added in numbered, ascending turns. Repeating the last turn replaces it.
+
+    Whenever ``fan_in`` parts of one tier have gathered, they are folded into one of the next, so
+    that a stream can add to the table for years and leave only a few dozen parts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        sorted_by: Sequence[str] = (),
+        fan_in: int = 16,
+    ):
+        self.table = Table(spark, path, schema, sorted_by=sorted_by)
+        self._fan_in = fan_in
+
+    @property
+    def last_turn(self) -> int:
+        """The number of the last turn written; -1 before the first."""
+        return self.table.notes.get("last_turn", -1)
+
+    def read(self, without_turn: int | None = None) -> DataFrame:
+        """All rows, or all but those that a stopped attempt at the current turn left."""
+        return self.table.read(part for part in self.table.parts if part != f"0:{without_turn}")
+
+    def append(self, rows: DataFrame, turn: int) -> None:
+        if turn < self.last_turn:
+            raise ValueError(f"turn {turn} comes after turn {self.last_turn}")
+        tier = 0
+        while turn > self.last_turn and len(full := self._tier(tier)) >= self._fan_in:
+            tier += 1
+            self.table.fold(full, into=f"{tier}:{self.last_turn}")
+        self.table.put(rows, f"0:{turn}", last_turn=turn)
+
+    def _tier(self, tier: int) -> list[str]:
+        return [part for part in self.table.parts if part.startswith(f"{tier}:")]
+
+
 class KeyedTable:
     """One row per key, updated by writing only the rows that change.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clientele.functions.values import money_total
 from clientele.runtime import materialize
 from clientele.schemas import DATE, INT, LONG, MONEY, STRING, struct
-from clientele.sources.tables import KeyedTable, Table
+from clientele.sources.tables import GrowingTable, KeyedTable
 
 RUNNING_METRICS = struct(
     member_id=STRING, frequency=LONG, revenue=MONEY, last_order_date=DATE, last_delivery=INT
@@ -24,21 +24,27 @@ class RunningMetrics:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.metrics = KeyedTable(spark, f"{folder}/metrics", RUNNING_METRICS, "member_id")
-        self._counted = Table(
+        self._counted = GrowingTable(
             spark, f"{folder}/counted_orders", COUNTED_ORDERS, sorted_by=["order_id"]
         )
 
     @property
-    def merged_deliveries(self) -> list[int]:
-        return self.metrics.table.notes.get("merged_deliveries", [])
+    def merged_deliveries(self) -> range:
+        notes = self.metrics.table.notes
+        return range(notes["first_merged"], notes["last_merged"] + 1) if notes else range(0)
 
     def merge(self, delivery_no: int, orders: DataFrame, eligible: DataFrame) -> None:
-        """Add the qualifying ``orders`` of ``eligible`` members, unless this was done before."""
+        """Add the qualifying ``orders`` of ``eligible`` members, unless this was done before.
+
+        Deliveries are numbered consecutively and must be merged in turn.
+        """
         merged = self.merged_deliveries
         if delivery_no in merged:
             return
-        arrived = self._mark_new_orders(orders, self._counted.read(map(str, merged)))
-        self._counted.put(arrived.where("is_new"), str(delivery_no))
+        if merged and delivery_no != merged.stop:
+            raise ValueError(f"delivery {merged.stop} is due, not {delivery_no}")
+        arrived = self._mark_new_orders(orders, self._counted.read(without_turn=len(merged)))
+        self._counted.append(arrived.where("is_new"), turn=len(merged))
 
         added = arrived.groupBy("member_id").agg(
             F.count_if("is_new").alias("frequency"),
@@ -48,7 +54,8 @@ class RunningMetrics:
         )
         added = added.join(eligible, "member_id", "semi")
         totals = self._add_to_stored(added) if merged else added
-        self.metrics.upsert(totals, merged_deliveries=[*merged, delivery_no])
+        first = merged.start if merged else delivery_no
+        self.metrics.upsert(totals, first_merged=first, last_merged=delivery_no)
 
     def changed_by(self, delivery_no: int) -> DataFrame:
         """The current metrics of the members whose latest delivery is the one just merged."""

@@ -17,7 +17,7 @@ from clientele.operators.scoring import CUTS_TABLE, assign_segments, cuts_table,
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import STRING, struct
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table
-from clientele.sources.tables import KeyedTable, Table
+from clientele.sources.tables import GrowingTable, KeyedTable, Table
 from clientele.stores.metrics import RunningMetrics
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
@@ -34,7 +34,7 @@ class _OrderIntake:
         members, blocked = (scan_table(spark, data_dir, t) for t in ("members", "blocked_members"))
         self.eligible = eligible_members(members, blocked, as_of, rules)
         self.running = RunningMetrics(spark, folder)
-        self._quarantine = Table(spark, f"{folder}/quarantined_orders")
+        self._quarantine = GrowingTable(spark, f"{folder}/quarantined_orders")
         self._as_of, self._rules = as_of, rules
 
     def absorb(self, orders: DataFrame, batch_no: int) -> None:
@@ -42,7 +42,7 @@ class _OrderIntake:
         in_parallel(
             orders.sparkSession,
             lambda: self.running.merge(batch_no, purchases, self.eligible),
-            lambda: self._quarantine.put(undated_orders(orders), f"batch {batch_no}"),
+            lambda: self._quarantine.append(undated_orders(orders), batch_no),
         )
 
     def with_recency(self, stored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from clientele.config import PROFILE_UPDATES, MessageFormat
 from clientele.operators.outbox import batch_payloads, number_batches, with_messages
 from clientele.runtime import output_folder
 from clientele.schemas import INT, STRING, struct
-from clientele.sources.tables import Table
+from clientele.sources.tables import GrowingTable
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
 MESSAGES = struct(
@@ -25,24 +25,23 @@ class OutboxFeed:
     """
 
     def __init__(self, spark: SparkSession, folder: str, style: MessageFormat = PROFILE_UPDATES):
-        self.messages = Table(spark, f"{folder}/messages", MESSAGES)
-        self.batches = Table(spark, f"{folder}/batches", BATCHES)
+        self.messages = GrowingTable(spark, f"{folder}/messages", MESSAGES)
+        self.batches = GrowingTable(spark, f"{folder}/batches", BATCHES)
         self._style = style
 
     def absorb(self, log: DataFrame, arrival_no: int) -> None:
-        part = f"arrival {arrival_no}"
-        if part in self.messages.parts:
+        if self.messages.last_turn >= arrival_no:
             return
         changes = log.withColumnRenamed("category", "new_rfm").select(*_CHANGE)
         numbered = number_batches(self._unseen(changes), _CHANGE, self._style.batch_size)
         batch_id = F.concat_ws("/", F.lit(arrival_no), "batch_no")
         messages = with_messages(numbered, self._style).withColumn("batch_id", batch_id)
-        self.batches.put(batch_payloads(messages, "batch_id"), part)
-        self.messages.put(messages, part)
+        self.batches.append(batch_payloads(messages, "batch_id"), arrival_no)
+        self.messages.append(messages, arrival_no)
 
     def _unseen(self, changes: DataFrame) -> DataFrame:
         """The distinct changes not stored yet. Messages lie in day order, so few are read."""
-        if not self.messages.parts:
+        if self.messages.last_turn < 0:
             return changes.distinct()
         days = changes.agg(F.min("created_on"), F.max("created_on")).first()
         stored = self.messages.read().where(F.col("created_on").between(*days))

@@ -9,7 +9,7 @@ from clientele.operators.history import PREVIOUS, latest_per_member, with_previo
 from clientele.runtime import in_parallel, materialize, output_folder, spread
 from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
-from clientele.sources.tables import DailyTable, KeyedTable, Table
+from clientele.sources.tables import DailyTable, GrowingTable, KeyedTable
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
 REVISABLE_STATE = struct(SNAPSHOT, **dict.fromkeys(PREVIOUS.values(), STRING))
@@ -27,7 +27,7 @@ class ChangeTracker:
     def __init__(self, spark: SparkSession, folder: str):
         self.state = KeyedTable(spark, f"{folder}/state", REVISABLE_STATE, "member_id")
         self.log = DailyTable(spark, f"{folder}/log")
-        self.late_rows = Table(spark, f"{folder}/late_rows", SNAPSHOT)
+        self.late_rows = GrowingTable(spark, f"{folder}/late_rows", SNAPSHOT)
 
     def absorb(self, rows: DataFrame, batch_no: int) -> None:
         """Write the log, then the state, whose commit marks the batch as done."""
@@ -36,7 +36,7 @@ class ChangeTracker:
             return
         open_day = notes.get("open_day")
         if open_day is not None:
-            self.late_rows.put(rows.where(F.col("created_on") < open_day), f"batch {batch_no}")
+            self.late_rows.append(rows.where(F.col("created_on") < open_day), batch_no)
             rows = rows.where(F.col("created_on") >= open_day)
         first_day, last_day = rows.agg(F.min("created_on"), F.max("created_on")).first()
         if first_day is None:
@@ -84,8 +84,8 @@ def snapshot_file_stream(
     """
     folder = f"{output_folder(spark, output)}/snapshot_file_stream"
     state = KeyedTable(spark, f"{folder}/state", FILED_STATE, "member_id")
-    bad_files = Table(spark, f"{folder}/rejected_files")
-    bad_records = Table(spark, f"{folder}/rejected_records")
+    bad_files = GrowingTable(spark, f"{folder}/rejected_files")
+    bad_records = GrowingTable(spark, f"{folder}/rejected_records")
     record_tests = {
         "no_member": F.col("member_id").isNotNull(),
         "invalid_date": parse_day("created_on").isNotNull(),
@@ -101,8 +101,8 @@ def snapshot_file_stream(
         records, sound = materialize(records), F.col("reason").isNull()
         in_parallel(
             arrived.sparkSession,
-            lambda: bad_files.put(rejected_files(checked), f"batch {batch_no}"),
-            lambda: bad_records.put(records.where(~sound), f"batch {batch_no}"),
+            lambda: bad_files.append(rejected_files(checked), batch_no),
+            lambda: bad_records.append(records.where(~sound), batch_no),
             lambda: keep_newest(records.where(sound).drop("reason")),
         )
 

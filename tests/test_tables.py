@@ -6,7 +6,7 @@ from clientele.runtime import literal_frame
 from clientele.schemas import INT, SNAPSHOT, STRING, struct
 from clientele.sources.folders import Versions
 from clientele.sources.formats import CSV, JSON_LINES
-from clientele.sources.tables import DailyTable, KeyedTable, Table
+from clientele.sources.tables import DailyTable, GrowingTable, KeyedTable, Table
 from tests.support import in_order, rows_of
 
 TRICKY_TEXT = ["000", "", None, "null", " padded ", "\t", 'a "b", c', '""', "\\N", "\\", "#x"]
@@ -88,3 +88,14 @@ def test_upserts_survive_folding_the_parts(spark, output):
         assert dict(table.read().collect()) == expected and len(table.table.parts) <= 3
     wanted = literal_frame(spark, [("k1", 0), ("other", 0)], schema)
     assert rows_of(table.lookup(wanted)) == [("k1", 5)]
+
+
+def test_a_growing_table_keeps_few_parts_and_replaces_a_repeated_turn(spark, output):
+    table = GrowingTable(spark, output, fan_in=2)
+    for turn in range(7):
+        table.append(spark.range(turn, turn + 1, numPartitions=1), turn)
+    table.append(spark.range(60, 61), 6)
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4, 5, 60]
+    assert table.read(without_turn=6).count() == 6 and len(table.table.parts) == 3
+    with pytest.raises(ValueError):
+        table.append(spark.range(1), 5)
