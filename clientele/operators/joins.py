@@ -1,6 +1,7 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Joins for lopsided inputs: one key that holds many of the rows, or one side that is small."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ ROWS_PER_SLICE = 20_000
 MOST_SLICES = 20_000
 # Any key beyond this many holds under a thousandth of the rows, and joins without being split.
 MOST_HOT_KEYS = 1000
+# Eight bytes each, in a hash table of about 100 MB at most.
+MOST_BROADCAST_HASHES = 2_000_000
 
 
 def lookup_join(
@@ -43,3 +46,18 @@ def lookup_join(
     dealt = sliced(facts, F.pmod(F.xxhash64(F.spark_partition_id()), count))
     repeated = sliced(lookup, F.explode(F.sequence(F.lit(0).cast(LONG), count - 1)))
     return dealt.join(repeated, [key, "_slice"], "left").drop("_slice")
+
+
+def narrow_to(
+    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], most: int = MOST_BROADCAST_HASHES
+) -> DataFrame:
+    """Spare a large table the shuffle of a join with a small arrival.
+
+    Up to ``most`` arrived rows, hashes of their keys are broadcast, and stored rows that cannot
+    match are dropped in the scan. Beyond that, ``stored`` is returned whole. Either way every
+    matching row is kept, null keys included, and the exact join is still to be done.
+    """
+    if arrived.count() > most:
+        return stored
+    hashes = arrived.select(F.xxhash64(*keys).alias("_key_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "semi")

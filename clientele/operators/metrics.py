@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from clientele.config import METRICS, PURCHASES, PurchaseRules
 from clientele.functions.dates import account_days, days_between, tenure_bucket
 from clientele.functions.values import money_total, zero_if_null
+from clientele.operators.joins import lookup_join
 from clientele.operators.qualification import OrderBook, member_standing, qualifying_orders
-from clientele.operators.skew import lookup_join
 from clientele.runtime import materialize
 from clientele.schemas import MONEY
 

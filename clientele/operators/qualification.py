@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clientele.config import PURCHASES, PurchaseRules
 from clientele.functions.dates import parse_day
 from clientele.functions.values import first_failure
-from clientele.operators.skew import lookup_join
+from clientele.operators.joins import lookup_join
 
 # What can become of an order row, in the order in which it is tested.
 ORDER_VERDICTS = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions.values import constant
-from clientele.operators.skew import lookup_join
+from clientele.operators.joins import lookup_join
 from clientele.runtime import materialize
 
 BROADCAST_GROUPS = 10_000

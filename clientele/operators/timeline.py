@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clientele.functions.dates import month_of, parse_day
 from clientele.functions.values import zero_if_null
 from clientele.operators.history import entries
-from clientele.operators.skew import lookup_join
+from clientele.operators.joins import lookup_join
 
 
 def _by_day() -> Window:

@@ -10,9 +10,9 @@ from clientele.learning.classifiers import boosted_model
 from clientele.learning.features import unseen_levels
 from clientele.learning.model import ChurnModel
 from clientele.learning.splits import binary_label
+from clientele.operators.joins import lookup_join
 from clientele.operators.ranking import rank_within
 from clientele.operators.scoring import segment_members
-from clientele.operators.skew import lookup_join
 from clientele.plans.churn_data import KEY, LABEL, read_customers
 from clientele.plans.churn_models import train_and_save
 from clientele.runtime import in_parallel, output_folder

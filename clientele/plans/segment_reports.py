@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from clientele.config import AS_OF, METRICS, PURCHASES, PurchaseRules
 from clientele.functions.dates import account_days, tenure_bucket
 from clientele.functions.values import money_total, zero_if_null
+from clientele.operators.joins import lookup_join
 from clientele.operators.metrics import order_totals, purchaser_metrics
 from clientele.operators.qualification import member_standing, qualifying_orders
 from clientele.operators.scoring import score_purchasers, segment_members
-from clientele.operators.skew import lookup_join
 from clientele.runtime import literal_frame, materialize
 from clientele.schemas import DOUBLE, STRING, struct
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientele.functions.dates import parse_day
+from clientele.operators.joins import narrow_to
 from clientele.operators.ranking import first_per_key
 from clientele.runtime import literal_frame
 from clientele.schemas import LONG, SNAPSHOT, struct
@@ -241,8 +242,11 @@ class KeyedTable:
         return self._newest(self.table.read())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``, which should hold each key once."""
-        return self._newest(self.table.read().join(wanted.select(self._key), self._key, "semi"))
+        """The rows whose key occurs in ``wanted``, which is read more than once."""
+        stored, keys = self.table.read(), wanted.select(self._key)
+        if self.table.parts:
+            stored = narrow_to(stored, keys, [self._key]).join(keys.distinct(), self._key, "semi")
+        return self._newest(stored)
 
     def last_written(self) -> DataFrame:
         """Current rows that include all those of the last upsert, without reading older parts."""

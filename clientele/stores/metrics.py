@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions.values import money_total
+from clientele.operators.joins import narrow_to
 from clientele.runtime import materialize
 from clientele.schemas import DATE, INT, LONG, MONEY, STRING, struct
 from clientele.sources.tables import GrowingTable, KeyedTable
@@ -43,17 +44,26 @@ class RunningMetrics:
             return
         if merged and delivery_no != merged.stop:
             raise ValueError(f"delivery {merged.stop} is due, not {delivery_no}")
-        arrived = self._mark_new_orders(orders, self._counted.read(without_turn=len(merged)))
+        arrived = self._mark_new_orders(orders, turn=len(merged))
         self._counted.append(arrived.where("is_new"), turn=len(merged))
 
-        added = arrived.groupBy("member_id").agg(
-            F.count_if("is_new").alias("frequency"),
-            money_total("amount").alias("revenue"),
-            F.max("order_day").alias("last_order_date"),
-            F.lit(delivery_no).alias("last_delivery"),
+        increments = arrived.select(
+            "member_id",
+            F.col("is_new").cast(LONG).alias("frequency"),
+            F.col("amount").alias("revenue"),
+            F.col("order_day").alias("last_order_date"),
+        )
+        totals = (
+            increments.unionByName(self.metrics.lookup(arrived).drop("last_delivery"))
+            .groupBy("member_id")
+            .agg(
+                F.sum("frequency").alias("frequency"),
+                money_total("revenue").alias("revenue"),
+                F.max("last_order_date").alias("last_order_date"),
+                F.lit(delivery_no).alias("last_delivery"),
+            )
+            .join(eligible, "member_id", "semi")
         )
-        added = added.join(eligible, "member_id", "semi")
-        totals = self._add_to_stored(added) if merged else added
         first = merged.start if merged else delivery_no
         self.metrics.upsert(totals, first_merged=first, last_merged=delivery_no)
 
@@ -61,32 +71,18 @@ class RunningMetrics:
         """The current metrics of the members whose latest delivery is the one just merged."""
         return self.metrics.last_written().where(F.col("last_delivery") == delivery_no)
 
-    def _mark_new_orders(self, rows: DataFrame, counted: DataFrame) -> DataFrame:
+    def _mark_new_orders(self, rows: DataFrame, turn: int) -> DataFrame:
         """One row per member and order, and whether it ``is_new``.
 
-        Counted orders are stored by id, so the delivery's id range skips most of them. The semi
-        join lets a small delivery be sent to the rest, rather than the rest being shuffled.
+        Counted orders are stored by id, so the delivery's id range skips most of them unread.
         """
         keys = COUNTED_ORDERS.names
         totals = F.sum("amount").alias("amount"), F.max("order_day").alias("order_day")
         orders = materialize(rows.dropna(subset="member_id").groupBy(*keys).agg(*totals))
-        if not self.merged_deliveries:
+        if turn == 0:
             return orders.withColumn("is_new", F.lit(True))
         lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+        counted = self._counted.read(without_turn=turn)
         nearby = counted.where(F.col("order_id").between(lowest, highest))
-        known = nearby.join(orders, keys, "semi").withColumn("is_new", F.lit(False))
+        known = narrow_to(nearby, orders, keys).withColumn("is_new", F.lit(False))
         return materialize(orders.join(known, keys, "left").fillna({"is_new": True}))
-
-    def _add_to_stored(self, added: DataFrame) -> DataFrame:
-        added = materialize(added)
-        return (
-            self.metrics.lookup(added)
-            .unionByName(added)
-            .groupBy("member_id")
-            .agg(
-                F.sum("frequency").alias("frequency"),
-                money_total("revenue").alias("revenue"),
-                F.max("last_order_date").alias("last_order_date"),
-                F.max("last_delivery").alias("last_delivery"),
-            )
-        )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import PROFILE_UPDATES, MessageFormat
+from clientele.operators.joins import narrow_to
 from clientele.operators.outbox import batch_payloads, number_batches, with_messages
 from clientele.runtime import output_folder
 from clientele.schemas import INT, STRING, struct
@@ -45,7 +46,7 @@ class OutboxFeed:
             return changes.distinct()
         days = changes.agg(F.min("created_on"), F.max("created_on")).first()
         stored = self.messages.read().where(F.col("created_on").between(*days))
-        return changes.distinct().subtract(stored.select(*_CHANGE))
+        return changes.distinct().subtract(narrow_to(stored, changes, _CHANGE).select(*_CHANGE))
 
 
 def marketing_sync_stream(

@@ -52,7 +52,7 @@ class ChangeTracker:
 
     def _stored_entries(self, rows: DataFrame) -> DataFrame:
         """The newest and the previous entry of each member who occurs in ``rows``."""
-        stored = self.state.lookup(rows.select("member_id").distinct())
+        stored = self.state.lookup(rows)
         newest = F.struct(*PREVIOUS)
         previous = F.struct(*(F.col(before).alias(now) for now, before in PREVIOUS.items()))
         both = stored.select("member_id", F.inline(F.array(newest, previous)))
@@ -92,7 +92,7 @@ def snapshot_file_stream(
     }
 
     def keep_newest(records: DataFrame) -> None:
-        stored = state.lookup(records.select("member_id").distinct())
+        stored = state.lookup(records)
         state.upsert(latest_per_member(records.unionByName(stored), further_ties=["file_name"]))
 
     def absorb(arrived: DataFrame, batch_no: int) -> None:

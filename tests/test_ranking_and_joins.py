@@ -2,8 +2,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from clientele.operators.joins import lookup_join, narrow_to
 from clientele.operators.ranking import number_rows, preview, rank_within
-from clientele.operators.skew import lookup_join
 from tests.support import rows_of, session_settings
 
 UNCOALESCED = {
@@ -48,3 +48,10 @@ def test_a_hot_key_is_split_and_the_join_stays_whole(spark):
     for hot in (7, None):
         tasks = Counter(row.task for row in placed if row.key == hot)
         assert max(tasks.values()) < tasks.total() / 2
+
+
+def test_narrowing_keeps_every_match_and_is_skipped_for_a_large_arrival(spark):
+    stored = spark.range(100).select(F.nullif(F.col("id"), F.lit(0)).alias("key"))
+    arrived = spark.range(3).select(F.nullif(F.col("id") * 60, F.lit(0)).alias("key"))
+    assert rows_of(narrow_to(stored, arrived, ["key"])) == [(60,), (None,)]
+    assert narrow_to(stored, arrived, ["key"], most=2) is stored
