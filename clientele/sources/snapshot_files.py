@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from clientele.schemas import SNAPSHOT
 
+LARGE_FILE_BYTES = 4_000_000
+_RECORDS_PER_PIECE = 10_000
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?>{_QUOTED}|{_PLAIN})"
@@ -18,10 +21,12 @@ _FULL_RECORD = ",".join([_FIELD] * len(SNAPSHOT))
 _BREAKS = r"(?:\r?\n)*+"
 _RECORD_END = rf"(?=\r?\n|\z){_BREAKS}"
 _START = rf"\A\uFEFF?+{_BREAKS}"
+_HEADER = f"{_START}{_ANY_RECORD}{_RECORD_END}"
 
 _WELL_QUOTED = rf"{_START}(?:(?!\z){_ANY_RECORD}{_RECORD_END})*+\z"
-_WELL_FORMED = rf"{_START}{_ANY_RECORD}{_RECORD_END}(?:{_FULL_RECORD}{_RECORD_END})*+\z"
-_NEXT_RECORD = rf"(?>{_START}|\G)(?!\z)({_ANY_RECORD}){_RECORD_END}"
+_WELL_FORMED = rf"{_HEADER}(?:{_FULL_RECORD}{_RECORD_END})*+\z"
+_NEXT_RECORD = rf"\G(?!\z)({_ANY_RECORD}){_RECORD_END}"
+_NEXT_PIECE = rf"\G(?:(?!\z){_ANY_RECORD}{_RECORD_END}){{1,{_RECORDS_PER_PIECE}}}+"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
 
@@ -38,15 +43,25 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
-    """``file_name`` and the four text fields of every record below an accepted file's header."""
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_NEXT_RECORD), 1))
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    split = (
-        checked.where(F.col("reason").isNull())
-        .select("file_name", records.alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .select("file_name", fields.alias("fields"))
+    """``file_name`` and the four text fields of every record below an accepted file's header.
+
+    A large file is first cut between records, and its pieces are shared out among tasks.
+    ``checked`` is read twice, so it should be materialized.
+    """
+    accepted = checked.where(F.col("reason").isNull())
+    body = F.regexp_replace("content", _HEADER, "")
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    cut = F.posexplode(F.regexp_extract_all(body, F.lit(_NEXT_PIECE), 0)).alias("piece_no", "piece")
+    pieces = (
+        accepted.where(is_large)
+        .select("file_name", cut)
+        .repartition("file_name", "piece_no")
+        .drop("piece_no")
+        .unionByName(accepted.where(~is_large).select("file_name", body.alias("piece")))
     )
+    record = F.explode(F.regexp_extract_all("piece", F.lit(_NEXT_RECORD), 1)).alias("record")
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    split = pieces.select("file_name", record).select("file_name", fields.alias("fields"))
     values = [_unquote(F.col("fields")[i]).alias(name) for i, name in enumerate(SNAPSHOT.names)]
     return split.select("file_name", *values)
 

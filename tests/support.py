@@ -28,9 +28,10 @@ def add_file(data_dir: Path | str, name: str, rows: Iterable[Sequence] | pa.Tabl
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     file_no = len(list(folder.iterdir()))
-    path = folder / f"{file_no:04d}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (1_700_000_000 + file_no,) * 2)
+    hidden = folder / ".arriving"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (1_700_000_000 + file_no,) * 2)
+    hidden.rename(folder / f"{file_no:04d}.parquet")
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -42,6 +43,14 @@ def test_sending_must_be_chosen_explicitly(monkeypatch):
     assert arguments_for(line)["sender"] == expected
 
 
+def test_the_heartbeat_is_requested_on_completion():
+    # The address is made up for the test, and no connection is opened.
+    arguments = arguments_for("daily_segmentation_run --dry-run --heartbeat https://beat.invalid")
+    with mock.patch("urllib.request.urlopen") as urlopen:
+        arguments["on_complete"](date(2021, 12, 22))
+    assert urlopen.call_args.args == ("https://beat.invalid",)
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for name in cli.jobs():

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clientele.operators.joins import lookup_join, narrow_to
@@ -24,7 +25,9 @@ def test_no_rows_can_be_numbered(spark):
     assert number_rows(spark.range(0), ["id"]).collect() == []
 
 
-def test_ranks_restart_in_groups_that_span_partitions(spark):
+@pytest.mark.parametrize("broadcast_groups", [3, 2], ids=["few groups", "many groups"])
+def test_ranks_restart_in_groups_that_span_partitions(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr("clientele.operators.ranking.BROADCAST_GROUPS", broadcast_groups)
     rows = spark.range(300).withColumn("group", F.least(F.col("id") % 10, F.lit(2)))
     with session_settings(spark, UNCOALESCED):
         ranked = rank_within(rows, "group", [F.desc("id")], "rank").collect()

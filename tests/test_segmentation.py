@@ -65,6 +65,15 @@ def test_ties_share_a_score_and_equal_cuts_skip_scores(spark):
     assert evaluate(spark, INT, "x", values, value_score(F.col("x"), cuts)) == [5, 2, 2, 1, 1]
 
 
+def test_a_null_cut_lies_below_every_value(spark):
+    assert evaluate(spark, INT, "x", [-9, 9], recency_score(F.col("x"), [None] * 4)) == [5, 5]
+
+
+def test_without_purchasers_everyone_is_unscored(spark, data_dir):
+    segments = segmentation.rfm_segments(spark, shop(data_dir, [member("a")], []))
+    assert rows_of(segments) == [("a", "RNP_120+", "000", "2021-12-22")]
+
+
 def test_hand_worked_metrics(spark, data_dir):
     ineligible = [
         member("retailer", kind="retailer"),

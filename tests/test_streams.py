@@ -1,6 +1,8 @@
 import json
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -137,3 +139,26 @@ def test_tables_can_come_from_the_catalog(spark, awkward_dir, tmp_path):
         spark.catalog.createTable(f"shop.{name}", f"{awkward_dir}/{name}.parquet")
     segments = live_segments_stream(spark, "catalog:shop")
     assert_matches_sql(segments, streams_sql.LIVE_SEGMENTS, awkward_dir)
+
+
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, data_dir, output):
+    feed = OutboxFeed(spark, f"{output}/marketing_sync_stream")
+    add_file(data_dir, "segment_log", [("a", "A", "111", "2021-12-19")])
+
+    def wait_for_arrival(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while feed.messages.last_turn < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(marketing_sync_stream, spark, data_dir, output, Pacing(None, 1))
+        try:
+            wait_for_arrival(0)
+            add_file(data_dir, "segment_log", [(who, "A", "555", "2021-12-19") for who in "ab"])
+            wait_for_arrival(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result().select("member_id", "batch_id")) == [("a", "0/0"), ("b", "1/0")]
