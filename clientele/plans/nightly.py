@@ -16,7 +16,7 @@ from clientele.plans.exports import export_snapshot
 from clientele.plans.segmentation import rfm_segments
 from clientele.runtime import in_parallel, output_folder
 from clientele.schemas import BOOLEAN, SNAPSHOT, struct
-from clientele.sources.folders import Folder
+from clientele.sources.folders import Folder, pin_settings
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table_if_any
 from clientele.sources.senders import DryRunSender, require_no_output
 from clientele.sources.tables import DailyTable
@@ -133,6 +133,7 @@ def segment_backfill(
     """
     book, segments = read_order_book(spark, data_dir), read_segment_rules(spark, data_dir)
     folder = output_folder(spark, output)
+    pin_settings(spark, f"{folder}/snapshots", rules=rules, segments=segments)
     snapshots = DailyTable(spark, f"{folder}/snapshots", struct(SNAPSHOT, logged=BOOLEAN))
     log = DailyTable(spark, f"{folder}/backfilled_log")
     days = days_from(first_day, last_day)

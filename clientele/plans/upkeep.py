@@ -16,6 +16,7 @@ from clientele.operators.history import (
 from clientele.operators.qualification import qualifying_orders
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import SNAPSHOT, STRING, struct
+from clientele.sources.folders import pin_settings
 from clientele.sources.inputs import read_order_book, scan_table
 from clientele.sources.tables import DailyTable, store
 from clientele.stores.history import SegmentHistory
@@ -96,12 +97,15 @@ def member_metrics_upsert(
     """Keep a table of purchaser metrics current by merging each delivery of orders into it.
 
     Deliveries are numbered from 1, and a new one begins on each day in ``delivery_starts``, by
-    ``loaded_at``. One that has been merged before is skipped.
+    ``loaded_at``. One that has been merged before is skipped. For orders that keep coming, use
+    ``order_metrics_stream``, or hand each delivery to ``RunningMetrics.merge``.
     """
     book = read_order_book(spark, data_dir)
     orders = qualifying_orders(book.orders, as_of, rules)
     eligible = book.eligible(as_of, rules)
-    running = RunningMetrics(spark, output_folder(spark, output))
+    folder = output_folder(spark, output)
+    pin_settings(spark, f"{folder}/metrics", as_of=as_of, starts=delivery_starts, rules=rules)
+    running = RunningMetrics(spark, folder)
     loaded_at, kind = F.col("loaded_at"), orders.schema["loaded_at"].dataType
     starts = [F.lit(day).cast(kind) for day in sorted(delivery_starts)]
     begun = [F.lit(True), *(loaded_at >= start for start in starts)]

@@ -1,5 +1,6 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
+import dataclasses
 import json
 import uuid
 
@@ -47,6 +48,22 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
+def pin_settings(spark: SparkSession, path: str, **settings) -> None:
+    """Note the settings that a folder is being filled under, and refuse others from then on.
+
+    Resuming under another cutoff or other rules would mix results that do not belong together.
+    """
+
+    def plain(value):
+        return dataclasses.asdict(value) if dataclasses.is_dataclass(value) else str(value)
+
+    folder, wanted = Folder(spark, path), json.loads(json.dumps(settings, default=plain))
+    if not folder.has("_settings.json"):
+        folder.create_json("_settings.json", wanted)
+    elif (pinned := folder.read_json("_settings.json")) != wanted:
+        raise ValueError(f"{path} was begun with {pinned}; other settings need a new output folder")
+
+
 class Versions:
     """Numbered JSON records under ``_versions``, of which the newest describes a folder."""
 

@@ -1,6 +1,7 @@
 """Metrics and segments that follow the orders as they arrive.
 
-There is no watermark: an order counts however late it comes, and once however often it does.
+There is no watermark: a row counts however late it comes, and an order raises the frequency once
+however far apart its rows arrive. The members are those known when a stream starts.
 """
 
 from datetime import date
@@ -16,6 +17,7 @@ from clientele.operators.quantiles import quantile_cuts
 from clientele.operators.scoring import CUTS_TABLE, assign_segments, cuts_table, stored_cut_points
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import STRING, struct
+from clientele.sources.folders import pin_settings
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table
 from clientele.sources.tables import GrowingTable, KeyedTable, Table
 from clientele.stores.metrics import RunningMetrics
@@ -60,6 +62,7 @@ def order_metrics_stream(
 ) -> DataFrame:
     """Maintain every purchaser's recency, frequency and revenue as order files arrive."""
     folder = f"{output_folder(spark, output)}/order_metrics_stream"
+    pin_settings(spark, folder, as_of=as_of, rules=rules)
     intake = _OrderIntake(spark, data_dir, folder, as_of, rules)
     pacing.run_batches(pacing.watch_table(spark, data_dir, "member_orders"), intake.absorb, folder)
     return intake.with_recency(intake.running.metrics.read())
@@ -80,6 +83,7 @@ def live_segments_stream(
     move, so an arrival only rescores the members that it has orders of.
     """
     folder = f"{output_folder(spark, output)}/live_segments_stream"
+    pin_settings(spark, folder, as_of=as_of, cuts_as_of=cuts_as_of, rules=rules)
     cuts = Table(spark, f"{folder}/cuts", CUTS_TABLE)
     if not cuts.version:
         purchasers = purchaser_metrics(read_order_book(spark, data_dir), cuts_as_of, rules)
