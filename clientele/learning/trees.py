@@ -12,6 +12,8 @@ import numpy as np
 THRESHOLDS_PER_FEATURE = 64
 # A split must lower the summed loss by more than rounding noise.
 LEAST_GAIN = 1e-6
+# In log odds. Where the loss is nearly flat, a plain Newton step would overshoot without bound.
+LONGEST_STEP = 4.0
 _TREES_AT_ONCE = 50
 _ROWS_AT_ONCE = 256
 
@@ -23,11 +25,20 @@ class Settings(NamedTuple):
     learning_rate: float
     l1: float
     l2: float
-    min_leaf_weight: float
+    min_leaf_weight: float = 1.0
+
+    def shared_among(self, blocks: int) -> "Settings":
+        """The settings for one of several blocks: whatever is set against a sum is divided."""
+        l1, l2, weight = (value / blocks for value in (self.l1, self.l2, self.min_leaf_weight))
+        return self._replace(l1=l1, l2=l2, min_leaf_weight=weight)
+
+    def damped(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """The curvature, raised where a Newton step would be longer than ``LONGEST_STEP``."""
+        return np.maximum(curvature, np.abs(slope) / LONGEST_STEP - self.l2)
 
     def leaf_values(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         """One penalised Newton step per leaf, shortened by the learning rate."""
-        step = -self._shrunk(slope) / (curvature + self.l2 + 1e-12)
+        step = -self._shrunk(slope) / (self.damped(slope, curvature) + self.l2 + 1e-12)
         return (self.learning_rate * step).astype(np.float32)
 
     def loss_drop(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
@@ -109,13 +120,18 @@ class Block(NamedTuple):
             yield tree
 
     def leaf_sums(self, trees: Sequence[Tree], settings: Settings) -> np.ndarray:
-        """Summed slope and curvature per node of ``trees``, stepping through them in order."""
+        """Summed slope and damped curvature per node of ``trees``, stepping through them in order.
+
+        Added up over all blocks, these give each leaf a weighted mean of the very steps that the
+        blocks took here. Any longer step would correct the same error again in every tree.
+        """
         margin = self.margin.copy()
         sums = []
         for tree, leaf in zip(trees, leaves(trees, self.features)):
-            pair = [np.bincount(leaf, part, len(tree.left)) for part in self.derivatives(margin)]
-            margin += settings.leaf_values(*pair).take(leaf)
-            sums.append(pair)
+            nodes = len(tree.left)
+            slope, curvature = (np.bincount(leaf, part, nodes) for part in self.derivatives(margin))
+            margin += settings.leaf_values(slope, curvature).take(leaf)
+            sums.append([slope, settings.damped(slope, curvature)])
         return np.concatenate(sums, axis=1)
 
 

@@ -132,6 +132,13 @@ def test_any_classifier_label_and_test_share(spark, awkward_dir, output, classif
     assert refused.count() == reloaded.where("refused").count() > 0
 
 
+def test_fast_boosting_over_many_blocks_does_not_diverge(spark):
+    holdout = Holdout(read_customers(spark, sample_tables("sf0.1")))
+    model = holdout.fit(BoostedTrees(maxDepth=12, stepSize=0.9, blockCells=60_000))
+    rows = model.predict(holdout.test).drop("features").collect()
+    assert errors(rows, "test") <= 0.3 * sum(row.label for row in rows)
+
+
 def test_test_rows_never_affect_a_fit(spark, awkward_dir):
     customers, held_out = read_customers(spark, awkward_dir), is_held_out("customer_id")
     spoilt = customers.withColumns(
