@@ -11,8 +11,9 @@ from clientele.schemas import LONG, struct
 
 ROWS_PER_SLICE = 20_000
 MOST_SLICES = 20_000
-# Any key beyond this many holds under a thousandth of the rows, and joins without being split.
-MOST_HOT_KEYS = 1000
+KEY_BUCKETS = 2**18
+# Any bucket beyond this many holds under a thousandth of the rows, and joins without being split.
+MOST_HOT_BUCKETS = 1000
 # Eight bytes each, in a hash table of about 100 MB at most.
 MOST_BROADCAST_HASHES = 2_000_000
 
@@ -22,28 +23,34 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join ``facts`` to a table with one row per key, splitting the hot keys.
 
-    A first pass over the key column finds the keys, null included, with over ``rows_per_slice``
-    rows. Their rows are dealt into slices by input partition, which also parts exact copies,
-    and their lookup rows are repeated for each slice. ``facts`` must come from a scan or a
-    checkpoint, so that a retried task sees the same partition.
+    A first pass counts rows per hash bucket of the key, which shuffles little however many keys
+    there are. A bucket that stands out holds a hot key, or the nulls. Its rows are dealt into
+    slices by input partition, which also parts exact copies, and its lookup rows are repeated
+    for each slice. ``facts`` must come from a scan or a checkpoint, so that a retried task sees
+    the same partition.
     """
-    sizes = facts.groupBy(key).count().where(F.col("count") > rows_per_slice)
-    hot = sizes.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    sizes = facts.groupBy(bucket).count().where(F.col("count") > rows_per_slice)
+    largest = dict(sizes.orderBy(F.desc("count")).take(MOST_HOT_BUCKETS))
+    if len(largest) == MOST_HOT_BUCKETS:
+        # In a table this large, every bucket is big, and the last one fetched is an ordinary one.
+        rows_per_slice = 2 * min(largest.values())
+    hot = [
+        (number, min(math.ceil(rows / rows_per_slice), MOST_SLICES))
+        for number, rows in largest.items()
+        if rows > rows_per_slice
+    ]
     if not hot:
         return facts.join(lookup, key, "left")
 
-    slices = literal_frame(
-        facts.sparkSession,
-        [(value, min(math.ceil(rows / rows_per_slice), MOST_SLICES)) for value, rows in hot],
-        struct(_hot_key=facts.schema[key].dataType, _slices=LONG),
-    )
+    slices = literal_frame(facts.sparkSession, hot, struct(_bucket=LONG, _slices=LONG))
 
     def sliced(df: DataFrame, slice_no: Column) -> DataFrame:
-        counted = df.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        counted = df.join(F.broadcast(slices), bucket == F.col("_bucket"), "left")
         return counted.select(*df.columns, slice_no.alias("_slice"))
 
     count = F.coalesce("_slices", F.lit(1))
-    dealt = sliced(facts, F.pmod(F.xxhash64(F.spark_partition_id()), count))
+    dealt = sliced(facts, F.spark_partition_id() % count)
     repeated = sliced(lookup, F.explode(F.sequence(F.lit(0).cast(LONG), count - 1)))
     return dealt.join(repeated, [key, "_slice"], "left").drop("_slice")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators.joins import lookup_join, narrow_to
 from clientele.operators.ranking import number_rows, preview, rank_within
-from tests.support import rows_of, session_settings
+from tests.support import physical_plan, rows_of, session_settings
 
 UNCOALESCED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -53,6 +53,16 @@ def test_a_hot_key_is_split_and_the_join_stays_whole(spark):
         assert max(tasks.values()) < tasks.total() / 2
 
 
+def test_only_outstanding_buckets_are_split_when_all_are_large(spark):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 2000).alias("key")
+    facts, lookup = spark.range(60_000).select(key), spark.range(1500).selectExpr("id AS key", "id")
+    joined = lookup_join(facts, lookup, "key", rows_per_slice=5)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+    assert "_slice" in physical_plan(joined)
+    even = lookup_join(facts.where("key != 7"), lookup, "key", rows_per_slice=5)
+    assert "_slice" not in physical_plan(even)
+
+
 def test_narrowing_keeps_every_match_and_is_skipped_for_a_large_arrival(spark):
     stored = spark.range(100).select(F.nullif(F.col("id"), F.lit(0)).alias("key"))
     arrived = spark.range(3).select(F.nullif(F.col("id") * 60, F.lit(0)).alias("key"))
