@@ -11,6 +11,7 @@ from clientele.schemas import DOUBLE, INT, STRING, struct
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_MERGE_GROUPS = 256
 
 
 def column_roles(df: DataFrame, ignore: Sequence[str] = ()) -> tuple[list[str], list[str]]:
@@ -92,13 +93,21 @@ def column_profile(df: DataFrame) -> DataFrame:
 def sketch_columns(df: DataFrame) -> DataFrame:
     """Each column's rows, nulls and estimated distinct values. Only sketches are shuffled."""
     hashes = [F.when(value.isNotNull(), F.xxhash64(value)) for value in map(column, df.columns)]
+    # Merging in two steps keeps the sketches of all tasks from meeting in a single one.
+    merge_group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
     totals = (
-        df.select(F.posexplode(F.array(*hashes)).alias("column_no", "hash"))
+        df.select(merge_group, F.posexplode(F.array(*hashes)).alias("column_no", "hash"))
+        .groupBy("column_no", "merge_group")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("hash").alias("filled"),
+            F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
+        )
         .groupBy("column_no")
         .agg(
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count("hash")).alias("n_missing"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("approx_distinct"),
+            F.sum("rows").alias("n_rows"),
+            (F.sum("rows") - F.sum("filled")).alias("n_missing"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
     )
     layout = struct(column_no=INT, column_name=STRING)
