@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clientele.llm.chat_template import HEADED_TURNS, ChatTemplate
 from clientele.llm.documents import whole_text
-from clientele.llm.spans import let
 
 TURNS_PER_PART = 1024
 _REJECTED = -1
@@ -24,13 +23,13 @@ def format_conversations(
     """From ``conv_id, turn, role, text`` to ``conv_id, part, segments, valid, complete``.
 
     A part holds ``turns_per_part`` turn numbers. Each turn gives three segments of ``text, loss``:
-    prefix, escaped text and suffix. ``valid`` says that the template allows the whole conversation's
-    order of roles, and ``complete`` that it also ends in a final state. Invalid conversations are
-    formatted all the same.
+    prefix, escaped text and suffix. ``valid`` says that the template allows the whole
+    conversation's order of roles, and ``complete`` that it also ends in a final state. Invalid
+    conversations are formatted all the same.
 
     A null text or role is empty. Rows of one turn number, repeated ones too, all stay, in the order
-    of role and text. Turns without a number come last, in a null part. Rows without ``conv_id`` form
-    one conversation. Other columns are ignored, and no turns give no rows.
+    of role and text. Turns without a number come last, in a null part. Rows without ``conv_id``
+    form one conversation. Other columns are ignored, and no turns give no rows.
     """
     number = F.col("turn").cast("long")
     role = F.coalesce("role", F.lit("")).alias("role")
@@ -68,7 +67,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = HEADED_TURNS) -> Col
             return F.struct(role.alias("role"), text.alias("text"))
 
         encoded = F.regexp_extract(turn, f"^{opening}(.*?){closing}", 1)
-        result = spoken_by(F.url_decode(encoded), F.length(encoded) + len("".join(template.other_prefix)))
+        result = spoken_by(
+            F.url_decode(encoded), F.length(encoded) + len("".join(template.other_prefix))
+        )
         for role, prefix in template.prefixes.items():
             known = spoken_by(F.lit(role), F.lit(len(prefix)))
             result = F.when(turn.startswith(prefix), known).otherwise(result)
@@ -98,7 +99,7 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
 
 
 def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, given its ``roles``: whether its conversation is ``valid`` and ``complete``."""
+    """For each part with its ``roles``: whether its conversation is ``valid`` and ``complete``."""
     states = {name: number for number, name in enumerate(template.transitions)}
 
     def step(state: Column, role: Column) -> Column:

@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         roots = materialize(
             stars.groupBy("node").agg(F.min("root").alias("above"), F.count("*").alias("roots"))
         )
-        jumps = materialize(lookup_join(stars, roots.select(F.col("node").alias("root"), "above"), "root"))
+        jumps = materialize(
+            lookup_join(stars, roots.select(F.col("node").alias("root"), "above"), "root")
+        )
         if roots.where("roots > 1").isEmpty() and jumps.where("above IS NOT NULL").isEmpty():
             return stars
         forest = jumps.select("node", F.coalesce("above", "root").alias("root"))

@@ -53,7 +53,9 @@ class SpacedSeeds:
                 for mask in self.masks
                 for first in range(size - len(mask) + 1)
             ]
-            for changed in itertools.combinations(range(size), size * self.substitutions // self.window):
+            for changed in itertools.combinations(
+                range(size), size * self.substitutions // self.window
+            ):
                 if not any(seed.isdisjoint(changed) for seed in seeds):
                     raise ValueError(f"the masks miss {size} tokens with changes at {changed}")
 
@@ -118,14 +120,18 @@ def _seeded(rows: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
     The tokens are padded at both ends, with a value that the other side's padding does not equal.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
-    before, after = (F.array_repeat(F.lit(padding).cast("long"), n) for n in (seeds.margin, seeds.window))
+    before, after = (
+        F.array_repeat(F.lit(padding).cast("long"), n) for n in (seeds.margin, seeds.window)
+    )
     tokens = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
     n_tokens = F.size("tokens") - seeds.margin - seeds.window
     positions = rows.withColumn("tokens", tokens).drop("text")
     positions = positions.select("*", F.explode(indices(n_tokens)).alias("position"))
 
     def seed(mask: str) -> Column:
-        under_ones = (F.col("tokens")[F.col("position") + (seeds.margin + o)] for o in _offsets(mask))
+        under_ones = (
+            F.col("tokens")[F.col("position") + (seeds.margin + o)] for o in _offsets(mask)
+        )
         return F.xxhash64(F.lit(int(mask, 2)), *under_ones)
 
     each_seed = F.explode(F.array(*map(seed, seeds.masks))).alias("seed")
@@ -151,6 +157,8 @@ def _verified(seeds: SpacedSeeds) -> Column:
             return F.when(F.size(firsts) > 0, F.array(found)).otherwise(F.array())
 
         candidates = indices(F.size(equal) - needed + 1)
-        return let(F.filter(candidates, lambda i: equal[i + needed - 1] - equal[i] < size), from_firsts)
+        return let(
+            F.filter(candidates, lambda i: equal[i + needed - 1] - equal[i] < size), from_firsts
+        )
 
     return let(F.filter(places, lambda i: F.col("tokens")[i] == F.col("item_tokens")[i]), span)

@@ -59,7 +59,9 @@ def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     name = f"findings_{uuid.uuid4().hex}"
     details = [column for column in findings.columns if column not in ("doc_id", "text_key")]
     keys = F.col("doc_id").alias(f"{name}_id"), F.col("text_key").alias(f"{name}_key")
-    lists = findings.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*details))).alias(name))
+    lists = findings.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*details))).alias(name)
+    )
     same_id = F.col("doc_id").cast("long").eqNullSafe(F.col(f"{name}_id"))
     same_text = text_key() == F.col(f"{name}_key")
     joined = docs.join(as_lookup(lists, findings.count()), same_id & same_text, "left")

@@ -1,9 +1,10 @@
 """Exact deduplication: Patricia tries decide which document owns each distinct text.
 
-Each scan task first folds its texts into a trie, so that a text with a great many copies leaves
-the task a few times at most. What it spills is partitioned by length and content hash, and folded
-into a second trie, which sees every copy and compares whole byte strings. The second trie gets its
-strings in order. Every subtree that it spills is therefore final, and no task needs files of its own.
+Each scan task first folds its texts into a trie, so that a text with a great many copies leaves the
+task a few times at most. What it spills is partitioned by length and content hash, and folded into
+a second trie, which sees every copy and compares whole byte strings. The second trie gets its
+strings in order. Every subtree that it spills is therefore final, and no task needs files of its
+own.
 """
 
 import hashlib

@@ -68,7 +68,9 @@ def main_text(html: str, ratios: PathRatios = PathRatios()) -> str:
     # A heading may lie just outside the container of the text that it heads.
     kept, heads_content = [], False
     for block in reversed(blocks):
-        is_near = block.path.tag in _HEADINGS and fused[block.path] >= ratios.threshold * ratios.decay
+        is_near = block.path.tag in _HEADINGS and fused[
+            block.path
+        ] >= ratios.threshold * ratios.decay
         heads_content = block.path in content or (heads_content and is_near)
         if heads_content:
             kept.append(block.text)
@@ -92,7 +94,9 @@ def _furniture(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     furniture = set()
     for path in paths[1:]:
         is_most = "h1" in holds[path] and path.tag != "header" and 2 * below[path] > below[paths[0]]
-        if path.parent in furniture or (path.is_furniture and not (is_most or "main" in holds[path])):
+        if path.parent in furniture or (
+            path.is_furniture and not (is_most or "main" in holds[path])
+        ):
             furniture.add(path)
     return furniture
 
@@ -112,7 +116,9 @@ def _path_ratios(blocks: list[Block], measure: Callable[[Block], int]) -> dict[T
     return {path: value / best for path, value in values.items()}
 
 
-def _smooth(ratios: dict[TagPath, float], paths: list[TagPath], decay: float) -> dict[TagPath, float]:
+def _smooth(
+    ratios: dict[TagPath, float], paths: list[TagPath], decay: float
+) -> dict[TagPath, float]:
     """Give each path the best ratio that any path lends it."""
     in_article = {paths[0]: False}
     for path in paths[1:]:

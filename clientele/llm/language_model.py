@@ -96,7 +96,11 @@ class _Post:
         return self._kept[-1]
 
     def deliver(
-        self, work: Callable, held: DataFrame, arriving: DataFrame | None = None, schema: str = PARCELS
+        self,
+        work: Callable,
+        held: DataFrame,
+        arriving: DataFrame | None = None,
+        schema: str = PARCELS,
     ) -> DataFrame:
         """Call ``work(address, inbox)`` for every address in either table."""
 

@@ -86,8 +86,8 @@ def remove_repeated_runs(
 
     All other columns stay, and a text without such runs is unchanged, also a null or empty one.
     ``runs_column`` names a column for the deleted runs, and ``length_column`` one that holds the
-    text's length and must follow a cut. With ``drop_emptied``, a row goes if nothing but white space
-    is left of it. An empty corpus gives no rows.
+    text's length and must follow a cut. With ``drop_emptied``, a row goes if nothing but white
+    space is left of it. An empty corpus gives no rows.
     """
     joined, name = join_findings(docs, materialize(repeated_runs(docs, winnowing)))
     runs = F.col(name)
@@ -95,7 +95,9 @@ def remove_repeated_runs(
         whole = F.struct(F.lit(0).alias("start"), F.size(_line_hashes()).alias("end"))
         joined = joined.where(F.when(F.size(runs) == 1, runs[0] != whole).otherwise(True))
     shortened = let(F.split(whole_text(), "\n"), lambda lines: _without(lines, runs))
-    cleaned = joined.withColumn("text", F.when(F.size(runs) > 0, shortened).otherwise(F.col("text")))
+    cleaned = joined.withColumn(
+        "text", F.when(F.size(runs) > 0, shortened).otherwise(F.col("text"))
+    )
     if length_column:
         length = F.when(F.size(runs) > 0, F.length("text")).otherwise(F.col(length_column))
         cleaned = cleaned.withColumn(length_column, length)

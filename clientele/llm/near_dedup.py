@@ -57,13 +57,15 @@ class NearCopies:
 def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFrame:
     """For each row: ``doc_id, text_key, n_shingles, component_id, kept``.
 
-    ``component_id`` is the smallest id that links lead to, and that document is kept. A text that is
-    null or has no words is linked with nothing. So is a row without id, which is kept and has no
+    ``component_id`` is the smallest id that links lead to, and that document is kept. A text that
+    is null or has no words is linked with nothing. So is a row without id, which is kept and has no
     component. Rows that share an id are one document, with the links of all their texts. An empty
     corpus gives no rows.
     """
     schema = "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>"
-    sketches = materialize(keyed_texts(docs).mapInArrow(functools.partial(_sketch, near=near), schema))
+    sketches = materialize(
+        keyed_texts(docs).mapInArrow(functools.partial(_sketch, near=near), schema)
+    )
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct = materialize(
         linkable.groupBy("set_key", "buckets").agg(
@@ -71,7 +73,9 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
         )
     )
     copied = distinct.where("copies > 1").select("set_key", F.col("doc_id").alias("root"))
-    copies = lookup_join(linkable.select("set_key", "doc_id"), copied, "set_key").where("doc_id != root")
+    copies = lookup_join(
+        linkable.select("set_key", "doc_id"), copied, "set_key"
+    ).where("doc_id != root")
 
     links = copies.select("doc_id", "root").union(_links(docs, distinct, near))
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -86,7 +90,9 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
 
 def drop_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFrame:
     """The rows that ``mark_near_copies`` keeps, with all their columns."""
-    dropped = mark_near_copies(docs, near).where("NOT kept").select("doc_id", "text_key", "component_id")
+    dropped = mark_near_copies(docs, near).where("NOT kept").select(
+        "doc_id", "text_key", "component_id"
+    )
     joined, name = join_findings(docs, materialize(dropped.distinct()))
     return joined.where(F.size(name) == 0).drop(name)
 
@@ -101,8 +107,12 @@ def _links(docs: DataFrame, distinct: DataFrame, near: NearCopies) -> DataFrame:
         joined = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
-    divided = grouped(members).groupBy("bucket").agg((F.min("root") < F.max("root")).alias("divided"))
-    unsettled = lookup_join(members, materialize(divided.where("divided")), "bucket").where("divided")
+    divided = grouped(members).groupBy("bucket").agg(
+        (F.min("root") < F.max("root")).alias("divided")
+    )
+    unsettled = lookup_join(
+        members, materialize(divided.where("divided")), "bucket"
+    ).where("divided")
     searched = materialize(grouped(sets.join(unsettled.select("doc_id").distinct(), "doc_id")))
     return groups.union(_verified(_prefix_pairs(searched, near), searched, near))
 
@@ -141,25 +151,36 @@ def _prefix_pairs(sets: DataFrame, near: NearCopies) -> DataFrame:
     )
     hopeful = lookup_join(prefixes, materialize(contested.where("groups > 1")), "shingle")
     hopeful = hopeful.where("least_size <= room AND size <= most_room")
-    holders = materialize(hopeful.join(sets.select("set_key", "doc_id", "parity"), ["set_key", "doc_id"]))
+    holders = materialize(
+        hopeful.join(sets.select("set_key", "doc_id", "parity"), ["set_key", "doc_id"])
+    )
 
     shared = "doc_id", "root", "size", "room", "parity"
     is_main = (F.col("root") == F.col("main_root")).alias("is_main")
     own_slice = F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     dealt = holders.select("shingle", own_slice, is_main, *shared)
-    repeated = holders.where(~is_main).select("shingle", every_slice, F.struct(*shared).alias("other"))
+    repeated = holders.where(~is_main).select(
+        "shingle", every_slice, F.struct(*shared).alias("other")
+    )
 
     other = F.col("other")
     differing = functools.reduce(
         operator.add,
-        (F.bit_count(F.col("parity")[i].bitwiseXOR(other["parity"][i])) for i in range(PARITY_WORDS)),
+        (
+            F.bit_count(F.col("parity")[i].bitwiseXOR(other["parity"][i]))
+            for i in range(PARITY_WORDS)
+        ),
     )
     pairs = dealt.join(repeated, ["shingle", "slice"]).where(
         (F.col("is_main") | (F.col("root") < other["root"]))
         & (F.col("size") <= other["room"])
         & (other["size"] <= F.col("room"))
-        & (differing * (100 + near.percent) <= (F.col("size") + other["size"]) * (100 - near.percent))
+        & (
+            differing * (100 + near.percent) <= (
+                F.col("size") + other["size"]
+            ) * (100 - near.percent)
+        )
     )
     return pairs.select("doc_id", other["doc_id"].alias("other_id"))
 
@@ -170,8 +191,12 @@ def _prefixes(sets: DataFrame, near: NearCopies) -> DataFrame:
     ``room`` is the size of the largest set that can then be linked with it: all rarer shingles are
     lost to the overlap.
     """
-    shingles = sets.select("doc_id", "set_key", "root", "size", F.explode("shingles").alias("shingle"))
-    uses = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1"))
+    shingles = sets.select(
+        "doc_id", "set_key", "root", "size", F.explode("shingles").alias("shingle")
+    )
+    uses = materialize(
+        shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    )
     shared = lookup_join(shingles, uses, "shingle").where("uses IS NOT NULL")
     commonest_first = Window.partitionBy("doc_id", "set_key").orderBy(F.desc("uses"), "shingle")
     most_overlap = F.row_number().over(commonest_first).cast("long")
@@ -181,7 +206,7 @@ def _prefixes(sets: DataFrame, near: NearCopies) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, near: NearCopies) -> DataFrame:
-    """The shingle sets of the ``wanted`` ids. Sets outweigh their texts, so no others are stored."""
+    """The shingle sets of the ``wanted`` ids. Sets outweigh their texts, so no others are kept."""
     chosen = texts(docs).join(as_lookup(wanted, wanted.count()), "doc_id", "semi").distinct()
     schema = "doc_id long, set_key long, size long, shingles array<long>, parity array<long>"
     return materialize(chosen.mapInArrow(functools.partial(_spell_out, near=near), schema))

@@ -47,7 +47,7 @@ class Grid:
 def send_pairs(
     batches: Iterable[pa.RecordBatch], grid: Grid, chunk_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``doc_id, text, trains`` into parcels: ``pairs`` for the blocks, a ``layout`` per chunk."""
+    """Turn ``doc_id, text, trains`` into ``pairs`` for the blocks and a ``layout`` per chunk."""
     partition = TaskContext.get().partitionId()
     for serial, chunk in enumerate(_chunks(batches, chunk_tokens)):
         yield from as_table(chunk.parcels(grid.chunk(partition, serial), grid)).to_batches()

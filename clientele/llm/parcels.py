@@ -14,7 +14,9 @@ import pyarrow.compute as pc
 import zstandard
 
 PARCELS = "to long, sender long, topic string, content binary"
-_SCHEMA = pa.schema({"to": pa.int64(), "sender": pa.int64(), "topic": pa.string(), "content": pa.binary()})
+_SCHEMA = pa.schema(
+    {"to": pa.int64(), "sender": pa.int64(), "topic": pa.string(), "content": pa.binary()}
+)
 
 Parcel = tuple[int, int, str, bytes]
 

@@ -23,7 +23,7 @@ class _Node:
 
 
 class PatriciaTrie:
-    """Each distinct string's smallest identifier and number of copies, as ``key, owner, copies``."""
+    """Each distinct string's smallest id and number of copies, as ``key, owner, copies``."""
 
     def __init__(self):
         self._root = _Node(b"")

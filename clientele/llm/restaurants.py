@@ -16,7 +16,7 @@ _NUMBERS_AT_ONCE = 2**20
 def opening_weights(
     tables: np.ndarray, discount: float, strength: float, rng: np.random.Generator
 ) -> np.ndarray:
-    """Draw each restaurant's weight for a new table, whose mean is ``strength + discount * tables``.
+    """Draw each restaurant's weight for a new table, on average ``strength + discount * tables``.
 
     Given this auxiliary variable, the dishes of a restaurant are seated independently, and so can
     be seated on different machines.
@@ -48,7 +48,9 @@ def draw_tables(
     return tables
 
 
-def predictive(customers, tables, all_customers, all_tables, parent, discount: float, strength: float):
+def predictive(
+    customers, tables, all_customers, all_tables, parent, discount: float, strength: float
+):
     """The probability that a restaurant's next customer eats a dish, given the parent's."""
     from_parent = (strength + discount * all_tables) * parent
     return (customers - discount * tables + from_parent) / (strength + all_customers)

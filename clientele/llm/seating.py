@@ -59,7 +59,7 @@ class Sweep:
     parents: tuple[Parent, ...] = ()
 
     def open_block(self, address: int, inbox: Inbox) -> Iterator[Parcel]:
-        """Seat each pair at one table. Tell the shards the ``words``, and keep the ``repeated`` pairs."""
+        """Give each pair one table, send shards the ``words`` and keep the ``repeated`` pairs."""
         block = Block(inbox["pairs"], self.grid)
         repeated = block.customers > 1
         ends, routes = [], []
@@ -108,7 +108,9 @@ class Sweep:
         else:
             parent_tables = self._seat_in_parent(address, tables, len(self.parents))
             weights = tables - self.model.parent_discount * parent_tables
-            sums = ledger.customers.sum(), np.count_nonzero(tables), tables.sum(), parent_tables.sum()
+            sums = ledger.customers.sum(), np.count_nonzero(
+                tables
+            ), tables.sum(), parent_tables.sum()
             yield parcel(address, address, "parent", sums=list(map(int, sums)))
         for block, places in ledger.busy_places.items():
             yield parcel(block, address, "weights", weights=weights[places].astype(np.float32))
@@ -136,10 +138,15 @@ class Sweep:
     def tally_samples(self, address: int, inbox: Inbox) -> Iterator[Parcel]:
         """Tell the blocks the ``totals`` of all their words in each kept seating."""
         ledger = _Ledger(inbox["ledger"][address])
-        totals = {"customers": ledger.customers, "tables": ledger.tables(inbox["tables"], self.model.samples)}
+        totals = {
+            "customers": ledger.customers,
+            "tables": ledger.tables(inbox["tables"], self.model.samples),
+        }
         if self.grid.role(address) == DISH:
             steps = enumerate(totals["tables"], start=self.model.burn_in + 1)
-            totals["parent_tables"] = np.stack([self._seat_in_parent(address, t, s) for s, t in steps])
+            totals["parent_tables"] = np.stack(
+                [self._seat_in_parent(address, t, s) for s, t in steps]
+            )
         # Most words are rare and have the same totals, so each distinct set of them is sent once.
         kinds, kind = _distinct_columns(np.vstack(list(totals.values())))
         for block, places in ledger.places.items():
@@ -160,12 +167,16 @@ class Sweep:
             tables[block.customers > 1] = seatings[sample]
             base = self._from_parent(by_dish[1 + sample], by_dish[1 + samples + sample], parent)
             everyone = by_context[0][context], by_context[1 + sample][context]
-            mean += predictive(block.customers, tables, *everyone, base[dish], model.discount, model.strength)
+            mean += predictive(
+                block.customers, tables, *everyone, base[dish], model.discount, model.strength
+            )
         scores = np.log10(mean / samples).astype(np.float32)
         counts, count = np.unique(by_dish[0], return_inverse=True)
         for chunk, asked in block.asked.items():
             used, which = np.unique(count[dish[asked]], return_inverse=True)
-            yield parcel(chunk, address, "scores", scores=scores[asked], counts=counts[used], count=which)
+            yield parcel(
+                chunk, address, "scores", scores=scores[asked], counts=counts[used], count=which
+            )
 
     def score_documents(self, address: int, inbox: Inbox) -> pa.Table:
         """Add up the blocks' answers for each document of a chunk."""
@@ -195,7 +206,9 @@ class Sweep:
         if not step:
             return np.minimum(customers, 1)
         discount, strength = self.model.parent_discount, self.model.parent_strength
-        opening = opening_weights(self.parents[step - 1].tables, discount, strength, self._rng(-1, step))
+        opening = opening_weights(
+            self.parents[step - 1].tables, discount, strength, self._rng(-1, step)
+        )
         pull = np.full(len(customers), opening / (self.parents[0].dishes + 1))
         return draw_tables(customers, pull, discount, self._rng(address, step))
 
@@ -219,7 +232,7 @@ class _Ledger:
         self.busy_places = {block: places[busy] for (block, places), busy in flags}
 
     def tables(self, reports: dict[int, bytes], samples: int) -> np.ndarray:
-        """For each seating and word: one table per pair, and the further ones that blocks report."""
+        """For each seating and word: one table per pair, and the further ones reported."""
         tables = np.tile(self._pairs, (samples, 1))
         for block, content in reports.items():
             tables[:, self.busy_places[block]] += unwrap(content)["further"].astype(np.int64)
@@ -236,7 +249,7 @@ def _report(address: int, pairs: dict, seatings: np.ndarray) -> Iterator[Parcel]
 
 
 def _totals(content: bytes) -> np.ndarray:
-    """Rows of customers, of tables by seating and, for dishes, of the parent's tables by seating."""
+    """Rows of customers, of tables by seating and, for dishes, of parent tables by seating."""
     values = unwrap(content)
     return values["kinds"].astype(np.int64)[:, values["kind"]]
 

@@ -42,7 +42,9 @@ DETECTORS = (
     ),
     Detector("access", "AKIA[A-Z0-9]{14,}"),
     Detector("hex", "[0-9a-f]{16,}"),
-    Detector("opaque", "[A-Za-z0-9+_-]{20,}", shape="^(?=.*[a-z])(?=.*[A-Z]).*[0-9]", tentative=True),
+    Detector(
+        "opaque", "[A-Za-z0-9+_-]{20,}", shape="^(?=.*[a-z])(?=.*[A-Z]).*[0-9]", tentative=True
+    ),
 )
 
 # Words that people put where a credential belongs.
@@ -107,7 +109,7 @@ def ownership_counts(candidates: DataFrame) -> DataFrame:
 
 
 def _matches(detector: Detector, rank: int) -> Column:
-    """All matches of a detector, each with the number of characters since the previous one ended."""
+    """All matches of a detector, each with the number of characters since the last one ended."""
     pattern = f"{detector.lead}({detector.value})"
 
     def describe(match: Column, gap: Column) -> Column:
@@ -119,7 +121,9 @@ def _matches(detector: Detector, rank: int) -> Column:
                 F.lit(detector.tentative).alias("tentative"),
                 (F.length(gap) + F.length(match)).alias("advance"),
                 F.length(value).alias("length"),
-                ((F.length(value) >= detector.shortest) & value.rlike(detector.shape)).alias("fits"),
+                (
+                    (F.length(value) >= detector.shortest) & value.rlike(detector.shape)
+                ).alias("fits"),
                 F.sha2(value, 256).alias("value_sha256"),
                 _randomness(value).alias("entropy"),
             ),

@@ -33,7 +33,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def circulant_signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
-    """Coordinate ``k`` is the least image of the set under the second permutation, shifted by ``k``.
+    """Coordinate ``k`` is the set's least image under the second permutation, shifted by ``k``.
 
     The universe is the 32-bit integers. A first permutation scatters the set over it, and a second
     one, shifted circularly, takes the place of one permutation per coordinate.

@@ -112,7 +112,9 @@ def _ngrams(
     for first in range(0, len(vocabulary), _WORDS_AT_ONCE):
         some = slice(first, first + _WORDS_AT_ONCE)
         bare = pc.utf8_trim(pc.utf8_lower(vocabulary[some]), string.punctuation)
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(bare)], bare), pa.scalar("><", bare.type))
+        joined = pc.binary_join(
+            pa.ListArray.from_arrays([0, len(bare)], bare), pa.scalar("><", bare.type)
+        )
         points = np.frombuffer(f"<{joined[0]}>".encode("utf-32-le"), np.uint32).astype(np.uint64)
         word = np.repeat(np.arange(len(bare)), pc.utf8_length(bare).to_numpy() + 2)
         hashes = np.zeros(len(points) + 1, np.uint64)
@@ -130,7 +132,9 @@ class _Bags:
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: SubwordSettings):
         vocabulary, text, word, uses = _word_uses(texts)
         by_class = [np.bincount(word[labels[text] == c], minlength=len(vocabulary)) for c in (0, 1)]
-        counts, sizes = np.zeros((2, 1 << settings.bucket_bits), np.float32), np.zeros(len(vocabulary))
+        counts, sizes = np.zeros(
+            (2, 1 << settings.bucket_bits), np.float32
+        ), np.zeros(len(vocabulary))
         for some, member, bucket in _ngrams(vocabulary, settings):
             sizes[some] += np.bincount(member, minlength=len(sizes[some]))
             for count, texts_with_word in zip(counts, by_class):

@@ -1,4 +1,4 @@
-"""Toxicity scores from a subword-bag classifier: fitted on a bounded sample, applied to all rows."""
+"""Toxicity scores from subword bags: fitted on a bounded sample, applied to all rows."""
 
 import itertools
 from dataclasses import dataclass
@@ -36,7 +36,9 @@ def train_toxicity_model(
     taken in the order of their hash until ``bound`` is reached. Null ids and other labels are
     ignored. Without examples of both classes, the model scores every text 0.5.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic")
+    )
     sizes = keyed_texts(docs).select("doc_id", "text_key", F.octet_length("text").alias("size"))
     examples = materialize(
         sizes.distinct()
@@ -49,9 +51,13 @@ def train_toxicity_model(
         eligible = examples.where((F.col("toxic") == label) & (F.col("size") <= bound.size))
         first = eligible.orderBy("text_key").take(bound.rows)
         totals = itertools.accumulate(row.size for row in first)
-        chosen += [(r.doc_id, r.text_key, label) for r, total in zip(first, totals) if total <= bound.size]
+        chosen += [
+            (r.doc_id, r.text_key, label) for r, total in zip(first, totals) if total <= bound.size
+        ]
 
-    wanted = literal_frame(docs.sparkSession, chosen, struct(doc_id=LONG, text_key=LONG, toxic=LONG))
+    wanted = literal_frame(
+        docs.sparkSession, chosen, struct(doc_id=LONG, text_key=LONG, toxic=LONG)
+    )
     fetched = keyed_texts(docs).join(F.broadcast(wanted), ["doc_id", "text_key"])
     sample = fetched.distinct().toArrow().sort_by("text_key")
     toxic = np.array(sample["toxic"], np.int64)

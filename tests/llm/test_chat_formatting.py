@@ -34,14 +34,18 @@ def test_a_turn_is_prefix_escaped_text_and_suffix(spark):
     assert row.text == "### User: \\1 User: \\2</turn>\n### Assistant: a\\0b</turn>\n"
     assert [segment.text for segment in row.segments if segment.loss] == ["a\\0b"]
 
-    (row,) = format_conversations(turns, dataclasses.replace(HEADED_TURNS, suffix_loss=True)).collect()
+    (row,) = format_conversations(
+        turns, dataclasses.replace(HEADED_TURNS, suffix_loss=True)
+    ).collect()
     assert [segment.text for segment in row.segments if segment.loss] == ["a\\0b", "</turn>\n"]
 
 
 @pytest.mark.parametrize("turns_per_part", [2, 1024])
 def test_the_machine_accepts_what_a_pattern_over_roles_accepts(spark, turns_per_part):
     orders = ["".join(o) for size in range(1, 6) for o in itertools.product(ROLES, repeat=size)]
-    rows = [(n, t, ROLES[r], "x") for n, order in enumerate(orders) for t, r in enumerate(order, -3)]
+    rows = [
+        (n, t, ROLES[r], "x") for n, order in enumerate(orders) for t, r in enumerate(order, -3)
+    ]
     parts = format_conversations(conversations(spark, rows), turns_per_part=turns_per_part)
     expected = [
         (n, bool(re.fullmatch("s?(ua)*u?", order)), bool(re.fullmatch("s?(ua)+", order)))

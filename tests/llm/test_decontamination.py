@@ -39,8 +39,12 @@ def test_overlaps_match_trying_every_alignment(spark, seeds_per_block):
     items = [draw.choices(words, k=size) for size in (8, 11, 14, 16, 30, 45)]
     docs = []
     for _ in range(120):
-        passage = [w if draw.random() < 0.8 else "other" for w in draw.choice(items)[draw.randrange(3) :]]
-        docs.append(draw.choices(words, k=draw.randrange(12)) + passage + words[: draw.randrange(3)])
+        passage = [
+            w if draw.random() < 0.8 else "other" for w in draw.choice(items)[draw.randrange(3) :]
+        ]
+        docs.append(
+            draw.choices(words, k=draw.randrange(12)) + passage + words[: draw.randrange(3)]
+        )
     found = benchmark_overlaps(
         documents(spark, enumerate(map(" ".join, docs))),
         literal_frame(spark, enumerate(map(" ".join, items)), ITEMS),

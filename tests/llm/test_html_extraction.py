@@ -15,7 +15,10 @@ from clientele.schemas import LONG, STRING, struct
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, sample_tables
 
-STORY = [f"Paragraph {n} tells, at some length, what happened next. It goes on, and ends." for n in range(4)]
+STORY = [
+    f"Paragraph {n} tells, at some length, what happened next. It goes on, and ends."
+    for n in range(4)
+]
 BODY = "".join(f"<p>{line}</p>" for line in STORY)
 LINKS = "<ul>" + "<li><a href='/'>Another section of the site</a>" * 9 + "</ul>"
 RANT = "<p>" + "Well, I never; what a thing to write. " * 30 + "</p>"
@@ -43,12 +46,17 @@ def test_only_the_article_is_extracted(layout):
 
 def test_blocks_within_an_article_stay_whole_and_in_order():
     page = f"""<div>{BODY}<p> A <b>bold\n <a href=x>link</a>ed &amp;amp; &#233;<p>Ok
-        <ul><li>one<li>two</ul><blockquote><p>said</blockquote><table><tr><td>1<td>2</table></div>"""
+        <ul><li>one<li>two</ul><blockquote><p>said</blockquote>
+        <table><tr><td>1<td>2</table></div>"""
     rest = ["A bold linked &amp; é", "Ok", "one", "two", "said", "1", "2"]
     assert main_text(page).split("\n") == STORY + rest
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <a> </div> <div> <svg> <![ <!-- < & x. </".split())))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <li> <td> <a> </div> <div> <svg> <![ <!-- < & x. </".split())
+    )
+)
 def test_any_markup_can_be_read(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 

@@ -71,7 +71,9 @@ def score_customer_by_customer(train: list[str], test: list[str], model: PitmanY
     draw, customers = random.Random(1), pairs(train)
     uniform = 1 / (len({dish for _, dish in customers}) + 1)
     parent = Restaurant(model.parent_discount, model.parent_strength, uniform, draw)
-    after = {c: Restaurant(model.discount, model.strength, parent, draw) for c, _ in pairs(train + test)}
+    after = {
+        c: Restaurant(model.discount, model.strength, parent, draw) for c, _ in pairs(train + test)
+    }
     samples = []
     for sweep in range(60):
         for context, dish in customers:
@@ -87,7 +89,9 @@ def test_tables_are_drawn_with_the_odds_of_all_seatings():
     pair, triple = 1 - discount, (1 - discount) * (2 - discount)
     seatings = np.array([triple * (3 - discount), 4 * triple + 3 * pair**2, 6 * pair, 1])
     odds = seatings * pull ** np.arange(4)
-    drawn = draw_tables(np.full(100_000, 4), np.full(100_000, pull), discount, np.random.default_rng(1))
+    drawn = draw_tables(
+        np.full(100_000, 4), np.full(100_000, pull), discount, np.random.default_rng(1)
+    )
     np.testing.assert_allclose(np.bincount(drawn)[1:] / 100_000, odds / odds.sum(), atol=0.005)
 
 

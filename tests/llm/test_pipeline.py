@@ -18,7 +18,9 @@ def write_tables(spark, data_dir: str, rows: list[tuple]) -> list[str]:
 
 
 def test_each_stage_removes_its_own_fault_and_a_rerun_resumes(spark, data_dir, output, monkeypatch):
-    sample, benchmark = (read_table(spark, sample_tables("sf0.01"), t) for t in ("documents", "benchmark"))
+    sample, benchmark = (
+        read_table(spark, sample_tables("sf0.01"), t) for t in ("documents", "benchmark")
+    )
     lines = [" ".join(prose(20, seed)) for seed in range(6)]
     added = [
         (2001, "what a stupid worthless idiot"),
@@ -44,7 +46,9 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_resumes(spark, data_dir, o
     assert kept.where("n_chars != length(text)").isEmpty()
     assert rows_of(pieces.where("start = 0").select("doc_id")) == rows_of(kept.select("doc_id"))
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES]
+    )
     assert corpus_pipeline.run(spark, data_dir, output).count() == pieces.count()
 
 

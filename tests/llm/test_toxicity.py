@@ -63,7 +63,9 @@ def test_an_empty_corpus(spark, labelled):
 def test_held_out_documents_are_judged_well_and_their_labels_never_used(spark, data_dir):
     docs, labels = (read_table(spark, sample_tables("sf0.1"), t) for t in ("documents", "labels"))
     scores = jobs.toxicity_scores(spark, sample_tables("sf0.1"))
-    rates = dict(scores.where("held_out").join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
+    rates = dict(
+        scores.where("held_out").join(labels, "doc_id").groupBy("toxic").avg("predicted").collect()
+    )
     assert rates[1] >= 0.9 and rates[0] <= 0.01
 
     flipped = F.when(jobs.in_fold(1, 3), 1 - F.col("toxic")).otherwise(F.col("toxic"))
