@@ -10,7 +10,6 @@ without an id or a text unless the text itself is at fault. No documents give no
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clientele.llm.decontamination import drop_contaminated
 from clientele.llm.documents import read_table
