@@ -47,12 +47,14 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     Every row is packed, also one that is repeated or has no id. A null or empty text is the end id
     alone. Pieces of equal length are placed in input order. An empty corpus gives no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.read())
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pool = None, _Pool(packing)
+        # A worker keeps its copy of a broadcast between tasks, and so the words it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], vocabulary.by_word)
+        encoder, pool = shared.value["encoder"], _Pool(packing)
         for batch in small_batches(batches):
-            encoder = encoder or Encoder(definition.value, vocabulary.by_word)
             pool.add(batch["doc_id"], *encoder.encode(batch["text"]))
             if pool.tokens >= packing.pool_tokens:
                 yield from pool.sequences()

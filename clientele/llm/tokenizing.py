@@ -36,6 +36,8 @@ class Encoder:
     """Encodes whole texts, adding no special tokens."""
 
     def __init__(self, definition: str, by_word: bool):
+        # A task has one core, so the library's thread pool would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
