@@ -1,7 +1,7 @@
 """Deleting repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-1. Hash each line, then each few consecutive lines. The smallest hash in every window is a
-   fingerprint, so two copies of a run that fills a window are certain to share one.
+1. Hash each line. A window is the shortest run from or up to a line that is long enough to delete.
+   Its smallest hash is a fingerprint, so two copies of such a run are certain to share one.
 2. Join each position of a fingerprint to its earliest position, and extend that match both ways.
 3. Where the match stops short, another position of the fingerprint may match further. These
    positions are extended together, by grouping on their neighbouring lines, never pair by pair.
@@ -23,29 +23,25 @@ from clientele.runtime import materialize
 
 _DOCUMENT = ("doc_id", "text_key")
 _PADDING = " \t\x0b\x0c\r"
+_SPACES = f"[{_PADDING}]+"
 
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Runs of ``min_lines`` or more are deleted. A fingerprint covers ``seed_lines`` lines."""
+    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words."""
 
     min_lines: int = 3
-    seed_lines: int = 2
+    min_words: int = 50
 
     def __post_init__(self):
-        if not 1 <= self.seed_lines <= self.min_lines:
-            raise ValueError("seed_lines must be between 1 and min_lines")
-
-    @property
-    def reach(self) -> int:
-        """How many lines a match of one fingerprint must grow by."""
-        return self.min_lines - self.seed_lines
+        if min(self.min_lines, self.min_words) < 1:
+            raise ValueError("min_lines and min_words must be at least 1")
 
 
 def repeated_runs(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The runs to delete: ``doc_id, text_key, start, end``, counting lines that are not blank.
 
-    A line is in a run if and only if it is one of ``min_lines`` consecutive lines that also occur
+    A line is deleted if and only if it lies in a long enough run of whole lines that also occurs
     earlier: under a smaller ``doc_id``, or higher up in the same text. Lines are compared without
     the white space around them, and blank lines are passed over.
 
@@ -53,7 +49,7 @@ def repeated_runs(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFr
     without an id or a text take no part.
     """
     named = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    selected = let(_line_hashes(), lambda lines: _fingerprints(lines, winnowing))
+    selected = let(_filled_lines(), lambda lines: _fingerprints(lines, winnowing))
     positions = materialize(named.select(*_DOCUMENT, F.inline(selected)))
 
     later = _after_earliest(positions, "fingerprint", "before", "after")
@@ -62,16 +58,19 @@ def repeated_runs(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFr
         "right": _shared_length(F.col("after"), F.col("earliest.after")),
     }
     matches = materialize(later.withColumns(extended).drop("earliest"))
-    line, left, right = F.col("line"), F.col("left"), F.col("right")
-    direct = matches.where(left + right >= winnowing.reach).select(
-        *_DOCUMENT, (line - left).alias("start"), (line + winnowing.seed_lines + right).alias("end")
-    )
+    left, right = F.col("left"), F.col("right")
+    unmatched = F.filter("windows", lambda w: (w["left"] > left) | (w["right"] > right))
+    direct = matches.where(F.size(unmatched) < F.size("windows"))
 
-    stopped = matches.where((left < F.size("before")) | (right < F.size("after")))
-    windows = materialize(stopped.select(*_DOCUMENT, F.inline(_extensions(winnowing))))
-    indirect = _after_earliest(windows, "extension").select(
-        *_DOCUMENT, line.alias("start"), (line + winnowing.min_lines).alias("end")
+    content = F.concat(
+        F.reverse(F.slice("before", 1, left)), F.array("fingerprint"), F.slice("after", 1, right)
     )
+    windows = matches.select(*positions.columns, F.inline(unmatched))
+    windows = windows.select(*_DOCUMENT, "line", left, right, content.alias("content"))
+    indirect = _after_earliest(materialize(windows), "content")
+
+    span = (F.col("line") - left).alias("start"), (F.col("line") + right + 1).alias("end")
+    direct, indirect = (found.select(*_DOCUMENT, *span) for found in (direct, indirect))
     return merge_spans(direct.unionByName(indirect), _DOCUMENT)
 
 
@@ -92,7 +91,7 @@ def remove_repeated_runs(
     joined, name = join_findings(docs, materialize(repeated_runs(docs, winnowing)))
     runs = F.col(name)
     if drop_emptied:
-        whole = F.struct(F.lit(0).alias("start"), F.size(_line_hashes()).alias("end"))
+        whole = F.struct(F.lit(0).alias("start"), F.size(_filled_lines()).alias("end"))
         joined = joined.where(F.when(F.size(runs) == 1, runs[0] != whole).otherwise(True))
     shortened = let(F.split(whole_text(), "\n"), lambda lines: _without(lines, runs))
     cleaned = joined.withColumn(
@@ -108,34 +107,65 @@ def _content(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING))
 
 
-def _line_hashes() -> Column:
-    lines = F.array_remove(F.transform(F.split(whole_text(), "\n"), _content), "")
-    return F.transform(lines, lambda line: F.xxhash64(line))
+def _filled_lines() -> Column:
+    return F.array_remove(F.transform(F.split(whole_text(), "\n"), _content), "")
 
 
 def _fingerprints(lines: Column, winnowing: Winnowing) -> Column:
-    """Each window's smallest seed (the leftmost, in a tie), with its neighbours nearest first."""
-    size, reach = winnowing.seed_lines, winnowing.reach
+    """The lines that are some window's minimum, with their neighbours' hashes, nearest first.
 
-    def select(seeds: Column) -> Column:
-        def minimum(first: Column) -> Column:
-            window = F.slice(seeds, first + 1, reach + 1)
-            return (first + F.array_position(window, F.array_min(window)) - 1).cast("int")
+    ``windows`` tells how far to the ``left`` and ``right`` each of those windows reaches.
+    """
+    reach = winnowing.min_lines - 1
 
+    def select(hashes: Column, windows: Column) -> Column:
         def describe(line: Column) -> Column:
             above = F.least(line, F.lit(reach))
+            nearby = F.slice(windows, 2 * (line - above) + 1, 2 * (above + 1 + reach))
+            own = F.array_distinct(F.filter(nearby, lambda window: window["line"] == line))
             return F.struct(
-                seeds[line].alias("fingerprint"),
+                hashes[line].alias("fingerprint"),
                 line.alias("line"),
-                F.reverse(F.slice(lines, line - above + 1, above)).alias("before"),
-                F.slice(lines, line + size + 1, reach).alias("after"),
+                F.reverse(F.slice(hashes, line - above + 1, above)).alias("before"),
+                F.slice(hashes, line + 2, reach).alias("after"),
+                own["extent"].alias("windows"),
             )
 
-        minima = F.transform(indices(F.size(seeds) - reach), minimum)
-        return F.transform(F.array_distinct(minima), describe)
+        return F.transform(F.array_distinct(F.array_compact(windows["line"])), describe)
+
+    def winnow(hashes: Column) -> Column:
+        words = F.transform(lines, lambda line: F.size(F.split(line, _SPACES, winnowing.min_words)))
+        windows = let(words, lambda counts: _windows(hashes, counts, winnowing))
+        return let(windows, lambda found: select(hashes, found))
+
+    return let(F.transform(lines, lambda line: F.xxhash64(line)), winnow)
+
+
+def _windows(hashes: Column, words: Column, winnowing: Winnowing) -> Column:
+    """For each line, the leftmost minima of the windows that start and end there, or nulls."""
+
+    def window(line: Column, backwards: bool) -> Column:
+        def first(size: Column) -> Column:
+            return line - size + 1 if backwards else line
 
-    firsts = indices(F.size(lines) - size + 1)
-    return let(F.transform(firsts, lambda i: F.xxhash64(F.slice(lines, i + 1, size))), select)
+        def is_long_enough(size: Column) -> Column:
+            total = F.aggregate(F.slice(words, first(size) + 1, size), F.lit(0), lambda a, b: a + b)
+            fits = first(size).between(0, F.size(hashes) - size)
+            return F.when(fits, (size == winnowing.min_lines) | (total >= winnowing.min_words))
+
+        def around_minimum(size: Column) -> Column:
+            held = F.slice(hashes, first(size) + 1, size)
+            left = F.array_position(held, F.array_min(held)).cast("int") - 1
+            extent = F.struct(left.alias("left"), (size - left - 1).alias("right"))
+            return F.struct((first(size) + left).alias("line"), extent.alias("extent"))
+
+        sizes = F.filter(F.sequence(F.lit(1), F.lit(winnowing.min_lines)), is_long_enough)
+        return let(F.array_min(sizes), around_minimum)
+
+    both = F.transform(
+        indices(F.size(hashes)), lambda i: F.array(window(i, False), window(i, True))
+    )
+    return F.flatten(both)
 
 
 def _after_earliest(positions: DataFrame, key: str, *carried: str) -> DataFrame:
@@ -151,22 +181,6 @@ def _shared_length(ours: Column, theirs: Column) -> Column:
     return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
 
-def _extensions(winnowing: Winnowing) -> Column:
-    """Every way to grow a position to ``min_lines`` lines, as its content and its first line."""
-    reach = winnowing.reach
-
-    def grown(left: Column) -> Column:
-        content = F.concat(
-            F.array(F.col("fingerprint"), left),
-            F.slice("before", 1, left),
-            F.slice("after", 1, reach - left),
-        )
-        return F.struct(content.alias("extension"), (F.col("line") - left).alias("line"))
-
-    lefts = F.filter(indices(F.size("before") + 1), lambda left: reach - left <= F.size("after"))
-    return F.transform(lefts, grown)
-
-
 def _without(lines: Column, runs: Column) -> Column:
     """The lines before, between and after the runs, joined again."""
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -7,27 +8,32 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows
 
 
-def by_brute_force(rows: list[tuple], min_lines: int) -> list[tuple]:
+def by_brute_force(rows: list[tuple], rule: Winnowing) -> list[tuple]:
+    """Look up every run of every length among all earlier ones."""
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
         lines, repeated = text.split("\n"), set()
-        for first in range(len(lines) - min_lines + 1):
-            if (run := tuple(lines[first : first + min_lines])) in seen:
-                repeated.update(range(first, first + min_lines))
+        for first, end in itertools.combinations(range(len(lines) + 1), 2):
+            run = "\n".join(lines[first:end])
+            if run in seen and (
+                end - first >= rule.min_lines or len(run.split()) >= rule.min_words
+            ):
+                repeated.update(range(first, end))
             seen.add(run)
         cleaned.append((doc_id, "\n".join(x for n, x in enumerate(lines) if n not in repeated)))
     return cleaned
 
 
-@pytest.mark.parametrize("min_lines, seed_lines, alphabet", [(3, 2, 9), (6, 2, 3), (1, 1, 500)])
-def test_exactly_the_later_repeated_runs_go(spark, min_lines, seed_lines, alphabet):
-    draw = random.Random(min_lines)
-    rows = [
-        (doc_id, "\n".join(str(draw.randrange(alphabet)) for _ in range(draw.randint(1, 25))))
-        for doc_id in range(80)
-    ]
-    cleaned = remove_repeated_runs(documents(spark, rows), Winnowing(min_lines, seed_lines))
-    assert_same_rows(cleaned.select("doc_id", "text").collect(), by_brute_force(rows, min_lines))
+@pytest.mark.parametrize(
+    "rule, kinds",
+    [(Winnowing(), 12), (Winnowing(6, 20), 3), (Winnowing(4), 60), (Winnowing(1), 500)],
+)
+def test_exactly_the_later_repeated_runs_go(spark, rule, kinds):
+    draw = random.Random(kinds)
+    lines = [" ".join([str(kind)] * (1 + kind**2 % 55)) for kind in range(kinds)]
+    rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(1, 25)))) for n in range(80)]
+    cleaned = remove_repeated_runs(documents(spark, rows), rule)
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), by_brute_force(rows, rule))
 
 
 def test_blank_lines_and_padding_hide_no_run_and_odd_rows_stay(spark):
