@@ -26,10 +26,10 @@ class PitmanYor:
     After ``burn_in`` Gibbs sweeps, the seatings of ``samples`` further sweeps are averaged over.
     """
 
-    discount: float = 0.8
-    strength: float = 50.0
-    parent_discount: float = 0.7
-    parent_strength: float = 50.0
+    discount: float = 0.75
+    strength: float = 10.0
+    parent_discount: float = 0.8
+    parent_strength: float = 10.0
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
