@@ -25,8 +25,8 @@ class SubwordSettings:
 
     A few words decide the label of a long text, so a plain mean would drown them, and the fit would
     learn the other words by heart. Each bucket's step size therefore grows with how unevenly the
-    classes use it. That log ratio is shrunk by ``prior_count`` even uses, and a bucket under
-    ``least_contrast`` keeps the zero vector.
+    classes use it, counting up to ``uses_per_text`` of a word. That log ratio is shrunk by
+    ``prior_count`` even uses, and a bucket under ``least_contrast`` keeps the zero vector.
     """
 
     shortest: int = 3
@@ -35,7 +35,8 @@ class SubwordSettings:
     dimensions: int = 16
     epochs: int = 200
     learning_rate: float = 0.1
-    l2: float = 1e-6
+    l2: float = 1e-5
+    uses_per_text: int = 5
     prior_count: float = 20.0
     least_contrast: float = 1.0
     seed: int = 0
@@ -131,14 +132,15 @@ class _Bags:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: SubwordSettings):
         vocabulary, text, word, uses = _word_uses(texts)
-        by_class = [np.bincount(word[labels[text] == c], minlength=len(vocabulary)) for c in (0, 1)]
+        evidence = np.minimum(uses, settings.uses_per_text)
+        by_class = [np.bincount(word, evidence * (labels[text] == label)) for label in (0, 1)]
         counts, sizes = np.zeros(
             (2, 1 << settings.bucket_bits), np.float32
         ), np.zeros(len(vocabulary))
         for some, member, bucket in _ngrams(vocabulary, settings):
             sizes[some] += np.bincount(member, minlength=len(sizes[some]))
-            for count, texts_with_word in zip(counts, by_class):
-                np.add.at(count, bucket, texts_with_word[some].astype(np.float32)[member])
+            for count, word_uses in zip(counts, by_class):
+                np.add.at(count, bucket, word_uses[some].astype(np.float32)[member])
 
         totals = counts.sum(axis=1, keepdims=True) + 1
         counts *= totals.sum() / totals
