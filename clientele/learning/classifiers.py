@@ -1,12 +1,14 @@
 """The classifiers of the churn study. Any other binary ``pyspark.ml`` classifier works too."""
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
-from clientele.learning.boosting import BoostedTrees
 from clientele.learning.splits import SEED
 
+# MLlib has no penalty on leaf values, so a least leaf size keeps single rows from being learnt.
+ROWS_PER_BOOSTED_LEAF = 10
+
 
 class PenalisedLogistic(Estimator):
     """Minimises ``c`` times the summed log loss plus half the squared weights.
@@ -33,13 +35,25 @@ def tree_model(seed: int = SEED) -> Estimator:
     return DecisionTreeClassifier(impurity="gini", maxDepth=30, maxBins=64, seed=seed)
 
 
-def boosted_model(max_depth: int = 6, learning_rate: float = 0.3, trees: int = 100) -> BoostedTrees:
-    return BoostedTrees(maxDepth=max_depth, stepSize=float(learning_rate), maxIter=trees)
-
+def boosted_model(max_depth: int = 6, learning_rate: float = 0.3, trees: int = 100) -> Estimator:
+    """Gradient-boosted trees with logistic loss. Every tree takes its splits from all rows.
 
-def tuned_model() -> BoostedTrees:
+    At a rate of 0, which MLlib refuses, nothing is learnt: a single leaf predicts the majority.
+    """
+    if not learning_rate:
+        return DecisionTreeClassifier(maxDepth=0)
+    return GBTClassifier(
+        maxDepth=max_depth,
+        stepSize=float(learning_rate),
+        maxIter=trees,
+        minInstancesPerNode=ROWS_PER_BOOSTED_LEAF,
+        seed=SEED,
+    )
+
+
+def tuned_model() -> Estimator:
     """The settings that tuning settled on."""
-    return BoostedTrees(maxDepth=16, stepSize=0.4, l1=0.0, l2=1.0, maxIter=400)
+    return boosted_model(max_depth=16, learning_rate=0.4, trees=400)
 
 
 def standard_classifiers() -> dict[str, Estimator]:

@@ -8,6 +8,8 @@ mean and scale by the sample deviation.
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
@@ -20,8 +22,9 @@ from clientele.runtime import in_parallel
 from clientele.schemas import SchemaError, require_columns
 from clientele.sources.folders import Versions
 
-# Feature vectors are dense, and the levels travel with every task.
-MOST_LEVELS = 10_000
+# The levels are part of the model, so they are fetched and travel with every task.
+MOST_LEVELS_SETTING = "spark.clientele.mostLevels"
+MOST_LEVELS = 1_000_000
 _SCALE = "struct<column_name:string,train_rows:bigint,n_filled:bigint,mean:double,deviation:double>"
 
 
@@ -74,8 +77,19 @@ class FeatureEncoder:
     scales: dict[str, dict[str, float | None]]
 
     @classmethod
-    def fit(cls, train: DataFrame, synonyms: Mapping[str, str] = SYNONYMS) -> "FeatureEncoder":
-        """Learn from all columns of ``train``: text as categories, the others as numbers."""
+    def fit(
+        cls,
+        train: DataFrame,
+        synonyms: Mapping[str, str] = SYNONYMS,
+        most_levels: int | None = None,
+    ) -> "FeatureEncoder":
+        """Learn from all columns of ``train``: text as categories, the others as numbers.
+
+        More than ``most_levels`` levels raise an error, which guards against a column of ids. It
+        defaults to the session's ``spark.clientele.mostLevels``, and that to a million.
+        """
+        settings = train.sparkSession.conf
+        most_levels = most_levels or int(settings.get(MOST_LEVELS_SETTING, str(MOST_LEVELS)))
         categorical, numeric = column_roles(train)
         usable = (NumericType, BooleanType)
         if odd := [name for name in numeric if not isinstance(train.schema[name].dataType, usable)]:
@@ -83,11 +97,11 @@ class FeatureEncoder:
         cells = merge_categories(train, synonyms).select(F.inline(level_cells(categorical)))
         found, scales = in_parallel(
             train.sparkSession,
-            lambda: cells.distinct().take(MOST_LEVELS + 1),
+            lambda: cells.distinct().take(most_levels + 1),
             lambda: numeric_scaling(train, numeric).collect(),
         )
-        if len(found) > MOST_LEVELS:
-            raise ValueError(f"over {MOST_LEVELS} levels: leave out ids and free text")
+        if len(found) > most_levels:
+            raise ValueError(f"over {most_levels} levels: drop ids, or raise {MOST_LEVELS_SETTING}")
         found.sort(key=lambda cell: (cell.level is None, cell.level or ""))
         return cls(
             train.schema.jsonValue(),
@@ -113,28 +127,62 @@ class FeatureEncoder:
         indicators = [(name, level) for name, levels in self.levels.items() for level in levels]
         return indicators + [(name, None) for name in self.scales]
 
+    @property
+    def varying_features(self) -> list[int]:
+        """The numbers of the features that were not constant over the training rows."""
+        varying = {name for name, levels in self.levels.items() if len(levels) > 1}
+        varying |= {name for name, scale in self.scales.items() if scale["deviation"]}
+        return [no for no, (name, _) in enumerate(self.feature_names) if name in varying]
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Merge synonyms, then add ``features``, the ``unseen`` levels and ``refused``.
+        """Merge synonyms, then add ``features`` as an array, the ``unseen`` levels and ``refused``.
 
         A row with an unseen level is refused. It still has features, without an indicator for
         that column, so that a whole table can pass through a classifier.
         """
+        placed, sizes = self._placed(rows)
+        indicators = (_indicators(F.col(place), size) for place, size in sizes.items())
+        return placed.withColumn("features", F.concat(*indicators, self._numbers())).drop(*sizes)
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """``transform``, with ``features`` as an MLlib vector: sparse, wherever that is smaller."""
+        placed, sizes = self._placed(rows)
+        parts = {f"{place}_indicators": place for place, size in sizes.items() if size}
+        placed = placed.withColumn("_numbers", array_to_vector(self._numbers()))
+        placed = placed.withMetadata("_numbers", {"ml_attr": {"num_attrs": len(self.scales)}})
+        for place, size in sizes.items():
+            # Unseen becomes the last category, which gets no indicator. With the number of
+            # categories declared, fitting the encoder reads no rows.
+            placed = placed.withColumn(place, F.pmod(F.col(place) - 1, F.lit(size + 1)))
+            declared = {"type": "nominal", "num_vals": size + 1}
+            placed = placed.withMetadata(place, {"ml_attr": declared})
+        if parts:
+            encoder = OneHotEncoder(inputCols=list(parts.values()), outputCols=list(parts))
+            placed = encoder.fit(placed).transform(placed)
+        assembler = VectorAssembler(inputCols=[*parts, "_numbers"], outputCol="features")
+        assembled = assembler.transform(placed).drop(*sizes, *parts, "_numbers")
+        return assembled.withMetadata(
+            "features", {"ml_attr": {"num_attrs": len(self.feature_names)}}
+        )
+
+    def _placed(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Rows with ``unseen``, ``refused`` and a place per text column; and each place's range."""
         require_columns(rows, StructType.fromJson(self.input_schema), "rows to encode")
         rows = merge_categories(rows, self.synonyms, list(self.levels))
         places = {f"_place_{no}": self._place(name) for no, name in enumerate(self.levels)}
-        indicators = map(_indicators, map(F.col, places), map(len, self.levels.values()))
-        numbers = F.array(*map(self._standardised, self.scales)).cast("array<double>")
-        all_places = F.array(*places).cast("array<int>")
         unseen = (
             F.when(F.col(place) == 0, level_cells([name])).otherwise(F.array())
             for place, name in zip(places, self.levels)
         )
-        added = {
-            "features": F.concat(*indicators, numbers),
+        verdict = {
             "unseen": F.concat(level_cells([]), *unseen),
-            "refused": F.array_contains(all_places, 0),
+            "refused": F.array_contains(F.array(*places).cast("array<int>"), 0),
         }
-        return rows.withColumns(places).withColumns(added).drop(*places)
+        sizes = dict(zip(places, map(len, self.levels.values())))
+        return rows.withColumns(places).withColumns(verdict), sizes
+
+    def _numbers(self) -> Column:
+        return F.array(*map(self._standardised, self.scales)).cast("array<double>")
 
     def _place(self, name: str) -> Column:
         """The place of a row's level among the column's levels, from 1; 0 if it is unseen."""

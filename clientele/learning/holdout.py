@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,9 @@ from clientele.runtime import in_parallel, literal_frame, materialize, spread
 from clientele.schemas import INT, LONG, STRING, SchemaError, struct
 
 # Fits run many short jobs, for which a task should be worth starting.
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 10_000
+# An unpruned tree grows with the rows and is held by the application, so few are fitted at once.
+FOLDS_AT_ONCE = 2
 _ADDED_COLUMNS = {"split", "label", "features", "unseen", "refused", "probability", "prediction"}
 _FOLD_RESULTS = struct(classifier=STRING, fold=INT, n_refused=LONG, n_scored=LONG, n_correct=LONG)
 
@@ -67,13 +68,9 @@ class Holdout:
             lambda: fit_encoder(labelled, key, label, held_out, synonyms),
             labelled.count,
         )
-        rows = self.encoder.transform(spread(labelled, key, 2 + size // ROWS_PER_TASK))
-        encoded = materialize(
-            with_split(rows, label, held_out).select(
-                *map(column, (key, "split", "label", "refused", "unseen", *self.encoder.levels)),
-                array_to_vector("features").alias("features"),
-            )
-        )
+        rows = self.encoder.vectorize(spread(labelled, key, 1 + size // ROWS_PER_TASK))
+        kept = key, "split", "label", "refused", "unseen", *self.encoder.levels, "features"
+        encoded = materialize(with_split(rows, label, held_out).select(*map(column, kept)))
         self.rows = encoded.where(~F.col("refused")).drop("refused", "unseen")
         self.refusals = unseen_levels(encoded, key)
 
@@ -138,6 +135,7 @@ def cross_validate(
         ]
 
     spark = customers.sparkSession
-    by_fold = in_parallel(spark, *(partial(assess, fold_no) for fold_no in range(folds)))
+    work = (partial(assess, fold_no) for fold_no in range(folds))
+    by_fold = in_parallel(spark, *work, at_once=FOLDS_AT_ONCE)
     results = literal_frame(spark, [row for rows in by_fold for row in rows], _FOLD_RESULTS)
     return results.withColumn("accuracy", F.try_divide("n_correct", "n_scored"))

@@ -4,7 +4,7 @@ import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,7 @@ class ChurnModel:
 
         A row with a level that training never saw is refused and gets no prediction.
         """
-        encoded = self.encoder.transform(customers)
-        scored = self.predict(encoded.withColumn("features", array_to_vector("features")))
+        scored = self.predict(self.encoder.vectorize(customers))
         accepted = ~F.col("refused")
         results = [F.when(accepted, F.col(c)).alias(c) for c in ("probability", "prediction")]
         return scored.select(column(key), "refused", *results, "unseen")

@@ -1,13 +1,12 @@
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clientele.learning.boosting import BoostedTrees
-from clientele.learning.trees import Block, Settings, leaves, margins
+from clientele.learning.boosting import first_trees, staged_margins
+from clientele.learning.classifiers import boosted_model
+from clientele.learning.holdout import Holdout
 from clientele.runtime import literal_frame
 from clientele.schemas import DOUBLE, INT, struct
 from tests.support import rows_of
@@ -16,106 +15,40 @@ from tests.support import rows_of
 def examples(spark, features, labels):
     rows = zip(np.asarray(features, dtype=float).tolist(), map(int, labels))
     table = literal_frame(spark, rows, struct(features=ArrayType(DOUBLE), label=INT))
-    return table.withColumn("features", array_to_vector("features"))
+    return table.withColumn("features", array_to_vector("features")).coalesce(1)
 
 
-def checkerboard(count: int, seed: int):
-    """Labels that no single feature says anything about."""
-    features = np.random.default_rng(seed).uniform(-1, 1, (count, 3))
-    return features, features[:, 0] * features[:, 1] > 0
+def test_the_first_trees_of_a_fit_are_a_shorter_fit(spark):
+    features = np.random.default_rng(1).uniform(-1, 1, (500, 3))
+    rows = examples(spark, features, features[:, 0] * features[:, 1] > 0)
+    short, long = (boosted_model(max_depth=3, trees=trees).fit(rows) for trees in (3, 7))
+    assert rows_of(first_trees(long, 3).transform(rows)) == rows_of(short.transform(rows))
+    assert first_trees(long, 3).getMaxIter() == 3
 
-
-def tree_by_brute_force(features, slope, curvature, settings: Settings, depth: int) -> np.ndarray:
-    """Each row's leaf value, from trying every threshold of every feature."""
-
-    def shrunk(rows) -> float:
-        return np.sign(slope[rows].sum()) * max(abs(slope[rows].sum()) - settings.l1, 0)
-
-    def score(rows) -> float:
-        return shrunk(rows) ** 2 / (curvature[rows].sum() + settings.l2)
-
-    everyone = np.ones(len(slope), dtype=bool)
-    splits = [
-        above
-        for above in (column > cut for column in features.T for cut in np.unique(column))
-        if min(curvature[above].sum(), curvature[~above].sum()) >= settings.min_leaf_weight
-        and score(above) + score(~above) > score(everyone) + 1e-6
+    staged = [row.margins for row in staged_margins(long, rows, [3, 7]).collect()]
+    each = [
+        [row.rawPrediction[1] for row in fit.transform(rows).collect()] for fit in (short, long)
     ]
-    values = everyone * -settings.learning_rate * shrunk(everyone) / (curvature.sum() + settings.l2)
-    if depth and splits:
-        best = max(splits, key=lambda above: score(above) + score(~above))
-        for side in (best, ~best):
-            part = features[side], slope[side], curvature[side]
-            values[side] = tree_by_brute_force(*part, settings, depth - 1)
-    return values
-
-
-@pytest.mark.parametrize("seed", range(6))
-def test_a_tree_equals_the_one_found_by_brute_force(seed):
-    draw = np.random.default_rng(seed)
-    features = draw.integers(0, [2, 2, 1, 5, 9], (400, 5)).astype(np.float32)
-    counts = draw.integers(1, 4, 400)
-    positives = draw.binomial(counts, 0.15 + 0.08 * features[:, 4] * features[:, 0])
-    block = Block(features, counts, positives, draw.normal(size=400))
-    settings = Settings(1 + seed, learning_rate=0.4, l1=seed % 2, l2=1, min_leaf_weight=1)
-    (tree,) = block.grow(1, settings)
-    expected = tree_by_brute_force(features, *block.derivatives(block.margin), settings, 1 + seed)
-    assert tree.depth <= settings.max_depth
-    np.testing.assert_allclose(margins([tree], features), expected, atol=1e-6)
-
-
-def test_leaf_values_are_newton_steps_over_all_rows(spark):
-    features, labels = checkerboard(1500, seed=1)
-    booster = BoostedTrees(maxIter=3, maxDepth=3, treesPerPass=1, blockCells=300, l2=2.0)
-    model = booster.fit(examples(spark, features, labels))
-    margin = np.full(len(labels), np.log(labels.sum() / (~labels).sum()))
-    for tree, leaf in zip(model.trees, leaves(model.trees, features.astype(np.float32))):
-        chance = 1 / (1 + np.exp(-margin))
-        step = np.bincount(leaf, labels - chance) / (np.bincount(leaf, chance * (1 - chance)) + 2)
-        np.testing.assert_allclose(tree.value[leaf], 0.3 * step[leaf], atol=1e-6)
-        margin += tree.value[leaf]
-
-
-def test_a_fit_learns_an_interaction_whatever_the_partitioning(spark):
-    train, test = (examples(spark, *checkerboard(2000, seed)) for seed in (1, 2))
-    model = BoostedTrees(maxIter=70).fit(train)
-    assert len(model.trees) == 70 and max(tree.depth for tree in model.trees) == 6
-    assert model.transform(test).where("label != prediction").count() < 60
-    assert BinaryClassificationEvaluator().evaluate(model.transform(test)) > 0.99
-
-    shorter = BoostedTrees(maxIter=53).fit(train.repartition(5))
-    assert rows_of(model.first(53).transform(test)) == rows_of(shorter.transform(test))
-
-
-def test_copies_of_a_row_are_merged_and_blocks_stay_bounded(spark):
-    features, labels = checkerboard(3000, seed=1)
-    features[:1000] = 0.5
-    blocks = BoostedTrees(blockCells=600).pack(examples(spark, features, labels))
-    sizes = [row[0] for row in blocks.packed.select(F.length("margin") / 8).collect()]
-    assert sum(sizes) == 2001 and max(sizes) <= 200
-
-
-def test_fewer_distinct_rows_than_blocks(spark):
-    rows = examples(spark, [[0]] * 40, [1] * 10 + [0] * 30)
-    scored = BoostedTrees(maxIter=10).fit(rows).transform(rows).first()
-    assert scored.probability[1] == pytest.approx(0.25) and scored.prediction == 0
+    np.testing.assert_allclose(np.transpose(staged), each, atol=1e-12)
 
 
 @pytest.mark.parametrize("labels, majority", [([0, 1], 0), ([1, 1, 0], 1)])
 def test_a_rate_of_zero_predicts_the_majority(spark, labels, majority):
     rows = examples(spark, [[label] for label in labels], labels)
-    scored = BoostedTrees(stepSize=0).fit(rows).transform(rows)
+    scored = boosted_model(learning_rate=0).fit(rows).transform(rows)
     assert {row.prediction for row in scored.collect()} == {majority}
 
 
-@pytest.mark.parametrize("labels", [[1, 1], [0, 1, 2]])
-def test_labels_must_be_binary_and_mixed(spark, labels):
-    with pytest.raises(ValueError, match="0 or 1"):
-        BoostedTrees().fit(examples(spark, [[0]] * len(labels), labels))
-
-
-def test_it_can_be_saved_as_a_stage_of_an_ml_pipeline(spark, output):
-    rows = examples(spark, *checkerboard(300, seed=1))
-    model = Pipeline(stages=[BoostedTrees(maxIter=5, maxDepth=3)]).fit(rows)
-    model.save(output)
-    assert rows_of(PipelineModel.load(output).transform(rows)) == rows_of(model.transform(rows))
+def test_rare_levels_among_many_rows_are_learnt_at_default_settings(spark):
+    # Made up for the test: 48 towns of 25 customers who all leave, among 100,000 who seldom do.
+    is_rare, draw = F.col("id") < 48 * 25, F.pmod(F.xxhash64("id"), F.lit(10_000))
+    customers = spark.range(100_000, numPartitions=4).select(
+        F.col("id").alias("customer_id"),
+        (is_rare | (draw < 500)).cast("int").alias("churn"),
+        F.when(is_rare, F.col("id") % 48).otherwise(-1).cast("string").alias("town"),
+        (draw % 100).alias("age"),
+    )
+    holdout = Holdout(customers)
+    scored = holdout.fit(boosted_model()).predict(holdout.test)
+    flagged = dict(scored.groupBy(F.col("town") != "-1").avg("prediction").collect())
+    assert flagged[True] >= 0.99 and flagged[False] <= 0.001

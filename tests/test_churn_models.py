@@ -1,7 +1,12 @@
-"""The models run at their full settings, and are judged by their errors on held-out rows."""
+"""The models are judged by their errors on held-out rows.
+
+Fits of thousands of tree levels take minutes each, and run with ``-m full_size``. The same jobs are
+also tested on short grids and with few trees.
+"""
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,21 +15,33 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
-from clientele.learning.boosting import BoostedTrees
-from clientele.learning.classifiers import boosted_model
+from clientele.learning import classifiers
+from clientele.learning.classifiers import boosted_model, tuned_model
 from clientele.learning.holdout import Holdout
 from clientele.learning.model import ChurnModel
 from clientele.learning.splits import is_held_out
+from clientele.learning.tuning import DEPTHS, LEARNING_RATES, TREE_COUNTS, Trial
 from clientele.plans import churn_data_sql, churn_models, churn_scoring, churn_tuning
 from clientele.plans.churn_data import read_customers
 from clientele.plans.churn_study import churn_study_run
 from clientele.plans.common_sql import segmented
 from clientele.schemas import SchemaError
+from clientele.sources.folders import Versions
 from clientele.sources.tables import Table
 from clientele.streaming.churn import churn_scoring_stream
 from clientele.streaming.pacing import Pacing
 from tests.support import add_file, in_order, rows_of, run_duckdb, sample_tables
 
+FULL_SIZE = pytest.mark.full_size
+
+
+@pytest.fixture
+def few_trees(monkeypatch) -> None:
+    def shortened(**settings):
+        return GBTClassifier(**settings | {"maxIter": 4})
+
+    monkeypatch.setattr(classifiers, "GBTClassifier", shortened)
+
 
 @pytest.fixture(scope="module")
 def tables() -> str:
@@ -67,7 +84,12 @@ def assert_counts_add_up(row) -> None:
     [
         (churn_models.churn_tree_model, 0.5, {"maxDepth": 30, "minInstancesPerNode": 1}),
         (churn_models.churn_boosted_model, 0.4, {"maxDepth": 6, "stepSize": 0.3, "maxIter": 100}),
-        (churn_models.churn_tuned_model, 0.5, {"maxDepth": 16, "stepSize": 0.4, "maxIter": 400}),
+        pytest.param(
+            churn_models.churn_tuned_model,
+            0.5,
+            {"maxDepth": 16, "stepSize": 0.4, "maxIter": 400},
+            marks=FULL_SIZE,
+        ),
     ],
     ids=["tree", "boosted", "tuned"],
 )
@@ -86,6 +108,18 @@ def test_tree_models(spark, tables, output, usable, majority_errors, job, error_
     assert all(reloaded[row.customer_id] == row.probability for row in rows)
 
 
+def test_the_tuned_model_stores_its_metrics_and_the_settings_applied(
+    spark, tables, output, few_trees
+):
+    rows = churn_models.churn_tuned_model(spark, tables, output).collect()
+    metrics = Table(spark, f"{output}/metrics").read().collect()
+    assert {m.split: m.fp + m.fn for m in metrics} == {
+        s: errors(rows, s) for s in ("train", "test")
+    }
+    applied = {param.name: value for param, value in tuned_model().extractParamMap().items()}
+    assert Versions(spark, f"{output}/model").newest()["settings"] == applied
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_logistic_weights_reach_the_minimum_found_by_newtons_method(spark, scale):
     _, rows = run_duckdb(churn_data_sql.FEATURE_MATRIX, sample_tables(scale))
@@ -132,13 +166,6 @@ def test_any_classifier_label_and_test_share(spark, awkward_dir, output, classif
     assert refused.count() == reloaded.where("refused").count() > 0
 
 
-def test_fast_boosting_over_many_blocks_does_not_diverge(spark):
-    holdout = Holdout(read_customers(spark, sample_tables("sf0.1")))
-    model = holdout.fit(BoostedTrees(maxDepth=12, stepSize=0.9, blockCells=60_000))
-    rows = model.predict(holdout.test).drop("features").collect()
-    assert errors(rows, "test") <= 0.3 * sum(row.label for row in rows)
-
-
 def test_test_rows_never_affect_a_fit(spark, awkward_dir):
     customers, held_out = read_customers(spark, awkward_dir), is_held_out("customer_id")
     spoilt = customers.withColumns(
@@ -193,6 +220,13 @@ def test_probabilities_hold_up_on_the_test_rows(spark, tables, majority_errors):
     assert misjudged <= 0.05 * sum(row.n_rows for row in bands)
 
 
+def test_a_sweep_takes_its_grid_in_ascending_order(spark, tables, majority_errors):
+    few, more = churn_tuning.churn_tree_count_sweep(spark, tables, [12, 1]).collect()
+    assert (few.n_trees, few.is_best, more.n_trees, more.is_best) == (1, False, 12, True)
+    assert more.test_rows - more.n_correct <= 0.6 * majority_errors
+
+
+@FULL_SIZE
 @pytest.mark.parametrize(
     "job, grid",
     [
@@ -213,15 +247,26 @@ def test_sweeps(spark, tables, majority_errors, job, grid):
             assert test_rows - n_correct <= 0.6 * majority_errors
 
 
+@pytest.mark.parametrize(
+    "grids",
+    [
+        ([1, 2], [Decimal(0), Decimal("0.3")], [1, 51, 100]),
+        pytest.param((DEPTHS, LEARNING_RATES, TREE_COUNTS), marks=FULL_SIZE),
+    ],
+    ids=["short", "full"],
+)
 def test_tuning_chains_its_stages_and_a_restart_skips_finished_trials(
-    spark, tables, output, usable, majority_errors, stop_before_commit, monkeypatch
+    spark, tables, output, usable, majority_errors, stop_before_commit, monkeypatch, grids
 ):
     with stop_before_commit("model"):
-        churn_tuning.churn_tuning_run(spark, tables, output=output)
-    fits, fit_blocks = [], BoostedTrees.fit_blocks
-    monkeypatch.setattr(BoostedTrees, "fit_blocks", lambda *on: fits.append(on) or fit_blocks(*on))
-    trials = sorted(churn_tuning.churn_tuning_run(spark, tables, output=output).collect())
-    assert len(fits) == 1 and Counter(row.stage for row in trials) == {1: 13, 2: 10, 3: 20}
+        churn_tuning.churn_tuning_run(spark, tables, *grids, output=output)
+    fits, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *on: fits.append(on) or fit(*on))
+    trials = sorted(churn_tuning.churn_tuning_run(spark, tables, *grids, output=output).collect())
+    assert len(fits) == 1
+    assert Counter(row.stage for row in trials) == dict(enumerate(map(len, grids), start=1))
+    unlearnt = next(row for row in trials if row.learning_rate == 0)
+    assert unlearnt.accuracy == pytest.approx(1 - majority_errors / unlearnt.test_rows)
 
     first, second, final = (row for row in trials if row.chosen)
     assert all(row.max_depth == first.max_depth for row in trials if row.stage > 1)
@@ -234,6 +279,17 @@ def test_tuning_chains_its_stages_and_a_restart_skips_finished_trials(
     assert sum(hits) / len(hits) == final.accuracy and hits.count(False) <= 0.5 * majority_errors
 
 
+def test_the_study_tunes_on_request(spark, tables, output, few_trees, monkeypatch):
+    short = partial(churn_tuning.tune_in_stages, depths=[1], learning_rates=[0.3], tree_counts=[2])
+    monkeypatch.setattr("clientele.plans.churn_study.tune_in_stages", short)
+    monkeypatch.setattr(churn_tuning, "Trial", partial(Trial, n_trees=4))
+    assert churn_study_run(spark, tables, output, tune=True).count() == 8
+    assert Table(spark, f"{output}/tuning/accuracy_curves").read().count() == 3
+    assert ChurnModel.load(spark, f"{output}/tuning/model").classifier.getNumTrees == 2
+    assert Table(spark, f"{output}/profile/preview").read().count() == 5
+
+
+@FULL_SIZE
 def test_the_study_from_workbooks(spark, output):
     rows = churn_study_run(spark, sample_tables("sf0.1"), output).collect()
     assert Counter(row.classifier for row in rows) == dict(logistic=2, tree=2, boosted=2, tuned=2)

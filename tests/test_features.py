@@ -2,11 +2,13 @@ import hashlib
 import math
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from clientele.learning import features
+from clientele.learning.classifiers import logistic_model
 from clientele.learning.evaluation import confusion_matrix
 from clientele.learning.features import FeatureEncoder, unseen_levels
+from clientele.learning.holdout import Holdout
 from clientele.learning.splits import fold_of, is_held_out
 from clientele.operators import profiling
 from clientele.plans import churn_data, order_quality
@@ -54,6 +56,19 @@ def test_a_table_of_one_kind_with_an_odd_column_name(spark, kind, values, expect
     table = literal_frame(spark, zip(values), struct(**{"a.b c": kind}))
     encoded = FeatureEncoder.fit(table).transform(table)
     assert [row.features for row in encoded.collect()] == expected
+    vectors = FeatureEncoder.fit(table).vectorize(table)
+    assert [row.features.toArray().tolist() for row in vectors.collect()] == expected
+
+
+def test_a_classifier_is_fitted_on_sparse_vectors_of_very_many_levels(spark):
+    customers = spark.range(120_000).selectExpr(
+        "id AS customer_id", "int(id % 2) AS churn", "string(id % 12000) AS postcode"
+    )
+    holdout = Holdout(customers)
+    vector = holdout.train.first().features
+    assert isinstance(vector, SparseVector) and vector.size == 12_000
+    scored = holdout.fit(logistic_model()).predict(holdout.test)
+    assert scored.where("label != prediction").isEmpty()
 
 
 def test_null_is_unseen_unless_training_had_it(spark):
@@ -65,7 +80,7 @@ def test_unusable_inputs_are_refused(spark):
     with pytest.raises(SchemaError, match="neither text nor numbers: day"):
         FeatureEncoder.fit(literal_frame(spark, [], struct(day=DATE)))
     with pytest.raises(ValueError, match="levels"):
-        FeatureEncoder.fit(spark.range(features.MOST_LEVELS + 1).select(F.hex("id").alias("id")))
+        FeatureEncoder.fit(spark.range(11).select(F.hex("id").alias("id")), most_levels=10)
     with pytest.raises(SchemaError, match="id is missing"):
         FeatureEncoder.fit(spark.range(3)).transform(spark.range(3).toDF("other"))
 
