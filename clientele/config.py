@@ -66,6 +66,19 @@ class MessageFormat:
             raise ValueError("batch_size must be at least 1")
 
 
+@dataclass(frozen=True)
+class Retries:
+    """How often a run offers a batch. The pause before the second offer doubles with each one."""
+
+    attempts: int = 3
+    pause_seconds: float = 0.0
+
+    def __post_init__(self):
+        if self.attempts < 1 or self.pause_seconds < 0:
+            raise ValueError("attempts must be at least 1, and the pause not negative")
+
+
+SINGLE_OFFER, THREE_OFFERS = Retries(attempts=1), Retries()
 PROFILE_UPDATES = MessageFormat()
 # Headers of every request to the marketing platform.
 REQUEST_HEADERS = {"accept": "*/*", "Content-Type": "application/json"}

@@ -27,6 +27,11 @@ def parse_day(text: str) -> Column:
     return F.when(F.col(text).rlike(ISO_DAY), F.col(text).try_cast("date"))
 
 
+def day_number(text: str) -> Column:
+    """``parse_day``, counted in days from 1970."""
+    return F.unix_date(parse_day(text))
+
+
 def month_of(day: str) -> Column:
     """The month of a date column, as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")

@@ -19,7 +19,12 @@ MOST_BROADCAST_HASHES = 2_000_000
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    rows_per_slice: int = ROWS_PER_SLICE,
+    key_counts: DataFrame | None = None,
+    deal_by: str | None = None,
 ) -> DataFrame:
     """Left-join ``facts`` to a table with one row per key, splitting the hot keys.
 
@@ -27,10 +32,14 @@ def lookup_join(
     there are. A bucket that stands out holds a hot key, or the nulls. Its rows are dealt into
     slices by input partition, which also parts exact copies, and its lookup rows are repeated
     for each slice. ``facts`` must come from a scan or a checkpoint, so that a retried task sees
-    the same partition.
+    the same partition, unless its rows are dealt by the column ``deal_by``. Ready ``key_counts``
+    (the key and its ``count``) spare the first pass over ``facts``.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    sizes = facts.groupBy(bucket).count().where(F.col("count") > rows_per_slice)
+    if key_counts is None:
+        key_counts = facts.select(key, F.lit(1).alias("count"))
+    sizes = key_counts.groupBy(bucket).agg(F.sum("count").alias("count"))
+    sizes = sizes.where(F.col("count") > rows_per_slice)
     largest = dict(sizes.orderBy(F.desc("count")).take(MOST_HOT_BUCKETS))
     if len(largest) == MOST_HOT_BUCKETS:
         # In a table this large, every bucket is big, and the last one fetched is an ordinary one.
@@ -50,7 +59,7 @@ def lookup_join(
         return counted.select(*df.columns, slice_no.alias("_slice"))
 
     count = F.coalesce("_slices", F.lit(1))
-    dealt = sliced(facts, F.spark_partition_id() % count)
+    dealt = sliced(facts, F.pmod(F.xxhash64(deal_by) if deal_by else F.spark_partition_id(), count))
     repeated = sliced(lookup, F.explode(F.sequence(F.lit(0).cast(LONG), count - 1)))
     return dealt.join(repeated, [key, "_slice"], "left").drop("_slice")
 

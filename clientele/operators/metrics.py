@@ -46,6 +46,17 @@ def members_with_metrics(
     Ineligible members stay, as non-purchasers whose metrics are 0.
     """
     totals = order_totals(qualifying_orders(book.orders, as_of, rules), as_of)
+    return members_with_totals(book, totals, as_of, rules, keep)
+
+
+def members_with_totals(
+    book: OrderBook,
+    totals: DataFrame,
+    as_of: date,
+    rules: PurchaseRules = PURCHASES,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``members_with_metrics`` from ready ``order_totals``, without reading the orders."""
     members = member_standing(book, as_of, rules).join(totals, "member_id", "left")
     counts = F.col("ineligible").isNull() & F.col("frequency").isNotNull()
     return members.select(
@@ -85,7 +96,7 @@ def metrics_by_view(
     """Purchasers' metrics under several filters on the order rows, from a single scan.
 
     A view ``v`` gives ``v_recency``, ``v_frequency`` and ``v_revenue``, null for a member
-    without orders in it, and ``v_rows``. The member's ``tenure_label`` comes along.
+    without orders in it, and ``v_rows``. ``signup_date`` and ``tenure_label`` come along.
     """
     per_order, per_member = [], []
     for view, sees in views.items():
@@ -104,7 +115,7 @@ def metrics_by_view(
     orders = qualifying_orders(book.orders, as_of, rules)
     totals = orders.groupBy("member_id", "order_id").agg(*per_order)
     label = tenure_bucket(account_days(as_of)).alias("tenure_label")
-    members = book.eligible(as_of, rules).select("member_id", label)
+    members = book.eligible(as_of, rules).select("member_id", "signup_date", label)
     return totals.groupBy("member_id").agg(*per_member).join(members, "member_id")
 
 

@@ -1,21 +1,24 @@
 """Segment changes as batches of profile updates, and their delivery from the executors."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from clientele.config import PROFILE_UPDATES, REQUEST_HEADERS, MessageFormat
+from clientele.config import PROFILE_UPDATES, REQUEST_HEADERS, SINGLE_OFFER, MessageFormat, Retries
 from clientele.functions.messages import json_array, profile_message
 from clientele.operators.history import latest_per_member
 from clientele.operators.ranking import number_rows
 from clientele.operators.timeline import segments_on
-from clientele.schemas import BOOLEAN, STRING, struct
+from clientele.schemas import BOOLEAN, INT, STRING, struct
 
 # Takes a batch's id, its JSON body and the request headers; tells whether it was accepted.
 Sender = Callable[[str, str, Mapping[str, str]], bool]
+OUTCOMES = struct(attempt=INT, accepted=BOOLEAN, outcome=STRING, error=STRING)
 
 
 def daily_delta(log: DataFrame, day: date) -> DataFrame:
@@ -56,28 +59,47 @@ def sync_outbox(log: DataFrame, day: date, style: MessageFormat = PROFILE_UPDATE
     return batch_payloads(with_messages(numbered, style))
 
 
-def deliver_batches(batches: DataFrame, sender: Sender, connections: int) -> DataFrame:
-    """Offer each ``payload`` to ``sender``, from ``connections`` tasks, and return receipts.
+def deliver_batches(
+    batches: DataFrame,
+    sender: Sender,
+    connections: int,
+    retries: Retries = SINGLE_OFFER,
+    set_aside: bool = False,
+    lane: Column | str = "batch_id",
+) -> DataFrame:
+    """Offer each ``payload`` to ``sender``, from ``connections`` tasks, and return the receipts.
 
-    A receipt is the batch's row without the payload, plus ``accepted`` and ``error``. A sender
-    that raises has refused that batch only. Every evaluation of the result sends, so write it
-    once and read the stored copy. A retried task sends again under the same ``batch_id``.
+    There is a receipt per offer: the batch's row without the payload, plus ``OUTCOMES``. The
+    ``outcome`` is ``accepted`` or ``refused``, or, with ``set_aside``, that word for the last
+    refusal. A sender that raises has refused that offer only. Batches of one ``lane`` are finished
+    one after another, by ``batch_no``.
+
+    Every evaluation of the result sends, so write it once and read the stored copy. A retried task
+    sends again under the same ``batch_id``.
     """
-    kept = batches.drop("payload").schema
+    schema = struct(batches.drop("payload").schema, OUTCOMES)
+    layout, last_refusal = to_arrow_schema(schema), "set_aside" if set_aside else "refused"
 
-    def offer(batch_id: str, payload: str) -> tuple[bool, str | None]:
+    def offer(batch: dict) -> dict:
         try:
-            return bool(sender(batch_id, payload, dict(REQUEST_HEADERS))), None
+            accepted = sender(batch["batch_id"], batch["payload"], dict(REQUEST_HEADERS))
         except Exception as error:
-            return False, f"{type(error).__name__}: {error}"
+            return {"accepted": False, "error": f"{type(error).__name__}: {error}"}
+        return {"accepted": bool(accepted)}
+
+    def finish(batch: dict) -> Iterator[dict]:
+        for attempt in range(1, retries.attempts + 1):
+            receipt = batch | offer(batch) | {"attempt": attempt}
+            if receipt["accepted"] or attempt == retries.attempts:
+                yield receipt | {"outcome": "accepted" if receipt["accepted"] else last_refusal}
+                return
+            yield receipt | {"outcome": "refused"}
+            time.sleep(retries.pause_seconds * 2 ** (attempt - 1))
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            outcomes = list(map(offer, chunk["batch_id"].to_pylist(), chunk["payload"].to_pylist()))
-            accepted = pa.array([accepted for accepted, _ in outcomes], pa.bool_())
-            errors = pa.array([error for _, error in outcomes], pa.string())
-            receipts = chunk.drop_columns("payload").append_column("accepted", accepted)
-            yield receipts.append_column("error", errors)
-
-    schema = struct(kept, accepted=BOOLEAN, error=STRING)
-    return batches.repartition(connections, "batch_id").mapInArrow(send, schema)
+            receipts = [receipt for batch in chunk.to_pylist() for receipt in finish(batch)]
+            yield pa.RecordBatch.from_pylist(receipts, layout)
+
+    lanes = batches.repartition(connections, lane).sortWithinPartitions("batch_no")
+    return lanes.mapInArrow(send, schema)

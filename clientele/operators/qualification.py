@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from clientele.config import PURCHASES, PurchaseRules
 from clientele.functions.dates import parse_day
 from clientele.functions.values import first_failure
-from clientele.operators.joins import lookup_join
+from clientele.operators.joins import lookup_join, narrow_to
+from clientele.runtime import materialize
+
+# The columns by which a faulty order row can be found again, and its date.
+ROW_IDENTITY = ("order_id", "member_id", "order_date", "loaded_at")
 
 # What can become of an order row, in the order in which it is tested.
 ORDER_VERDICTS = (
@@ -98,14 +102,46 @@ def member_standing(book: OrderBook, as_of: date, rules: PurchaseRules = PURCHAS
     return members.withColumn("ineligible", first_failure(tests)).drop("_listed")
 
 
-def judge_orders(book: OrderBook, as_of: date, rules: PurchaseRules = PURCHASES) -> DataFrame:
-    """Every order row with its ``reason``: the first of ``ORDER_VERDICTS`` that applies."""
-    verdict = F.coalesce("ineligible", F.lit("qualifies")).alias("_verdict")
-    members = member_standing(book, as_of, rules).select("member_id", verdict)
-    day = parse_day("order_date")
-    own_fault = first_failure(
-        {"invalid_date": day.isNotNull(), "after_cutoff": day <= F.lit(as_of)} | _order_tests(rules)
-    )
-    reason = F.coalesce(own_fault, "_verdict", F.lit("unknown_member"))
-    judged = lookup_join(book.orders, members, "member_id")
-    return judged.select(*book.orders.columns, reason.alias("reason"))
+class OrderAudit:
+    """Gives order rows their ``reason``: the first of ``ORDER_VERDICTS`` that applies.
+
+    Only a table of the member ids that occur is kept, with each one's row count and verdict.
+    """
+
+    def __init__(self, book: OrderBook, as_of: date, rules: PurchaseRules = PURCHASES):
+        self._orders = book.orders
+        day = parse_day("order_date")
+        date_tests = {"invalid_date": day.isNotNull(), "after_cutoff": day <= F.lit(as_of)}
+        self._own_fault = first_failure(date_tests | _order_tests(rules)).alias("own_fault")
+        verdict = F.coalesce("ineligible", F.lit("qualifies")).alias("verdict")
+        members = member_standing(book, as_of, rules).select("member_id", verdict)
+        accounts = book.orders.groupBy("member_id").count().join(members, "member_id", "left")
+        self._accounts = materialize(accounts.fillna({"verdict": "unknown_member"}))
+
+    def orders(self) -> DataFrame:
+        """One row per ``reason, member_id, order_id``, with its ``n_rows`` and ``amount``."""
+        totals = self._orders.groupBy(self._own_fault, "member_id", "order_id").agg(
+            F.count("*").alias("n_rows"), F.sum("amount").alias("amount")
+        )
+        return self._with_reason(totals)
+
+    def faulty_rows(self) -> DataFrame:
+        """The rows that point to a fault upstream: an invalid date or an unknown member.
+
+        The scan already drops the rows of known members, unless their date is invalid: such a row
+        is looked up under the null id, which is always among the suspects.
+        """
+        rows = self._orders.select(*ROW_IDENTITY, self._own_fault)
+        suspect = F.when(~F.col("own_fault").eqNullSafe("invalid_date"), F.col("member_id"))
+        unknown = F.when(F.col("verdict") == "unknown_member", F.col("member_id"))
+        suspects = self._accounts.select(F.explode(F.array(unknown, F.lit(None))).alias("suspect"))
+        narrowed = narrow_to(rows.withColumn("suspect", suspect), suspects.distinct(), ["suspect"])
+        judged = self._with_reason(narrowed).select(*ROW_IDENTITY, "reason")
+        return judged.where(F.col("reason").isin("invalid_date", "unknown_member"))
+
+    def _with_reason(self, rows: DataFrame) -> DataFrame:
+        verdicts, counts = self._accounts.drop("count"), self._accounts
+        joined = lookup_join(rows, verdicts, "member_id", key_counts=counts, deal_by="order_id")
+        return joined.withColumn(
+            "reason", F.coalesce("own_fault", "verdict", F.lit("unknown_member"))
+        )

@@ -1,4 +1,4 @@
-"""Cut points of whole numbers and amounts of money: exact without a sort, or from a sketch.
+"""Cut points of numbers and amounts of money: exact without a sort, or from a sketch.
 
 Spark's exact ``percentile`` gathers every distinct value in one task. Here each pass only
 counts values per bucket. The counts tell which bucket holds a wanted rank, and the next pass
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clientele.config import QUINTILES
 from clientele.runtime import literal_frame
-from clientele.schemas import INT, MONEY, STRING, struct
+from clientele.schemas import DOUBLE, INT, MONEY, STRING, struct
 
 # The first pass uses a logarithmic scale, on which all amounts fit into 15,400 buckets.
 _BUCKETS_PER_E_FOLD = 128
@@ -45,7 +45,8 @@ def quantile_cuts(
 ) -> dict[str, Cuts]:
     """Exact percentiles of each column's non-null values, interpolated at position (n-1)p.
 
-    ``df`` is read several times, so it should be materialized.
+    ``df`` is read several times, so it should be materialized. Doubles must be finite; with one
+    among the columns, all cut points are floats.
     """
     grouped = df.withColumn("_all", F.lit(0))
     return quantile_cuts_by(grouped, "_all", [0], columns, percents)[0]
@@ -59,7 +60,8 @@ def quantile_cuts_by(
     percents: Sequence[int] = QUINTILES,
 ) -> dict[Hashable, dict[str, Cuts]]:
     """``quantile_cuts`` for each listed value of the column ``by``, in the same passes."""
-    amounts = [F.col(name).cast(MONEY).alias(name) for name in columns]
+    kind = DOUBLE if any(df.schema[name].dataType == DOUBLE for name in columns) else MONEY
+    amounts = [F.col(name).cast(kind).alias(name) for name in columns]
     values = (
         df.where(F.col(by).isin(list(groups)))
         .select(F.col(by).alias("group"), *amounts)
@@ -150,11 +152,11 @@ def _narrow(search: _Search, buckets: list[Row], found: dict) -> Iterator[_Searc
 
 def _divide(values: DataFrame, searches: list[_Search]) -> list[list[Row]]:
     """One pass that gives the histogram of each search's range, in buckets of equal width."""
-    group_type = values.schema["group"].dataType
+    group_type, kind = (values.schema[name].dataType for name in ("group", "value"))
     ranges = literal_frame(
         values.sparkSession,
         [(no, *search.series, search.low, search.high) for no, search in enumerate(searches)],
-        struct(search_no=INT, group=group_type, metric=STRING, start=MONEY, end=MONEY),
+        struct(search_no=INT, group=group_type, metric=STRING, start=kind, end=kind),
     )
     value, start, end = F.col("value"), F.col("start"), F.col("end")
     # A series has at most two searches per percentile, which bounds the broadcast.

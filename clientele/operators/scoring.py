@@ -83,7 +83,15 @@ def segment_members(
     unmapped_label: str | None = None,
 ) -> DataFrame:
     """Every member's metrics, score and segment. The orders are read once."""
-    members = materialize(members_with_metrics(book, as_of, rules, keep))
+    members = members_with_metrics(book, as_of, rules, keep)
+    return segment_by_quintiles(members, segments, unmapped_label)
+
+
+def segment_by_quintiles(
+    members: DataFrame, segments: Mapping[str, str], unmapped_label: str | None = None
+) -> DataFrame:
+    """``assign_segments`` against the exact quintiles of the purchasers among ``members``."""
+    members = materialize(members)
     cuts = quantile_cuts(members.where("is_purchaser"), METRICS)
     return assign_segments(members, cut_points(cuts), segments, unmapped_label)
 

@@ -1,6 +1,5 @@
 """Getting customer profiles ready for a churn model: load, profile, clean, split, encode."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +14,10 @@ from clientele.operators.ranking import preview
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import CUSTOMERS
 from clientele.sources.inputs import scan_files, scan_table
+from clientele.sources.publishing import save_report
 from clientele.sources.tables import store
 from clientele.sources.workbooks import read_workbooks
 
-logger = logging.getLogger(__name__)
-
 KEY, LABEL = "customer_id", "churn"
 
 
@@ -65,14 +63,17 @@ def churn_categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.categorical_levels(read_customers(spark, data_dir))
 
 
-def churn_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_duplicate_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Find customers whose rows are the same but for the id, since they could bias a model.
 
-    Whether there are any is logged. Nothing is removed.
+    Whether there are any, and how many, is stored in the report ``duplicates``. Nothing is removed.
     """
     groups = profiling.duplicate_groups(read_customers(spark, data_dir), KEY)
     report = materialize(groups.select(f"first_{KEY}", f"last_{KEY}", "n_rows", LABEL))
-    logger.info("duplicate customer rows: %s", "none" if report.isEmpty() else "found")
+    summary = profiling.duplicate_summary(report).first().asDict()
+    save_report(spark, output_folder(spark, output), "duplicates", **summary)
     return report
 
 

@@ -1,6 +1,5 @@
 """Snapshots and metrics on their way to and from files."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +12,21 @@ from clientele.runtime import in_parallel, materialize, output_folder, spread
 from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import scan_files, scan_table
+from clientele.sources.publishing import publish, save_report
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
-from clientele.sources.tables import GrowingTable, Table
+from clientele.sources.tables import GrowingTable
 from clientele.stores.history import SegmentHistory
 
-logger = logging.getLogger(__name__)
-
 PAGE_SIZE = 5_000_000
 FILE_NAMES = struct(file_name=STRING)
 
 
 def export_snapshot(snapshot: DataFrame, day: date, folder: str) -> DataFrame:
-    """Write a day's snapshot as CSV with a header, and return it as read from those files.
+    """Write a day's snapshot to ``snapshot_csv/DAY`` with a header, and read it from there.
 
     The columns are declared as text, so ``000`` stays ``000``; a malformed record fails the read.
     """
-    exports = Table(snapshot.sparkSession, f"{folder}/snapshot_csv", SNAPSHOT, CSV)
-    return exports.put(snapshot, day.isoformat()).read([day.isoformat()])
+    return publish(snapshot.select(*SNAPSHOT.names), folder, f"snapshot_csv/{day}", CSV)
 
 
 def snapshot_publish(
@@ -61,10 +58,10 @@ def snapshot_publish(
 def snapshot_jsonl_export(
     spark: SparkSession, data_dir: str, day: date = LAST_SNAPSHOT_DAY, output: str | None = None
 ) -> DataFrame:
-    """Export one day's snapshot rows as JSON lines, replacing an earlier export."""
+    """Export one day's snapshot rows as JSON lines to ``snapshot_jsonl``, replacing its content."""
     rows = scan_table(spark, data_dir, "segment_snapshots")
-    export = Table(spark, f"{output_folder(spark, output)}/snapshot_jsonl", SNAPSHOT, JSON_LINES)
-    return export.replace(rows.where(F.col("created_on") == day.isoformat())).read()
+    rows = rows.where(F.col("created_on") == day.isoformat())
+    return publish(rows, output_folder(spark, output), "snapshot_jsonl", JSON_LINES)
 
 
 def member_metrics_paged_export(
@@ -77,20 +74,19 @@ def member_metrics_paged_export(
 ) -> DataFrame:
     """Export all members' metrics sorted by id, in pages that can be fetched one at a time.
 
-    Each page is a folder whose files, taken by name, hold its rows in order.
+    Each page is a folder ``metric_pages/page_no=N`` whose files, taken by name, hold its rows in
+    order.
     """
     paged = paginate(member_rfm_metrics(spark, data_dir, as_of, rules), "member_id", page_size)
     rows = paged.select("member_id", "page_no", "row_no", *METRICS)
-    return _pages(spark, output_folder(spark, output)).replace(rows, F.col("page_no")).read()
+    rows = rows.sortWithinPartitions("page_no", "row_no")
+    return publish(rows, output_folder(spark, output), "metric_pages", partition_by=["page_no"])
 
 
 def read_page(spark: SparkSession, output: str, page_no: int) -> DataFrame:
-    """One page of a ``member_metrics_paged_export``, in order. No other page is opened."""
-    return _pages(spark, output).read([str(page_no)]).orderBy("row_no")
-
-
-def _pages(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/metric_pages", sorted_by=["row_no"])
+    """One page of a ``member_metrics_paged_export``, in order. No other page's rows are read."""
+    pages = spark.read.parquet(f"{output}/metric_pages")
+    return pages.where(F.col("page_no") == page_no).orderBy("row_no")
 
 
 def snapshot_csv_load(
@@ -128,7 +124,7 @@ def load_snapshot_files(files: DataFrame, folder: str) -> DataFrame:
     )
     records.append(accepted_records(checked), load_no)
     stored = records.read()
-    logger.info("snapshot_records holds %d rows", stored.count())
+    save_report(spark, folder, "snapshot_load", load_no=load_no, rows=stored.count())
     return stored
 
 

@@ -5,11 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.config import LAST_LOGGED_DAY, PROFILE_UPDATES, MessageFormat
-from clientele.operators.outbox import Sender, daily_delta, net_changes, with_messages
+from clientele.config import LAST_LOGGED_DAY, PROFILE_UPDATES, THREE_OFFERS, MessageFormat, Retries
+from clientele.operators.outbox import (
+    Sender,
+    batch_payloads,
+    daily_delta,
+    net_changes,
+    number_batches,
+    with_messages,
+)
 from clientele.runtime import output_folder
 from clientele.sources.inputs import scan_table
-from clientele.sources.senders import DryRunSender, require_no_output
+from clientele.sources.senders import DryRunSender, FlakySender, require_no_output
 from clientele.sources.tables import store
 from clientele.stores.outbox import MarketingOutbox
 
@@ -76,9 +83,38 @@ def marketing_sync_catch_up(
     return store(with_messages(changes, style), f"{output_folder(spark, output)}/catch_up_outbox")
 
 
+def marketing_sync_catch_up_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    synced_until: date = LAST_SYNCED_DAY,
+    day: date = LAST_LOGGED_DAY,
+    sender: Sender | None = None,
+    retries: Retries = THREE_OFFERS,
+    output: str | None = None,
+    style: MessageFormat = VENDOR_UPDATES,
+) -> DataFrame:
+    """After an outage, batch and deliver the catch-up messages, and return a receipt per offer.
+
+    A batch that is refused every time is set aside with its payload, and a rerun offers neither it
+    nor the accepted ones. With neither output nor sender, the job rehearses refusals.
+    """
+    if sender is None:
+        require_no_output(output)
+        sender = FlakySender()
+    changes = net_changes(scan_table(spark, data_dir, "segment_log"), synced_until, day)
+    messages = with_messages(number_batches(changes, ["member_id"], style.batch_size), style)
+    outbox, mailing = MarketingOutbox(spark, output_folder(spark, output)), f"{synced_until}..{day}"
+    outbox.put(mailing, batch_payloads(messages))
+    outbox.deliver(mailing, sender, retries=retries, set_aside=True)
+    offers = outbox.receipts(mailing).select("batch_id", "attempt", "outcome")
+    receipts = outbox.batches(mailing).join(offers, "batch_id")
+    return receipts.select("batch_no", "attempt", "n_messages", "payload", "outcome")
+
+
 JOBS = (
     segment_daily_delta,
     marketing_sync_outbox,
     marketing_sync_delivery,
     marketing_sync_catch_up,
+    marketing_sync_catch_up_delivery,
 )

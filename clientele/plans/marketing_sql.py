@@ -25,3 +25,16 @@ CATCH_UP_MESSAGES = f"""
            {message("latest.category", _VENDOR)} AS message
     FROM {segment_on("2021-12-18")} latest LEFT JOIN {segment_on("2021-12-04")} synced
     USING (member_id) WHERE latest.category IS DISTINCT FROM synced.category"""
+
+CATCH_UP_DRILL_RECEIPTS = f"""
+    WITH batches AS (
+        SELECT batch_no, count(*)::INT AS n_messages,
+               '[' || string_agg(message, ',' ORDER BY member_id) || ']' AS payload,
+               CASE batch_no % 7 WHEN 0 THEN ['refused', 'accepted']
+                   WHEN 3 THEN ['refused', 'refused', 'set_aside'] ELSE ['accepted'] END AS outcomes
+        FROM (SELECT *, (row_number() OVER (ORDER BY member_id) - 1) // 10 AS batch_no
+              FROM ({CATCH_UP_MESSAGES}))
+        GROUP BY batch_no)
+    SELECT batch_no, generate_subscripts(outcomes, 1)::INT AS attempt, n_messages, payload,
+           unnest(outcomes) AS outcome
+    FROM batches"""

@@ -7,7 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientele.config import AS_OF, PROFILE_UPDATES, PURCHASES, MessageFormat, PurchaseRules
+from clientele.config import (
+    AS_OF,
+    PROFILE_UPDATES,
+    PURCHASES,
+    THREE_OFFERS,
+    MessageFormat,
+    PurchaseRules,
+    Retries,
+)
 from clientele.functions.dates import days_from, snapshot_date
 from clientele.operators.outbox import Sender
 from clientele.operators.qualification import OrderBook
@@ -18,6 +26,7 @@ from clientele.runtime import in_parallel, output_folder
 from clientele.schemas import BOOLEAN, SNAPSHOT, struct
 from clientele.sources.folders import Folder, pin_settings
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table_if_any
+from clientele.sources.publishing import save_report
 from clientele.sources.senders import DryRunSender, require_no_output
 from clientele.sources.tables import DailyTable
 from clientele.stores.history import SegmentHistory
@@ -40,15 +49,20 @@ def daily_segmentation_run(
     on_complete: Callable[[date], None] | None = None,
     rules: PurchaseRules = PURCHASES,
     style: MessageFormat = PROFILE_UPDATES,
+    retries: Retries = THREE_OFFERS,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Segment all members as of yesterday, update state and log, and tell marketing the changes.
 
     On the first night, state and log start from ``segment_snapshots`` and ``segment_log`` where
     those exist. The run can be stopped anywhere: the next one, on the same date or a later one,
-    first finishes what was begun. A day is sent only after all batches of earlier days are
-    accepted, so an old update never overtakes a newer one. ``on_complete``, which may ping a
-    monitor, is called last, and only if nothing is left to send. Returns the new state, with
-    ``logged`` true for the day's changes. With neither output nor sender, it is a dry run.
+    first finishes what was begun or only published. A day is sent only after all batches of earlier
+    days are finished, so an old update never overtakes a newer one. A batch that is refused at
+    every attempt therefore holds up later days, until a run with ``set_aside`` gives it up.
+    ``on_complete``, which may ping a monitor, is called last, and only if nothing is left to send.
+
+    Returns the new state, with ``logged`` true for the day's changes. With neither output nor
+    sender, it is a dry run.
     """
     if sender is None:
         require_no_output(output)
@@ -57,6 +71,8 @@ def daily_segmentation_run(
     history, outbox = SegmentHistory(spark, folder), MarketingOutbox(spark, folder)
     history.refuse_if_stale(day)
     journal = _Journal(spark, folder)
+    for published in history.unlogged_days:
+        journal.begin(published)
     open_days = journal.begin(day)
 
     for open_day in open_days:
@@ -64,7 +80,7 @@ def daily_segmentation_run(
             _segment_into(history, spark, data_dir, open_day, folder, rules)
     for open_day in open_days:
         outbox.fill(history.log.read([open_day.isoformat()]), open_day, style)
-        if refused := outbox.deliver(open_day, sender):
+        if refused := outbox.deliver(open_day, sender, retries=retries, set_aside=set_aside):
             logger.warning("%d batches of %s were refused and wait for a rerun", refused, open_day)
             break
         journal.complete(open_day)
@@ -113,7 +129,7 @@ def _segment_into(
         lambda: history.log.adopt(scan_table_if_any(spark, data_dir, "segment_log")),
     )
     snapshot = history.load(exported, day)
-    logger.info("the state holds %d rows after loading %s", history.state.read().count(), day)
+    save_report(spark, folder, "state_load", day=day.isoformat(), rows=history.state.read().count())
     history.apply(snapshot, day)
 
 

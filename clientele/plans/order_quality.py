@@ -11,7 +11,7 @@ from clientele.functions.scores import segment_of
 from clientele.functions.values import money_total, zero_if_null
 from clientele.operators.metrics import metrics_by_view, repeated_orders
 from clientele.operators.profiling import sketch_columns
-from clientele.operators.qualification import ORDER_VERDICTS, judge_orders
+from clientele.operators.qualification import ORDER_VERDICTS, OrderAudit
 from clientele.operators.quantiles import quantile_cuts
 from clientele.operators.scoring import cut_points, score_columns
 from clientele.runtime import literal_frame, materialize, output_folder
@@ -20,17 +20,27 @@ from clientele.sources.inputs import read_order_book, read_segment_rules, run_sq
 from clientele.sources.tables import store
 
 _DAILY_ORDER_VOLUME = """
-    SELECT order_day, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
-           count_if(to_date(loaded_at) > order_day) AS n_late_rows,
-           CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS amount
-    FROM (SELECT *, try_cast(order_date AS DATE) AS order_day FROM {member_orders}
-          WHERE order_date RLIKE :iso_day AND order_date <= CAST(:as_of AS STRING))
-    WHERE order_day IS NOT NULL
-    GROUP BY order_day"""
+    WITH totals AS (
+        SELECT order_day, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
+               count_if(to_date(loaded_at) > order_day) AS n_late_rows, sum(amount) AS amount
+        FROM (SELECT *, try_cast(order_date AS DATE) AS order_day FROM {member_orders}
+              WHERE order_date RLIKE :iso_day AND order_date <= CAST(:as_of AS STRING))
+        WHERE order_day IS NOT NULL
+        GROUP BY order_day),
+    spans AS (
+        SELECT *, coalesce(date_sub(lead(order_day) OVER (ORDER BY order_day), 1), :as_of) AS until
+        FROM totals)
+    SELECT day AS order_day, if(gap = 0, n_rows, 0) AS n_rows, if(gap = 0, n_orders, 0) AS n_orders,
+           if(gap = 0, n_late_rows, 0) AS n_late_rows,
+           CAST(if(gap = 0, coalesce(amount, 0), 0) AS DECIMAL(28, 2)) AS amount
+    FROM spans LATERAL VIEW posexplode(sequence(order_day, until)) AS gap, day"""
 
 
 def daily_order_volume(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Total each day's order rows, and those loaded too late for that night, to spot thin loads."""
+    """Total each day's order rows, and those loaded too late for that night, to spot thin loads.
+
+    Every day from the first order to ``as_of`` has a row, with zeros if it has no orders.
+    """
     return run_sql(spark, data_dir, _DAILY_ORDER_VOLUME, {"as_of": as_of, "iso_day": ISO_DAY})
 
 
@@ -48,17 +58,14 @@ def order_qualification_audit(
 ) -> DataFrame:
     """Account for every order row by the reason why segmentation counts it or leaves it out.
 
-    Rows that point to a fault upstream, an invalid date or an unknown member, are stored with
+    Rows that point to a fault upstream, an invalid date or an unknown member, are listed with
     their reason in ``faulty_orders``.
     """
-    judged = judge_orders(read_order_book(spark, data_dir), as_of, rules)
-    is_faulty = F.col("reason").isin("invalid_date", "unknown_member")
-    fault = F.when(is_faulty, F.struct(*judged.columns)).alias("fault")
-    judged = materialize(judged.select("reason", "order_id", "member_id", "amount", fault))
-    faulty = judged.where(is_faulty).select("fault.*")
-    store(faulty, f"{output_folder(spark, output)}/faulty_orders")
-    totals = judged.groupBy("reason").agg(
-        F.count("*").alias("n_rows"),
+    audit = OrderAudit(read_order_book(spark, data_dir), as_of, rules)
+    store(audit.faulty_rows(), f"{output_folder(spark, output)}/faulty_orders")
+    by_reason = audit.orders().groupBy("reason")
+    totals = by_reason.agg(
+        F.sum("n_rows").alias("n_rows"),
         F.count_distinct("order_id").alias("n_orders"),
         F.count_distinct("member_id").alias("n_members"),
         money_total("amount").alias("amount"),

@@ -3,11 +3,14 @@
 from clientele.plans.common_sql import AS_OF, MONEY, SUCCESSFUL, qualifying, segmented, valid_day
 
 DAILY_ORDER_VOLUME = f"""
-    SELECT order_day, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
+    WITH dated AS (SELECT *, {valid_day("order_date")} AS order_day FROM member_orders),
+    calendar AS (
+        SELECT unnest(generate_series(min(order_day), DATE '{AS_OF}', INTERVAL 1 DAY))::DATE
+               AS order_day FROM dated)
+    SELECT order_day, count(order_id) AS n_rows, count(DISTINCT order_id) AS n_orders,
            count(*) FILTER (loaded_at >= order_day + 1) AS n_late_rows,
            sum(coalesce(amount, 0))::{MONEY} AS amount
-    FROM (SELECT *, {valid_day("order_date")} AS order_day FROM member_orders)
-    WHERE order_day <= DATE '{AS_OF}' GROUP BY order_day"""
+    FROM calendar LEFT JOIN dated USING (order_day) GROUP BY order_day"""
 
 ORDER_QUALIFICATION_AUDIT = f"""
     WITH judged AS (

@@ -19,7 +19,6 @@ from clientele.operators.metrics import (
     purchaser_metrics,
     single_status_metrics,
 )
-from clientele.operators.qualification import undated_orders
 from clientele.operators.quantiles import Cuts, approximate_cuts, quantile_cuts
 from clientele.operators.scoring import (
     assign_segments,
@@ -33,7 +32,9 @@ from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import DOUBLE, INT, LONG, MONEY, STRING, struct
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import read_order_book, read_segment_rules
-from clientele.sources.tables import Table, store
+from clientele.sources.publishing import publish
+from clientele.sources.tables import store
+from clientele.stores.quarantine import OrderQuarantine
 
 RANK_ERROR = 0.001
 
@@ -54,15 +55,15 @@ def rfm_segments(
 ) -> DataFrame:
     """Give every member an RFM score and a marketing segment as of one day.
 
-    Purchasers are scored against the exact quintiles of all purchasers. Order rows without a
-    valid date cannot count, and are set aside in ``quarantined_orders``.
+    Purchasers are scored against the exact quintiles of all purchasers. Order rows without a valid
+    date cannot count, and those loaded since the last run are added to ``quarantined_orders``.
     """
     book, segments = read_order_book(spark, data_dir), read_segment_rules(spark, data_dir)
     folder = output_folder(spark, output)
     segmented, _ = in_parallel(
         spark,
         lambda: segment_members(book, as_of, segments, rules, unmapped_label=unmapped_label),
-        lambda: store(undated_orders(book.orders), f"{folder}/quarantined_orders"),
+        lambda: OrderQuarantine(spark, folder).catch_up(book.orders),
     )
     return project_snapshot(segmented, as_of)
 
@@ -132,10 +133,11 @@ def rfm_scores_from_csv(
     """
     if extract is None:
         purchasers = purchaser_metrics(read_order_book(spark, data_dir), as_of, rules)
-        table = Table(spark, f"{output_folder(spark, output)}/metrics_extract", file_format=CSV)
-        table.replace(purchasers.select(*EXTRACT_COLUMNS).toDF(*METRICS_EXTRACT.names))
-        (extract,) = table.paths()
-    metrics = CSV.read(spark, extract, METRICS_EXTRACT).toDF(*EXTRACT_COLUMNS)
+        rows = purchasers.select(*EXTRACT_COLUMNS).toDF(*METRICS_EXTRACT.names)
+        rows = publish(rows, output_folder(spark, output), "metrics_extract", CSV)
+    else:
+        rows = CSV.read(spark, extract, METRICS_EXTRACT)
+    metrics = rows.toDF(*EXTRACT_COLUMNS)
     return score_purchasers(materialize(metrics.select("member_id", *METRICS)))
 
 
@@ -156,17 +158,17 @@ def consumer_segmentation_run(
     output: str | None = None,
     rules: PurchaseRules = CONSUMER_PURCHASES,
 ) -> DataFrame:
-    """Segment each pair of member and consumer, and export the result as JSON lines.
+    """Segment each pair of member and consumer, and export them to ``consumer_segments``.
 
-    This is the older form of segmentation. A code without a rule has no category here.
+    This is the older form of segmentation, in JSON lines. A code without a rule has no category
+    here.
     """
     keys = ("member_id", "consumer_id")
     pairs = single_status_metrics(read_order_book(spark, data_dir), as_of, rules, keys)
     category = segment_of(F.col("rfm_score"), read_segment_rules(spark, data_dir))
     scored = score_purchasers(materialize(pairs)).withColumn("category", category)
-    path = f"{output_folder(spark, output)}/consumer_segments"
-    export = Table(spark, path, file_format=JSON_LINES)
-    return export.replace(scored.select(*keys, *METRICS, "rfm_score", "category")).read()
+    rows = scored.select(*keys, *METRICS, "rfm_score", "category")
+    return publish(rows, output_folder(spark, output), "consumer_segments", JSON_LINES)
 
 
 JOBS = (

@@ -97,22 +97,23 @@ def member_metrics_upsert(
     """Keep a table of purchaser metrics current by merging each delivery of orders into it.
 
     Deliveries are numbered from 1, and a new one begins on each day in ``delivery_starts``, by
-    ``loaded_at``. One that has been merged before is skipped. For orders that keep coming, use
-    ``order_metrics_stream``, or hand each delivery to ``RunningMetrics.merge``.
+    ``loaded_at``. One that has been merged before is skipped, and a rerun may name a later
+    ``as_of``. For orders that keep coming, use ``order_metrics_stream``, or hand each delivery to
+    ``RunningMetrics.merge``.
     """
     book = read_order_book(spark, data_dir)
-    orders = qualifying_orders(book.orders, as_of, rules)
-    eligible = book.eligible(as_of, rules)
+    orders = qualifying_orders(book.orders, None, rules)
     folder = output_folder(spark, output)
-    pin_settings(spark, f"{folder}/metrics", as_of=as_of, starts=delivery_starts, rules=rules)
+    pin_settings(spark, f"{folder}/metrics", starts=delivery_starts, rules=rules)
     running = RunningMetrics(spark, folder)
     loaded_at, kind = F.col("loaded_at"), orders.schema["loaded_at"].dataType
     starts = [F.lit(day).cast(kind) for day in sorted(delivery_starts)]
     begun = [F.lit(True), *(loaded_at >= start for start in starts)]
     not_ended = [*(loaded_at < start for start in starts), F.lit(True)]
     for delivery_no, (after, before) in enumerate(zip(begun, not_ended), start=1):
-        running.merge(delivery_no, orders.where(after & before), eligible)
-    return running.metrics.read()
+        running.merge(delivery_no, orders.where(after & before), as_of)
+    running.advance(as_of)
+    return running.metrics.read().join(book.eligible(as_of, rules), "member_id", "semi")
 
 
 JOBS = (

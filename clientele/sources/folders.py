@@ -16,6 +16,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The path in full, as Spark reports it for the files within."""
+        return self._files.makeQualified(self._path_class(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -44,6 +49,13 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry, never onto one that exists."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._child(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

@@ -54,13 +54,24 @@ def scan_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files of a folder that match a glob, one per row, as ``file_name, content`` (bytes)."""
-    return named_files(spark.read.load(folder, "binaryFile", pathGlobFilter=pattern))
+    """The files in and below a folder that match a glob, as ``file_name, content`` (bytes)."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return named_files(files, folder)
 
 
-def named_files(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as ``file_name, content``."""
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+def named_files(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source as ``file_name, content``.
+
+    The name is the path within ``folder``, from its first wildcard on if it has one, so that files
+    with one base name in different subfolders stay apart.
+    """
+    uri = Folder(files.sparkSession, folder).uri
+    root = re.split(r"[*?[{\\]", f"{uri}/")[0].rpartition("/")[0] + "/"
+    path = F.col("path")
+    within = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    return files.select(
+        within.otherwise(F.substring_index(path, "/", -1)).alias("file_name"), "content"
+    )
 
 
 def read_order_book(spark: SparkSession, data_dir: str) -> OrderBook:

@@ -1,26 +1,43 @@
 """Ready-made senders for the marketing outbox."""
 
-import urllib.request
+import http.client
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit, urlunsplit
 
 
-@dataclass(frozen=True)
+@dataclass
 class HttpSender:
     """POSTs each batch to ``url``. ``extra_headers`` is the place for an API key.
 
-    The batch id goes along as ``Idempotency-Key``, by which the receiver can tell a resend.
+    Each task has its own copy, which keeps one connection open. The batch id goes along as
+    ``Idempotency-Key``, by which the receiver can tell a resend.
     """
 
     url: str
     extra_headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30
+    _connection: http.client.HTTPConnection | None = field(default=None, init=False, repr=False)
 
     def __call__(self, batch_id: str, payload: str, headers: Mapping[str, str]) -> bool:
+        scheme, host, path, query, _ = urlsplit(self.url)
+        if self._connection is None:
+            connect = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+            self._connection = connect[scheme](host, timeout=self.timeout_seconds)
         headers = {**headers, **self.extra_headers, "Idempotency-Key": batch_id}
-        request = urllib.request.Request(self.url, payload.encode(), headers, method="POST")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return 200 <= response.status < 300
+        target = urlunsplit(("", "", path or "/", query, ""))
+        try:
+            self._connection.request("POST", target, payload.encode(), headers)
+            response = self._connection.getresponse()
+            response.read()
+        except (OSError, http.client.HTTPException):
+            # The next request then connects anew.
+            self._connection.close()
+            raise
+        if not 200 <= response.status < 300:
+            raise http.client.HTTPException(f"{response.status} {response.reason}")
+        return True
 
 
 @dataclass(frozen=True)
@@ -36,6 +53,34 @@ class DryRunSender:
         return self.refuse_every is None or int(batch_id.split("/")[1]) % self.refuse_every != 0
 
 
+@dataclass
+class FlakySender:
+    """A rehearsal that sends nothing. Of every seven batches, it refuses the first once and the
+    fourth always."""
+
+    _offered: set[str] = field(default_factory=set, init=False, repr=False)
+
+    def __call__(self, batch_id: str, payload: str, headers: Mapping[str, str]) -> bool:
+        once, always = self._refusals(batch_id, payload)
+        is_first = batch_id not in self._offered
+        self._offered.add(batch_id)
+        return not (always or (once and is_first))
+
+    def _refusals(self, batch_id: str, payload: str) -> tuple[bool, bool]:
+        place = int(batch_id.split("/")[1]) % 7
+        return place == 0, place == 3
+
+
+class PickySender(FlakySender):
+    """A rehearsal that sends nothing. It refuses a batch with a champion once, and one with a
+    missing segment always."""
+
+    def _refusals(self, batch_id: str, payload: str) -> tuple[bool, bool]:
+        updates = (update["value"]["attributes"] for update in json.loads(payload))
+        segments = {segment for attributes in updates for segment in attributes.values()}
+        return "Champions" in segments, None in segments
+
+
 def require_no_output(output: str | None) -> None:
     """Guard a job that falls back on a dry run, whose receipts would pass for real ones."""
     if output is not None:

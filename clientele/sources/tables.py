@@ -8,7 +8,8 @@ lists what a retention policy may clear. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -17,10 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientele.functions.dates import parse_day
-from clientele.operators.joins import narrow_to
-from clientele.operators.ranking import first_per_key
 from clientele.runtime import literal_frame
-from clientele.schemas import LONG, SNAPSHOT, struct
+from clientele.schemas import SNAPSHOT
 from clientele.sources.folders import Versions
 from clientele.sources.formats import PARQUET, FileFormat
 
@@ -86,35 +85,47 @@ class Table:
 
     def replace(self, df: DataFrame, part: str | Column = "all", **notes) -> "Table":
         """Make ``df`` the whole table, as one part or as one part per value of a column."""
-        return self._commit({**self._current(), "parts": {}}, df, part, notes)
+        return self.put(df, part, instead_of=set(self.parts), **notes)
+
+    @contextmanager
+    def replacing(self, df: DataFrame, part: str = "all", **notes) -> Iterator[DataFrame]:
+        """Write ``df`` and lend out the written rows. They replace the table as the block ends."""
+        base = self._current()
+        record = self._stage({**base, "parts": {}}, df, part, notes)
+        path = f"{self._folder.path}/{record['parts'][part]}"
+        yield self._format.read(self.spark, path, StructType.fromJson(record["schema"]))
+        self._versions.add(record, after=base["version"])
 
     def put(
-        self, df: DataFrame, part: str | Column, covers: Iterable[str] = (), **notes
+        self,
+        df: DataFrame,
+        part: str | Column,
+        covers: Iterable[str] = (),
+        instead_of: Collection[str] = (),
+        **notes,
     ) -> "Table":
-        """Add or replace parts. Those in ``covers`` that get no rows are emptied; others stay."""
-        base = self._current()
-        kept = base["parts"] | dict.fromkeys(covers)
-        return self._commit({**base, "parts": kept}, df, part, notes)
+        """Add or replace parts, and leave out those ``instead_of`` which they come.
 
-    def fold(self, parts: Sequence[str], into: str) -> "Table":
-        """Rewrite several parts as a single one. The table's rows stay the same."""
+        Parts in ``covers`` that get no rows are emptied; all others stay.
+        """
         base = self._current()
-        kept = {name: path for name, path in base["parts"].items() if name not in parts}
-        return self._commit({**base, "parts": kept}, self.read(parts), into, {})
+        kept = {name: path for name, path in base["parts"].items() if name not in instead_of}
+        record = self._stage({**base, "parts": kept | dict.fromkeys(covers)}, df, part, notes)
+        self._versions.add(record, after=base["version"])
+        return self
 
     def _current(self) -> dict:
         return self._versions.newest() or {"version": 0, "parts": {}, "notes": {}}
 
-    def _commit(self, base: dict, df: DataFrame, part: str | Column, notes: dict) -> "Table":
+    def _stage(self, base: dict, df: DataFrame, part: str | Column, notes: dict) -> dict:
+        """Write the rows to a new folder, and return the record that would add them to ``base``."""
         folder = f"data-{base['version'] + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = df.select(*self._schema.names) if self._schema else df
-        record = {
+        return {
             "schema": rows.schema.jsonValue(),
             "parts": base["parts"] | self._write(rows, part, folder),
             "notes": base["notes"] | notes,
         }
-        self._versions.add(record, after=base["version"])
-        return self
 
     def _write(self, rows: DataFrame, part: str | Column, folder: str) -> dict[str, str]:
         split_by = [] if isinstance(part, str) else [_PART]
@@ -216,53 +227,8 @@ class GrowingTable:
         tier = 0
         while turn > self.last_turn and len(full := self._tier(tier)) >= self._fan_in:
             tier += 1
-            self.table.fold(full, into=f"{tier}:{self.last_turn}")
+            self.table.put(self.table.read(full), f"{tier}:{self.last_turn}", instead_of=full)
         self.table.put(rows, f"0:{turn}", last_turn=turn)
 
     def _tier(self, tier: int) -> list[str]:
         return [part for part in self.table.parts if part.startswith(f"{tier}:")]
-
-
-class KeyedTable:
-    """One row per key, updated by writing only the rows that change.
-
-    Each upsert adds a part and a read takes the newest row of each key. After ``max_parts``
-    upserts the parts are folded into one, which keeps reads cheap.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, max_parts: int = 16
-    ):
-        self.table = Table(spark, path, struct(schema, revision=LONG))
-        self._columns = schema.names
-        self._key = key
-        self._max_parts = max_parts
-
-    def read(self) -> DataFrame:
-        return self._newest(self.table.read())
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``, which is read more than once."""
-        stored, keys = self.table.read(), wanted.select(self._key)
-        if self.table.parts:
-            stored = narrow_to(stored, keys, [self._key]).join(keys.distinct(), self._key, "semi")
-        return self._newest(stored)
-
-    def last_written(self) -> DataFrame:
-        """Current rows that include all those of the last upsert, without reading older parts."""
-        return self.table.read(self.table.parts[-1:]).select(*self._columns)
-
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Insert or replace ``rows``, which must hold each key once."""
-        revision = self.table.version + 1
-        rows = rows.select(*self._columns)
-        write = self.table.put
-        if len(self.table.parts) >= self._max_parts:
-            rows = self.read().join(rows, self._key, "anti").unionByName(rows)
-            write = self.table.replace
-        write(rows.withColumn("revision", F.lit(revision).cast(LONG)), str(revision), **notes)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if len(self.table.parts) > 1:
-            rows = first_per_key(rows, [self._key], [F.desc("revision")])
-        return rows.select(*self._columns)

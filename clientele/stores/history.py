@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators.history import latest_per_member, refresh_history
-from clientele.runtime import materialize
 from clientele.schemas import BOOLEAN, SNAPSHOT, STRING, struct
 from clientele.sources.tables import DailyTable
 
@@ -17,6 +16,10 @@ class StaleSnapshot(ValueError):
     """The snapshot describes an earlier day than the stored state does."""
 
 
+class UnloggedSnapshot(ValueError):
+    """A loaded snapshot has not been logged, and compacting would lose its changes."""
+
+
 class SegmentHistory:
     """The tables ``state`` and ``log`` under one folder, advanced one day at a time."""
 
@@ -35,6 +38,11 @@ class SegmentHistory:
         """The last day applied; the earliest possible date if none has been."""
         return date.fromisoformat(self.state.table.notes.get("applied_day", date.min.isoformat()))
 
+    @property
+    def unlogged_days(self) -> list[date]:
+        """The days that were loaded into the state but have not been applied."""
+        return [day for day in map(date.fromisoformat, self.state.days) if day > self.applied_day]
+
     def refuse_if_stale(self, day: date) -> None:
         if self.applied_day > day:
             raise StaleSnapshot(f"the state is as of {self.applied_day}, later than {day}")
@@ -53,13 +61,19 @@ class SegmentHistory:
         self.refuse_if_stale(day)
         if self.applied_day == day:
             return
+        self._refuse_if_unlogged(before=day)
         state, text = self.state.read(), day.isoformat()
         if not state.where(F.col("created_on") > text).isEmpty():
             raise StaleSnapshot(f"the state holds rows dated later than {day}")
-        refreshed = materialize(refresh_history(state.where(F.col("created_on") < text), snapshot))
-        self.log.put_day(refreshed.where("logged"), text)
-        self.state.table.replace(refreshed, "compacted", applied_day=text)
+        refreshed = refresh_history(state.where(F.col("created_on") < text), snapshot)
+        with self.state.table.replacing(refreshed, "compacted", applied_day=text) as new_state:
+            self.log.put_day(new_state.where("logged"), text)
 
     def compact(self) -> None:
-        """Reduce the state to each member's newest row, without logging anything."""
+        """Reduce the state to each member's newest row. Refused while a loaded day is unlogged."""
+        self._refuse_if_unlogged(before=date.max)
         self.state.table.replace(latest_per_member(self.state.read()), "compacted")
+
+    def _refuse_if_unlogged(self, before: date) -> None:
+        if days := [day.isoformat() for day in self.unlogged_days if day < before]:
+            raise UnloggedSnapshot(f"log the changes of {', '.join(days)} first")

@@ -1,41 +1,53 @@
-"""Purchaser metrics that are kept current delivery by delivery, without rereading old orders."""
+"""Order totals that are kept current delivery by delivery, without rereading old orders."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.functions.dates import days_between, days_from
 from clientele.functions.values import money_total
 from clientele.operators.joins import narrow_to
-from clientele.runtime import materialize
+from clientele.runtime import in_parallel, literal_frame, materialize
 from clientele.schemas import DATE, INT, LONG, MONEY, STRING, struct
-from clientele.sources.tables import GrowingTable, KeyedTable
+from clientele.sources.clustered import ClusteredTable, KeyedTable
 
 RUNNING_METRICS = struct(
     member_id=STRING, frequency=LONG, revenue=MONEY, last_order_date=DATE, last_delivery=INT
 )
 COUNTED_ORDERS = struct(member_id=STRING, order_id=LONG)
+WAITING_ORDERS = struct(COUNTED_ORDERS, amount=MONEY, order_day=DATE, delivery_no=INT)
 
 
 class RunningMetrics:
-    """The tables ``metrics`` and ``counted_orders`` under one folder.
+    """The tables ``metrics``, ``counted_orders`` and ``waiting_orders`` under one folder.
 
     Revenue and the last order date simply accumulate. Frequency counts distinct orders, so the
-    orders counted so far are kept too. A delivery takes effect in a single step, when its metrics
-    and its number are committed together; what a stopped run wrote before that is ignored.
+    orders counted so far are kept too. Rows dated after the cutoff wait until it reaches them.
+    Every member id is totalled, because one who is not eligible today may be tomorrow.
+
+    A step takes effect when its metrics, its delivery and its cutoff are committed together; what a
+    stopped run wrote before that is ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        by_id, by_day = F.col("order_id"), F.unix_date("order_day")
+        self._spark = spark
         self.metrics = KeyedTable(spark, f"{folder}/metrics", RUNNING_METRICS, "member_id")
-        self._counted = GrowingTable(
-            spark, f"{folder}/counted_orders", COUNTED_ORDERS, sorted_by=["order_id"]
-        )
+        self._counted = ClusteredTable(spark, f"{folder}/counted_orders", COUNTED_ORDERS, by_id)
+        self._waiting = ClusteredTable(spark, f"{folder}/waiting_orders", WAITING_ORDERS, by_day)
 
     @property
     def merged_deliveries(self) -> range:
-        notes = self.metrics.table.notes
-        return range(notes["first_merged"], notes["last_merged"] + 1) if notes else range(0)
+        return range(*self.metrics.table.notes.get("merged", [0]))
 
-    def merge(self, delivery_no: int, orders: DataFrame, eligible: DataFrame) -> None:
-        """Add the qualifying ``orders`` of ``eligible`` members, unless this was done before.
+    @property
+    def as_of(self) -> date:
+        """The cutoff that the metrics have reached; the earliest possible date before any step."""
+        return date.fromisoformat(self.metrics.table.notes.get("as_of", date.min.isoformat()))
+
+    def merge(self, delivery_no: int, orders: DataFrame, as_of: date) -> None:
+        """Add successful ``orders`` of any date and move on to ``as_of``, unless done before.
 
         Deliveries are numbered consecutively and must be merged in turn.
         """
@@ -44,45 +56,68 @@ class RunningMetrics:
             return
         if merged and delivery_no != merged.stop:
             raise ValueError(f"delivery {merged.stop} is due, not {delivery_no}")
-        arrived = self._mark_new_orders(orders, turn=len(merged))
-        self._counted.append(arrived.where("is_new"), turn=len(merged))
-
-        increments = arrived.select(
-            "member_id",
-            F.col("is_new").cast(LONG).alias("frequency"),
-            F.col("amount").alias("revenue"),
-            F.col("order_day").alias("last_order_date"),
+        rows = orders.dropna(subset="member_id").withColumn("delivery_no", F.lit(delivery_no))
+        first = merged.start if merged else delivery_no
+        self._step(rows.to(WAITING_ORDERS), as_of, merged=[first, delivery_no + 1])
+
+    def advance(self, as_of: date) -> None:
+        """Move the cutoff forward without a new delivery."""
+        if self.merged_deliveries and as_of != self.as_of:
+            self._step(literal_frame(self._spark, [], WAITING_ORDERS), as_of)
+
+    def with_recency(self, stored: DataFrame) -> DataFrame:
+        """Stored rows as ``member_id, recency, frequency, revenue``."""
+        recency = days_between(self.as_of, "last_order_date").alias("recency")
+        return stored.select("member_id", recency, "frequency", "revenue")
+
+    def _step(self, rows: DataFrame, as_of: date, **notes) -> None:
+        if as_of < self.as_of:
+            raise ValueError(f"the metrics are as of {self.as_of} and cannot go back to {as_of}")
+        step = self.metrics.table.notes.get("steps", 0)
+        if step and as_of > self.as_of:
+            rows = rows.unionByName(self._fallen_due(as_of, step))
+        waits_for = F.when(F.col("order_day") > F.lit(as_of), F.col("order_day")).alias("waits_for")
+        orders = materialize(
+            rows.groupBy(*COUNTED_ORDERS.names, waits_for).agg(
+                money_total("amount").alias("amount"),
+                F.max("order_day").alias("order_day"),
+                F.max("delivery_no").alias("delivery_no"),
+            )
         )
-        totals = (
-            increments.unionByName(self.metrics.lookup(arrived).drop("last_delivery"))
+        due = self._mark_new(orders.where(F.isnull("waits_for")), step)
+        totals, _, _ = in_parallel(
+            self._spark,
+            lambda: materialize(self._new_totals(due)),
+            lambda: self._counted.append(due.where("is_new"), step),
+            lambda: self._waiting.append(orders.dropna(subset="waits_for"), step),
+        )
+        self.metrics.upsert(totals, steps=step + 1, as_of=as_of.isoformat(), **notes)
+
+    def _fallen_due(self, as_of: date, step: int) -> DataFrame:
+        days = days_from(self.as_of + timedelta(days=1), as_of)
+        calendar = literal_frame(self._spark, zip(days), struct(order_day=DATE))
+        waiting = self._waiting.near(calendar, without_turn=step)
+        return waiting.where(F.col("order_day").between(days[0], days[-1]))
+
+    def _mark_new(self, orders: DataFrame, step: int) -> DataFrame:
+        """Add ``is_new``. Of the counted orders, only the id ranges that arrived are read."""
+        if step == 0:
+            return orders.withColumn("is_new", F.lit(True))
+        keys, nearby = COUNTED_ORDERS.names, self._counted.near(orders, without_turn=step)
+        known = narrow_to(nearby, orders, keys).withColumn("is_new", F.lit(False))
+        return materialize(orders.join(known, keys, "left").fillna({"is_new": True}))
+
+    def _new_totals(self, due: DataFrame) -> DataFrame:
+        is_new = F.col("is_new").cast(LONG)
+        increments = due.select("member_id", is_new, "amount", "order_day", "delivery_no")
+        return (
+            self.metrics.lookup(due)
+            .unionByName(increments.toDF(*RUNNING_METRICS.names))
             .groupBy("member_id")
             .agg(
                 F.sum("frequency").alias("frequency"),
                 money_total("revenue").alias("revenue"),
                 F.max("last_order_date").alias("last_order_date"),
-                F.lit(delivery_no).alias("last_delivery"),
+                F.max("last_delivery").alias("last_delivery"),
             )
-            .join(eligible, "member_id", "semi")
         )
-        first = merged.start if merged else delivery_no
-        self.metrics.upsert(totals, first_merged=first, last_merged=delivery_no)
-
-    def changed_by(self, delivery_no: int) -> DataFrame:
-        """The current metrics of the members whose latest delivery is the one just merged."""
-        return self.metrics.last_written().where(F.col("last_delivery") == delivery_no)
-
-    def _mark_new_orders(self, rows: DataFrame, turn: int) -> DataFrame:
-        """One row per member and order, and whether it ``is_new``.
-
-        Counted orders are stored by id, so the delivery's id range skips most of them unread.
-        """
-        keys = COUNTED_ORDERS.names
-        totals = F.sum("amount").alias("amount"), F.max("order_day").alias("order_day")
-        orders = materialize(rows.dropna(subset="member_id").groupBy(*keys).agg(*totals))
-        if turn == 0:
-            return orders.withColumn("is_new", F.lit(True))
-        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-        counted = self._counted.read(without_turn=turn)
-        nearby = counted.where(F.col("order_id").between(lowest, highest))
-        known = narrow_to(nearby, orders, keys).withColumn("is_new", F.lit(False))
-        return materialize(orders.join(known, keys, "left").fillna({"is_new": True}))

@@ -2,19 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.config import PROFILE_UPDATES, MessageFormat
-from clientele.operators.outbox import Sender, deliver_batches, sync_outbox
-from clientele.schemas import BOOLEAN, INT, LONG, STRING, struct
+from clientele.config import PROFILE_UPDATES, SINGLE_OFFER, MessageFormat, Retries
+from clientele.operators.outbox import OUTCOMES, Sender, deliver_batches, sync_outbox
+from clientele.schemas import INT, LONG, STRING, struct
 from clientele.sources.tables import Table
 
 BATCHES_PER_WAVE = 500_000
 
 _BATCH = struct(batch_id=STRING, batch_no=LONG, n_messages=INT)
 BATCHES = struct(_BATCH, payload=STRING)
-RECEIPTS = struct(_BATCH, run_no=INT, accepted=BOOLEAN, error=STRING)
+RECEIPTS = struct(_BATCH, OUTCOMES, run_no=INT)
+
+# The name of some batches that are sent together, such as the day whose changes they hold.
+Mailing = date | str
 
 
 class MarketingOutbox:
@@ -25,51 +28,64 @@ class MarketingOutbox:
         self._receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
 
     def fill(self, log: DataFrame, day: date, style: MessageFormat = PROFILE_UPDATES) -> None:
-        """Replace a day's batches by those of its log rows.
+        """Replace a day's batches by those of its log rows."""
+        self.put(day, sync_outbox(log, day, style))
+
+    def put(self, mailing: Mailing, batches: DataFrame) -> None:
+        """Replace a mailing's batches by ``batch_no, n_messages, payload``.
 
-        A ``batch_id`` reads ``day/number/digest``. The same body keeps its id and its receipts,
+        A ``batch_id`` reads ``mailing/number/digest``. The same body keeps its id and its receipts,
         while a body that has changed counts as unsent.
         """
         digest = F.substring(F.md5("payload"), 1, 16)
-        batch_id = F.concat_ws("/", F.lit(day.isoformat()), "batch_no", digest)
-        batches = sync_outbox(log, day, style).withColumn("batch_id", batch_id)
-        self._batches.put(batches, day.isoformat())
+        batch_id = F.concat_ws("/", F.lit(str(mailing)), "batch_no", digest)
+        self._batches.put(batches.withColumn("batch_id", batch_id), str(mailing))
+
+    def batches(self, mailing: Mailing | None = None) -> DataFrame:
+        return self._batches.read([str(mailing)] if mailing else None)
 
-    def batches(self, day: date) -> DataFrame:
-        return self._batches.read([day.isoformat()])
+    def receipts(self, mailing: Mailing | None = None) -> DataFrame:
+        return self._receipts.read(self._waves(mailing) if mailing else None)
 
-    def receipts(self, day: date) -> DataFrame:
-        return self._receipts.read(self._waves(day))
+    def outstanding(self, mailing: Mailing) -> DataFrame:
+        """The batches that have been neither accepted nor set aside."""
+        finished = self.receipts(mailing).where(F.col("outcome") != "refused")
+        return self.batches(mailing).join(finished, "batch_id", "anti")
 
-    def outstanding(self, day: date) -> DataFrame:
-        """The day's batches that have no accepted receipt."""
-        return self.batches(day).join(self.receipts(day).where("accepted"), "batch_id", "anti")
+    def set_aside(self, mailing: Mailing | None = None) -> DataFrame:
+        """The batches that were given up, with their payloads and the last ``error``."""
+        given_up = self.receipts(mailing).where(F.col("outcome") == "set_aside")
+        return self.batches(mailing).join(given_up.select("batch_id", "error"), "batch_id")
 
     def deliver(
         self,
-        day: date,
+        mailing: Mailing,
         sender: Sender,
         connections: int | None = None,
+        retries: Retries = SINGLE_OFFER,
+        set_aside: bool = False,
+        lane: Column | str = "batch_id",
         batches_per_wave: int = BATCHES_PER_WAVE,
     ) -> int:
-        """Offer the outstanding batches, and return how many were refused.
+        """Offer the outstanding batches, and return how many still are.
 
         By default every core opens a connection; ``connections`` spares a weaker receiver.
         Receipts are stored after each wave, so a stop makes the next run resend one wave at most.
+        ``deliver_batches`` explains ``retries``, ``set_aside`` and ``lane``.
         """
         connections = connections or self._batches.spark.sparkContext.defaultParallelism
-        run_no = len({part.partition(" wave ")[0] for part in self._waves(day)}) + 1
-        outstanding, batch_no = self.outstanding(day), F.col("batch_no")
-        first, last = outstanding.agg(F.min(batch_no), F.max(batch_no)).first()
-        if first is None:
+        run_no = len({part.partition(" wave ")[0] for part in self._waves(mailing)}) + 1
+        outstanding, batch_no = self.outstanding(mailing), F.col("batch_no")
+        first, last, count = outstanding.agg(F.min(batch_no), F.max(batch_no), F.count("*")).first()
+        if not count:
             return 0
         waves = []
         for start in range(first, last + 1, batches_per_wave):
             wave = outstanding.where(batch_no.between(start, start + batches_per_wave - 1))
-            receipts = deliver_batches(wave, sender, connections)
-            waves.append(f"{day} run {run_no} wave {len(waves) + 1}")
+            receipts = deliver_batches(wave, sender, connections, retries, set_aside, lane)
+            waves.append(f"{mailing} run {run_no} wave {len(waves) + 1}")
             self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), waves[-1])
-        return self._receipts.read(waves).where(~F.col("accepted")).count()
+        return count - self._receipts.read(waves).where(F.col("outcome") != "refused").count()
 
-    def _waves(self, day: date) -> list[str]:
-        return [part for part in self._receipts.parts if part.startswith(f"{day} ")]
+    def _waves(self, mailing: Mailing) -> list[str]:
+        return [part for part in self._receipts.parts if part.startswith(f"{mailing} ")]

@@ -1,7 +1,9 @@
 """Metrics and segments that follow the orders as they arrive.
 
 There is no watermark: a row counts however late it comes, and an order raises the frequency once
-however far apart its rows arrive. The members are those known when a stream starts.
+however far apart its rows arrive. The members are those known when a stream starts. A stream can be
+started again with a later ``as_of``: rows dated after the old one have been kept, and no file is
+read again.
 """
 
 from datetime import date
@@ -10,21 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import AS_OF, METRICS, PURCHASES, PurchaseRules
-from clientele.functions.dates import account_days, days_between, tenure_bucket
+from clientele.functions.dates import account_days, tenure_bucket
 from clientele.operators.metrics import purchaser_metrics
 from clientele.operators.qualification import eligible_members, qualifying_orders, undated_orders
 from clientele.operators.quantiles import quantile_cuts
 from clientele.operators.scoring import CUTS_TABLE, assign_segments, cuts_table, stored_cut_points
 from clientele.runtime import in_parallel, materialize, output_folder
 from clientele.schemas import STRING, struct
+from clientele.sources.clustered import KeyedTable
 from clientele.sources.folders import pin_settings
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table
-from clientele.sources.tables import GrowingTable, KeyedTable, Table
+from clientele.sources.tables import GrowingTable, Table
 from clientele.stores.metrics import RunningMetrics
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
 LAST_FULL_RUN = date(2021, 11, 30)
 LIVE_SEGMENTS = struct(member_id=STRING, rfm_score=STRING, category=STRING)
+_TENURES = struct(member_id=STRING, tenure_label=STRING)
 
 
 class _OrderIntake:
@@ -36,21 +40,18 @@ class _OrderIntake:
         members, blocked = (scan_table(spark, data_dir, t) for t in ("members", "blocked_members"))
         self.eligible = eligible_members(members, blocked, as_of, rules)
         self.running = RunningMetrics(spark, folder)
+        self.running.advance(as_of)
         self._quarantine = GrowingTable(spark, f"{folder}/quarantined_orders")
         self._as_of, self._rules = as_of, rules
 
     def absorb(self, orders: DataFrame, batch_no: int) -> None:
-        purchases = qualifying_orders(orders, self._as_of, self._rules)
+        purchases = qualifying_orders(orders, None, self._rules)
         in_parallel(
             orders.sparkSession,
-            lambda: self.running.merge(batch_no, purchases, self.eligible),
+            lambda: self.running.merge(batch_no, purchases, self._as_of),
             lambda: self._quarantine.append(undated_orders(orders), batch_no),
         )
 
-    def with_recency(self, stored: DataFrame) -> DataFrame:
-        recency = days_between(self._as_of, "last_order_date")
-        return stored.withColumn("recency", recency).select("member_id", *METRICS)
-
 
 def order_metrics_stream(
     spark: SparkSession,
@@ -62,10 +63,11 @@ def order_metrics_stream(
 ) -> DataFrame:
     """Maintain every purchaser's recency, frequency and revenue as order files arrive."""
     folder = f"{output_folder(spark, output)}/order_metrics_stream"
-    pin_settings(spark, folder, as_of=as_of, rules=rules)
+    pin_settings(spark, folder, rules=rules)
     intake = _OrderIntake(spark, data_dir, folder, as_of, rules)
     pacing.run_batches(pacing.watch_table(spark, data_dir, "member_orders"), intake.absorb, folder)
-    return intake.with_recency(intake.running.metrics.read())
+    totals = intake.running.with_recency(intake.running.metrics.read())
+    return totals.join(intake.eligible, "member_id", "semi")
 
 
 def live_segments_stream(
@@ -80,10 +82,11 @@ def live_segments_stream(
     """Move members between segments as their orders arrive.
 
     The thresholds are those of ``cuts_as_of``. They are stored before the first start and never
-    move, so an arrival only rescores the members that it has orders of.
+    move, so an arrival only rescores the members that it has orders of. A new ``as_of`` changes
+    everyone's recency, and rescores all once.
     """
     folder = f"{output_folder(spark, output)}/live_segments_stream"
-    pin_settings(spark, folder, as_of=as_of, cuts_as_of=cuts_as_of, rules=rules)
+    pin_settings(spark, folder, cuts_as_of=cuts_as_of, rules=rules)
     cuts = Table(spark, f"{folder}/cuts", CUTS_TABLE)
     if not cuts.version:
         purchasers = purchaser_metrics(read_order_book(spark, data_dir), cuts_as_of, rules)
@@ -92,17 +95,23 @@ def live_segments_stream(
     points, segments = stored_cut_points(cuts.read()), read_segment_rules(spark, data_dir)
     intake = _OrderIntake(spark, data_dir, folder, as_of, rules)
     live = KeyedTable(spark, f"{folder}/segments", LIVE_SEGMENTS, "member_id")
-    labels = intake.eligible.select(
-        "member_id",
-        tenure_bucket(account_days(as_of)).alias("tenure_label"),
-        F.lit(True).alias("is_purchaser"),
-    )
+    tenures = KeyedTable(spark, f"{folder}/eligible_members", _TENURES, "member_id")
+    tenures.replace(intake.eligible.withColumn("tenure_label", tenure_bucket(account_days(as_of))))
+
+    def scored(stored: DataFrame, members: DataFrame) -> DataFrame:
+        purchasers = intake.running.with_recency(stored).join(members, "member_id")
+        purchasers = purchasers.withColumn("is_purchaser", F.lit(True))
+        return materialize(
+            assign_segments(purchasers, points, segments).select(*LIVE_SEGMENTS.names)
+        )
 
     def absorb(orders: DataFrame, batch_no: int) -> None:
         intake.absorb(orders, batch_no)
-        changed = intake.with_recency(intake.running.changed_by(batch_no))
-        live.upsert(assign_segments(changed.join(labels, "member_id"), points, segments))
+        changed = intake.running.metrics.last_written()
+        live.upsert(scored(changed, tenures.lookup(changed)), as_of=str(as_of))
 
+    if intake.running.merged_deliveries and live.table.notes.get("as_of") != str(as_of):
+        live.replace(scored(intake.running.metrics.read(), tenures.read()), as_of=str(as_of))
     pacing.run_batches(pacing.watch_table(spark, data_dir, "member_orders"), absorb, folder)
     return live.read()
 

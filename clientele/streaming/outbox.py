@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.config import PROFILE_UPDATES, MessageFormat
+from clientele.config import PROFILE_UPDATES, THREE_OFFERS, MessageFormat, Retries
+from clientele.functions.dates import day_number
 from clientele.operators.joins import narrow_to
-from clientele.operators.outbox import batch_payloads, number_batches, with_messages
+from clientele.operators.outbox import Sender, batch_payloads, number_batches, with_messages
 from clientele.runtime import output_folder
 from clientele.schemas import INT, STRING, struct
+from clientele.sources.clustered import ClusteredTable
+from clientele.sources.senders import PickySender, require_no_output
 from clientele.sources.tables import GrowingTable
+from clientele.stores.ordered_delivery import OrderedDelivery
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
 MESSAGES = struct(
@@ -26,7 +30,9 @@ class OutboxFeed:
     """
 
     def __init__(self, spark: SparkSession, folder: str, style: MessageFormat = PROFILE_UPDATES):
-        self.messages = GrowingTable(spark, f"{folder}/messages", MESSAGES)
+        # By day, and within a day by member, so that even a sale day is cut into several parts.
+        place = day_number("created_on") * F.lit(2**32) + F.hash("member_id")
+        self.messages = ClusteredTable(spark, f"{folder}/messages", MESSAGES, place)
         self.batches = GrowingTable(spark, f"{folder}/batches", BATCHES)
         self._style = style
 
@@ -40,12 +46,16 @@ class OutboxFeed:
         self.batches.append(batch_payloads(messages, "batch_id"), arrival_no)
         self.messages.append(messages, arrival_no)
 
+    def arrived_since(self, arrival_no: int) -> DataFrame:
+        """The messages of this arrival and all later ones."""
+        arrival = F.substring_index("batch_id", "/", 1).cast("long")
+        return self.messages.read(since_turn=arrival_no).where(arrival >= arrival_no)
+
     def _unseen(self, changes: DataFrame) -> DataFrame:
-        """The distinct changes not stored yet. Messages lie in day order, so few are read."""
+        """The distinct changes not stored yet. Only the parts that could hold them are read."""
         if self.messages.last_turn < 0:
             return changes.distinct()
-        days = changes.agg(F.min("created_on"), F.max("created_on")).first()
-        stored = self.messages.read().where(F.col("created_on").between(*days))
+        stored = self.messages.near(changes)
         return changes.distinct().subtract(narrow_to(stored, changes, _CHANGE).select(*_CHANGE))
 
 
@@ -63,4 +73,36 @@ def marketing_sync_stream(
     return feed.messages.read()
 
 
-JOBS = (marketing_sync_stream,)
+def marketing_sync_stream_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    sender: Sender | None = None,
+    retries: Retries = THREE_OFFERS,
+    output: str | None = None,
+    pacing: Pacing = CATCH_UP,
+    style: MessageFormat = PROFILE_UPDATES,
+) -> DataFrame:
+    """Feed the outbox from the change log and deliver it, each member's changes in date order.
+
+    A stream that catches up delivers at its end, so that the order of the files does not matter.
+    One that polls delivers after every arrival. A batch that is refused at every attempt is set
+    aside and holds up nothing. With neither output nor sender, the job rehearses refusals.
+    """
+    if sender is None:
+        require_no_output(output)
+        sender = PickySender()
+    folder = f"{output_folder(spark, output)}/marketing_sync_stream"
+    feed = OutboxFeed(spark, folder, style)
+    delivery = OrderedDelivery(spark, folder, sender, retries, style.batch_size)
+
+    def absorb(log: DataFrame, arrival_no: int) -> None:
+        feed.absorb(log, arrival_no)
+        if pacing.poll_seconds is not None:
+            delivery.catch_up(feed.messages.last_turn, feed.arrived_since)
+
+    pacing.run_batches(pacing.watch_table(spark, data_dir, "segment_log"), absorb, folder)
+    delivery.catch_up(feed.messages.last_turn, feed.arrived_since)
+    return delivery.sent()
+
+
+JOBS = (marketing_sync_stream, marketing_sync_stream_delivery)

@@ -35,9 +35,9 @@ class Pacing:
         return self._reader(spark).schema(INPUT_TABLES[name]).parquet(pattern)
 
     def watch_files(self, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-        """The files that arrive in a folder, as a stream of ``file_name, content`` (bytes)."""
-        reader = self._reader(spark).option("pathGlobFilter", pattern)
-        return named_files(reader.load(folder, "binaryFile", _BINARY_FILE))
+        """The files that arrive under a folder, as a stream of ``file_name, content`` (bytes)."""
+        reader = self._reader(spark).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+        return named_files(reader.load(folder, "binaryFile", _BINARY_FILE), folder)
 
     def run(self, writer: DataStreamWriter, folder: str) -> None:
         """Run a stream whose progress is kept in ``folder``, next to what it writes."""

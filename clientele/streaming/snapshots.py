@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.functions.dates import parse_day
+from clientele.functions.dates import day_number, parse_day
 from clientele.functions.values import first_failure
 from clientele.operators.history import PREVIOUS, latest_per_member, with_previous
 from clientele.runtime import in_parallel, materialize, output_folder, spread
-from clientele.schemas import SNAPSHOT, STRING, struct
+from clientele.schemas import BOOLEAN, SNAPSHOT, STRING, struct
+from clientele.sources.clustered import KeyedTable
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
-from clientele.sources.tables import DailyTable, GrowingTable, KeyedTable
+from clientele.sources.tables import GrowingTable
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
 REVISABLE_STATE = struct(SNAPSHOT, **dict.fromkeys(PREVIOUS.values(), STRING))
 FILED_STATE = struct(SNAPSHOT, file_name=STRING)
+_VERDICTS = struct(SNAPSHOT, logged=BOOLEAN)
 
 
 class ChangeTracker:
     """Turns snapshot rows, whose days arrive in order but in any portions, into state and log.
 
     The newest day applied is still *open*: more of it may come and revise its entries. So the
-    state keeps each member's previous entry too, against which the newest is judged again. Rows
-    of earlier days are set aside in ``late_rows``.
+    state keeps each member's previous entry too, against which the newest is judged again. The
+    log is only added to: a revised entry supersedes its row there, or retracts it. Rows of earlier
+    days are set aside in ``late_rows``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.state = KeyedTable(spark, f"{folder}/state", REVISABLE_STATE, "member_id")
-        self.log = DailyTable(spark, f"{folder}/log")
         self.late_rows = GrowingTable(spark, f"{folder}/late_rows", SNAPSHOT)
+        entry, by_day = ("member_id", "created_on"), day_number("created_on")
+        self._verdicts = KeyedTable(spark, f"{folder}/log", _VERDICTS, *entry, place=by_day)
+
+    def log(self) -> DataFrame:
+        return self._verdicts.read().where("logged").drop("logged")
 
     def absorb(self, rows: DataFrame, batch_no: int) -> None:
         """Write the log, then the state, whose commit marks the batch as done."""
@@ -44,10 +51,7 @@ class ChangeTracker:
 
         known = with_previous(rows.unionByName(self._stored_entries(rows)))
         judged = materialize(known.where(F.col("created_on") >= first_day))
-        reopened = [self.log.UNDATED, *(day for day in self.log.days if day >= first_day)]
-        untouched = self.log.table.read(reopened).join(judged, ["member_id", "created_on"], "anti")
-        logged = judged.where("logged").select(*SNAPSHOT.names)
-        self.log.put_days(logged.unionByName(untouched), covers=reopened)
+        self._verdicts.upsert(judged.where(F.col("logged") | (F.col("created_on") == open_day)))
         self.state.upsert(judged.where("is_newest"), batch_no=batch_no, open_day=last_day)
 
     def _stored_entries(self, rows: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def segment_change_stream(
     tracker = ChangeTracker(spark, folder)
     snapshots = pacing.watch_table(spark, data_dir, "segment_snapshots")
     pacing.run_batches(snapshots, tracker.absorb, folder)
-    return tracker.log.read()
+    return tracker.log()
 
 
 def snapshot_file_stream(
@@ -93,7 +97,8 @@ def snapshot_file_stream(
 
     def keep_newest(records: DataFrame) -> None:
         stored = state.lookup(records)
-        state.upsert(latest_per_member(records.unionByName(stored), further_ties=["file_name"]))
+        newest = latest_per_member(records.unionByName(stored), further_ties=["file_name"])
+        state.upsert(materialize(newest))
 
     def absorb(arrived: DataFrame, batch_no: int) -> None:
         checked = materialize(check_files(spread(arrived, "file_name")))

@@ -1,5 +1,7 @@
+import itertools
 import json
 from datetime import date
+from http.client import HTTPException
 from pathlib import Path
 from unittest import mock
 
@@ -7,11 +9,18 @@ import pytest
 
 from clientele.config import REQUEST_HEADERS, MessageFormat
 from clientele.operators.outbox import sync_outbox
+from clientele.plans.marketing import marketing_sync_catch_up_delivery
+from clientele.plans.marketing_sql import CATCH_UP_DRILL_RECEIPTS
 from clientele.runtime import literal_frame
 from clientele.schemas import SNAPSHOT
-from clientele.sources.senders import DryRunSender, HttpSender
+from clientele.sources.senders import DryRunSender, FlakySender, HttpSender, PickySender
+from clientele.sources.tables import Table
+from clientele.stores import ordered_delivery
 from clientele.stores.outbox import MarketingOutbox
-from tests.support import rows_of
+from clientele.streaming.outbox import marketing_sync_stream_delivery
+from clientele.streaming.pacing import Pacing
+from clientele.streaming.streams_sql import OUTBOX_MESSAGES
+from tests.support import add_file, assert_matches_sql, in_order, rows_of, run_duckdb, sample_tables
 
 DAY = date(2021, 12, 18)
 
@@ -84,18 +93,77 @@ def test_only_batches_whose_body_changed_are_sent_again(spark, output):
     assert rows_of(outbox.outstanding(DAY).select("batch_no", "n_messages")) == [(1, 4)]
 
 
-def test_the_http_sender_posts_the_body_with_its_headers():
+def test_the_http_sender_posts_bodies_and_headers_over_one_connection():
     # The address and the key are made up for the test, and no connection is opened.
     sender = HttpSender("https://marketing.invalid/updates", {"apiKey": "not-a-key"})
-    with mock.patch("urllib.request.urlopen") as urlopen:
-        urlopen.return_value.__enter__.return_value.status = 202
+    with mock.patch("http.client.HTTPSConnection") as connect:
+        connection = connect.return_value
+        connection.getresponse.return_value.status = 503
+        with pytest.raises(HTTPException, match="503"):
+            sender("2021-12-18/0/ab", '["é"]', REQUEST_HEADERS)
+        connection.getresponse.return_value.status = 202
         assert sender("2021-12-18/0/ab", '["é"]', REQUEST_HEADERS)
-    (request,) = urlopen.call_args.args
-    assert (request.method, request.data) == ("POST", '["é"]'.encode())
-    assert request.headers == {
-        "Accept": "*/*",
-        "Content-type": "application/json",
-        "Apikey": "not-a-key",
-        "Idempotency-key": "2021-12-18/0/ab",
-    }
+    connect.assert_called_once_with("marketing.invalid", timeout=30)
+    headers = {**REQUEST_HEADERS, "apiKey": "not-a-key", "Idempotency-Key": "2021-12-18/0/ab"}
+    connection.request.assert_called_with("POST", "/updates", '["é"]'.encode(), headers)
     assert "not-a-key" not in repr(sender)
+
+
+def test_a_batch_that_is_always_refused_is_set_aside_and_never_offered_again(spark, output):
+    tables = sample_tables("sf0.01")
+    for sender in (FlakySender(), DryRunSender()):
+        receipts = marketing_sync_catch_up_delivery(spark, tables, sender=sender, output=output)
+        assert_matches_sql(receipts, CATCH_UP_DRILL_RECEIPTS, tables)
+    kept = rows_of(MarketingOutbox(spark, output).set_aside().select("payload"))
+    assert kept and kept == rows_of(receipts.where("outcome = 'set_aside'").select("payload"))
+
+
+def test_streamed_changes_are_offered_in_date_order_across_a_stop(
+    spark, awkward_dir, output, tmp_path, monkeypatch, stop_before_commit
+):
+    monkeypatch.setattr(ordered_delivery, "MESSAGES_PER_LANE", 300)
+    calls, picky = tmp_path / "calls.jsonl", PickySender()
+
+    def send(batch_id, payload, headers):
+        with open(calls, "a") as record:
+            record.write(json.dumps([batch_id, payload]) + "\n")
+        return picky(batch_id, payload, headers)
+
+    def run():
+        return marketing_sync_stream_delivery(
+            spark, awkward_dir, send, output=output, pacing=Pacing(1)
+        )
+
+    for table in ("outbox", "last_accepted"):
+        with stop_before_commit(table):
+            run()
+    rows = sorted(run().collect(), key=lambda row: (row.turn, row.position))
+    _, expected = run_duckdb(OUTBOX_MESSAGES, awkward_dir)
+    assert in_order(row[:4] for row in rows) == in_order(row[:4] for row in expected)
+
+    offers = [tuple(json.loads(line)) for line in calls.read_text().splitlines()]
+    batches = [list(batch) for _, batch in itertools.groupby(rows, lambda row: row.batch_id)]
+    assert sum(len(batch) != 10 for batch in batches) <= 4
+    for batch in batches:
+        segments, first = {row.new_rfm for row in batch}, batch[0]
+        attempts = 3 if None in segments else 1 + ("Champions" in segments)
+        assert (first.attempts, first.accepted) == (attempts, None not in segments)
+        assert offers.count(
+            (first.batch_id, f"[{','.join(row.message for row in batch)}]")
+        ) == attempts
+    for member in {row.member_id for row in rows}:
+        own = [row for row in rows if row.member_id == member]
+        turns = {row.batch_id: row.turn for row in own}
+        offered = [turns[batch_id] for batch_id, _ in offers if batch_id in turns]
+        assert offered == sorted(offered) and own == sorted(own, key=lambda row: row.created_on)
+
+
+def test_a_change_older_than_an_accepted_one_is_not_sent(spark, data_dir, output):
+    for days in (["2021-12-10"], ["2021-12-09", "2021-12-10", "2021-12-11"]):
+        add_file(data_dir, "segment_log", [("m", "A", "111", day) for day in days])
+        sent = marketing_sync_stream_delivery(spark, data_dir, DryRunSender(), output=output)
+    assert [row.created_on for row in sent.orderBy("turn").collect()] == [
+        "2021-12-10", "2021-12-11"
+    ]
+    overtaken = Table(spark, f"{output}/marketing_sync_stream/overtaken").read()
+    assert rows_of(overtaken.select("created_on")) == [("2021-12-09",)]

@@ -115,6 +115,12 @@ def test_a_lone_purchaser_is_promising_and_undated_orders_are_set_aside(spark, d
     quarantine = Table(spark, f"{output}/quarantined_orders").read()
     assert rows_of(quarantine.select("order_id", "reason")) == [(2, "invalid_date")]
 
+    add_file(data_dir, "member_orders", [order(2, "b", day="22/12/2021"), order(3, "b", day="")])
+    for _ in range(2):
+        segmentation.rfm_segments(spark, data_dir, output=output)
+    quarantine = Table(spark, f"{output}/quarantined_orders").read()
+    assert rows_of(quarantine.select("order_id")) == [(2,), (2,), (3,)]
+
 
 def test_purchasers_without_a_rule_can_get_a_label_of_their_own(spark, awkward_dir):
     rows = segmentation.rfm_segments(spark, awkward_dir, unmapped_label="Other").collect()

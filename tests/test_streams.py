@@ -8,6 +8,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from clientele.config import SINGLE_STATUS_PURCHASES
 from clientele.plans import upkeep_sql
 from clientele.plans.common_sql import valid_day
 from clientele.schemas import SNAPSHOT
@@ -32,7 +33,7 @@ def test_order_metrics_survive_a_stop_within_an_arrival(
     metrics = order_metrics_stream(spark, awkward_dir, output=output, pacing=FILE_BY_FILE)
     assert_matches_sql(metrics, streams_sql.ORDER_METRICS, awkward_dir)
     with pytest.raises(ValueError, match="need a new output folder"):
-        order_metrics_stream(spark, awkward_dir, date(2021, 12, 31), output)
+        order_metrics_stream(spark, awkward_dir, output=output, rules=SINGLE_STATUS_PURCHASES)
     undated = f"SELECT * FROM member_orders WHERE {valid_day('order_date')} IS NULL"
     quarantine = Table(spark, f"{output}/order_metrics_stream/quarantined_orders").read()
     assert assert_matches_sql(quarantine.drop("reason"), undated, awkward_dir)

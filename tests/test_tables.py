@@ -4,9 +4,10 @@ import pytest
 
 from clientele.runtime import literal_frame
 from clientele.schemas import INT, SNAPSHOT, STRING, struct
+from clientele.sources.clustered import LAYERS_PER_FOLD, KeyedTable
 from clientele.sources.folders import Versions
 from clientele.sources.formats import CSV, JSON_LINES
-from clientele.sources.tables import DailyTable, GrowingTable, KeyedTable, Table
+from clientele.sources.tables import DailyTable, GrowingTable, Table
 from tests.support import in_order, rows_of
 
 TRICKY_TEXT = ["000", "", None, "null", " padded ", "\t", 'a "b", c', '""', "\\N", "\\", "#x"]
@@ -80,12 +81,13 @@ def test_replacing_a_day_hides_its_adopted_rows_only(spark, output):
 
 def test_upserts_survive_folding_the_parts(spark, output):
     schema = struct(key=STRING, value=INT)
-    table, expected = KeyedTable(spark, output, schema, "key", max_parts=3), {}
-    for step in range(6):
+    table, expected = KeyedTable(spark, output, schema, "key"), {}
+    for step in range(9):
         changes = {f"k{step % 4}": step, f"k{step + 3}": None}
         table.upsert(literal_frame(spark, changes.items(), schema))
         expected |= changes
-        assert dict(table.read().collect()) == expected and len(table.table.parts) <= 3
+        assert dict(table.read().collect()) == expected
+        assert len(table.table.parts) <= LAYERS_PER_FOLD + 1
     wanted = literal_frame(spark, [("k1", 0), ("other", 0)], schema)
     assert rows_of(table.lookup(wanted)) == [("k1", 5)]
 
