@@ -19,13 +19,16 @@ from clientele.plans import (
     churn_data,
     churn_models,
     churn_scoring,
+    churn_selection,
     churn_study,
     churn_tuning,
     exports,
+    incremental,
     log_reports,
     marketing,
     nightly,
     order_quality,
+    repeat_purchases,
     segment_reports,
     segmentation,
     upkeep,
@@ -36,8 +39,10 @@ from clientele.streaming import churn, orders, outbox, snapshots
 
 _JOB_MODULES = (
     nightly,
+    incremental,
     segmentation,
     segment_reports,
+    repeat_purchases,
     order_quality,
     exports,
     upkeep,
@@ -45,6 +50,7 @@ _JOB_MODULES = (
     marketing,
     churn_study,
     churn_data,
+    churn_selection,
     churn_models,
     churn_tuning,
     churn_scoring,

@@ -22,19 +22,20 @@ _RAW = f"(SELECT * REPLACE ({_NO_NAN}) FROM churn_customers)"
 
 MERGED_CUSTOMERS = f"SELECT * REPLACE ({_MERGED}) FROM {_RAW}"
 
-_SPLIT = f"""(
+CUSTOMERS_WITH_SPLIT = f"""(
     SELECT *, CASE WHEN (churn IN (0, 1)) IS NOT TRUE THEN 'unlabelled'
                    WHEN md5('42:' || customer_id) < '33333333' THEN 'test' ELSE 'train' END AS split
     FROM ({MERGED_CUSTOMERS}))"""
 
-HOLDOUT_SPLIT = f"SELECT customer_id, churn, split FROM {_SPLIT} WHERE split <> 'unlabelled'"
+HOLDOUT_SPLIT = f"""
+    SELECT customer_id, churn, split FROM {CUSTOMERS_WITH_SPLIT} WHERE split <> 'unlabelled'"""
 
 HOLDOUT_OVERLAP = f"""
     SELECT churn, count(*) FILTER (split = 'test') AS test_rows,
            count(*) FILTER (split = 'test' AND has_twin) AS seen_in_training,
            seen_in_training / nullif(test_rows, 0) AS share
     FROM (SELECT *, bool_or(split = 'train') OVER (PARTITION BY {", ".join(CUSTOMERS.names[1:])})
-          AS has_twin FROM {_SPLIT} WHERE split <> 'unlabelled')
+          AS has_twin FROM {CUSTOMERS_WITH_SPLIT} WHERE split <> 'unlabelled')
     GROUP BY churn"""
 
 PREVIEW = f"SELECT * FROM {_RAW} ORDER BY customer_id LIMIT 5"
@@ -65,14 +66,15 @@ _LEVEL_COUNTS = _for_each(
               count(*) FILTER (split <> 'train') AS other_rows FROM customers GROUP BY {name}""",
 )
 ONE_HOT_LEVELS = f"""
-    WITH customers AS {_SPLIT}
+    WITH customers AS {CUSTOMERS_WITH_SPLIT}
     SELECT column_name, level,
            if(train_rows > 0, row_number() OVER (
                PARTITION BY train_rows > 0 ORDER BY place, level NULLS LAST) - 1, NULL)::INT
            AS feature_no, train_rows, other_rows
     FROM ({_LEVEL_COUNTS})"""
 
-NUMERIC_SCALING = f"WITH train AS (SELECT * FROM {_SPLIT} WHERE split = 'train') " + _for_each(
+_TRAIN = f"(SELECT * FROM {CUSTOMERS_WITH_SPLIT} WHERE split = 'train')"
+NUMERIC_SCALING = f"WITH train AS {_TRAIN} " + _for_each(
     _NUMBERS,
     """SELECT '{name}' AS column_name, count(*) AS train_rows, count(*) - count(x) AS n_filled,
               avg(x) AS mean, if(min(x) = max(x), 0, stddev_pop(filled)) AS deviation,
@@ -98,4 +100,4 @@ FEATURE_MATRIX = f"""
     SELECT customer_id, split, if(split = 'unlabelled', NULL, churn) AS label,
            if(list_sum(indicators) = {len(_TEXT)}, indicators || numbers, NULL) AS features
     FROM (SELECT *, list_concat({_INDICATORS}) AS indicators, [{_STANDARDISED}] AS numbers
-          FROM {_SPLIT} c)"""
+          FROM {CUSTOMERS_WITH_SPLIT} c)"""

@@ -5,6 +5,8 @@ import pytest
 from clientele.plans import (
     churn_data,
     churn_data_sql,
+    churn_selection,
+    churn_selection_sql,
     exports,
     exports_sql,
     log_reports,
@@ -15,6 +17,8 @@ from clientele.plans import (
     nightly_sql,
     order_quality,
     order_quality_sql,
+    repeat_purchases,
+    repeat_purchases_sql,
     segment_reports,
     segment_reports_sql,
     segmentation,
@@ -78,6 +82,9 @@ SQL_BY_JOB = {
     churn_data.churn_one_hot_levels: churn_data_sql.ONE_HOT_LEVELS,
     churn_data.churn_numeric_scaling: churn_data_sql.NUMERIC_SCALING,
     churn_data.churn_feature_matrix: churn_data_sql.FEATURE_MATRIX,
+    churn_selection.churn_outlier_removal: churn_selection_sql.OUTLIER_SCREENING,
+    marketing.marketing_sync_catch_up_delivery: marketing_sql.CATCH_UP_DRILL_RECEIPTS,
+    repeat_purchases.purchase_cohort_retention: repeat_purchases_sql.COHORT_RETENTION,
 }
 
 
