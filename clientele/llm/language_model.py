@@ -16,11 +16,11 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clientele.llm.documents import texts
-from clientele.llm.pair_grid import Grid, send_pairs
+from clientele.llm.pair_grid import CHUNK_BITS, Grid, send_pairs
 from clientele.llm.parcels import PARCELS, as_table, by_topic, unwrap
 from clientele.llm.seating import Parent, PitmanYor, Sweep
 from clientele.runtime import materialize
@@ -91,7 +91,7 @@ class _Post:
         self._kept: list[DataFrame] = []
 
     def keep(self, parcels: DataFrame) -> DataFrame:
-        self._kept.append(parcels.repartition(self._partitions, "to").persist())
+        self._kept.append(self._dealt(parcels).persist())
         self._kept[-1].count()
         return self._kept[-1]
 
@@ -109,15 +109,25 @@ class _Post:
             return result if isinstance(result, pa.Table) else as_table(result)
 
         if arriving is None:
-            return held.groupBy("to").applyInArrow(lambda key, table: run(key, table), schema)
-        renamed = arriving.select([F.col(name).alias(name) for name in arriving.columns])
-        dealt = renamed.repartition(self._partitions, "to").groupBy("to")
-        return held.groupBy("to").cogroup(dealt).applyInArrow(lambda k, a, b: run(k, a, b), schema)
+            return self._grouped(held).applyInArrow(lambda key, table: run(key, table), schema)
+        both = self._grouped(held).cogroup(self._grouped(arriving))
+        return both.applyInArrow(lambda key, ours, theirs: run(key, ours, theirs), schema)
 
     def release(self) -> None:
         for parcels in reversed(self._kept):
             parcels.unpersist()
 
+    def _dealt(self, parcels: DataFrame) -> DataFrame:
+        """Addresses are few and heavy, so they are dealt in turn; hashing would pile some up."""
+        turn = F.shiftright("to", CHUNK_BITS) + F.col("to") % 2**CHUNK_BITS
+        slot = (turn % self._partitions).cast("int")
+        return parcels.withColumn("slot", slot).repartitionById(self._partitions, "slot")
+
+    def _grouped(self, parcels: DataFrame) -> GroupedData:
+        return (
+            parcels if "slot" in parcels.columns else self._dealt(parcels)
+        ).groupBy("to", "slot")
+
 
 def _about(parcels: DataFrame, *topics: str) -> DataFrame:
     return parcels.where(F.col("topic").isin(*topics))

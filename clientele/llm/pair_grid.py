@@ -21,6 +21,8 @@ from clientele.llm.words import bounds_of, small_batches, split_words
 # The context of a text's first word, and the token that ends the text. No word holds a space.
 BOUNDARY = " "
 CONTEXT, DISH = 0, 1
+# A chunk's address has its input partition above these bits.
+CHUNK_BITS = 32
 _LOW_HALF = 2**32 - 1
 
 
@@ -41,7 +43,7 @@ class Grid:
         return (1 + role) * self.side**2 + hashes % self.side**2
 
     def chunk(self, partition: int, serial: int) -> int:
-        return 3 * self.side**2 + (partition << 24) + serial
+        return 3 * self.side**2 + (partition << CHUNK_BITS) + serial
 
 
 def send_pairs(
