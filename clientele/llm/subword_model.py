@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clientele.llm.words import row_ranges, run_sums, split_words
+from clientele.llm.words import release_memory, row_ranges, run_sums, split_words
 
 _WORDS_AT_ONCE = 20_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -26,7 +26,8 @@ class SubwordSettings:
     A few words decide the label of a long text, so a plain mean would drown them, and the fit would
     learn the other words by heart. Each bucket's step size therefore grows with how unevenly the
     classes use it, counting up to ``uses_per_text`` of a word. That log ratio is shrunk by
-    ``prior_count`` even uses, and a bucket under ``least_contrast`` keeps the zero vector.
+    ``prior_count`` even uses. Only the ``most_vectors`` most uneven buckets from ``least_contrast``
+    on are trained; the others keep the zero vector.
     """
 
     shortest: int = 3
@@ -39,6 +40,7 @@ class SubwordSettings:
     uses_per_text: int = 5
     prior_count: float = 20.0
     least_contrast: float = 1.0
+    most_vectors: int = 50_000
     seed: int = 0
 
 
@@ -132,26 +134,16 @@ class _Bags:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: SubwordSettings):
         vocabulary, text, word, uses = _word_uses(texts)
+        release_memory()
         evidence = np.minimum(uses, settings.uses_per_text)
         by_class = [np.bincount(word, evidence * (labels[text] == label)) for label in (0, 1)]
-        counts, sizes = np.zeros(
-            (2, 1 << settings.bucket_bits), np.float32
-        ), np.zeros(len(vocabulary))
+        self.buckets, self.contrast = _telling_buckets(vocabulary, by_class, settings)
+        trained = np.zeros(1 << settings.bucket_bits, bool)
+        trained[self.buckets] = True
+
+        entries, sizes = [np.zeros((2, 0), np.int64)], np.zeros(len(vocabulary), np.int32)
         for some, member, bucket in _ngrams(vocabulary, settings):
             sizes[some] += np.bincount(member, minlength=len(sizes[some]))
-            for count, word_uses in zip(counts, by_class):
-                np.add.at(count, bucket, word_uses[some].astype(np.float32)[member])
-
-        totals = counts.sum(axis=1, keepdims=True) + 1
-        counts *= totals.sum() / totals
-        counts += settings.prior_count
-        contrast = np.abs(np.log(counts[1] / counts[0]))
-        trained = contrast >= settings.least_contrast
-        self.buckets = np.flatnonzero(trained)
-        self.contrast = contrast[trained] ** 2
-
-        entries = [np.zeros((2, 0), np.int64)]
-        for some, member, bucket in _ngrams(vocabulary, settings):
             entries.append(np.stack([member + some.start, bucket])[:, trained[bucket]])
         self._member, bucket = np.hstack(entries)
         self._row = np.searchsorted(self.buckets, bucket)
@@ -173,6 +165,24 @@ class _Bags:
         return np.bincount(self._row, by_word[self._member], len(self.buckets))
 
 
+def _telling_buckets(
+    vocabulary: pa.Array, uses_by_class: list[np.ndarray], settings: SubwordSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets to train, ascending, and their squared log ratios between the classes."""
+    counts = np.zeros((2, 1 << settings.bucket_bits), np.float32)
+    for some, member, bucket in _ngrams(vocabulary, settings):
+        for count, uses in zip(counts, uses_by_class):
+            np.add.at(count, bucket, uses[some].astype(np.float32)[member])
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    counts *= totals.sum() / totals
+    counts += settings.prior_count
+    np.log(counts, out=counts)
+    contrast = np.square(counts[1] - counts[0])
+    uneven = np.flatnonzero(contrast >= settings.least_contrast**2)
+    buckets = np.sort(uneven[np.argsort(-contrast[uneven], kind="stable")[: settings.most_vectors]])
+    return buckets, contrast[buckets]
+
+
 def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary, and for each distinct word of each text: the text, the word, how often."""
     vocabularies, entries, known = [], [], 0
@@ -184,8 +194,10 @@ def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
         vocabularies.append(words.vocabulary)
         known += len(words.vocabulary)
     merged = pa.concat_arrays(vocabularies).dictionary_encode()
-    text, word, uses = np.hstack(entries)
-    return merged.dictionary, text, merged.indices.to_numpy()[word], uses
+    for entry in entries:
+        entry[1] = merged.indices.to_numpy()[entry[1]]
+    release_memory()
+    return merged.dictionary, *np.hstack(entries)
 
 
 class _Adam:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clientele.llm.documents import keyed_texts, whole_text
 from clientele.llm.subword_model import SubwordModel, SubwordSettings, fit_subword_model
+from clientele.llm.words import release_memory
 from clientele.runtime import literal_frame, materialize
 from clientele.schemas import LONG, struct
 
@@ -59,9 +60,15 @@ def train_toxicity_model(
         docs.sparkSession, chosen, struct(doc_id=LONG, text_key=LONG, toxic=LONG)
     )
     fetched = keyed_texts(docs).join(F.broadcast(wanted), ["doc_id", "text_key"])
-    sample = fetched.distinct().toArrow().sort_by("text_key")
-    toxic = np.array(sample["toxic"], np.int64)
-    return fit_subword_model(sample["text"].combine_chunks(), toxic, settings)
+    model = fit_subword_model(*_fetch(fetched.distinct()), settings)
+    release_memory()
+    return model
+
+
+def _fetch(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    rows = sample.toArrow().sort_by("text_key")
+    release_memory()
+    return rows["text"].combine_chunks(), np.array(rows["toxic"], np.int8)
 
 
 def toxicity_score(spark: SparkSession, model: SubwordModel) -> Column:
@@ -71,7 +78,9 @@ def toxicity_score(spark: SparkSession, model: SubwordModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = shared.value | {"settings": SubwordSettings(**shared.value["settings"])}
-        return pa.array(SubwordModel(**parts).probabilities(texts))
+        scores = SubwordModel(**parts).probabilities(texts)
+        release_memory()
+        return pa.array(scores)
 
     return score(whole_text())
 

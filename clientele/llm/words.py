@@ -54,5 +54,14 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``size`` bytes of ``text``."""
     for batch in batches:
+        release_memory()
         for rows in row_ranges(batch["text"], size):
             yield batch[rows]
+        del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive tasks, and allocators keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
