@@ -66,11 +66,9 @@ def main_text(html: str, ratios: PathRatios = PathRatios()) -> str:
     content = {path for path in paths if fused[path] >= ratios.threshold} - _link_lists(blocks)
 
     # A heading may lie just outside the container of the text that it heads.
-    kept, heads_content = [], False
+    kept, heads_content, one_step_out = [], False, ratios.threshold * ratios.decay
     for block in reversed(blocks):
-        is_near = block.path.tag in _HEADINGS and fused[
-            block.path
-        ] >= ratios.threshold * ratios.decay
+        is_near = block.path.tag in _HEADINGS and fused[block.path] >= one_step_out
         heads_content = block.path in content or (heads_content and is_near)
         if heads_content:
             kept.append(block.text)
