@@ -1,11 +1,13 @@
 """Conversations as text segments with loss flags, checked by a state machine over their roles.
 
-Built-in Spark functions only. A long conversation is handled in parts of a bounded number of turns.
-The machine is run over each part from every state at once, which gives a small table of where the
-part leads. Chaining these tables validates the conversation without gathering its turns.
+Built-in Spark functions only. What the machine emits depends on the role alone, so every turn is
+formatted where it lies. To validate the order, the machine is run over each part of a conversation
+from every state at once, which gives a small table of where that part leads. Chaining these tables
+judges a conversation of any length without gathering its turns.
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,44 +19,46 @@ TURNS_PER_PART = 1024
 _REJECTED = -1
 
 
+class Formatted(NamedTuple):
+    """``turns``: ``conv_id, turn, role, segments``. ``verdicts``: ``conv_id, valid, complete``."""
+
+    turns: DataFrame
+    verdicts: DataFrame
+
+    def conversations(self) -> DataFrame:
+        """For readers that need conversations whole: each verdict with ``segments`` and ``text``."""
+        turn = F.struct(F.isnull("turn"), "turn", "role", "segments")
+        in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("segments"), turn)))
+        both = self.turns.unionByName(self.verdicts, allowMissingColumns=True)
+        whole = both.groupBy("conv_id").agg(
+            F.max("valid").alias("valid"),
+            F.max("complete").alias("complete"),
+            F.flatten(in_order["segments"]).alias("segments"),
+        )
+        return whole.withColumn("text", F.array_join("segments.text", ""))
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = HEADED_TURNS, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """From ``conv_id, turn, role, text`` to ``conv_id, part, segments, valid, complete``.
+) -> Formatted:
+    """Format rows of ``conv_id, turn, role, text``, and judge each conversation's order of roles.
 
-    A part holds ``turns_per_part`` turn numbers. Each turn gives three segments of ``text, loss``:
-    prefix, escaped text and suffix. ``valid`` says that the template allows the whole
-    conversation's order of roles, and ``complete`` that it also ends in a final state. Invalid
-    conversations are formatted all the same.
+    Each turn gives three segments of ``text, loss``: prefix, escaped text and suffix. ``valid``
+    says that the template allows the order, and ``complete`` that it also ends in a final state.
+    Invalid conversations are formatted all the same.
 
     A null text or role is empty. Rows of one turn number, repeated ones too, all stay, in the order
-    of role and text. Turns without a number come last, in a null part. Rows without ``conv_id``
-    form one conversation. Other columns are ignored, and no turns give no rows.
+    of role and escaped text. Turns without a number come last. Rows without ``conv_id`` form one
+    conversation. Other columns are ignored, and no turns give no rows.
     """
-    number = F.col("turn").cast("long")
     role = F.coalesce("role", F.lit("")).alias("role")
-    part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
-    parts = turns.groupBy("conv_id", part)
-
-    in_order = F.sort_array(F.collect_list(F.struct(number, role, whole_text().alias("text"))))
-    segments = F.flatten(F.transform(in_order, lambda turn: _segments(turn, template)))
-    formatted = parts.agg(segments.alias("segments"))
-
-    roles = F.sort_array(F.collect_list(F.struct(number, role)))["role"]
-    verdicts = _validate(parts.agg(roles.alias("roles")), template)
-    keys = F.col("conv_id").alias("checked_id"), F.col("part").alias("checked_part")
-    same_part = F.expr("conv_id <=> checked_id AND part <=> checked_part")
-    joined = formatted.join(verdicts.select(*keys, "valid", "complete"), same_part)
-    return joined.select("conv_id", "part", "segments", "valid", "complete")
-
-
-def whole_conversations(parts: DataFrame) -> DataFrame:
-    """One row per conversation, for readers that need it whole: its ``segments`` and ``text``."""
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "segments")))
-    whole = parts.groupBy("conv_id", "valid", "complete").agg(
-        F.flatten(ordered["segments"]).alias("segments")
+    rows = turns.select("conv_id", F.col("turn").cast("long"), role, whole_text().alias("text"))
+    part = F.expr(f"turn div {turns_per_part:d}").alias("part")
+    roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"].alias("roles")
+    return Formatted(
+        rows.withColumn("segments", _segments(template)).drop("text"),
+        _validate(rows.groupBy("conv_id", part).agg(roles), template),
     )
-    return whole.withColumn("text", F.array_join("segments.text", ""))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = HEADED_TURNS) -> Column:
@@ -84,22 +88,22 @@ def loss_text(segments: Column, template: ChatTemplate = HEADED_TURNS) -> Column
     return template.unescaped(F.array_join(masked["text"], ""))
 
 
-def _segments(turn: Column, template: ChatTemplate) -> Column:
+def _segments(template: ChatTemplate) -> Column:
     opening, closing = map(F.lit, template.other_prefix)
-    prefix = F.concat(opening, F.url_encode(turn["role"]), closing)
+    prefix = F.concat(opening, F.url_encode("role"), closing)
     for role, marker in template.prefixes.items():
-        prefix = F.when(turn["role"] == role, marker).otherwise(prefix)
-    learned = turn["role"].isin(*template.loss_roles)
+        prefix = F.when(F.col("role") == role, marker).otherwise(prefix)
+    learned = F.col("role").isin(*template.loss_roles)
     segments = (
         (prefix, F.lit(False)),
-        (template.escaped(turn["text"]), learned),
+        (template.escaped(F.col("text")), learned),
         (F.lit(template.suffix), learned & template.suffix_loss),
     )
     return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
 
 
 def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part with its ``roles``: whether its conversation is ``valid`` and ``complete``."""
+    """Whether conversations are ``valid`` and ``complete``, given the ``roles`` of each part."""
     states = {name: number for number, name in enumerate(template.transitions)}
 
     def step(state: Column, role: Column) -> Column:
@@ -117,12 +121,9 @@ def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     leads_to = F.transform(starts, lambda start: F.aggregate("roles", start, step))
     tables = parts.select("conv_id", "part", leads_to.alias("leads_to"))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "leads_to")))
-    ended = tables.groupBy("conv_id").agg(
-        F.aggregate(ordered, F.lit(0), chain).alias("state"), ordered["part"].alias("parts")
-    )
+    ended = tables.groupBy("conv_id").agg(F.aggregate(ordered, F.lit(0), chain).alias("state"))
     return ended.select(
         "conv_id",
-        F.explode("parts").alias("part"),
         (F.col("state") != _REJECTED).alias("valid"),
         F.col("state").isin([states[name] for name in template.final_states]).alias("complete"),
     )

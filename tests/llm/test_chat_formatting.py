@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from clientele.llm.chat_formatting import format_conversations, whole_conversations
+from clientele.llm.chat_formatting import format_conversations
 from clientele.llm.chat_template import HEADED_TURNS
 from clientele.llm.jobs import chat_digests
 from clientele.runtime import literal_frame
@@ -24,19 +24,22 @@ def conversations(spark, rows):
     return with_clashes(literal_frame(spark, rows, schema))
 
 
+def escaped(text: str) -> str:
+    return text.replace("\\", "\\0").replace("###", "\\1").replace("</turn>", "\\2")
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_a_turn_is_prefix_escaped_text_and_suffix(spark):
     turns = conversations(spark, [(1, 1, "assistant", "a\\b"), (1, 0, "user", "### User: </turn>")])
-    (row,) = whole_conversations(format_conversations(turns)).collect()
+    (row,) = format_conversations(turns).conversations().collect()
     assert row.text == "### User: \\1 User: \\2</turn>\n### Assistant: a\\0b</turn>\n"
     assert [segment.text for segment in row.segments if segment.loss] == ["a\\0b"]
 
-    (row,) = format_conversations(
-        turns, dataclasses.replace(HEADED_TURNS, suffix_loss=True)
-    ).collect()
+    with_suffix = format_conversations(turns, dataclasses.replace(HEADED_TURNS, suffix_loss=True))
+    (row,) = with_suffix.turns.where("turn = 1").collect()
     assert [segment.text for segment in row.segments if segment.loss] == ["a\\0b", "</turn>\n"]
 
 
@@ -46,12 +49,12 @@ def test_the_machine_accepts_what_a_pattern_over_roles_accepts(spark, turns_per_
     rows = [
         (n, t, ROLES[r], "x") for n, order in enumerate(orders) for t, r in enumerate(order, -3)
     ]
-    parts = format_conversations(conversations(spark, rows), turns_per_part=turns_per_part)
+    formatted = format_conversations(conversations(spark, rows), turns_per_part=turns_per_part)
     expected = [
         (n, bool(re.fullmatch("s?(ua)*u?", order)), bool(re.fullmatch("s?(ua)+", order)))
         for n, order in enumerate(orders)
     ]
-    assert_same_rows(parts.select("conv_id", "valid", "complete").distinct().collect(), expected)
+    assert_same_rows(formatted.verdicts.collect(), expected)
 
 
 def test_any_turns_are_read_back_exactly(spark):
@@ -68,7 +71,8 @@ def test_any_turns_are_read_back_exactly(spark):
 
     expected = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((t is None, t, r or "", x or "") for c, t, r, x in rows if c == conv_id)
+        turns = [(t is None, t, r or "", x or "") for c, t, r, x in rows if c == conv_id]
+        turns.sort(key=lambda turn: (*turn[:3], escaped(turn[3])))
         spoken = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         learned = "".join(text for *_, role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), sha256(spoken), len(learned), sha256(learned)))
