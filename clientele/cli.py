@@ -9,7 +9,7 @@ import inspect
 import logging
 import os
 import urllib.request
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from types import UnionType
@@ -69,10 +69,10 @@ def jobs() -> dict[str, Callable]:
     return {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clientele", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -134,8 +134,8 @@ def job_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    options = build_parser(offered).parse_args(argv)
     arguments = job_arguments(options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clientele").setLevel(logging.INFO)

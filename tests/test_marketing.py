@@ -148,9 +148,8 @@ def test_streamed_changes_are_offered_in_date_order_across_a_stop(
         segments, first = {row.new_rfm for row in batch}, batch[0]
         attempts = 3 if None in segments else 1 + ("Champions" in segments)
         assert (first.attempts, first.accepted) == (attempts, None not in segments)
-        assert offers.count(
-            (first.batch_id, f"[{','.join(row.message for row in batch)}]")
-        ) == attempts
+        payload = f"[{','.join(row.message for row in batch)}]"
+        assert offers.count((first.batch_id, payload)) == attempts
     for member in {row.member_id for row in rows}:
         own = [row for row in rows if row.member_id == member]
         turns = {row.batch_id: row.turn for row in own}
