@@ -10,7 +10,6 @@ Only which documents are connected matters, so no bucket is ever expanded into a
 """
 
 import functools
-import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -73,11 +72,9 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
         )
     )
     copied = distinct.where("copies > 1").select("set_key", F.col("doc_id").alias("root"))
-    copies = lookup_join(
-        linkable.select("set_key", "doc_id"), copied, "set_key"
-    ).where("doc_id != root")
+    copies = lookup_join(linkable.select("set_key", "doc_id"), materialize(copied), "set_key")
 
-    links = copies.select("doc_id", "root").union(_links(docs, distinct, near))
+    links = copies.where("doc_id != root").drop("set_key").union(_links(docs, distinct, near))
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id",
@@ -90,9 +87,7 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
 
 def drop_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFrame:
     """The rows that ``mark_near_copies`` keeps, with all their columns."""
-    dropped = mark_near_copies(docs, near).where("NOT kept").select(
-        "doc_id", "text_key", "component_id"
-    )
+    dropped = mark_near_copies(docs, near).where("NOT kept").drop("n_shingles", "kept")
     joined, name = join_findings(docs, materialize(dropped.distinct()))
     return joined.where(F.size(name) == 0).drop(name)
 
@@ -107,12 +102,11 @@ def _links(docs: DataFrame, distinct: DataFrame, near: NearCopies) -> DataFrame:
         joined = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
-    divided = grouped(members).groupBy("bucket").agg(
-        (F.min("root") < F.max("root")).alias("divided")
-    )
-    unsettled = lookup_join(
-        members, materialize(divided.where("divided")), "bucket"
-    ).where("divided")
+    # In a bucket of two, the only pair has been verified.
+    crowded = members.where("size > 2")
+    is_divided = (F.min("root") < F.max("root")).alias("divided")
+    divided = materialize(grouped(crowded).groupBy("bucket").agg(is_divided).where("divided"))
+    unsettled = lookup_join(crowded, divided, "bucket").where("divided")
     searched = materialize(grouped(sets.join(unsettled.select("doc_id").distinct(), "doc_id")))
     return groups.union(_verified(_prefix_pairs(searched, near), searched, near))
 
@@ -165,22 +159,13 @@ def _prefix_pairs(sets: DataFrame, near: NearCopies) -> DataFrame:
     )
 
     other = F.col("other")
-    differing = functools.reduce(
-        operator.add,
-        (
-            F.bit_count(F.col("parity")[i].bitwiseXOR(other["parity"][i]))
-            for i in range(PARITY_WORDS)
-        ),
-    )
+    words = (F.col("parity")[i].bitwiseXOR(other["parity"][i]) for i in range(PARITY_WORDS))
+    differing, sizes = sum(map(F.bit_count, words)), F.col("size") + other["size"]
     pairs = dealt.join(repeated, ["shingle", "slice"]).where(
         (F.col("is_main") | (F.col("root") < other["root"]))
         & (F.col("size") <= other["room"])
         & (other["size"] <= F.col("room"))
-        & (
-            differing * (100 + near.percent) <= (
-                F.col("size") + other["size"]
-            ) * (100 - near.percent)
-        )
+        & (differing * (100 + near.percent) <= sizes * (100 - near.percent))
     )
     return pairs.select("doc_id", other["doc_id"].alias("other_id"))
 
