@@ -1,7 +1,7 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
-import itertools
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 
 from clientele.llm.words import bounds_of, row_ranges, run_sums, split_words
 
-# The tokenizer takes some hundred bytes of memory per byte of text.
-_ENCODED_BYTES = 2**17
+_JOINED_BYTES = 2**13
 _REMEMBERED_WORDS = 1_000_000
+# Stands between words that are encoded in one call, to tell their ids apart.
+_SEPARATOR = " \x01 "
 
 
 @dataclass(frozen=True)
@@ -62,16 +63,29 @@ class Encoder:
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
+        word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new)])
         self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
         self._word_ids = word_ids[:_REMEMBERED_WORDS]
         return word_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """``_encode_each``, with one call for many words unless one of them holds the separator."""
+        separator = self._ids(_SEPARATOR)
+        for rows in row_ranges(words, _JOINED_BYTES):
+            some = words[rows].to_numpy(zero_copy_only=False)
+            ids = self._ids(_SEPARATOR.join(["", *some, ""]))
+            marks = np.flatnonzero(np.isin(ids, separator))
+            if len(separator) == 1 and len(marks) == len(some) + 1:
+                bounds = marks - np.arange(len(marks))
+                yield pa.LargeListArray.from_arrays(bounds, np.delete(ids, marks))
+            else:
+                yield self._encode_each(words[rows])
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids, counts = [np.zeros(0, np.uint32)], []
-        for rows in row_ranges(texts, _ENCODED_BYTES):
-            some = texts[rows].to_pylist()
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.uint32))
-            counts.extend(map(len, lists))
-        return pa.LargeListArray.from_arrays(bounds_of(counts), np.concatenate(ids))
+        each = [self._ids(text) for text in texts.to_pylist()]
+        ids = np.concatenate([np.zeros(0, np.uint32), *each])
+        return pa.LargeListArray.from_arrays(bounds_of(list(map(len, each))), ids)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
