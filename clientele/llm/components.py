@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     all tasks. It ends when only disjoint stars are left, at once if the edges are one task's share.
     """
     schema = "node long, root long"
-    forest = materialize(edges.toDF("node", "root").mapInArrow(_contract_each, schema))
+    forest = materialize(edges.toDF("node", "root"))
     while (size := forest.count()) > edges_per_task:
-        shares = forest.repartition(math.ceil(size / edges_per_task), "node")
+        thinned = forest.mapInArrow(_contract_each, schema)
+        shares = thinned.repartition(math.ceil(size / edges_per_task), "node")
         stars = materialize(shares.mapInArrow(_contract_all, schema))
         roots = materialize(
             stars.groupBy("node").agg(F.min("root").alias("above"), F.count("*").alias("roots"))

@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.llm.words import SLICE_BYTES
 from clientele.sources.inputs import catalog_name, table_path
 
 # About fifty bytes each, so 25 MB at most.
 MOST_BROADCAST_FINDINGS = 500_000
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.table(full_name) if full_name else spark.read.parquet(table_path(data_dir, name))
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size.
+
+    At Spark's default, a batch and its copies take some hundred megabytes per task outside the
+    heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, SLICE_BYTES)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clientele.llm.documents import texts
+from clientele.llm.documents import prefer_small_arrow_batches, texts
 from clientele.llm.pair_grid import CHUNK_BITS, Grid, send_pairs
 from clientele.llm.parcels import PARCELS, as_table, by_topic, unwrap
 from clientele.llm.seating import Parent, PitmanYor, Sweep
@@ -51,6 +51,7 @@ def score_texts(
     Repeated rows and rows without id are counted and scored like any other. Without training rows,
     every token is unknown and all scores are 0. An empty corpus gives no rows.
     """
+    prefer_small_arrow_batches(docs.sparkSession)
     corpus = texts(docs, F.coalesce(~held_out, F.lit(False)).alias("trains"))
     size = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism

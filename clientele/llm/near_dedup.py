@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.llm.components import connected_components
-from clientele.llm.documents import as_lookup, join_findings, keyed_texts, texts
+from clientele.llm.documents import (
+    as_lookup,
+    join_findings,
+    keyed_texts,
+    prefer_small_arrow_batches,
+    texts,
+)
 from clientele.llm.shingles import (
     PARITY_WORDS,
     band_hashes,
@@ -61,6 +67,7 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
     component. Rows that share an id are one document, with the links of all their texts. An empty
     corpus gives no rows.
     """
+    prefer_small_arrow_batches(docs.sparkSession)
     schema = "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>"
     sketches = materialize(
         keyed_texts(docs).mapInArrow(functools.partial(_sketch, near=near), schema)

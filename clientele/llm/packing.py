@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm.best_fit import best_fit_decreasing
-from clientele.llm.documents import texts
+from clientele.llm.documents import prefer_small_arrow_batches, texts
 from clientele.llm.tokenizing import Encoder, Vocabulary
-from clientele.llm.words import bounds_of, small_batches
+from clientele.llm.words import bounds_of, release_memory, small_batches
 
 ID_TYPE = np.dtype("<u4")
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -37,7 +37,9 @@ class Packing:
             raise ValueError("window and pool_tokens must be at least 1")
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()
+) -> DataFrame:
     """One row per sequence: ``sequence_id, ids, pieces``.
 
     ``ids`` holds ``window`` little-endian unsigned 32-bit ids, padding last. Each piece has
@@ -47,6 +49,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     Every row is packed, also one that is repeated or has no id. A null or empty text is the end id
     alone. Pieces of equal length are placed in input order. An empty corpus gives no rows.
     """
+    prefer_small_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +59,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
         encoder, pool = shared.value["encoder"], _Pool(packing)
         for batch in small_batches(batches):
             pool.add(batch["doc_id"], *encoder.encode(batch["text"]))
+            release_memory()
             if pool.tokens >= packing.pool_tokens:
                 yield from pool.sequences()
                 pool = _Pool(packing)
@@ -73,7 +77,9 @@ def piece_index(sequences: DataFrame) -> DataFrame:
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     pieces = pieces.withColumn("ids", F.substring("ids", first + 1, size))
     place = "doc_tokens", "sequence_id", "offset"
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids"
+    )
 
 
 class _Pool:
@@ -87,6 +93,7 @@ class _Pool:
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
         closed = np.insert(ids, np.cumsum(counts), self._packing.end_id)
+        closed = closed.astype(np.min_scalar_type(closed.max()))
         # A copy, since a slice would keep the whole batch of texts in memory.
         self._doc_ids.append(pa.concat_arrays([doc_ids]))
         self._documents += np.split(closed, np.cumsum(counts + 1)[:-1])
@@ -115,4 +122,6 @@ class _Pool:
             ids[row, offset : offset + length] = self._documents[document][start : start + length]
         fields = pa.StructArray.from_arrays([doc_ids.take(pieces[1]), *pieces[2:]], _PIECE_FIELDS)
         listed = pa.ListArray.from_arrays(bounds_of(np.bincount(rows)), fields)
-        return pa.record_batch([pa.array([row.tobytes() for row in ids]), listed], ["ids", "pieces"])
+        return pa.record_batch(
+            [pa.array([row.tobytes() for row in ids]), listed], ["ids", "pieces"]
+        )

@@ -1,6 +1,7 @@
 """Toxicity scores from subword bags: fitted on a bounded sample, applied to all rows."""
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm.documents import keyed_texts, whole_text
+from clientele.llm.documents import keyed_texts, prefer_small_arrow_batches, whole_text
 from clientele.llm.subword_model import SubwordModel, SubwordSettings, fit_subword_model
 from clientele.llm.words import release_memory
 from clientele.runtime import literal_frame, materialize
@@ -73,14 +74,15 @@ def _fetch(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
 
 def toxicity_score(spark: SparkSession, model: SubwordModel) -> Column:
     """From 0 to 1, how likely the whole ``text`` is toxic. A null text scores as an empty one."""
+    prefer_small_arrow_batches(spark)
+    # As plain values, since workers need not have this package to unpickle them.
     shared = spark.sparkContext.broadcast(vars(model) | {"settings": vars(model.settings)})
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts = shared.value | {"settings": SubwordSettings(**shared.value["settings"])}
-        scores = SubwordModel(**parts).probabilities(texts)
+        yield from (pa.array(SubwordModel(**parts).probabilities(texts)) for texts in batches)
         release_memory()
-        return pa.array(scores)
 
     return score(whole_text())
 

@@ -54,10 +54,8 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``size`` bytes of ``text``."""
     for batch in batches:
-        release_memory()
         for rows in row_ranges(batch["text"], size):
             yield batch[rows]
-        del batch
     release_memory()
 
 
