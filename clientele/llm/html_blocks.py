@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Elements by their part in a page, after the HTML standard.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
@@ -27,11 +28,15 @@ _ENDED_BY = {
 }
 # Words by which classes, ids and roles commonly name page furniture.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar trending widget".split()
 )
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+# A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -43,6 +48,8 @@ class TagPath:
     tag: str
     parent: "TagPath | None"
     is_furniture: bool = False
+    names: frozenset[str] = frozenset()
+    elements: int = 0
     children: dict = field(default_factory=dict)
 
 
@@ -88,6 +95,9 @@ class _BlockReader(HTMLParser):
         _, path, hidden = self._open[-1]
         values = {name: value or "" for name, value in attrs}
         hidden = hidden or tag in _UNSEEN or _is_hidden(values)
+        # In highlighted code, classes name parts of the syntax, such as its comments.
+        if values and not (breaks or self._open_count["pre"] or self._open_count["code"]):
+            hidden = hidden or bool(_name_words(values.get("class", "")) & _FURNITURE_NAMES)
         self._open.append((tag, self._step(path, tag, values) if breaks else path, hidden))
         self._open_count[tag] += 1
 
@@ -118,22 +128,28 @@ class _BlockReader(HTMLParser):
 
     def _step(self, parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
         classes = _name_words(values.get("class", ""))
-        names = classes | _name_words(f"{values.get('id', '')} {values.get('role', '')}")
+        # The id of a heading is commonly made from its words.
+        own_id = "" if tag in HEADINGS else values.get("id", "")
+        names = classes | _name_words(f"{own_id} {values.get('role', '')}")
         if tag == "header" or "header" in names:
-            by_place = not self._open_count["article"]
+            in_article = self._open_count["article"] or self._open_count["main"]
+            by_place = not (in_article or (names | parent.names) & _ARTICLE_NAMES)
         else:
             by_place = tag in _FURNITURE
         by_name = tag not in ("html", "body", "main") and bool(names & _FURNITURE_NAMES)
         key = tag, classes, by_place or by_name
         if key not in parent.children:
-            parent.children[key] = TagPath(tag, parent, by_place or by_name)
+            own_names = frozenset() if tag == "body" else names
+            parent.children[key] = TagPath(tag, parent, by_place or by_name, own_names)
             self.paths.append(parent.children[key])
+        parent.children[key].elements += 1
         return parent.children[key]
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
-    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    by_attribute = "hidden" in values or values.get("aria-hidden") == "true"
+    return by_attribute or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
 def _name_words(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))))

@@ -7,7 +7,6 @@ one-word paragraphs benefit from its body. They are then fused, and a threshold
 """
 
 import math
-import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm.documents import whole_text
-from clientele.llm.html_blocks import Block, TagPath, read_blocks
+from clientele.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from clientele.llm.html_layout import PUNCTUATION, around_headline, furniture, link_lists, threads
 
-_PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that give structure within an article rather than set it off from the page.
 _WITHIN_ARTICLE = set("blockquote dd dl figure li ol table tbody thead ul".split())
+_CONTAINERS = set("article body div main section td".split())
 
 
 @dataclass(frozen=True)
@@ -31,11 +30,13 @@ class PathRatios:
 
     A path lends its ratios in full to all paths under its parent, and times ``decay`` for each
     container further out. Punctuation has ``punctuation_weight`` in the fusion, length the rest.
+    Text outside the element that holds the headline and its story counts ``outside_weight`` times.
     """
 
     threshold: float = 0.5
     decay: float = 0.3
     punctuation_weight: float = 0.4
+    outside_weight: float = 0.2
 
 
 def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> DataFrame:
@@ -55,51 +56,37 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> Da
 def main_text(html: str, ratios: PathRatios = PathRatios()) -> str:
     """The content blocks in page order, one per line, with references decoded and spaces folded."""
     blocks, paths = read_blocks(html)
-    furniture = _furniture(blocks, paths)
-    blocks = [block for block in blocks if block.path not in furniture]
-
-    length = _path_ratios(blocks, lambda block: len(block.text))
-    punctuation = _path_ratios(blocks, lambda block: len(_PUNCTUATION.findall(block.text)))
+    for find in (furniture, threads):
+        excluded = find(blocks, paths)
+        blocks = [block for block in blocks if block.path not in excluded]
+
+    near = around_headline(blocks, paths)
+    weights = {path: 1 if path in near else ratios.outside_weight for path in paths}
+    length = _path_ratios(blocks, weights, len)
+    punctuation = _path_ratios(blocks, weights, lambda text: len(PUNCTUATION.findall(text)))
     length, punctuation = (_smooth(ratio, paths, ratios.decay) for ratio in (length, punctuation))
     weight = ratios.punctuation_weight
     fused = {path: (1 - weight) * length[path] + weight * punctuation[path] for path in paths}
-    content = {path for path in paths if fused[path] >= ratios.threshold} - _link_lists(blocks)
-
-    # A heading may lie just outside the container of the text that it heads.
-    kept, heads_content, one_step_out = [], False, ratios.threshold * ratios.decay
+    content = {path for path in paths if fused[path] >= ratios.threshold} - link_lists(blocks)
+
+    # A heading may lie just outside the container of the text that it heads. The headline and its
+    # lead paragraphs may lie further out, unless that text has a title of its own.
+    one_step_out = ratios.threshold * ratios.decay
+    headings = {path for path in paths if path.tag in HEADINGS and fused[path] >= one_step_out}
+    heads = {path.parent for path in near if path.tag == "h1"}
+    leads = {path for path in near if path.tag in ("h1", "p") and path.parent in heads}
+    kept, adjoins = [], False
     for block in reversed(blocks):
-        is_near = block.path.tag in _HEADINGS and fused[block.path] >= one_step_out
-        heads_content = block.path in content or (heads_content and is_near)
-        if heads_content:
-            kept.append(block.text)
-    return "\n".join(reversed(kept))
-
-
-def _furniture(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
-    """The paths through a menu, advert, comment or the like.
+        is_lead = adjoins and block.path in leads and kept[-1].path.tag not in ("h1", "h2")
+        adjoins = block.path in content or is_lead or (adjoins and block.path in headings)
+        if adjoins:
+            kept.append(block)
+    return "\n".join(block.text for block in reversed(kept))
 
-    Pages are often wrapped in a form, or in a layout named after its sidebar. An element that holds
-    the page's ``main``, or its headline and most of its text, is such a wrapper and no furniture.
-    """
-    below: Counter = Counter()
-    for block in blocks:
-        below[block.path] += len(block.text)
-    holds = {path: {path.tag} & {"main", "h1"} for path in paths}
-    for path in reversed(paths[1:]):
-        below[path.parent] += below[path]
-        holds[path.parent] |= holds[path]
 
-    furniture = set()
-    for path in paths[1:]:
-        is_most = "h1" in holds[path] and path.tag != "header" and 2 * below[path] > below[paths[0]]
-        if path.parent in furniture or (
-            path.is_furniture and not (is_most or "main" in holds[path])
-        ):
-            furniture.add(path)
-    return furniture
-
-
-def _path_ratios(blocks: list[Block], measure: Callable[[Block], int]) -> dict[TagPath, float]:
+def _path_ratios(
+    blocks: list[Block], weights: dict[TagPath, float], measure: Callable[[str], int]
+) -> dict[TagPath, float]:
     """A measure of unlinked text by path, as a share of the best path's.
 
     A path's total favours many small nodes and its mean a single large one, so their geometric
@@ -107,7 +94,8 @@ def _path_ratios(blocks: list[Block], measure: Callable[[Block], int]) -> dict[T
     """
     totals: Counter = Counter()
     for block in blocks:
-        totals[block.path] += measure(block) * (1 - block.linked / len(block.text))
+        unlinked = 1 - block.linked / len(block.text)
+        totals[block.path] += measure(block.text) * unlinked * weights[block.path]
     nodes = Counter(block.path for block in blocks)
     values = {path: total / math.sqrt(nodes[path]) for path, total in totals.items() if total}
     best = max(values.values(), default=1)
@@ -124,18 +112,10 @@ def _smooth(
     lent = dict.fromkeys(paths, 0.0)
     for path in reversed(paths[1:]):
         passed_on = lent[path] * (1 if in_article[path] or path.tag in _WITHIN_ARTICLE else decay)
-        is_container = path.tag in ("article", "body", "div", "main", "section", "td")
+        is_paragraph = path.tag == "div" and path.elements > 1
+        is_container = path.tag in _CONTAINERS and not is_paragraph
         own = ratios.get(path, 0.0) * (decay if is_container and not in_article[path] else 1)
         lent[path.parent] = max(lent[path.parent], own, passed_on)
     for path in paths:
         lent[path] = max(lent[path], ratios.get(path, 0.0), lent.get(path.parent, 0.0))
     return lent
-
-
-def _link_lists(blocks: list[Block]) -> set[TagPath]:
-    """Paths of several blocks that are little but links: menus that nothing marks as such."""
-    surplus: Counter = Counter()
-    for block in blocks:
-        surplus[block.path] += block.linked - 0.8 * len(block.text)
-    nodes = Counter(block.path for block in blocks)
-    return {p for p in nodes if surplus[p] > 0 and nodes[p] > 1 and p.tag not in _HEADINGS}

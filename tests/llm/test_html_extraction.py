@@ -22,6 +22,7 @@ STORY = [
 BODY = "".join(f"<p>{line}</p>" for line in STORY)
 LINKS = "<ul>" + "<li><a href='/'>Another section of the site</a>" * 9 + "</ul>"
 RANT = "<p>" + "Well, I never; what a thing to write. " * 30 + "</p>"
+THREAD = "<h3>What readers say</h3>" + f"<div class=r><b>A reader</b>{RANT}</div>" * 12
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>"
@@ -36,6 +37,24 @@ LAYOUTS = {
     "<div class=sidebar><p>More, elsewhere.</p></div></div></form>",
     "unseen parts": f"<title>Tab</title><style>p{{}}</style><article><h1>Title</h1>{BODY}<script>"
     f"x='</p>'</script><div hidden>{RANT}</div><!-- <p>no --><form>Sign up.</form></article>",
+    "unnamed comments": f"<div class=a><h1>Title</h1>{BODY}</div><div class=b>{THREAD}</div>",
+    "unnamed comments inside": f"<article><h1>Title</h1>{BODY}<div>{THREAD}</div></article>",
+    "comments as articles": f"<article><h1>Title</h1>{BODY}<section>"
+    + f"<article><footer>A reader</footer>{RANT}</article>" * 3,
+    "unnamed teasers": f"<div class=a><h2>Title</h2>{BODY}</div><ul>"
+    + f"<li><h3><a href=x>Read on</a></h3>{RANT}" * 4,
+    "a long unnamed sidebar": f"<div class=a>{BODY * 3}</div><div class=b><h1>Title</h1>{BODY}",
+    "an unnamed masthead": f"<div class=a><h1>Site</h1><p>News daily</p></div><div class=b>"
+    f"<div class=c><h1>Title</h1>{BODY}</div><div class=d>{BODY}</div></div>",
+    "an outweighed wrapper": f"<div class='sidebar-layout'><div><h1>Title</h1>{BODY}</div></div>"
+    f"<div id=comments>{RANT * 3}</div>",
+    "a wrapper without h1": f"<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div></form>",
+    "describing names": f"<div class='post tag-social has-comments'><h2 id='on-the-menu'>Title</h2>"
+    f"{BODY}</div><div class=e>Who we are</div>",
+    "a post's header": f"<header><h1>Site</h1></header><div class=post><header><h1>Title</h1>"
+    f"</header><div>{BODY}</div></div>",
+    "small furniture": f"<article><h1>Title<span class='share'>Share</span></h1>{BODY}"
+    "<div><a href=x>Buy now!</a></div><p aria-hidden=true>Loading</p></article>",
 }
 
 
@@ -52,9 +71,28 @@ def test_blocks_within_an_article_stay_whole_and_in_order():
     assert main_text(page).split("\n") == STORY + rest
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>Title</h1>" + BODY.replace("p>", "div>") + "<ul><li>one<li>two</ul>",
+        f"<h1>Title</h1>{BODY}<ol>" + f"<li><b>An item</b>{RANT}" * 3,
+        f"<h1>Title</h1>{BODY}<div>" + f"<section><h2>A part</h2>{BODY}</section>" * 3,
+        f"<h1>Title</h1><p>{STORY[0]}<div>" + f"<div><div>A part</div>{BODY}</div>" * 3,
+        f"<div class=a><h1>Title</h1><p>{STORY[0]}</div><div class=b><p>{STORY[1]}</div>",
+        f"{BODY}<div>" + f"<div><b>A voice</b><p>{STORY[0]}</div>" * 2 + f"</div>{BODY}",
+        f"{BODY}<pre><span class=comment># a remark</span></pre>",
+    ],
+    ids=["divs", "list", "sections", "titled parts", "standfirst", "quotes", "code"],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(page):
+    blocks = filter(None, map(str.strip, re.split("<[^>]*>", page)))
+    assert main_text(f"<nav>{LINKS}</nav><div>{page}") == "\n".join(blocks)
+
+
 @given(
     st.lists(
         st.sampled_from("<p> </p> <li> <td> <a> </div> <div> <svg> <![ <!-- < & x. </".split())
+        | st.sampled_from(["<h1>", "<article>", "</article>", "<ul>", "<form>", BODY, THREAD])
     )
 )
 def test_any_markup_can_be_read(pieces):
