@@ -4,13 +4,15 @@ Built-in Spark functions only. A mask such as ``1011101`` hashes the tokens unde
 ignores the others, so its hash survives substitutions there. Both sides are hashed under every mask
 at every position, equal hashes are joined, and the tokens around each hit are then compared.
 
-The benchmark's seeds are broadcast in blocks of a counted size, and the corpus is scanned once per
-block. The corpus's own seeds, of which there are several per word, are never shuffled.
+A small benchmark is broadcast, and hits are verified in the scan. Of a large one only a Bloom filter
+is broadcast, and the few corpus seeds that pass it are shuffled to the items. Either way the bulk
+of the corpus's seeds, of which there are several per word, never leaves the scan.
 """
 
 import functools
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +20,14 @@ from pyspark.sql import functions as F
 
 from clientele.llm.documents import join_findings, keyed_texts, whole_text
 from clientele.llm.spans import indices, let, merge_spans
+from clientele.operators.joins import lookup_join
 from clientele.runtime import materialize
 
 # A seed and the tokens around it take about 300 bytes.
-SEEDS_PER_BLOCK = 400_000
+MOST_BROADCAST_SEEDS = 400_000
+# A filter has a 64-bit word for every two seeds, and a broadcast word takes about 40 bytes.
+SEEDS_PER_FILTER = 8_000_000
+_BITS_PER_SEED = 4
 # Chinese and Japanese have no spaces, so each of their characters is a token.
 _TOKEN = r"[\x{3040}-\x{9FFF}]|[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+"
 
@@ -69,13 +75,17 @@ def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     seeds: SpacedSeeds = SpacedSeeds(),
-    seeds_per_block: int = SEEDS_PER_BLOCK,
+    most_broadcast: int = MOST_BROADCAST_SEEDS,
+    seeds_per_filter: int = SEEDS_PER_FILTER,
 ) -> DataFrame:
     """``doc_id, text_key, item_id, start, end``: the tokens of a document that an item overlaps.
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters and digits,
     so case, spacing and punctuation hide nothing. Null and empty texts overlap nothing. Null ids
     are reported as they are, repeated rows once. If either table is empty, so is the result.
+
+    A benchmark of over ``most_broadcast`` seeds is not broadcast, and costs one scan of the corpus
+    for every ``seeds_per_filter``. Neither bound changes the result.
     """
     items = _seeded(benchmark.select("item_id", whole_text().alias("text")), seeds, padding=1)
     size = F.least("n_tokens", F.lit(seeds.window))
@@ -85,15 +95,16 @@ def benchmark_overlaps(
         .distinct()
     )
     corpus = _seeded(keyed_texts(docs), seeds, padding=0)
-    blocks = max(1, math.ceil(index.count() / seeds_per_block))
-    block = F.pmod(F.xxhash64(*index.columns), F.lit(blocks))
-
-    def search(number: int) -> DataFrame:
-        hits = corpus.join(F.broadcast(index.where(block == number)), "seed")
-        hits = hits.withColumn("tokens", _around(seeds)).drop("seed", "n_tokens")
-        return materialize(hits.select("doc_id", "text_key", "item_id", F.inline(_verified(seeds))))
-
-    found = functools.reduce(DataFrame.unionByName, map(search, range(blocks)))
+    if (n_seeds := index.count()) <= most_broadcast:
+        hits = corpus.join(F.broadcast(index), "seed").withColumn("tokens", _around(seeds))
+    else:
+        sifted = (
+            materialize(rows.withColumn("tokens", _around(seeds)).drop("n_tokens"))
+            for rows in _sifted(corpus, index, n_seeds, seeds_per_filter)
+        )
+        likely = functools.reduce(DataFrame.unionByName, sifted)
+        hits = lookup_join(likely, index, "seed").where("size IS NOT NULL")
+    found = materialize(hits.select("doc_id", "text_key", "item_id", F.inline(_verified(seeds))))
     return merge_spans(found.distinct(), ["doc_id", "text_key", "item_id"])
 
 
@@ -138,6 +149,26 @@ def _seeded(rows: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
     return positions.select("*", each_seed, n_tokens.alias("n_tokens"))
 
 
+def _sifted(
+    corpus: DataFrame, index: DataFrame, n_seeds: int, seeds_per_filter: int
+) -> Iterator[DataFrame]:
+    """For each share of the seeds, the corpus rows that pass a Bloom filter of ``index``.
+
+    All bits of a seed lie in one word, so a filter is a table of words that takes one lookup.
+    """
+    filters = math.ceil(n_seeds / seeds_per_filter)
+    share = F.pmod(F.xxhash64("seed"), F.lit(filters))
+    word = F.pmod(F.shiftright("seed", 6 * _BITS_PER_SEED), F.lit(math.ceil(n_seeds / filters / 2)))
+    places = (F.shiftright("seed", 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_SEED))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = functools.reduce(lambda ours, theirs: ours.bitwiseOR(theirs), ones)
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    for number in range(filters):
+        words = index.where(share == number).groupBy(word.alias("word"))
+        bloom = F.broadcast(words.agg(F.bit_or(bits).alias("bits")))
+        yield corpus.where(share == number).join(bloom, passes, "semi")
+
+
 def _around(seeds: SpacedSeeds) -> Column:
     """The tokens of all windows that can hold a hit at ``position``."""
     return F.slice("tokens", F.col("position") + 1, seeds.margin + seeds.window)

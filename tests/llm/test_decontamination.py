@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from clientele.llm import jobs
+from clientele.llm import decontamination, jobs
 from clientele.llm.decontamination import (
     SpacedSeeds,
     benchmark_overlaps,
@@ -13,6 +13,7 @@ from clientele.llm.decontamination import (
     mark_contaminated,
 )
 from clientele.llm.documents import read_table
+from clientele.operators.joins import lookup_join
 from clientele.runtime import literal_frame
 from clientele.schemas import LONG, STRING, struct
 from tests.llm.corpus import documents, odd_rows, prose
@@ -33,8 +34,12 @@ def overlapping_tokens(doc: list[str], item: list[str]) -> set[int]:
     return found
 
 
-@pytest.mark.parametrize("seeds_per_block", [150, 10**6])
-def test_overlaps_match_trying_every_alignment(spark, seeds_per_block):
+@pytest.mark.parametrize(
+    "bounds",
+    [{}, {"most_broadcast": 150}, {"most_broadcast": 0, "seeds_per_filter": 150}],
+    ids=["broadcast", "one filter", "two filters"],
+)
+def test_overlaps_match_trying_every_alignment(spark, bounds):
     draw, words = random.Random(1), prose(6, seed=1)
     items = [draw.choices(words, k=size) for size in (8, 11, 14, 16, 30, 45)]
     docs = []
@@ -48,7 +53,7 @@ def test_overlaps_match_trying_every_alignment(spark, seeds_per_block):
     found = benchmark_overlaps(
         documents(spark, enumerate(map(" ".join, docs))),
         literal_frame(spark, enumerate(map(" ".join, items)), ITEMS),
-        seeds_per_block=seeds_per_block,
+        **bounds,
     )
     expected = [
         (doc_id, item_id, token)
@@ -80,6 +85,21 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     assert_same_rows(marked.collect(), [(row[0], [span]) for row, span in zip(leaks, spans)])
 
 
+def test_beside_a_large_benchmark_few_seeds_of_clean_text_are_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def counting_join(likely, *arguments):
+        shuffled.append(likely.count())
+        return lookup_join(likely, *arguments)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counting_join)
+    items = [(n, " ".join(prose(40, seed=n))) for n in range(100)]
+    docs = documents(spark, [(1, " ".join(prose(50_000, seed=500))), (2, items[7][1]), (3, None)])
+    found = benchmark_overlaps(docs, literal_frame(spark, items, ITEMS), most_broadcast=1000)
+    assert_same_rows(found.drop("text_key").collect(), [(2, 7, 0, 40)])
+    assert shuffled[0] < 300
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, odd_rows()), literal_frame(spark, odd_rows()[:4], ITEMS)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(odd_rows())
