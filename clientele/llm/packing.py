@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clientele.llm.best_fit import best_fit_decreasing
 from clientele.llm.documents import prefer_small_arrow_batches, texts
-from clientele.llm.tokenizing import Encoder, Vocabulary
+from clientele.llm.tokenizing import Vocabulary
 from clientele.llm.words import bounds_of, release_memory, small_batches
 
 ID_TYPE = np.dtype("<u4")
@@ -55,7 +55,7 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast between tasks, and so the words it has encoded.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"], vocabulary.by_word)
+            shared.value["encoder"] = vocabulary.encoder(shared.value["definition"])
         encoder, pool = shared.value["encoder"], _Pool(packing)
         for batch in small_batches(batches):
             pool.add(batch["doc_id"], *encoder.encode(batch["text"]))

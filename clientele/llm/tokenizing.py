@@ -1,4 +1,8 @@
-"""Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library.
+
+All three encoders give the ids of the tokenizer itself. Each assumes more about it than the one
+before, and is faster for it.
+"""
 
 import os
 from collections.abc import Iterator
@@ -8,49 +12,49 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from clientele.llm.words import bounds_of, row_ranges, run_sums, split_words
 
+# Latin, Greek and Cyrillic letters that need no normalising, and whose lower case is one letter.
+PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωά-ώЀ-џ]"
+_STOPS = ".,;:!?"
 _JOINED_BYTES = 2**13
 _REMEMBERED_WORDS = 1_000_000
 # Stands between words that are encoded in one call, to tell their ids apart.
 _SEPARATOR = " \x01 "
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer file. A relative ``file`` is looked for in the folder ``$TOKENIZER_DIR``.
-
-    Set ``by_word`` only if the tokenizer drops white space and never looks across it. Each
-    distinct word is then encoded once, which gives the same ids several times faster.
-    """
-
-    file: str
-    by_word: bool = False
-
-    def read(self) -> str:
-        return Path(os.environ.get("TOKENIZER_DIR", ""), self.file).read_text(encoding="utf-8")
-
-
-class Encoder:
-    """Encodes whole texts, adding no special tokens."""
+class TextEncoder:
+    """Encodes whole texts with any tokenizer, adding no special tokens."""
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str):
         # A task has one core, so the library's thread pool would only cost time and memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All the texts' ids in a row, and how many each text has."""
+        encoded = self._encode_each(texts)
+        return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        each = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
+        ids = np.concatenate([np.zeros(0, np.uint32), *each])
+        return pa.LargeListArray.from_arrays(bounds_of(list(map(len, each))), ids)
+
+
+class WordEncoder(TextEncoder):
+    """Encodes each distinct word once. The tokenizer must drop white space and not look past it."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         self._words = pa.array([], pa.string())
         self._word_ids = self._encode_each(self._words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All the texts' ids in a row, and how many each text has."""
-        if not self._by_word:
-            encoded = self._encode_each(texts)
-            return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
         words = split_words(texts)
         encoded = self._recall(words.vocabulary.cast(pa.string())).take(words.ids)
         counts = run_sums(encoded.value_lengths().to_numpy(), words.bounds)
@@ -70,10 +74,10 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         """``_encode_each``, with one call for many words unless one of them holds the separator."""
-        separator = self._ids(_SEPARATOR)
+        separator = _ids(self._tokenizer, _SEPARATOR)
         for rows in row_ranges(words, _JOINED_BYTES):
             some = words[rows].to_numpy(zero_copy_only=False)
-            ids = self._ids(_SEPARATOR.join(["", *some, ""]))
+            ids = _ids(self._tokenizer, _SEPARATOR.join(["", *some, ""]))
             marks = np.flatnonzero(np.isin(ids, separator))
             if len(separator) == 1 and len(marks) == len(some) + 1:
                 bounds = marks - np.arange(len(marks))
@@ -81,11 +85,63 @@ class Encoder:
             else:
                 yield self._encode_each(words[rows])
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        each = [self._ids(text) for text in texts.to_pylist()]
-        ids = np.concatenate([np.zeros(0, np.uint32), *each])
-        return pa.LargeListArray.from_arrays(bounds_of(list(map(len, each))), ids)
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, np.uint32)
+class UncasedWordEncoder(WordEncoder):
+    """For byte-level BPE that lower-cases, takes a run of letters as a word and marks word ends.
+
+    "Word", "word" and "word," then share one remembered entry. A word of plain letters goes
+    straight to the merges, past the normalising and matching that take most of a tokenizer's time.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        model = self._tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merges = Tokenizer(model)
+        self._merges.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        )
+        tokens = map(model.id_to_token, range(self._merges.get_vocab_size()))
+        self._ends_word = np.array([token.endswith(model.end_of_word_suffix) for token in tokens])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, f"^{PLAIN_LETTER}+[{_STOPS}]?$")
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _STOPS), words)
+        stops = pc.if_else(pc.equal(stems, words), "", pc.utf8_slice_codeunits(words, -1))
+        stems = pc.if_else(is_plain, pc.utf8_lower(stems), stems)
+        parts = pa.concat_arrays([stems, stops]).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        encoded = super()._recall(parts.dictionary).take(in_pairs)
+        return pa.LargeListArray.from_arrays(encoded.offsets[::2], encoded.values)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        is_plain = np.array(pc.match_substring_regex(words, f"^{PLAIN_LETTER}+$"), bool)
+        others = super()._encode_words(words.filter(~is_plain))
+        if encoded := [*others, *self._merge(words.filter(is_plain))]:
+            yield pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _merge(self, words: pa.Array) -> Iterator[pa.Array]:
+        """The ids of words that are all plain lower-case letters."""
+        for rows in row_ranges(words, _JOINED_BYTES):
+            ids = _ids(self._merges, " ".join(words[rows].to_numpy(zero_copy_only=False)))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            yield pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer file, and the ``encoder`` whose assumptions it meets.
+
+    A relative ``file`` is looked for in the folder ``$TOKENIZER_DIR``.
+    """
+
+    file: str
+    encoder: type[TextEncoder] = TextEncoder
+
+    def read(self) -> str:
+        return Path(os.environ.get("TOKENIZER_DIR", ""), self.file).read_text(encoding="utf-8")
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoded.ids, np.uint32)
