@@ -93,10 +93,25 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFrame:
-    """The rows that ``mark_near_copies`` keeps, with all their columns."""
-    dropped = mark_near_copies(docs, near).where("NOT kept").drop("n_shingles", "kept")
-    joined, name = join_findings(docs, materialize(dropped.distinct()))
-    return joined.where(F.size(name) == 0).drop(name)
+    """The rows that ``mark_near_copies`` keeps, with all their columns.
+
+    Of rows with the same id and text, one stays: the first in the order of their JSON forms. Rows
+    without an id all stay.
+    """
+    named = mark_near_copies(docs, near).where("doc_id IS NOT NULL")
+    counted = named.groupBy("doc_id", "text_key", "kept").count()
+    surplus = materialize(counted.where("NOT kept OR count > 1").drop("count"))
+    joined, name = join_findings(docs, surplus)
+    single = joined.where(F.size(name) == 0).drop(name)
+    if surplus.where("kept").isEmpty():
+        return single
+    return single.union(_once_each(joined.where(F.get(name, 0)["kept"]).drop(name)))
+
+
+def _once_each(repeated: DataFrame) -> DataFrame:
+    rows = repeated.select(F.struct("*").alias("row"))
+    first = F.min_by("row", F.to_json("row")).alias("row")
+    return rows.groupBy("row.doc_id", "row.text").agg(first).select("row.*")
 
 
 def _links(docs: DataFrame, distinct: DataFrame, near: NearCopies) -> DataFrame:

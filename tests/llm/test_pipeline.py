@@ -6,7 +6,7 @@ import corpus_pipeline
 from clientele.llm.documents import read_table
 from clientele.sources.tables import Table
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import rows_of, sample_tables
+from tests.support import assert_same_rows, rows_of, sample_tables
 
 
 def write_tables(spark, data_dir: str, rows: list[tuple]) -> list[str]:
@@ -41,7 +41,9 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_resumes(spark, data_dir, o
         left.remove(dropped)
         assert kept.dtypes == columns
         assert {row.doc_id for row in kept.where("doc_id BETWEEN 2000 AND 2999").collect()} == left
-        assert kept.where("doc_id >= 3000 OR doc_id IS NULL").count() == len(odd)
+        odd = list(set(odd)) if name == "near_dedup" else odd
+        passed = kept.where("doc_id >= 3000 OR doc_id IS NULL").select("doc_id", "text")
+        assert_same_rows(passed.collect(), odd)
     assert kept.where("doc_id = 2004").first().text == "\n".join(lines[4:])
     assert kept.where("n_chars != length(text)").isEmpty()
     assert rows_of(pieces.where("start = 0").select("doc_id")) == rows_of(kept.select("doc_id"))
