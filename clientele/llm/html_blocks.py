@@ -9,14 +9,16 @@ from html.parser import HTMLParser
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label link "
+    "mark meta nobr output picture q rb rp rt ruby s samp small source span strike strong sub sup "
+    "time tt u var wbr".split()
 )
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
+_TABLE_PARTS = {"th", "thead", "tr"}
 # The open elements that a start tag ends without an end tag, beside a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -35,8 +37,10 @@ _FURNITURE_NAMES = set(
     "subscribe toolbar topbar trending widget".split()
 )
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
-# A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# A class such as "has-sidebar" or "comments-open" says something about an element, not what it is.
+_DESCRIBING_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|\S+[-_](?:closed|disabled|enabled|open)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -81,9 +85,11 @@ class _BlockReader(HTMLParser):
         self._open_count: Counter = Counter()
         self._pieces: list[str] = []
         self._linked = 0
+        self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        breaks = tag not in _INLINE and tag not in _UNSEEN
+        is_custom_phrase = "-" in tag and self._open_count["p"]
+        breaks = not (tag in _INLINE or tag in _UNSEEN or is_custom_phrase)
         if breaks and not self._in_unseen_element():
             self.end_block()
             if tag not in _VOID:
@@ -94,6 +100,9 @@ class _BlockReader(HTMLParser):
             return
         _, path, hidden = self._open[-1]
         values = {name: value or "" for name, value in attrs}
+        if tag == "a":
+            # Links do not nest, so this also ends one that was left open.
+            self._in_link = "href" in values
         hidden = hidden or tag in _UNSEEN or _is_hidden(values)
         # In highlighted code, classes name parts of the syntax, such as its comments.
         if values and not (breaks or self._open_count["pre"] or self._open_count["code"]):
@@ -107,7 +116,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._pieces.append(data)
-            if self._open_count["a"]:
+            if self._in_link:
                 self._linked += len(data.strip())
 
     def end_block(self) -> None:
@@ -124,14 +133,16 @@ class _BlockReader(HTMLParser):
         while self._open_count[tag] > remaining >= 0:
             if self._open[-1][1] is not self._open[-2][1] and not self._open[-1][2]:
                 self.end_block()
-            self._open_count[self._open.pop()[0]] -= 1
+            closed = self._open.pop()[0]
+            self._open_count[closed] -= 1
+            self._in_link &= closed != "a"
 
     def _step(self, parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
         classes = _name_words(values.get("class", ""))
         # The id of a heading is commonly made from its words.
         own_id = "" if tag in HEADINGS else values.get("id", "")
         names = classes | _name_words(f"{own_id} {values.get('role', '')}")
-        if tag == "header" or "header" in names:
+        if tag == "header" or ("header" in names and not _heads_text(tag, names)):
             in_article = self._open_count["article"] or self._open_count["main"]
             by_place = not (in_article or (names | parent.names) & _ARTICLE_NAMES)
         else:
@@ -146,6 +157,11 @@ class _BlockReader(HTMLParser):
         return parent.children[key]
 
 
+def _heads_text(tag: str, names: frozenset[str]) -> bool:
+    """Whether an element that is named a header heads a table or a section, and not the page."""
+    return (tag in _TABLE_PARTS or tag in HEADINGS) and not names & {"page", "site"}
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     by_attribute = "hidden" in values or values.get("aria-hidden") == "true"
     return by_attribute or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from clientele.llm.documents import whole_text
 from clientele.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
-from clientele.llm.html_layout import PUNCTUATION, around_headline, furniture, link_lists, threads
+from clientele.llm.html_layout import (
+    PUNCTUATION,
+    around_headline,
+    furniture,
+    link_lists,
+    outside_declared,
+    threads,
+)
 
 # Elements that give structure within an article rather than set it off from the page.
 _WITHIN_ARTICLE = set("blockquote dd dl figure li ol table tbody thead ul".split())
@@ -56,7 +63,7 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> Da
 def main_text(html: str, ratios: PathRatios = PathRatios()) -> str:
     """The content blocks in page order, one per line, with references decoded and spaces folded."""
     blocks, paths = read_blocks(html)
-    for find in (furniture, threads):
+    for find in (furniture, threads, outside_declared):
         excluded = find(blocks, paths)
         blocks = [block for block in blocks if block.path not in excluded]
 
@@ -111,7 +118,8 @@ def _smooth(
         in_article[path] = in_article[path.parent] or path.parent.tag == "article"
     lent = dict.fromkeys(paths, 0.0)
     for path in reversed(paths[1:]):
-        passed_on = lent[path] * (1 if in_article[path] or path.tag in _WITHIN_ARTICLE else decay)
+        is_part = path.tag in _WITHIN_ARTICLE or (path.parent.tag, path.tag) == ("main", "section")
+        passed_on = lent[path] * (1 if in_article[path] or is_part else decay)
         is_paragraph = path.tag == "div" and path.elements > 1
         is_container = path.tag in _CONTAINERS and not is_paragraph
         own = ratios.get(path, 0.0) * (decay if is_container and not in_article[path] else 1)

@@ -71,10 +71,31 @@ def threads(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     return _with_descendants(found, paths)
 
 
+def outside_declared(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+    """The paths outside what the page itself declares to be its content, however short that is.
+
+    That is an ``article`` with a headline, else ``main``, else a page's only ``article`` if no
+    headline or story lies elsewhere. A headline outside stays, with its lead paragraphs.
+    """
+    with_text = _with_ancestors(b.path for b in blocks if b.path.tag not in HEADINGS)
+    headlines = {block.path for block in blocks if block.path.tag == "h1"}
+    articles = {path for path in with_text if path.tag == "article"}
+    declared = articles & _with_ancestors(headlines) or {p for p in with_text if p.tag == "main"}
+    if not declared and sum(path.elements for path in articles) == 1:
+        rivals = (headlines | _story_paths(blocks)) - _with_descendants(articles, paths)
+        declared = set() if rivals else articles
+    if not declared:
+        return set()
+    inside = _with_descendants(declared, paths)
+    if headlines.isdisjoint(inside):
+        heads = {path.parent for path in headlines} - _with_ancestors(declared)
+        inside |= headlines | {path for path in paths if path.tag == "p" and path.parent in heads}
+    return set(paths) - inside
+
+
 def around_headline(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     """The paths in the innermost elements that hold a headline and its story; else all paths."""
-    paragraphs = Counter(block.path for block in blocks if _is_prose(block))
-    stories = _with_ancestors(path.parent or path for path in paragraphs if paragraphs[path] > 1)
+    stories = _with_ancestors(path.parent or path for path in _story_paths(blocks))
     with_text = _with_ancestors(b.path for b in blocks if b.path.tag not in HEADINGS)
     stories |= {path for path in with_text if path.tag in ("article", "main")}
     headed = stories & _with_ancestors(b.path for b in blocks if b.path.tag == "h1")
@@ -111,6 +132,12 @@ def _records(blocks: list[Block], paths: list[TagPath]) -> list[TagPath]:
     return [path for path in repeated if path.tag == "article" or is_labelled(path)]
 
 
+def _story_paths(blocks: list[Block]) -> set[TagPath]:
+    """The paths with several paragraphs of prose."""
+    paragraphs = Counter(block.path for block in blocks if _is_prose(block))
+    return {path for path in paragraphs if paragraphs[path] > 1}
+
+
 def _is_label(block: Block) -> bool:
     is_short = len(block.text) < _PROSE_CHARACTERS and block.path.tag not in HEADINGS
     return is_short or block.linked == len(block.text)

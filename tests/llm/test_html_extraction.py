@@ -55,6 +55,11 @@ LAYOUTS = {
     f"</header><div>{BODY}</div></div>",
     "small furniture": f"<article><h1>Title<span class='share'>Share</span></h1>{BODY}"
     "<div><a href=x>Buy now!</a></div><p aria-hidden=true>Loading</p></article>",
+    "an anchor left open": f"<div><a name=top><h1>Title</h1>{BODY}</div>",
+    "a link left open": f"<a href=x>Home <a href=y>News</a><div><h1>Title</h1>{BODY}</div>",
+    "a name for a state": f"<div class=a>Hello</div><div class=comments-open><h2>Title</h2>{BODY}",
+    "a lone teaser": f"<div class=a><h2>Title</h2>{BODY}</div><article><p>Read on</article>",
+    "a headline before main": f"<div><h1>Title</h1></div><main>{BODY}</main><div class=a>{RANT}",
 }
 
 
@@ -63,6 +68,23 @@ def test_only_the_article_is_extracted(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}") == "\n".join(["Title", *STORY])
 
 
+@pytest.mark.parametrize(
+    "content, expected",
+    [
+        ("<article><h1>Title</h1><p>Ok</article>", "Title\nOk"),
+        ("<article><p>Ok</article>", "Ok"),
+        ("<main><p>Ok</main>", "Ok"),
+    ],
+)
+def test_a_long_unnamed_notice_does_not_outweigh_a_short_article(content, expected):
+    assert main_text(f"<div class=a>{RANT}</div>{content}") == expected
+
+
+def test_rare_and_custom_phrases_do_not_break_a_paragraph():
+    page = "<p>An <acronym>ABC</acronym> <picture><source><img></picture> of <x-y>terms</x-y>."
+    assert main_text(page) == "An ABC of terms."
+
+
 def test_blocks_within_an_article_stay_whole_and_in_order():
     page = f"""<div>{BODY}<p> A <b>bold\n <a href=x>link</a>ed &amp;amp; &#233;<p>Ok
         <ul><li>one<li>two</ul><blockquote><p>said</blockquote>
@@ -81,8 +103,10 @@ def test_blocks_within_an_article_stay_whole_and_in_order():
         f"<div class=a><h1>Title</h1><p>{STORY[0]}</div><div class=b><p>{STORY[1]}</div>",
         f"{BODY}<div>" + f"<div><b>A voice</b><p>{STORY[0]}</div>" * 2 + f"</div>{BODY}",
         f"{BODY}<pre><span class=comment># a remark</span></pre>",
+        f"{BODY}<table><tr class=header><th>Year<th>Sum<tr><td>1<td>2</table>",
+        f"<main><section class=a>{BODY}</section><section class=b><h2>End</h2><p>So.</section>",
     ],
-    ids=["divs", "list", "sections", "titled parts", "standfirst", "quotes", "code"],
+    ids=["divs", "list", "sections", "parts", "standfirst", "quotes", "code", "table", "ending"],
 )
 def test_parts_of_an_article_that_resemble_furniture_stay(page):
     blocks = filter(None, map(str.strip, re.split("<[^>]*>", page)))
