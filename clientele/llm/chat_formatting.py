@@ -26,7 +26,7 @@ class Formatted(NamedTuple):
     verdicts: DataFrame
 
     def conversations(self) -> DataFrame:
-        """For readers that need conversations whole: each verdict with ``segments`` and ``text``."""
+        """For readers that need whole conversations: a verdict with ``segments`` and ``text``."""
         turn = F.struct(F.isnull("turn"), "turn", "role", "segments")
         in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("segments"), turn)))
         both = self.turns.unionByName(self.verdicts, allowMissingColumns=True)

@@ -4,9 +4,9 @@ Built-in Spark functions only. A mask such as ``1011101`` hashes the tokens unde
 ignores the others, so its hash survives substitutions there. Both sides are hashed under every mask
 at every position, equal hashes are joined, and the tokens around each hit are then compared.
 
-A small benchmark is broadcast, and hits are verified in the scan. Of a large one only a Bloom filter
-is broadcast, and the few corpus seeds that pass it are shuffled to the items. Either way the bulk
-of the corpus's seeds, of which there are several per word, never leaves the scan.
+A small benchmark is broadcast, and hits are verified in the scan. Of a large one only a Bloom
+filter is broadcast, and the few corpus seeds that pass it are shuffled to the items. Either way the
+bulk of the corpus's seeds, of which there are several per word, never leaves the scan.
 """
 
 import functools
