@@ -4,6 +4,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
+from clientele.learning.boosting import Boosting, NewtonBoosting
 from clientele.learning.splits import SEED
 
 # MLlib has no penalty on leaf values, so a least leaf size keeps single rows from being learnt.
@@ -35,13 +36,18 @@ def tree_model(seed: int = SEED) -> Estimator:
     return DecisionTreeClassifier(impurity="gini", maxDepth=30, maxBins=64, seed=seed)
 
 
+def majority_model() -> Estimator:
+    """A single leaf, which predicts the training majority; 0 on a tie."""
+    return DecisionTreeClassifier(maxDepth=0)
+
+
 def boosted_model(max_depth: int = 6, learning_rate: float = 0.3, trees: int = 100) -> Estimator:
     """Gradient-boosted trees with logistic loss. Every tree takes its splits from all rows.
 
-    At a rate of 0, which MLlib refuses, nothing is learnt: a single leaf predicts the majority.
+    At a rate of 0, which MLlib refuses, nothing is learnt and the majority is predicted.
     """
     if not learning_rate:
-        return DecisionTreeClassifier(maxDepth=0)
+        return majority_model()
     return GBTClassifier(
         maxDepth=max_depth,
         stepSize=float(learning_rate),
@@ -52,8 +58,8 @@ def boosted_model(max_depth: int = 6, learning_rate: float = 0.3, trees: int = 1
 
 
 def tuned_model() -> Estimator:
-    """The settings that tuning settled on."""
-    return boosted_model(max_depth=16, learning_rate=0.4, trees=400)
+    """The settings that tuning settled on, under the second-order boosting that tuning uses."""
+    return NewtonBoosting(Boosting(max_depth=16, learning_rate=0.4), trees=400)
 
 
 def standard_classifiers() -> dict[str, Estimator]:

@@ -95,8 +95,31 @@ class Holdout:
         """The number of ``train``, ``test`` or ``refused`` rows."""
         return self._sizes[kind, 0] + self._sizes[kind, 1]
 
-    def fit(self, classifier: Estimator) -> ChurnModel:
-        return ChurnModel(self.encoder, classifier.fit(self.train))
+    @property
+    def majority_errors(self) -> int:
+        """The test errors of always predicting the training majority, 0 on a tie."""
+        most_leave = self._sizes["train", 1] > self._sizes["train", 0]
+        return self._sizes["test", 0 if most_leave else 1]
+
+    def divide_training(self, held_back: Column) -> tuple[int, int]:
+        """How many training rows are left to fit on, and how many are ``held_back``.
+
+        Fails unless some are held back and the others hold both labels.
+        """
+        train = self.rows.where(F.col("split") == "train")
+        kinds = F.when(held_back, -1).otherwise(F.col("label"))
+        sizes = dict(train.groupBy(kinds).count().collect())
+        if not {0, 1} <= sizes.keys():
+            raise ValueError("the training rows that are not held back must hold both labels")
+        if -1 not in sizes:
+            raise ValueError("no training row is held back")
+        return sizes[0] + sizes[1], sizes[-1]
+
+    def fit(self, classifier: Estimator, held_back: Column | None = None) -> ChurnModel:
+        """Fit on the training rows, or on those of them that are not ``held_back``."""
+        rows = self.rows if held_back is None else self.rows.where(~held_back)
+        fitted = classifier.fit(rows.where(F.col("split") == "train").select("features", "label"))
+        return ChurnModel(self.encoder, fitted, getattr(classifier, "recipe", None))
 
     def fit_all(self, classifiers: Mapping[str, Estimator]) -> dict[str, ChurnModel]:
         """Fit several classifiers side by side."""

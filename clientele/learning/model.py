@@ -1,10 +1,11 @@
 """A fitted classifier together with the preprocessing that it was fitted behind."""
 
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,31 +14,55 @@ from clientele.functions.values import column
 from clientele.learning.features import FeatureEncoder
 from clientele.sources.folders import Versions
 
+_MLLIB_PARTS = ("classifier", "correction")
+
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Scores raw customer rows, in a batch or in a stream. Nothing is fitted while scoring."""
+    """Scores raw customer rows, in a batch or in a stream. Nothing is fitted while scoring.
+
+    ``recipe`` holds the settings of a classifier whose own parameters do not tell them all.
+    ``correction`` maps the classifier's probabilities to better ones.
+    """
 
     encoder: FeatureEncoder
     classifier: Model
+    recipe: dict | None = None
+    correction: IsotonicRegressionModel | None = None
 
     @property
     def settings(self) -> dict:
-        """The classifier's parameters as they were really applied, defaults included."""
+        """The classifier's settings as they were really applied, defaults included."""
         applied = self.classifier.extractParamMap().items()
-        return {param.name: v for param, v in applied if isinstance(v, str | int | float)}
+        return self.recipe or {p.name: v for p, v in applied if isinstance(v, str | int | float)}
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``probability`` (of label 1) and ``prediction`` to rows with a ``features`` vector.
 
-        The probability is null for a classifier that gives none.
+        The probability is null for a classifier that gives none. A corrected model predicts from
+        the corrected probability, and also adds the classifier's own ``raw_probability``.
         """
-        scored = self.classifier.transform(encoded)
+        scored, given = self.classifier.transform(encoded), list(map(column, encoded.columns))
         chance = F.lit(None).cast("double")
         if "probability" in scored.columns:
             chance = vector_to_array("probability")[1]
-        outputs = chance.alias("probability"), F.col("prediction").cast("int")
-        return scored.select(*map(column, encoded.columns), *outputs)
+        if self.correction is None:
+            outputs = chance.alias("probability"), F.col("prediction").cast("int")
+            return scored.select(*given, *outputs)
+        raw = scored.select(*given, chance.alias("raw_probability"))
+        is_likely = (F.col("probability") > 0.5).cast("int")
+        return self.correction.transform(raw).withColumn("prediction", is_likely)
+
+    def calibrated_on(self, encoded: DataFrame) -> "ChurnModel":
+        """This model, corrected on labelled rows that the classifier has not seen.
+
+        The correction is the non-decreasing function with the least squared error against their
+        labels: linear between their probabilities, and constant beyond.
+        """
+        scored = replace(self, correction=None).predict(encoded.select("features", "label"))
+        isotonic = IsotonicRegression(featuresCol="raw_probability", predictionCol="probability")
+        raw = scored.select("label", F.col("probability").alias("raw_probability"))
+        return replace(self, correction=isotonic.fit(raw))
 
     def score(self, customers: DataFrame, key: str = "customer_id") -> DataFrame:
         """``key, refused, probability, prediction, unseen`` for raw rows.
@@ -51,9 +76,11 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version under ``path``; earlier versions stay."""
-        folder = f"classifier-{uuid.uuid4().hex[:12]}"
-        self.classifier.write().session(spark).save(f"{path}/{folder}")
-        record = {"classifier": folder, "settings": self.settings, "encoder": asdict(self.encoder)}
+        record = {"settings": self.settings, "encoder": asdict(self.encoder)}
+        for part in _MLLIB_PARTS:
+            if (fitted := getattr(self, part)) is not None:
+                record[part] = f"{part}-{uuid.uuid4().hex[:12]}"
+                fitted.write().session(spark).save(f"{path}/{record[part]}")
         Versions(spark, path).add(record)
 
     @classmethod
@@ -62,5 +89,9 @@ class ChurnModel:
         record = Versions(spark, path).newest()
         if not record:
             raise FileNotFoundError(f"there is no model in {path}")
-        classifier = DefaultParamsReader.loadParamsInstance(f"{path}/{record['classifier']}", spark)
-        return cls(FeatureEncoder(**record["encoder"]), classifier)
+        parts = {
+            part: DefaultParamsReader.loadParamsInstance(f"{path}/{record[part]}", spark)
+            for part in _MLLIB_PARTS
+            if part in record
+        }
+        return cls(FeatureEncoder(**record["encoder"]), recipe=record["settings"], **parts)

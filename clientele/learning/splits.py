@@ -7,6 +7,7 @@ from clientele.functions.values import column
 
 SEED = 42
 TEST_SHARE = 0.2
+HELD_BACK_SHARE = 0.2
 
 
 def binary_label(name: str) -> Column:
@@ -26,6 +27,11 @@ def is_held_out(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> C
     return _draw(key, seed) < f"{int(test_share * 16**8):08x}"
 
 
+def is_held_back(key: str, share: float = HELD_BACK_SHARE) -> Column:
+    """True for a further ``share`` of all keys beside the test keys, to validate or calibrate on."""
+    return is_held_out(key, TEST_SHARE + share) & ~is_held_out(key)
+
+
 def fold_of(key: str, folds: int, seed: int = SEED) -> Column:
     """The cross-validation fold of a key, from 0."""
     if folds < 2:

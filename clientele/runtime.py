@@ -58,6 +58,34 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class RollingCheckpoint:
+    """The state of a loop of many turns, materialized in the space of two.
+
+    Each checkpoint that ``advance`` writes is deleted by the next, and the last one as the ``with``
+    block ends. Nothing else is ever deleted.
+    """
+
+    def __init__(self):
+        self._latest: DataFrame | None = None
+
+    def __enter__(self) -> "RollingCheckpoint":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._replace(None)
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        self._replace(materialize(df))
+        return self._latest
+
+    def _replace(self, successor: DataFrame | None) -> None:
+        spent, self._latest = self._latest, successor
+        if spent is not None:
+            spark, written = spent.sparkSession, spent._jdf.logicalPlan().rdd().getCheckpointFile()
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written.get())
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -1,35 +1,106 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clientele.learning.boosting import first_trees, staged_margins
+from clientele.learning import boosting
+from clientele.learning.boosting import Boosting, Ensemble, NewtonBoosting, stopping_point
 from clientele.learning.classifiers import boosted_model
 from clientele.learning.holdout import Holdout
-from clientele.runtime import literal_frame
-from clientele.schemas import DOUBLE, INT, struct
-from tests.support import rows_of
+from clientele.runtime import literal_frame, materialize
+from clientele.schemas import BOOLEAN, DOUBLE, INT, struct
+
+SHALLOW = Boosting(max_depth=3, learning_rate=0.4)
+
+
+def examples(spark, features, labels, fitted=None):
+    fits = np.arange(len(labels)) < (fitted or len(labels))
+    rows = zip(np.asarray(features, dtype=float).tolist(), map(int, labels), map(bool, fits))
+    table = literal_frame(spark, rows, struct(features=ArrayType(DOUBLE), label=INT, fits=BOOLEAN))
+    return table.withColumn("features", array_to_vector("features")).coalesce(3)
+
+
+@pytest.fixture(scope="module")
+def noisy() -> tuple[np.ndarray, np.ndarray]:
+    """Features with so few values that every threshold is tried, and labels that follow them."""
+    draw = np.random.default_rng(1)
+    features = draw.integers(-5, 6, (600, 3))
+    return features, features[:, 0] * features[:, 1] + draw.normal(0, 5, 600) > features[:, 2]
+
+
+def newton_tree(x, residual, weight, rows, depth: int) -> np.ndarray:
+    """Each row's leaf value in the best tree that trying every split gives."""
+
+    def worth(part) -> float:
+        is_leaf = weight[part].sum() >= SHALLOW.least_leaf_weight
+        return residual[part].sum() ** 2 / weight[part].sum() if is_leaf else -np.inf
+
+    lefts = [values <= value for values in x.T for value in np.unique(values)]
+    sides = max(((rows & left, rows & ~left) for left in lefts), key=lambda s: sum(map(worth, s)))
+    if depth == 0 or sum(map(worth, sides)) <= worth(rows) + 1e-12:
+        return rows * residual[rows].sum() / weight[rows].sum()
+    return sum(newton_tree(x, residual, weight, side, depth - 1) for side in sides)
+
+
+def chances(model, rows) -> np.ndarray:
+    return np.array([row.probability[1] for row in model.transform(rows).collect()])
+
+
+def test_every_tree_is_the_newton_step_that_trying_all_splits_finds(spark, noisy):
+    (x, y), rows = noisy, examples(spark, *noisy, fitted=500)
+    ensemble, margins = Ensemble(rows, SHALLOW).grow(6), np.zeros(500)
+    for count in range(1, 7):
+        p = 1 / (1 + np.exp(-margins))
+        margins += 0.4 * newton_tree(x[:500], y[:500] - p, p * (1 - p), np.ones(500, bool), 3)
+        found = chances(ensemble.model(count), rows)
+        np.testing.assert_allclose(found[:500], 1 / (1 + np.exp(-margins)), atol=1e-9)
+        assert ensemble.errors[count - 1] == ((found > 0.5) != y)[500:].sum()
+
+
+def test_a_stopped_fit_goes_on_from_its_last_save(spark, noisy, output, monkeypatch):
+    rows, grown, next_tree = examples(spark, *noisy, 500), [], boosting._NewtonSteps.next_tree
+    unbroken = Ensemble(rows, SHALLOW).grow(7)
+
+    def stopping_at_the_sixth(steps):
+        grown.append(steps)
+        if len(grown) == 6:
+            raise RuntimeError("stopped for the test")
+        return next_tree(steps)
+
+    monkeypatch.setattr(boosting._NewtonSteps, "next_tree", stopping_at_the_sixth)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        Ensemble(rows, SHALLOW, output).grow(7, save_at=[1, 4])
+    resumed = Ensemble(rows, SHALLOW, output)
+    assert resumed.errors == unbroken.errors[:4]
+    assert resumed.grow(7).errors == unbroken.errors and len(grown) == 6 + 3
+    reloaded = Ensemble(rows, SHALLOW, output).model(7)
+    np.testing.assert_allclose(chances(reloaded, rows), chances(unbroken.model(7), rows))
+
 
+def test_a_fit_leaves_no_checkpoints_behind(spark, noisy):
+    rows = materialize(examples(spark, *noisy))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.iterdir())
+    Ensemble(rows, SHALLOW).grow(2)
+    assert set(checkpoints.iterdir()) <= before and rows.count() == 600
 
-def examples(spark, features, labels):
-    rows = zip(np.asarray(features, dtype=float).tolist(), map(int, labels))
-    table = literal_frame(spark, rows, struct(features=ArrayType(DOUBLE), label=INT))
-    return table.withColumn("features", array_to_vector("features")).coalesce(1)
 
+def test_separable_rows_and_too_few_rows_give_finite_chances(spark):
+    for labels in ([0, 1] * 40, [0, 1, 1]):
+        rows = examples(spark, [[label] for label in labels], labels)
+        found = chances(NewtonBoosting(Boosting(4, 0.9), trees=8).fit(rows), rows)
+        assert ((0 < found) & (found < 1)).all()
+        assert list(found > 0.5) == (labels if len(labels) > 3 else [1, 1, 1])
 
-def test_the_first_trees_of_a_fit_are_a_shorter_fit(spark):
-    features = np.random.default_rng(1).uniform(-1, 1, (500, 3))
-    rows = examples(spark, features, features[:, 0] * features[:, 1] > 0)
-    short, long = (boosted_model(max_depth=3, trees=trees).fit(rows) for trees in (3, 7))
-    assert rows_of(first_trees(long, 3).transform(rows)) == rows_of(short.transform(rows))
-    assert first_trees(long, 3).getMaxIter() == 3
 
-    staged = [row.margins for row in staged_margins(long, rows, [3, 7]).collect()]
-    each = [
-        [row.rawPrediction[1] for row in fit.transform(rows).collect()] for fit in (short, long)
-    ]
-    np.testing.assert_allclose(np.transpose(staged), each, atol=1e-12)
+@pytest.mark.parametrize(
+    "errors, end", [([], None), ([5, 5], None), ([5, 5, 5, 1], 3), ([5, 6, 4, 4, 9, 0], 5)]
+)
+def test_only_a_strictly_lower_error_renews_the_patience(errors, end):
+    assert stopping_point(errors, patience=2) == end
 
 
 @pytest.mark.parametrize("labels, majority", [([0, 1], 0), ([1, 1, 0], 1)])

@@ -15,11 +15,12 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
-from clientele.learning import classifiers
-from clientele.learning.classifiers import boosted_model, tuned_model
+from clientele.learning import boosting, classifiers
+from clientele.learning.boosting import NewtonBoosting, stopping_point
+from clientele.learning.classifiers import boosted_model
 from clientele.learning.holdout import Holdout
 from clientele.learning.model import ChurnModel
-from clientele.learning.splits import is_held_out
+from clientele.learning.splits import is_held_back, is_held_out
 from clientele.learning.tuning import DEPTHS, LEARNING_RATES, TREE_COUNTS, Trial
 from clientele.plans import churn_data_sql, churn_models, churn_scoring, churn_tuning
 from clientele.plans.churn_data import read_customers
@@ -41,6 +42,15 @@ def few_trees(monkeypatch) -> None:
         return GBTClassifier(**settings | {"maxIter": 4})
 
     monkeypatch.setattr(classifiers, "GBTClassifier", shortened)
+    monkeypatch.setattr(classifiers, "NewtonBoosting", lambda how, trees: NewtonBoosting(how, 4))
+
+
+@pytest.fixture
+def grown_trees(monkeypatch) -> list:
+    """Gains an entry for every tree that is boosted."""
+    grown, grow = [], boosting._NewtonSteps.next_tree
+    monkeypatch.setattr(boosting._NewtonSteps, "next_tree", lambda s: grown.append(s) or grow(s))
+    return grown
 
 
 @pytest.fixture(scope="module")
@@ -116,8 +126,11 @@ def test_the_tuned_model_stores_its_metrics_and_the_settings_applied(
     assert {m.split: m.fp + m.fn for m in metrics} == {
         s: errors(rows, s) for s in ("train", "test")
     }
-    applied = {param.name: value for param, value in tuned_model().extractParamMap().items()}
-    assert Versions(spark, f"{output}/model").newest()["settings"] == applied
+    saved = Versions(spark, f"{output}/model").newest()["settings"]
+    assert saved == classifiers.tuned_model().recipe
+    fitted = ChurnModel.load(spark, f"{output}/model").classifier
+    assert fitted.treeWeights == [saved["stepSize"] / 2] * saved["maxIter"]
+    assert max(tree.depth for tree in fitted.trees) == saved["maxDepth"] == 16
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -226,6 +239,66 @@ def test_a_sweep_takes_its_grid_in_ascending_order(spark, tables, majority_error
     assert more.test_rows - more.n_correct <= 0.6 * majority_errors
 
 
+@pytest.mark.parametrize(
+    "job, setting, worst, best",
+    [
+        (churn_tuning.churn_depth_sweep, "max_depth", 1, 5),
+        (churn_tuning.churn_learning_rate_sweep, "learning_rate", Decimal(0), Decimal("0.5")),
+    ],
+    ids=["depth", "learning rate"],
+)
+def test_a_short_sweep_reports_what_a_fit_of_its_own_scores(
+    spark, tables, output, majority_errors, monkeypatch, job, setting, worst, best
+):
+    monkeypatch.setattr(churn_tuning, "Trial", partial(Trial, n_trees=6))
+    poor, good = curve = job(spark, tables, [best, worst], output).collect()
+    assert [(row[setting], row.is_best) for row in curve] == [(worst, False), (best, True)]
+    assert Table(spark, f"{output}/accuracy_by_{setting}").read().collect() == curve
+    assert good.test_rows - good.n_correct <= 0.6 * majority_errors
+    assert poor.test_rows - poor.n_correct == majority_errors or worst == 1
+
+    trial = Trial(max_depth=12)._replace(**{setting: best})
+    holdout = Holdout(read_customers(spark, tables))
+    scored = holdout.fit(NewtonBoosting(trial.boosting, 6)).predict(holdout.test)
+    assert scored.where("label = prediction").count() == good.n_correct
+
+
+def test_early_stopping_chooses_on_validation_rows_and_a_restart_fits_nothing(
+    spark, tables, output, usable, majority_errors, grown_trees
+):
+    run = partial(churn_tuning.churn_early_stopping_run, spark, tables, [7, 1], output=output)
+    stump, deep = rows = run(most_trees=12, patience=3).collect()
+    assert len(grown_trees) == sum(len(row.validation_errors) for row in rows)
+    for row in rows:
+        curve = row.validation_errors
+        assert len(curve) == (stopping_point(curve, 3) or 12)
+        assert row.n_trees == curve.index(min(curve)) + 1
+        assert row.fit_rows + row.validation_rows + row.test_rows == len(usable)
+    assert (stump.max_depth, stump.chosen, stump.test_accuracy) == (1, False, None) and deep.chosen
+
+    model = ChurnModel.load(spark, f"{output}/model")
+    assert model.classifier.getNumTrees == deep.n_trees
+    scored = model.predict(Holdout(read_customers(spark, tables)).rows)
+    wrong = scored.where("label != prediction")
+    assert wrong.where(is_held_back("customer_id")).count() == min(deep.validation_errors)
+    test_errors = wrong.where("split = 'test'").count()
+    assert deep.test_accuracy == pytest.approx(1 - test_errors / deep.test_rows)
+    assert test_errors <= 0.4 * majority_errors
+
+    grown_trees.clear()
+    assert run(most_trees=12, patience=3).collect() == rows
+    assert [len(row.validation_errors) for row in run(most_trees=2).collect()] == [2, 2]
+    assert not grown_trees
+
+
+def test_early_stopping_needs_validation_rows(spark, awkward_dir):
+    holdout = Holdout(read_customers(spark, awkward_dir).where(~is_held_back("customer_id")))
+    with pytest.raises(ValueError, match="no training row is held back"):
+        holdout.divide_training(is_held_back("customer_id"))
+    with pytest.raises(ValueError, match="both labels"):
+        holdout.divide_training(F.col("label") == 1)
+
+
 @FULL_SIZE
 @pytest.mark.parametrize(
     "job, grid",
@@ -256,14 +329,13 @@ def test_sweeps(spark, tables, majority_errors, job, grid):
     ids=["short", "full"],
 )
 def test_tuning_chains_its_stages_and_a_restart_skips_finished_trials(
-    spark, tables, output, usable, majority_errors, stop_before_commit, monkeypatch, grids
+    spark, tables, output, usable, majority_errors, stop_before_commit, grown_trees, grids
 ):
     with stop_before_commit("model"):
         churn_tuning.churn_tuning_run(spark, tables, *grids, output=output)
-    fits, fit = [], GBTClassifier.fit
-    monkeypatch.setattr(GBTClassifier, "fit", lambda *on: fits.append(on) or fit(*on))
+    grown_trees.clear()
     trials = sorted(churn_tuning.churn_tuning_run(spark, tables, *grids, output=output).collect())
-    assert len(fits) == 1
+    assert not grown_trees
     assert Counter(row.stage for row in trials) == dict(enumerate(map(len, grids), start=1))
     unlearnt = next(row for row in trials if row.learning_rate == 0)
     assert unlearnt.accuracy == pytest.approx(1 - majority_errors / unlearnt.test_rows)
