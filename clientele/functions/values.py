@@ -1,6 +1,7 @@
 """Missing values, sums of money and constants."""
 
 import json
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -19,6 +20,19 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def look_up(text: Column, values: Mapping[str, object], data_type: str) -> Column:
+    """The value for a text, or null, at a cost per row that does not grow with ``values``.
+
+    Spark searches a map from its start. So the entries are dealt into as many small maps as there
+    are entries, by a checksum that Python and Spark share, and a row searches only one of them.
+    """
+    buckets = [{} for _ in range(len(values) | 1)]
+    for key, value in values.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    bucket = (F.crc32(text) % len(buckets)).cast("int")
+    return constant(buckets, f"array<map<string,{data_type}>>")[bucket][text]
+
+
 def zero_if_null(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -7,6 +7,7 @@ mean and scale by the sample deviation.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from clientele.config import SYNONYMS
-from clientele.functions.values import column, constant, finite
+from clientele.functions.values import column, constant, finite, look_up
 from clientele.operators.profiling import column_roles, level_cells, merge_categories
 from clientele.operators.ranking import number_rows
 from clientele.runtime import in_parallel
@@ -144,6 +145,22 @@ class FeatureEncoder:
         indicators = (_indicators(F.col(place), size) for place, size in sizes.items())
         return placed.withColumn("features", F.concat(*indicators, self._numbers())).drop(*sizes)
 
+    def sparse_entries(self, rows: DataFrame) -> DataFrame:
+        """``transform``, with ``entries`` of ``feature_no, value`` for the set indicators and the
+        numbers: one per source column, however many levels there are."""
+        placed, sizes = self._placed(rows)
+        *firsts, first_number = accumulate(sizes.values(), initial=0)
+        indicators = (
+            F.when(F.col(place) > 0, _entry(F.col(place) + (first - 1), F.lit(1.0)))
+            for place, first in zip(sizes, firsts)
+        )
+        numbers = (
+            _entry(F.lit(no), self._standardised(name))
+            for no, name in enumerate(self.scales, start=first_number)
+        )
+        entries = F.array_compact(F.array(*indicators, *numbers))
+        return placed.withColumn("entries", entries).drop(*sizes)
+
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """``transform``, with ``features`` as an MLlib vector: sparse, wherever that is smaller."""
         placed, sizes = self._placed(rows)
@@ -186,9 +203,9 @@ class FeatureEncoder:
 
     def _place(self, name: str) -> Column:
         """The place of a row's level among the column's levels, from 1; 0 if it is unseen."""
-        levels = self.levels[name]
-        place = F.array_position(constant(levels, "array<string>"), column(name))
-        return F.coalesce(place, F.lit(len(levels) if None in levels else 0)).cast("int")
+        places = {level: place for place, level in enumerate(self.levels[name], start=1)}
+        if_null = F.when(column(name).isNull(), places.pop(None, 0))
+        return F.coalesce(if_null, look_up(column(name), places, "int"), F.lit(0))
 
     def _standardised(self, name: str) -> Column:
         scale = self.scales[name]
@@ -197,6 +214,10 @@ class FeatureEncoder:
         return F.coalesce((finite(column(name)) - scale["mean"]) / scale["divisor"], F.lit(0.0))
 
 
+def _entry(feature_no: Column, value: Column) -> Column:
+    return F.struct(feature_no.alias("feature_no"), value.alias("value"))
+
+
 def _indicators(place: Column, count: int) -> Column:
     """``count`` zeros with a one at ``place``, cut from a constant; all zeros for place 0."""
     padded = constant([0.0] * count + [1.0] + [0.0] * count, "array<double>")

@@ -1,20 +1,18 @@
-"""Which rows and features a model should be given, and which features it relies on."""
+"""Which rows a model should be given, and which features it relies on."""
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.values import column, finite
+from clientele.learning.correlation import ROUNDING_NOISE
 from clientele.learning.model import ChurnModel
 from clientele.operators.quantiles import quantile_cuts
 from clientele.operators.ranking import number_rows
 from clientele.runtime import literal_frame, materialize
 from clientele.schemas import DOUBLE, INT, LONG, STRING, struct
 
-ROUNDING_NOISE = 1e-9
 _IMPORTANCE = struct(
     column_name=STRING,
     test_rows=LONG,
@@ -50,23 +48,6 @@ def outlying_columns(limits: Limits) -> Column:
     return F.array_compact(F.array(*names).cast("array<string>"))
 
 
-def correlations(vectors: DataFrame, width: int) -> np.ndarray:
-    """Pearson's coefficients between the entries of ``features``; NaN where one is constant."""
-    if len(vectors.take(2)) < 2:
-        return np.full((width, width), np.nan)
-    matrix = Correlation.corr(vectors, "features").first()[0].toArray()
-    return np.where(np.abs(matrix) < ROUNDING_NOISE, 0.0, matrix)
-
-
-def uncorrelated(matrix: np.ndarray, varying: Sequence[int], threshold: float) -> list[int]:
-    """Those of the ``varying`` features, in turn, that no earlier kept one makes redundant."""
-    kept: list[int] = []
-    for feature in varying:
-        if not (np.abs(matrix[feature, kept]) > threshold).any():
-            kept.append(feature)
-    return kept
-
-
 def permutation_importance(model: ChurnModel, test: DataFrame, key: str, label: str) -> DataFrame:
     """The accuracy that ``model`` loses on raw ``test`` rows when one column is shuffled.
 

@@ -1,35 +1,24 @@
 """Screening the rows and features of a churn model, and weighing what it has learnt."""
 
-import itertools
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.functions.values import constant
 from clientele.learning import selection
 from clientele.learning.classifiers import boosted_model
+from clientele.learning.correlation import pair_correlations, uncorrelated
 from clientele.learning.holdout import Holdout, fit_encoder, with_split
 from clientele.learning.splits import is_held_out
 from clientele.plans.churn_data import KEY, LABEL, read_customers
-from clientele.runtime import in_parallel, literal_frame, output_folder
-from clientele.schemas import BOOLEAN, CUSTOMERS, DOUBLE, INT, STRING, struct
+from clientele.runtime import in_parallel, literal_frame, materialize, output_folder
+from clientele.schemas import CUSTOMERS, DOUBLE, INT, STRING, struct
 from clientele.sources.tables import store
 
 MEASUREMENTS = tuple(field.name for field in CUSTOMERS if field.dataType == DOUBLE)
 _LIMITS = struct(column_name=STRING, low=DOUBLE, high=DOUBLE)
 _FEATURES = struct(feature_no=INT, column_name=STRING, level=STRING)
-_PAIRS = struct(
-    feature_a=INT,
-    feature_b=INT,
-    column_a=STRING,
-    level_a=STRING,
-    column_b=STRING,
-    level_b=STRING,
-    correlation=DOUBLE,
-    a_kept=BOOLEAN,
-    b_kept=BOOLEAN,
-)
 
 
 def churn_outlier_removal(
@@ -74,30 +63,34 @@ def churn_correlated_features(
     """
     customers, folder = read_customers(spark, data_dir), output_folder(spark, output)
     held_out = is_held_out(KEY)
-    encoder, rows = fit_encoder(customers, KEY, LABEL, held_out), with_split(
-        customers, LABEL, held_out
-    )
-    train = rows.where(F.col("split") == "train")
-    names = [] if train.isEmpty() else encoder.feature_names
-    matrix = selection.correlations(encoder.vectorize(train).select("features"), len(names))
-    kept = selection.uncorrelated(matrix, encoder.varying_features, threshold)
-
-    entries = F.array(*(F.col("features")[no] for no in kept)).cast("array<double>")
-    reduced = encoder.transform(rows).withColumn("features", F.when(~F.col("refused"), entries))
-    listed = literal_frame(spark, [(no, *names[no]) for no in kept], _FEATURES)
+    encoder = fit_encoder(customers, KEY, LABEL, held_out)
+    rows, names = with_split(customers, LABEL, held_out), encoder.feature_names
+    train = encoder.sparse_entries(rows.where(F.col("split") == "train")).select("entries")
+    pairs = materialize(pair_correlations(train, len(names), encoder.varying_features))
+    kept = set(uncorrelated(pairs, encoder.varying_features, threshold))
+
+    is_kept = constant([no in kept for no in range(len(names))], "array<boolean>")
+    entries = F.when(~F.col("refused"), F.filter("features", lambda _, no: is_kept[no]))
+    reduced = encoder.transform(rows).select(KEY, "split", "label", entries.alias("features"))
+    listed = literal_frame(spark, [(no, *names[no]) for no in sorted(kept)], _FEATURES)
     in_parallel(
         spark,
         lambda: store(listed.coalesce(1), f"{folder}/kept_features"),
-        lambda: store(
-            reduced.select(KEY, "split", "label", "features"), f"{folder}/reduced_features"
-        ),
+        lambda: store(reduced, f"{folder}/reduced_features"),
+    )
+    named = constant(names, "array<array<string>>")
+    a, b = F.col("feature_a"), F.col("feature_b")
+    return pairs.select(
+        a,
+        b,
+        named[a][0].alias("column_a"),
+        named[a][1].alias("level_a"),
+        named[b][0].alias("column_b"),
+        named[b][1].alias("level_b"),
+        "correlation",
+        is_kept[a].alias("a_kept"),
+        is_kept[b].alias("b_kept"),
     )
-    known = np.where(np.isnan(matrix), None, matrix)
-    pairs = [
-        (a, b, *names[a], *names[b], known[a, b], a in kept, b in kept)
-        for a, b in itertools.combinations(range(len(names)), 2)
-    ]
-    return literal_frame(spark, pairs, _PAIRS)
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import time
 
 import pytest
 from pyspark.ml.linalg import SparseVector
@@ -71,6 +72,19 @@ def test_a_classifier_is_fitted_on_sparse_vectors_of_very_many_levels(spark):
     assert scored.where("label != prediction").isEmpty()
 
 
+def test_a_row_costs_no_more_for_a_column_of_very_many_levels(spark):
+    def seconds_to_encode(levels: int) -> float:
+        postcodes = spark.range(400_000).selectExpr(f"concat('é', id % {levels}) AS postcode")
+        encoded = FeatureEncoder.fit(postcodes).sparse_entries(postcodes)
+        started = time.perf_counter()
+        (total,) = encoded.agg(F.sum(F.col("entries")[0]["feature_no"])).first()
+        assert total == 400_000 * (levels - 1) / 2
+        return time.perf_counter() - started
+
+    # Searching the levels one by one would take twenty billion comparisons.
+    assert seconds_to_encode(100_000) < 10 + seconds_to_encode(10)
+
+
 def test_null_is_unseen_unless_training_had_it(spark):
     encoder = FeatureEncoder.fit(literal_frame(spark, [("a",)], struct(kind=STRING)))
     assert encoder.transform(literal_frame(spark, [(None,)], struct(kind=STRING))).first().refused
