@@ -18,6 +18,7 @@ from typing import Union, get_args, get_origin
 from clientele.plans import (
     churn_data,
     churn_models,
+    churn_reliability,
     churn_scoring,
     churn_selection,
     churn_study,
@@ -53,6 +54,7 @@ _JOB_MODULES = (
     churn_selection,
     churn_models,
     churn_tuning,
+    churn_reliability,
     churn_scoring,
     orders,
     snapshots,

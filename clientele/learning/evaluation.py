@@ -47,3 +47,9 @@ def calibration(predictions: DataFrame, bands: int) -> DataFrame:
         F.avg("probability").alias("mean_probability"),
         F.avg("label").alias("churn_rate"),
     )
+
+
+def with_calibration_gap(bands: DataFrame) -> DataFrame:
+    """Add ``gap`` to every band: by how much predicted and observed churn differ, per row."""
+    misjudged = F.abs(F.col("mean_probability") - F.col("churn_rate")) * F.col("n_rows")
+    return bands.withColumn("gap", bands.select(F.sum(misjudged) / F.sum("n_rows")).scalar())

@@ -41,15 +41,19 @@ class _Search(NamedTuple):
 
 
 def quantile_cuts(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = QUINTILES
+    df: DataFrame,
+    columns: Sequence[str],
+    percents: Sequence[int] = QUINTILES,
+    interpolate: bool = True,
 ) -> dict[str, Cuts]:
     """Exact percentiles of each column's non-null values, interpolated at position (n-1)p.
 
+    Without ``interpolate``, each is the least value that the share p of all values does not exceed.
     ``df`` is read several times, so it should be materialized. Doubles must be finite; with one
     among the columns, all cut points are floats.
     """
     grouped = df.withColumn("_all", F.lit(0))
-    return quantile_cuts_by(grouped, "_all", [0], columns, percents)[0]
+    return quantile_cuts_by(grouped, "_all", [0], columns, percents, interpolate)[0]
 
 
 def quantile_cuts_by(
@@ -58,6 +62,7 @@ def quantile_cuts_by(
     groups: Sequence[Hashable],
     columns: Sequence[str],
     percents: Sequence[int] = QUINTILES,
+    interpolate: bool = True,
 ) -> dict[Hashable, dict[str, Cuts]]:
     """``quantile_cuts`` for each listed value of the column ``by``, in the same passes."""
     kind = DOUBLE if any(df.schema[name].dataType == DOUBLE for name in columns) else MONEY
@@ -73,14 +78,17 @@ def quantile_cuts_by(
     histograms = _histograms(values, ["group", "metric"], magnitude)
     counts = {series: sum(b.rows for b in buckets) for series, buckets in histograms.items()}
 
+    positions = {s: _positions(count, percents, interpolate) for s, count in counts.items()}
     found: dict[tuple, Decimal] = {}
-    work = [(_Search(s, _ranks(counts[s], percents)), buckets) for s, buckets in histograms.items()]
+    work = [(_Search(s, _ranks(positions[s])), buckets) for s, buckets in histograms.items()]
     while searches := [rest for step in work for rest in _narrow(*step, found)]:
         work = zip(searches, _divide(values, searches))
 
     def cuts(series: tuple) -> Cuts:
-        count = counts.get(series, 0)
-        return Cuts(count, tuple(_interpolate(found, series, count, p) for p in percents))
+        if series not in counts:
+            return Cuts(0, (None,) * len(percents))
+        points = (_interpolate(found, series, position) for position in positions[series])
+        return Cuts(counts[series], tuple(points))
 
     return {group: {name: cuts((group, name)) for name in columns} for group in groups}
 
@@ -106,16 +114,20 @@ def approximate_cuts(
     }
 
 
-def _ranks(count: int, percents: Iterable[int]) -> list[int]:
-    """The zero-based ranks on either side of each percentile's position."""
-    positions = [(count - 1) * percent for percent in percents]
+def _positions(count: int, percents: Iterable[int], interpolate: bool) -> list[int]:
+    """Where each percentile lies among the sorted values, in hundredths of a zero-based rank."""
+    if interpolate:
+        return [(count - 1) * percent for percent in percents]
+    return [max(count * percent - 1, 0) // 100 * 100 for percent in percents]
+
+
+def _ranks(positions: Iterable[int]) -> list[int]:
+    """The ranks on either side of each position."""
     return sorted({rank for p in positions for rank in (p // 100, -(-p // 100))})
 
 
-def _interpolate(found: dict, series: tuple, count: int, percent: int) -> Decimal | None:
-    if not count:
-        return None
-    rank, hundredths = divmod((count - 1) * percent, 100)
+def _interpolate(found: dict, series: tuple, position: int) -> Decimal:
+    rank, hundredths = divmod(position, 100)
     low, high = found[series, rank], found[series, rank + bool(hundredths)]
     with localcontext(prec=40):
         return low + (high - low) * hundredths / 100

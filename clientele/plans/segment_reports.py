@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from clientele.config import AS_OF, METRICS, PURCHASES, PurchaseRules
 from clientele.functions.dates import account_days, tenure_bucket
 from clientele.functions.values import money_total, zero_if_null
+from clientele.learning.clusters import cluster_rows
 from clientele.operators.joins import lookup_join
 from clientele.operators.metrics import order_totals, purchaser_metrics
 from clientele.operators.qualification import member_standing, qualifying_orders
 from clientele.operators.scoring import score_purchasers, segment_members
-from clientele.runtime import literal_frame, materialize
+from clientele.runtime import literal_frame, materialize, output_folder
 from clientele.schemas import DOUBLE, STRING, struct
 from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table
+from clientele.sources.tables import store
 
 BACKTEST_DAY = date(2021, 9, 22)
 
@@ -139,10 +141,32 @@ def churn_rate_by_segment(
     )
 
 
+def rfm_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    clusters: int = 7,
+    output: str | None = None,
+    rules: PurchaseRules = PURCHASES,
+) -> DataFrame:
+    """Group purchasers by similar metrics, as a check on the hand-written segment rules.
+
+    Cluster 1 has the highest revenue. ``cluster_sizes`` counts the purchasers of each cluster and
+    category, which shows where the rules cut through a natural group or leave one unnamed.
+    """
+    book, segments = read_order_book(spark, data_dir), read_segment_rules(spark, data_dir)
+    purchasers = segment_members(book, as_of, segments, rules).where("is_purchaser")
+    grouped = cluster_rows(purchasers.select("member_id", *METRICS, "category"), METRICS, clusters)
+    sizes = grouped.groupBy("cluster", "category").agg(F.count("*").alias("n_purchasers"))
+    store(sizes, f"{output_folder(spark, output)}/cluster_sizes")
+    return grouped
+
+
 JOBS = (
     segment_value_summary,
     segment_rule_coverage,
     non_purchaser_audience,
     segment_purchase_backtest,
     churn_rate_by_segment,
+    rfm_clusters,
 )

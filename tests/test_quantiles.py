@@ -73,3 +73,11 @@ def test_approximate_cuts_stay_within_the_rank_error(spark):
     for share, cut in zip((0.2, 0.4, 0.6, 0.8), cuts.points):
         assert sum(c < cut * 100 for c in cents) <= (share + 0.001) * len(cents) + 1
         assert sum(c <= cut * 100 for c in cents) >= (share - 0.001) * len(cents) - 1
+
+
+@pytest.mark.parametrize("count", [1, 9, 10, 1001])
+def test_without_interpolation_every_cut_is_one_of_the_values(spark, count):
+    cents = sorted(random.Random(count).choices(range(-500, 500), k=count))
+    cuts = quantile_cuts(amounts(spark, cents), ["x"], (0, 10, 50, 100), interpolate=False)["x"]
+    places = 0, -(-count // 10) - 1, -(-count // 2) - 1, count - 1
+    assert [100 * cut for cut in cuts.points] == [cents[place] for place in places]

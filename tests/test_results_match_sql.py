@@ -5,6 +5,8 @@ import pytest
 from clientele.plans import (
     churn_data,
     churn_data_sql,
+    churn_reliability,
+    churn_reliability_sql,
     churn_selection,
     churn_selection_sql,
     exports,
@@ -83,6 +85,7 @@ SQL_BY_JOB = {
     churn_data.churn_numeric_scaling: churn_data_sql.NUMERIC_SCALING,
     churn_data.churn_feature_matrix: churn_data_sql.FEATURE_MATRIX,
     churn_selection.churn_outlier_removal: churn_selection_sql.OUTLIER_SCREENING,
+    churn_reliability.churn_feature_drift: churn_reliability_sql.FEATURE_DRIFT,
     marketing.marketing_sync_catch_up_delivery: marketing_sql.CATCH_UP_DRILL_RECEIPTS,
     repeat_purchases.purchase_cohort_retention: repeat_purchases_sql.COHORT_RETENTION,
 }
