@@ -2,7 +2,10 @@
 
 import dataclasses
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +34,24 @@ class Folder:
         entries = self._files.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self, subfolder: str) -> Iterator[str]:
+        """The paths, within a subfolder, of all files in and below it."""
+        for name in self.names(subfolder):
+            if self._files.getFileStatus(self._child(f"{subfolder}/{name}")).isDirectory():
+                yield from (f"{name}/{file}" for file in self.files(f"{subfolder}/{name}"))
+            else:
+                yield name
+
+    def last_byte(self, name: str) -> bytes:
+        """The last byte of a file; empty if the file is."""
+        size = self._files.getFileStatus(self._child(name)).getLen()
+        stream = self._files.open(self._child(name))
+        try:
+            stream.seek(max(size - 1, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._child(name))
         try:
@@ -60,6 +81,21 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
+def as_pattern(path: str) -> str:
+    """A glob that matches this very path, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path for a new folder, which is deleted as the ``with`` block ends. Nothing else is."""
+    folder, name = Folder(spark, parent), f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield f"{folder.path}/{name}"
+    finally:
+        folder._files.delete(folder._child(name), True)
+
+
 def pin_settings(spark: SparkSession, path: str, **settings) -> None:
     """Note the settings that a folder is being filled under, and refuse others from then on.
 

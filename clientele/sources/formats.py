@@ -20,8 +20,10 @@ class FileFormat:
         writer = df.write.format(self.name).options(**self.write_options)
         writer.save(path, partitionBy=list(partition_by) or None)
 
-    def read(self, spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-        return spark.read.format(self.name).schema(schema).options(**self.read_options).load(paths)
+    def read(
+        self, spark: SparkSession, paths: str | list[str], schema: StructType, **options: str
+    ) -> DataFrame:
+        return spark.read.load(paths, self.name, schema, **self.read_options, **options)
 
 
 _CSV_DIALECT = {

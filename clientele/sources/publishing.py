@@ -2,12 +2,83 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clientele.sources.folders import Folder, Versions
 from clientele.sources.formats import PARQUET, FileFormat
 
+_WRITTEN, _MOVING, _PLACED = "written", "moving", "placed"
+
+
+class Export:
+    """The files at ``folder/name``, which a stop at any moment leaves whole.
+
+    New files are written to a draft folder. A record in ``folder/_exports/name/_versions`` then
+    commits them, and further records follow their move into place. The ``stage`` of the newest
+    record tells any reader where the whole export is:
+
+    - ``written``: in the ``draft`` folder. The export before it is being moved to ``_superseded``.
+    - ``moving``: each file is in the draft folder, at the fixed path, or in both. Object stores
+      move a folder file by file, by copying.
+    - ``placed``: at the fixed path.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._spark, self._home, self._name = spark, Folder(spark, folder), name
+        self._records = Versions(spark, f"{folder}/_exports/{name}")
+
+    def replace(
+        self, rows: DataFrame, file_format: FileFormat, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.finish()
+        draft = f"_drafts/{uuid.uuid4().hex[:12]}"
+        file_format.write(rows, f"{self._home.path}/{draft}", partition_by)
+        self._records.add({"stage": _WRITTEN, "draft": draft, "schema": rows.schema.jsonValue()})
+        self.finish()
+
+    def finish(self) -> None:
+        """Bring a committed export to the fixed path, from wherever a stop has left it."""
+        record, home, name = self._records.newest(), self._home, self._name
+        if record.get("stage", _PLACED) == _PLACED:
+            return
+        if record["stage"] == _WRITTEN:
+            if home.has(name):
+                home.rename(name, f"_superseded/{name}-{uuid.uuid4().hex[:12]}")
+            self._records.add(record | {"stage": _MOVING})
+        if home.has(name):
+            for file in self._left_in(record["draft"]):
+                home.rename(f"{record['draft']}/{file}", f"{name}/{file}")
+        else:
+            home.rename(record["draft"], name)
+        self._records.add(record | {"stage": _PLACED})
+
+    def read(self, file_format: FileFormat) -> DataFrame:
+        """The rows of the newest committed export. Nothing is moved or written."""
+        record, home = self._records.newest(), self._home.path
+        if not record:
+            raise FileNotFoundError(f"nothing has been published to {home}/{self._name}")
+        draft, fixed = f"{home}/{record['draft']}", f"{home}/{self._name}"
+        if record["stage"] == _WRITTEN or not self._home.has(self._name):
+            places = {draft: [draft]}
+        else:
+            left = self._left_in(record["draft"]) if record["stage"] == _MOVING else []
+            places = {fixed: [fixed], draft: [f"{draft}/{file}" for file in left]}
+        schema = StructType.fromJson(record["schema"])
+        shares = (
+            file_format.read(self._spark, paths, schema, basePath=base)
+            for base, paths in places.items()
+            if paths
+        )
+        return reduce(DataFrame.unionByName, shares).select(*schema.names)
+
+    def _left_in(self, draft: str) -> list[str]:
+        """The files that have yet to reach the fixed path. Markers such as _SUCCESS come last."""
+        left = set(self._home.files(draft)) - set(self._home.files(self._name))
+        return sorted(left, key=lambda file: file.startswith("_"))
+
 
 def publish(
     rows: DataFrame,
@@ -16,18 +87,10 @@ def publish(
     file_format: FileFormat = PARQUET,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Make ``rows`` the only content of ``folder/name``, and return them as read from there.
-
-    The files are written elsewhere and renamed into place, so a reader never sees part of an
-    export or a mix of two. An earlier export is kept under ``folder/_superseded``.
-    """
-    home, run = Folder(rows.sparkSession, folder), uuid.uuid4().hex[:12]
-    file_format.write(rows, f"{home.path}/_drafts/{run}", partition_by)
-    if home.has(name):
-        home.rename(name, f"_superseded/{name}-{run}")
-    home.rename(f"_drafts/{run}", name)
-    published = file_format.read(rows.sparkSession, f"{home.path}/{name}", rows.schema)
-    return published.select(*rows.columns)
+    """Make ``rows`` the only content of the ``Export`` at ``folder/name``, and read them there."""
+    export = Export(rows.sparkSession, folder, name)
+    export.replace(rows, file_format, partition_by)
+    return export.read(file_format)
 
 
 def save_report(spark: SparkSession, folder: str, name: str, **facts) -> None:
