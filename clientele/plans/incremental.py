@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import AS_OF, PURCHASES, PurchaseRules
@@ -21,6 +21,7 @@ from clientele.sources.folders import pin_settings
 from clientele.sources.inputs import read_order_book, read_segment_rules
 from clientele.sources.tables import DailyTable
 from clientele.stores.metrics import RunningMetrics
+from clientele.stores.order_archive import METRIC_COLUMNS, OrderArchive
 from clientele.stores.quarantine import OrderQuarantine
 
 FIRST_NIGHT = date(2021, 12, 16)
@@ -44,22 +45,19 @@ def incremental_segmentation_run(
     output: str | None = None,
     rules: PurchaseRules = PURCHASES,
 ) -> DataFrame:
-    """Segment all members for each day of a range in turn, reading every order row only once.
+    """Segment all members for each day of a range in turn, from that night's new orders alone.
 
-    The run for a day receives the rows loaded up to the day after that no earlier run in the same
-    folder has received. Finished days are skipped. Returns the stored snapshots of the range.
+    Order files that no earlier run in the same folder has seen are read once, and filed by load
+    day. The run for a day then reads the days loaded since the run before, up to the day after its
+    own. Finished days are skipped. Returns the stored snapshots of the range.
     """
     book, segments = read_order_book(spark, data_dir), read_segment_rules(spark, data_dir)
     folder, days = output_folder(spark, output), days_from(first_day, last_day)
-    running, kind = RunningMetrics(spark, folder), book.orders.schema["loaded_at"].dataType
-
-    def received_by(day: date) -> Column:
-        return F.col("loaded_at") < F.lit(day + timedelta(days=2)).cast(kind)
-
+    running, archive = RunningMetrics(spark, folder), OrderArchive(spark, folder, first_day)
+    archive.catch_up(data_dir, METRIC_COLUMNS)
     for day in days:
-        orders = book.orders.where(received_by(day))
-        if running.merged_deliveries:
-            orders = orders.where(~received_by(running.as_of))
+        first_unseen = running.as_of + timedelta(days=2) if running.merged_deliveries else date.min
+        orders = archive.read(first_unseen, day + timedelta(days=1))
         segment_next_day(book._replace(orders=orders), segments, day, folder, rules)
     return _snapshots(spark, folder).read(map(date.isoformat, days))
 

@@ -56,14 +56,14 @@ def rfm_segments(
     """Give every member an RFM score and a marketing segment as of one day.
 
     Purchasers are scored against the exact quintiles of all purchasers. Order rows without a valid
-    date cannot count, and those loaded since the last run are added to ``quarantined_orders``.
+    date cannot count, and those in files that no run has seen go to ``quarantined_orders``.
     """
     book, segments = read_order_book(spark, data_dir), read_segment_rules(spark, data_dir)
     folder = output_folder(spark, output)
     segmented, _ = in_parallel(
         spark,
         lambda: segment_members(book, as_of, segments, rules, unmapped_label=unmapped_label),
-        lambda: OrderQuarantine(spark, folder).catch_up(book.orders),
+        lambda: OrderQuarantine(spark, folder).catch_up(data_dir),
     )
     return project_snapshot(segmented, as_of)
 

@@ -1,7 +1,7 @@
 """Keeping the stored state, the change log and the running metrics current and consistent."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from clientele.sources.inputs import read_order_book, scan_table
 from clientele.sources.tables import DailyTable, store
 from clientele.stores.history import SegmentHistory
 from clientele.stores.metrics import RunningMetrics
+from clientele.stores.order_archive import METRIC_COLUMNS, OrderArchive
 
 DELIVERY_STARTS = (date(2021, 12, 1), date(2021, 12, 16))
 
@@ -97,21 +98,18 @@ def member_metrics_upsert(
     """Keep a table of purchaser metrics current by merging each delivery of orders into it.
 
     Deliveries are numbered from 1, and a new one begins on each day in ``delivery_starts``, by
-    ``loaded_at``. One that has been merged before is skipped, and a rerun may name a later
-    ``as_of``. For orders that keep coming, use ``order_metrics_stream``, or hand each delivery to
-    ``RunningMetrics.merge``.
+    ``loaded_at``. One scan files the orders by load day, and each delivery reads only its days. One
+    that has been merged before is skipped, and a rerun may name a later ``as_of``. For orders that
+    keep coming, use ``order_metrics_stream``, or hand each delivery to ``RunningMetrics.merge``.
     """
-    book = read_order_book(spark, data_dir)
-    orders = qualifying_orders(book.orders, None, rules)
-    folder = output_folder(spark, output)
+    book, folder = read_order_book(spark, data_dir), output_folder(spark, output)
     pin_settings(spark, f"{folder}/metrics", starts=delivery_starts, rules=rules)
-    running = RunningMetrics(spark, folder)
-    loaded_at, kind = F.col("loaded_at"), orders.schema["loaded_at"].dataType
-    starts = [F.lit(day).cast(kind) for day in sorted(delivery_starts)]
-    begun = [F.lit(True), *(loaded_at >= start for start in starts)]
-    not_ended = [*(loaded_at < start for start in starts), F.lit(True)]
-    for delivery_no, (after, before) in enumerate(zip(begun, not_ended), start=1):
-        running.merge(delivery_no, orders.where(after & before), as_of)
+    running, starts = RunningMetrics(spark, folder), sorted(delivery_starts)
+    archive = OrderArchive(spark, folder, daily_from=min(starts, default=date.max))
+    archive.catch_up(data_dir, METRIC_COLUMNS)
+    ends = [*(start - timedelta(days=1) for start in starts), date.max]
+    for delivery_no, load_days in enumerate(zip([date.min, *starts], ends), start=1):
+        running.merge(delivery_no, qualifying_orders(archive.read(*load_days), None, rules), as_of)
     running.advance(as_of)
     return running.metrics.read().join(book.eligible(as_of, rules), "member_id", "semi")
 

@@ -42,7 +42,7 @@ class Table:
         file_format: FileFormat = PARQUET,
         sorted_by: Sequence[str] = (),
     ):
-        self.spark = spark
+        self.spark, self.path = spark, path.rstrip("/")
         self._versions = Versions(spark, path)
         self._folder = self._versions.folder
         self._schema = schema
@@ -179,6 +179,14 @@ class DailyTable:
         """Replace every day found in ``rows``, and empty the other days in ``covers``."""
         self.table.put(rows, self._part(), covers)
 
+    def amend(self, removed: DataFrame, added: DataFrame, **notes) -> None:
+        """Remove and add rows, rewriting only their days. The table must not have been adopted."""
+        columns = self.table.read([]).columns
+        removed, added = removed.select(*columns), added.select(*columns)
+        parts = [part for (part,) in removed.union(added).select(self._part()).distinct().collect()]
+        rows = self.table.read(parts).exceptAll(removed).union(added)
+        self.table.put(rows.hint("rebalance", "created_on"), self._part(), covers=parts, **notes)
+
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the given days."""
         own = self.days
@@ -221,14 +229,18 @@ class GrowingTable:
         """All rows, or all but those that a stopped attempt at the current turn left."""
         return self.table.read(part for part in self.table.parts if part != f"0:{without_turn}")
 
-    def append(self, rows: DataFrame, turn: int) -> None:
+    def append(self, rows: DataFrame, turn: int, **notes) -> None:
         if turn < self.last_turn:
             raise ValueError(f"turn {turn} comes after turn {self.last_turn}")
         tier = 0
         while turn > self.last_turn and len(full := self._tier(tier)) >= self._fan_in:
             tier += 1
             self.table.put(self.table.read(full), f"{tier}:{self.last_turn}", instead_of=full)
-        self.table.put(rows, f"0:{turn}", last_turn=turn)
+        self.table.put(rows, f"0:{turn}", last_turn=turn, **notes)
+
+    def replace(self, rows: DataFrame, turn: int, **notes) -> None:
+        """Make ``rows`` the whole table, in place of all earlier turns."""
+        self.table.replace(rows, f"0:{turn}", last_turn=turn, **notes)
 
     def _tier(self, tier: int) -> list[str]:
         return [part for part in self.table.parts if part.startswith(f"{tier}:")]

@@ -1,9 +1,9 @@
 """Order rows that cannot count because they have no valid date."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from clientele.operators.qualification import ROW_IDENTITY, undated_orders
+from clientele.sources.arrivals import scan_arrivals
 from clientele.sources.tables import GrowingTable
 
 
@@ -13,18 +13,12 @@ class OrderQuarantine:
     def __init__(self, spark: SparkSession, folder: str):
         self.rows = GrowingTable(spark, f"{folder}/quarantined_orders")
 
-    def catch_up(self, orders: DataFrame) -> None:
-        """Add the undated rows that the whole order table has gained since the last call."""
-        self.rows.append(self.newly_undated(orders), self.rows.last_turn + 1)
-
-    def newly_undated(self, orders: DataFrame) -> DataFrame:
-        """Reads four columns, from the ``loaded_at`` of the newest quarantined row on."""
-        undated = undated_orders(orders.select(*ROW_IDENTITY))
-        if self.rows.last_turn < 0:
-            return undated
-        stored = self.rows.read()
-        newest = stored.agg(F.max("loaded_at").cast("string")).first()[0]
-        if newest is None:
-            return undated
-        is_recent = F.col("loaded_at") >= F.lit(newest).cast(orders.schema["loaded_at"].dataType)
-        return undated.where(is_recent).exceptAll(stored.where(is_recent))
+    def catch_up(self, data_dir: str) -> None:
+        """Add the undated rows of the new order files. Four columns of those files are read."""
+        table = self.rows.table
+        known = table.notes.get("manifest")
+        orders, manifest, is_whole = scan_arrivals(table.spark, data_dir, "member_orders", known)
+        if is_whole or manifest != known:
+            undated = undated_orders(orders.select(*ROW_IDENTITY))
+            write = self.rows.replace if is_whole else self.rows.append
+            write(undated, self.rows.last_turn + 1, manifest=manifest)

@@ -86,6 +86,31 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """Run a query without a shuffle, and tell how many rows its scans have produced."""
+    df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """A block in which Parquet files keep their size, time and footer, but reading a row fails."""
+    sound = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+
+    def write(spoil: bool) -> None:
+        for file, (content, time) in sound.items():
+            footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+            file.write_bytes(b"PAR1".ljust(footer, b"\xff") + content[footer:] if spoil else content)
+            os.utime(file, ns=(time, time))
+
+    write(spoil=True)
+    try:
+        yield
+    finally:
+        write(spoil=False)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings for the length of a ``with`` block."""

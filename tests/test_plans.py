@@ -6,8 +6,6 @@ import pytest
 
 from clientele.plans import log_reports, order_quality, segmentation, upkeep
 from clientele.runtime import shared_folder
-from clientele.sources.inputs import scan_table
-from clientele.stores.quarantine import OrderQuarantine
 from tests.support import physical_plan, session_settings
 
 AS_IF_LARGE = {
@@ -40,17 +38,6 @@ def test_orders_are_first_shuffled_by_member_and_order(plan_of):
     assert "member_id" in first_shuffle and "order_id" in first_shuffle
 
 
-def test_the_second_quarantine_scan_is_narrow_and_bounded(spark, awkward_dir, output, plan_of):
-    orders, quarantine = scan_table(
-        spark, awkward_dir, "member_orders"
-    ), OrderQuarantine(spark, output)
-    quarantine.catch_up(orders)
-    plan = plan_of(lambda *_: quarantine.newly_undated(orders))
-    (scan,) = (line for line in plan.splitlines() if "member_orders.parquet" in line)
-    assert "GreaterThanOrEqual(loaded_at,2021-12-23" in scan.partition("PushedFilters")[2]
-    assert "consumer_id" not in scan and "amount" not in scan
-
-
 def test_the_audit_aggregates_orders_before_the_join_and_stores_no_copy(plan_of):
     plan = plan_of(order_quality.order_qualification_audit)
     below_the_join = plan.partition("member_orders.parquet")[0].rpartition("Join")[2]
