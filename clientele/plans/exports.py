@@ -1,5 +1,6 @@
 """Snapshots and metrics on their way to and from files."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from clientele.operators.ranking import paginate
 from clientele.plans.segmentation import member_rfm_metrics, rfm_segments
 from clientele.runtime import in_parallel, materialize, output_folder, spread
 from clientele.schemas import SNAPSHOT, STRING, struct
+from clientele.sources.folders import Folder
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import scan_files, scan_table
 from clientele.sources.publishing import publish, save_report
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
 from clientele.sources.tables import GrowingTable
 from clientele.stores.history import SegmentHistory
+from clientele.stores.large_files import LargeFileLoads
 
 PAGE_SIZE = 5_000_000
 FILE_NAMES = struct(file_name=STRING)
@@ -128,4 +131,30 @@ def load_snapshot_files(files: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-JOBS = (snapshot_publish, snapshot_jsonl_export, member_metrics_paged_export, snapshot_csv_load)
+def snapshot_large_file_load(
+    spark: SparkSession,
+    data_dir: str,
+    files: Sequence[str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load snapshot exports that are single CSV files of any size, keeping each record's place.
+
+    The files are those given, or else all ``.csv`` files in ``data_dir``. Many tasks check a file
+    before any of its records is stored, and a malformed one is rejected whole.
+    """
+    if files is None:
+        names = Folder(spark, data_dir).names(".")
+        files = [f"{data_dir}/{name}" for name in names if name.endswith(".csv")]
+    loads = LargeFileLoads(spark, output_folder(spark, output))
+    for path in files:
+        loads.load(path)
+    return loads.outcome()
+
+
+JOBS = (
+    snapshot_publish,
+    snapshot_jsonl_export,
+    member_metrics_paged_export,
+    snapshot_csv_load,
+    snapshot_large_file_load,
+)

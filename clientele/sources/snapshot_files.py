@@ -13,9 +13,9 @@ from clientele.schemas import SNAPSHOT
 LARGE_FILE_BYTES = 4_000_000
 _RECORDS_PER_PIECE = 10_000
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-_FIELD = f"(?>{_QUOTED}|{_PLAIN})"
+_FIELD = f"(?>{QUOTED}|{_PLAIN})"
 _ANY_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _FULL_RECORD = ",".join([_FIELD] * len(SNAPSHOT))
 _BREAKS = r"(?:\r?\n)*+"
@@ -62,11 +62,11 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     record = F.explode(F.regexp_extract_all("piece", F.lit(_NEXT_RECORD), 1)).alias("record")
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_NEXT_FIELD), 1)
     split = pieces.select("file_name", record).select("file_name", fields.alias("fields"))
-    values = [_unquote(F.col("fields")[i]).alias(name) for i, name in enumerate(SNAPSHOT.names)]
+    values = [unquote(F.col("fields")[i]).alias(name) for i, name in enumerate(SNAPSHOT.names)]
     return split.select("file_name", *values)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     """The text of a field; null if it is empty, quoted or not."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
