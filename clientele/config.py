@@ -1,6 +1,6 @@
 """The business rules, and the days that jobs report on unless they are given others."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 AS_OF = date(2021, 12, 22)
@@ -78,6 +78,24 @@ class Retries:
             raise ValueError("attempts must be at least 1, and the pause not negative")
 
 
+@dataclass(frozen=True)
+class Throttle:
+    """How hard a run may press the receiver.
+
+    ``offers_per_second`` holds for all connections together. After ``stop_after_refusals`` refusals
+    in a row a connection takes the receiver to be down: it offers nothing more, and the batches of
+    that run of refusals stay pending instead of being set aside.
+    """
+
+    offers_per_second: float | None = None
+    stop_after_refusals: int | None = None
+
+    def __post_init__(self):
+        if any(limit is not None and limit <= 0 for limit in astuple(self)):
+            raise ValueError("a rate and a number of refusals must be positive")
+
+
+UNTHROTTLED = Throttle()
 SINGLE_OFFER, THREE_OFFERS = Retries(attempts=1), Retries()
 PROFILE_UPDATES = MessageFormat()
 # Headers of every request to the marketing platform.

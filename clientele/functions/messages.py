@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from clientele.config import PROFILE_UPDATES, MessageFormat
 
+# A message ends at its first closing braces outside a text, since its inner objects come last.
+_ONE_MESSAGE = r'\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}++'
+_MESSAGE_FIELDS = "identifier string, value struct<attributes: map<string, string>>"
+
 
 def profile_message(
     member_id: Column, category: Column, style: MessageFormat = PROFILE_UPDATES
@@ -25,3 +29,15 @@ def json_array(message: str, order: str) -> Column:
     """Aggregate the JSON texts of one batch into a JSON array, sorted by ``order``."""
     in_order = F.sort_array(F.collect_list(F.struct(order, message)))[message]
     return F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]"))
+
+
+def split_messages(payload: str) -> Column:
+    """The messages of a ``json_array``, each exactly as it was written."""
+    return F.regexp_extract_all(payload, F.lit(_ONE_MESSAGE), 0)
+
+
+def parse_message(message: str) -> dict[str, Column]:
+    """The ``member_id`` and ``new_rfm`` of a ``profile_message`` in any format."""
+    parsed = F.from_json(message, _MESSAGE_FIELDS)
+    segment = F.get(F.map_values(parsed["value"]["attributes"]), 0)
+    return {"member_id": parsed["identifier"], "new_rfm": segment}

@@ -1,16 +1,25 @@
 """Segment changes as batches of profile updates, and their delivery from the executors."""
 
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clientele.config import PROFILE_UPDATES, REQUEST_HEADERS, SINGLE_OFFER, MessageFormat, Retries
-from clientele.functions.messages import json_array, profile_message
+from clientele.config import (
+    PROFILE_UPDATES,
+    REQUEST_HEADERS,
+    SINGLE_OFFER,
+    UNTHROTTLED,
+    MessageFormat,
+    Retries,
+    Throttle,
+)
+from clientele.functions.messages import json_array, parse_message, profile_message, split_messages
 from clientele.operators.history import latest_per_member
 from clientele.operators.ranking import number_rows
 from clientele.operators.timeline import segments_on
@@ -19,6 +28,7 @@ from clientele.schemas import BOOLEAN, INT, STRING, struct
 # Takes a batch's id, its JSON body and the request headers; tells whether it was accepted.
 Sender = Callable[[str, str, Mapping[str, str]], bool]
 OUTCOMES = struct(attempt=INT, accepted=BOOLEAN, outcome=STRING, error=STRING)
+_RECEIPTS_AT_ONCE = 10_000
 
 
 def daily_delta(log: DataFrame, day: date) -> DataFrame:
@@ -46,11 +56,22 @@ def number_batches(changes: DataFrame, order: Sequence[str], size: int) -> DataF
 
 
 def batch_payloads(messages: DataFrame, batch: str = "batch_no") -> DataFrame:
-    """One JSON array per batch of numbered messages."""
-    return messages.groupBy(batch).agg(
+    """One JSON array per batch of numbered messages; and their ``dates``, if they have any."""
+    columns = [
         F.count("*").cast("int").alias("n_messages"),
         json_array("message", order="row_no").alias("payload"),
-    )
+    ]
+    if "created_on" in messages.columns:
+        dated = F.sort_array(F.collect_list(F.struct("row_no", "created_on")))
+        columns.append(dated["created_on"].alias("dates"))
+    return messages.groupBy(batch).agg(*columns)
+
+
+def unpack_batches(batches: DataFrame) -> DataFrame:
+    """Stored batches as ``batch_id, batch_no, message, created_on, member_id, new_rfm``."""
+    both = F.arrays_zip(split_messages("payload"), "dates")
+    messages = batches.select("batch_id", "batch_no", F.inline(both).alias("message", "created_on"))
+    return messages.withColumns(parse_message("message"))
 
 
 def sync_outbox(log: DataFrame, day: date, style: MessageFormat = PROFILE_UPDATES) -> DataFrame:
@@ -66,40 +87,82 @@ def deliver_batches(
     retries: Retries = SINGLE_OFFER,
     set_aside: bool = False,
     lane: Column | str = "batch_id",
+    throttle: Throttle = UNTHROTTLED,
 ) -> DataFrame:
     """Offer each ``payload`` to ``sender``, from ``connections`` tasks, and return the receipts.
 
     There is a receipt per offer: the batch's row without the payload, plus ``OUTCOMES``. The
     ``outcome`` is ``accepted`` or ``refused``, or, with ``set_aside``, that word for the last
     refusal. A sender that raises has refused that offer only. Batches of one ``lane`` are finished
-    one after another, by ``batch_no``.
+    one after another, by ``batch_no``. Those that ``throttle`` holds back get no receipt.
 
     Every evaluation of the result sends, so write it once and read the stored copy. A retried task
     sends again under the same ``batch_id``.
     """
     schema = struct(batches.drop("payload").schema, OUTCOMES)
-    layout, last_refusal = to_arrow_schema(schema), "set_aside" if set_aside else "refused"
-
-    def offer(batch: dict) -> dict:
-        try:
-            accepted = sender(batch["batch_id"], batch["payload"], dict(REQUEST_HEADERS))
-        except Exception as error:
-            return {"accepted": False, "error": f"{type(error).__name__}: {error}"}
-        return {"accepted": bool(accepted)}
-
-    def finish(batch: dict) -> Iterator[dict]:
-        for attempt in range(1, retries.attempts + 1):
-            receipt = batch | offer(batch) | {"attempt": attempt}
-            if receipt["accepted"] or attempt == retries.attempts:
-                yield receipt | {"outcome": "accepted" if receipt["accepted"] else last_refusal}
-                return
-            yield receipt | {"outcome": "refused"}
-            time.sleep(retries.pause_seconds * 2 ** (attempt - 1))
+    layout, rate = to_arrow_schema(schema), throttle.offers_per_second
+    interval = connections / rate if rate else 0.0
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            receipts = [receipt for batch in chunk.to_pylist() for receipt in finish(batch)]
-            yield pa.RecordBatch.from_pylist(receipts, layout)
+        connection = _Connection(sender, retries, interval, throttle.stop_after_refusals)
+        waiting = (batch for chunk in chunks for batch in chunk.to_pylist())
+        receipts = connection.deliver(waiting, "set_aside" if set_aside else "refused")
+        while some := list(islice(receipts, _RECEIPTS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, layout)
 
     lanes = batches.repartition(connections, lane).sortWithinPartitions("batch_no")
     return lanes.mapInArrow(send, schema)
+
+
+class _Connection:
+    """One task's offers, at least ``interval`` seconds apart and each after such a wait."""
+
+    def __init__(
+        self, sender: Sender, retries: Retries, interval: float, most_refusals: int | None
+    ):
+        self._sender, self._retries, self._interval = sender, retries, interval
+        self._most_refusals, self._refusals = most_refusals, 0
+        self._last_offer = time.monotonic()
+
+    def deliver(self, batches: Iterable[dict], giving_up: str) -> Iterator[dict]:
+        """A refusal is final only once it proves not to be the start of an outage."""
+        undecided: list[dict] = []
+        for batch in batches:
+            *earlier, last = self._offers(batch)
+            yield from earlier
+            if self._is_down():
+                yield from (*undecided, last)
+                return
+            undecided.append(last)
+            if last["accepted"] or self._most_refusals is None:
+                yield from _settled(undecided, giving_up)
+                undecided = []
+        yield from _settled(undecided, giving_up)
+
+    def _offers(self, batch: dict) -> Iterator[dict]:
+        for attempt in range(1, self._retries.attempts + 1):
+            if attempt > 1:
+                time.sleep(self._retries.pause_seconds * 2 ** (attempt - 2))
+            accepted, error = self._offer(batch)
+            self._refusals = 0 if accepted else self._refusals + 1
+            outcome = "accepted" if accepted else "refused"
+            yield dict(batch, attempt=attempt, accepted=accepted, outcome=outcome, error=error)
+            if accepted or self._is_down():
+                return
+
+    def _offer(self, batch: dict) -> tuple[bool, str | None]:
+        if self._interval:
+            time.sleep(max(self._last_offer + self._interval - time.monotonic(), 0))
+            self._last_offer = time.monotonic()
+        try:
+            answer = self._sender(batch["batch_id"], batch["payload"], dict(REQUEST_HEADERS))
+        except Exception as error:
+            return False, f"{type(error).__name__}: {error}"
+        return bool(answer), None
+
+    def _is_down(self) -> bool:
+        return self._refusals == self._most_refusals
+
+
+def _settled(receipts: list[dict], giving_up: str) -> Iterator[dict]:
+    return (r if r["accepted"] else r | {"outcome": giving_up} for r in receipts)

@@ -5,7 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.config import LAST_LOGGED_DAY, PROFILE_UPDATES, THREE_OFFERS, MessageFormat, Retries
+from clientele.config import (
+    LAST_LOGGED_DAY,
+    PROFILE_UPDATES,
+    SINGLE_OFFER,
+    THREE_OFFERS,
+    UNTHROTTLED,
+    MessageFormat,
+    Retries,
+    Throttle,
+)
 from clientele.operators.outbox import (
     Sender,
     batch_payloads,
@@ -19,11 +28,14 @@ from clientele.sources.inputs import scan_table
 from clientele.sources.senders import DryRunSender, FlakySender, require_no_output
 from clientele.sources.tables import store
 from clientele.stores.outbox import MarketingOutbox
+from clientele.stores.redrive import Redrive
 
 # A rehearsal of a partial outage: every seventh batch is refused, then the platform recovers.
 OUTAGE_DRILL = (DryRunSender(refuse_every=7), DryRunSender())
 LAST_SYNCED_DAY = date(2021, 12, 4)
 VENDOR_UPDATES = MessageFormat(vendor_code="abc")
+# A redrive follows an outage, which may not be over.
+WARY = Throttle(stop_after_refusals=20)
 
 
 def segment_daily_delta(
@@ -43,7 +55,7 @@ def marketing_sync_outbox(
     """Turn one day's logged changes into stored JSON request bodies of ten updates each."""
     outbox = MarketingOutbox(spark, output_folder(spark, output))
     outbox.fill(scan_table(spark, data_dir, "segment_log"), day, style)
-    return outbox.batches(day).drop("batch_id")
+    return outbox.batches(day).drop("batch_id", "dates")
 
 
 def marketing_sync_delivery(
@@ -54,6 +66,7 @@ def marketing_sync_delivery(
     connections: int | None = None,
     output: str | None = None,
     style: MessageFormat = PROFILE_UPDATES,
+    throttle: Throttle = UNTHROTTLED,
 ) -> DataFrame:
     """Deliver a day's batches, in one run per sender, and return the receipts.
 
@@ -66,7 +79,7 @@ def marketing_sync_delivery(
     outbox = MarketingOutbox(spark, output_folder(spark, output))
     outbox.fill(scan_table(spark, data_dir, "segment_log"), day, style)
     for sender in senders:
-        outbox.deliver(day, sender, connections)
+        outbox.deliver(day, sender, connections, throttle=throttle)
     return outbox.receipts(day).select("run_no", "batch_no", "n_messages", "accepted")
 
 
@@ -92,6 +105,7 @@ def marketing_sync_catch_up_delivery(
     retries: Retries = THREE_OFFERS,
     output: str | None = None,
     style: MessageFormat = VENDOR_UPDATES,
+    throttle: Throttle = UNTHROTTLED,
 ) -> DataFrame:
     """After an outage, batch and deliver the catch-up messages, and return a receipt per offer.
 
@@ -104,17 +118,39 @@ def marketing_sync_catch_up_delivery(
     changes = net_changes(scan_table(spark, data_dir, "segment_log"), synced_until, day)
     messages = with_messages(number_batches(changes, ["member_id"], style.batch_size), style)
     outbox, mailing = MarketingOutbox(spark, output_folder(spark, output)), f"{synced_until}..{day}"
-    outbox.put(mailing, batch_payloads(messages))
-    outbox.deliver(mailing, sender, retries=retries, set_aside=True)
+    outbox.put(mailing, batch_payloads(messages), as_of=day)
+    outbox.deliver(mailing, sender, retries=retries, set_aside=True, throttle=throttle)
     offers = outbox.receipts(mailing).select("batch_id", "attempt", "outcome")
     receipts = outbox.batches(mailing).join(offers, "batch_id")
     return receipts.select("batch_no", "attempt", "n_messages", "payload", "outcome")
 
 
+def marketing_sync_redrive(
+    spark: SparkSession,
+    data_dir: str,
+    senders: Sequence[Sender],
+    connections: int | None = None,
+    retries: Retries = SINGLE_OFFER,
+    throttle: Throttle = WARY,
+    batch_size: int = PROFILE_UPDATES.batch_size,
+) -> DataFrame:
+    """Resend the updates that were set aside, unless a member has a newer one by now.
+
+    ``data_dir`` is the folder of any delivery's ``outbox`` and ``receipts``. There is one run per
+    sender, and each offers only the new batches that have not been accepted. Returns a row per
+    message that was set aside, with what became of it.
+    """
+    redrive = Redrive(spark, data_dir, batch_size)
+    for sender in senders:
+        redrive.run(sender, connections, retries, throttle)
+    return redrive.report()
+
+
 JOBS = (
     segment_daily_delta,
     marketing_sync_outbox,
     marketing_sync_delivery,
     marketing_sync_catch_up,
     marketing_sync_catch_up_delivery,
+    marketing_sync_redrive,
 )

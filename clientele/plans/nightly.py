@@ -12,9 +12,11 @@ from clientele.config import (
     PROFILE_UPDATES,
     PURCHASES,
     THREE_OFFERS,
+    UNTHROTTLED,
     MessageFormat,
     PurchaseRules,
     Retries,
+    Throttle,
 )
 from clientele.functions.dates import days_from, snapshot_date
 from clientele.operators.outbox import Sender
@@ -51,6 +53,7 @@ def daily_segmentation_run(
     style: MessageFormat = PROFILE_UPDATES,
     retries: Retries = THREE_OFFERS,
     set_aside: bool = False,
+    throttle: Throttle = UNTHROTTLED,
 ) -> DataFrame:
     """Segment all members as of yesterday, update state and log, and tell marketing the changes.
 
@@ -80,7 +83,7 @@ def daily_segmentation_run(
             _segment_into(history, spark, data_dir, open_day, folder, rules)
     for open_day in open_days:
         outbox.fill(history.log.read([open_day.isoformat()]), open_day, style)
-        if refused := outbox.deliver(open_day, sender, retries=retries, set_aside=set_aside):
+        if refused := outbox.deliver(open_day, sender, None, retries, set_aside, throttle=throttle):
             logger.warning("%d batches of %s were refused and wait for a rerun", refused, open_day)
             break
         journal.complete(open_day)

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientele.config import PROFILE_UPDATES, THREE_OFFERS, Retries
+from clientele.config import PROFILE_UPDATES, THREE_OFFERS, UNTHROTTLED, Retries, Throttle
 from clientele.operators.outbox import Sender, batch_payloads
 from clientele.runtime import materialize
 from clientele.schemas import LONG, STRING, struct
@@ -26,7 +27,8 @@ class OrderedDelivery:
 
     A mailing's members are dealt into lanes. A lane's messages are cut into batches in date order,
     and one task sends them one after another, so only a lane's last batch can be short. A message
-    older than one already accepted for its member is not sent, but kept in ``overtaken``.
+    older than one already accepted for its member is not sent, but kept in ``overtaken``. While
+    ``throttle`` leaves batches of a mailing pending, later arrivals wait.
     """
 
     def __init__(
@@ -36,18 +38,21 @@ class OrderedDelivery:
         sender: Sender,
         retries: Retries = THREE_OFFERS,
         batch_size: int = PROFILE_UPDATES.batch_size,
+        throttle: Throttle = UNTHROTTLED,
     ):
         self.outbox = MarketingOutbox(spark, folder)
         self.overtaken = Table(spark, f"{folder}/overtaken", _CHANGES)
         self._planned = Table(spark, f"{folder}/planned", _PLANNED)
         self._accepted = KeyedTable(spark, f"{folder}/last_accepted", _LAST_ACCEPTED, "member_id")
-        self._sender, self._retries, self._batch_size = sender, retries, batch_size
+        self._deliver = partial(
+            self.outbox.deliver, sender=sender, retries=retries, set_aside=True, throttle=throttle
+        )
+        self._batch_size = batch_size
 
     def catch_up(self, last_arrival: int, arrived_since: Callable[[int], DataFrame]) -> None:
         """Finish a mailing that was stopped, then send all arrivals that no mailing holds yet."""
-        self._finish()
         first_new = self._planned.notes.get("mailing", -1) + 1
-        if last_arrival >= first_new:
+        if self._finish() and last_arrival >= first_new:
             self._plan(last_arrival, arrived_since(first_new))
             self._finish()
 
@@ -81,14 +86,17 @@ class OrderedDelivery:
         planned = placed.withColumns(numbers).to(_PLANNED)
         self._planned.put(planned, str(mailing), mailing=mailing, lanes=lanes)
 
-    def _finish(self) -> None:
+    def _finish(self) -> bool:
+        """Deliver the last mailing, and tell whether nothing of it is left pending."""
         notes = self._planned.notes
         if notes.get("mailing") == self._accepted.table.notes.get("mailing"):
-            return
+            return True
         name, lane = str(notes["mailing"]), F.col("batch_no") % notes["lanes"]
         planned = self._planned.read([name])
         self.outbox.put(name, batch_payloads(planned))
-        self.outbox.deliver(name, self._sender, retries=self._retries, set_aside=True, lane=lane)
+        if self._deliver(name, lane=lane):
+            return False
         accepted = planned.join(self.outbox.receipts(name).where("accepted"), "batch_no", "semi")
         newest = accepted.groupBy("member_id").agg(F.max("created_on").alias("accepted_on"))
         self._accepted.upsert(materialize(newest), mailing=notes["mailing"])
+        return True

@@ -4,8 +4,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from clientele.config import PROFILE_UPDATES, SINGLE_OFFER, MessageFormat, Retries
+from pyspark.sql.types import ArrayType
+
+from clientele.config import (
+    PROFILE_UPDATES,
+    SINGLE_OFFER,
+    UNTHROTTLED,
+    MessageFormat,
+    Retries,
+    Throttle,
+)
 from clientele.operators.outbox import OUTCOMES, Sender, deliver_batches, sync_outbox
 from clientele.schemas import INT, LONG, STRING, struct
 from clientele.sources.tables import Table
@@ -13,7 +21,7 @@ from clientele.sources.tables import Table
 BATCHES_PER_WAVE = 500_000
 
 _BATCH = struct(batch_id=STRING, batch_no=LONG, n_messages=INT)
-BATCHES = struct(_BATCH, payload=STRING)
+BATCHES = struct(_BATCH, payload=STRING, dates=ArrayType(STRING))
 RECEIPTS = struct(_BATCH, OUTCOMES, run_no=INT)
 
 # The name of some batches that are sent together, such as the day whose changes they hold.
@@ -31,12 +39,16 @@ class MarketingOutbox:
         """Replace a day's batches by those of its log rows."""
         self.put(day, sync_outbox(log, day, style))
 
-    def put(self, mailing: Mailing, batches: DataFrame) -> None:
+    def put(self, mailing: Mailing, batches: DataFrame, as_of: date | None = None) -> None:
         """Replace a mailing's batches by ``batch_no, n_messages, payload``.
 
         A ``batch_id`` reads ``mailing/number/digest``. The same body keeps its id and its receipts,
-        while a body that has changed counts as unsent.
+        while a body that has changed counts as unsent. Messages without ``dates`` of their own are
+        dated ``as_of``, or else by the mailing's name.
         """
+        if "dates" not in batches.columns:
+            dates = F.array_repeat(F.lit(str(as_of or mailing)), "n_messages")
+            batches = batches.withColumn("dates", dates)
         digest = F.substring(F.md5("payload"), 1, 16)
         batch_id = F.concat_ws("/", F.lit(str(mailing)), "batch_no", digest)
         self._batches.put(batches.withColumn("batch_id", batch_id), str(mailing))
@@ -66,12 +78,14 @@ class MarketingOutbox:
         set_aside: bool = False,
         lane: Column | str = "batch_id",
         batches_per_wave: int = BATCHES_PER_WAVE,
+        throttle: Throttle = UNTHROTTLED,
     ) -> int:
         """Offer the outstanding batches, and return how many still are.
 
         By default every core opens a connection; ``connections`` spares a weaker receiver.
         Receipts are stored after each wave, so a stop makes the next run resend one wave at most.
-        ``deliver_batches`` explains ``retries``, ``set_aside`` and ``lane``.
+        ``deliver_batches`` explains ``retries``, ``set_aside`` and ``lane``. Once ``throttle`` has
+        stopped a connection, no further wave is begun.
         """
         connections = connections or self._batches.spark.sparkContext.defaultParallelism
         run_no = len({part.partition(" wave ")[0] for part in self._waves(mailing)}) + 1
@@ -82,9 +96,12 @@ class MarketingOutbox:
         waves = []
         for start in range(first, last + 1, batches_per_wave):
             wave = outstanding.where(batch_no.between(start, start + batches_per_wave - 1))
-            receipts = deliver_batches(wave, sender, connections, retries, set_aside, lane)
+            receipts = deliver_batches(wave, sender, connections, retries, set_aside, lane, throttle)
             waves.append(f"{mailing} run {run_no} wave {len(waves) + 1}")
             self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), waves[-1])
+            held_back = wave.join(self._receipts.read(waves[-1:]), "batch_id", "anti")
+            if throttle.stop_after_refusals and not held_back.isEmpty():
+                break
         return count - self._receipts.read(waves).where(F.col("outcome") != "refused").count()
 
     def _waves(self, mailing: Mailing) -> list[str]:

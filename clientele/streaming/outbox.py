@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.config import PROFILE_UPDATES, THREE_OFFERS, MessageFormat, Retries
+from clientele.config import (
+    PROFILE_UPDATES,
+    THREE_OFFERS,
+    UNTHROTTLED,
+    MessageFormat,
+    Retries,
+    Throttle,
+)
 from clientele.functions.dates import day_number
 from clientele.operators.joins import narrow_to
 from clientele.operators.outbox import Sender, batch_payloads, number_batches, with_messages
@@ -81,6 +88,7 @@ def marketing_sync_stream_delivery(
     output: str | None = None,
     pacing: Pacing = CATCH_UP,
     style: MessageFormat = PROFILE_UPDATES,
+    throttle: Throttle = UNTHROTTLED,
 ) -> DataFrame:
     """Feed the outbox from the change log and deliver it, each member's changes in date order.
 
@@ -93,7 +101,7 @@ def marketing_sync_stream_delivery(
         sender = PickySender()
     folder = f"{output_folder(spark, output)}/marketing_sync_stream"
     feed = OutboxFeed(spark, folder, style)
-    delivery = OrderedDelivery(spark, folder, sender, retries, style.batch_size)
+    delivery = OrderedDelivery(spark, folder, sender, retries, style.batch_size, throttle)
 
     def absorb(log: DataFrame, arrival_no: int) -> None:
         feed.absorb(log, arrival_no)
