@@ -145,10 +145,6 @@ class KeyedTable:
             stored = narrow_to(stored, keys, self._key).join(keys.distinct(), self._key, "semi")
         return self._newest(stored).select(*self._columns)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the last upsert."""
-        return self._rows.read(since_turn=self._rows.last_turn).drop("revision")
-
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert or replace ``rows``, which must hold each key once and are read twice."""
         self._rows.append(*self._revised(rows), **notes)

@@ -1,4 +1,4 @@
-"""Metrics and segments that follow the orders as they arrive.
+"""Metrics, segments and a ledger that follow the orders as they arrive.
 
 There is no watermark: a row counts however late it comes, and an order raises the frequency once
 however far apart its rows arrive. The members are those known when a stream starts. A stream can be
@@ -12,45 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.config import AS_OF, METRICS, PURCHASES, PurchaseRules
-from clientele.functions.dates import account_days, tenure_bucket
+from clientele.functions.dates import tenure_bucket
+from clientele.operators.ledger import LEDGER, order_ledger
 from clientele.operators.metrics import purchaser_metrics
-from clientele.operators.qualification import eligible_members, qualifying_orders, undated_orders
 from clientele.operators.quantiles import quantile_cuts
 from clientele.operators.scoring import CUTS_TABLE, assign_segments, cuts_table, stored_cut_points
 from clientele.runtime import in_parallel, materialize, output_folder
-from clientele.schemas import STRING, struct
+from clientele.schemas import INT, STRING, struct
 from clientele.sources.clustered import KeyedTable
 from clientele.sources.folders import pin_settings
-from clientele.sources.inputs import read_order_book, read_segment_rules, scan_table
-from clientele.sources.tables import GrowingTable, Table
-from clientele.stores.metrics import RunningMetrics
+from clientele.sources.inputs import read_order_book, read_segment_rules
+from clientele.sources.tables import Table
+from clientele.stores.order_archive import OrderArchive
+from clientele.streaming.order_totals import OrderTotals
 from clientele.streaming.pacing import CATCH_UP, Pacing
 
 LAST_FULL_RUN = date(2021, 11, 30)
-LIVE_SEGMENTS = struct(member_id=STRING, rfm_score=STRING, category=STRING)
-_TENURES = struct(member_id=STRING, tenure_label=STRING)
-
-
-class _OrderIntake:
-    """Merges arriving orders into the running metrics, and sets aside those without a date."""
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, folder: str, as_of: date, rules: PurchaseRules
-    ):
-        members, blocked = (scan_table(spark, data_dir, t) for t in ("members", "blocked_members"))
-        self.eligible = eligible_members(members, blocked, as_of, rules)
-        self.running = RunningMetrics(spark, folder)
-        self.running.advance(as_of)
-        self._quarantine = GrowingTable(spark, f"{folder}/quarantined_orders")
-        self._as_of, self._rules = as_of, rules
-
-    def absorb(self, orders: DataFrame, batch_no: int) -> None:
-        purchases = qualifying_orders(orders, None, self._rules)
-        in_parallel(
-            orders.sparkSession,
-            lambda: self.running.merge(batch_no, purchases, self._as_of),
-            lambda: self._quarantine.append(undated_orders(orders), batch_no),
-        )
+LIVE_SEGMENTS = struct(member_id=STRING, rfm_score=STRING, category=STRING, edition=INT)
 
 
 def order_metrics_stream(
@@ -64,10 +42,9 @@ def order_metrics_stream(
     """Maintain every purchaser's recency, frequency and revenue as order files arrive."""
     folder = f"{output_folder(spark, output)}/order_metrics_stream"
     pin_settings(spark, folder, rules=rules)
-    intake = _OrderIntake(spark, data_dir, folder, as_of, rules)
-    pacing.run_batches(pacing.watch_table(spark, data_dir, "member_orders"), intake.absorb, folder)
-    totals = intake.running.with_recency(intake.running.metrics.read())
-    return totals.join(intake.eligible, "member_id", "semi")
+    totals = OrderTotals(spark, data_dir, folder, rules)
+    totals.run(as_of, pacing)
+    return totals.read()
 
 
 def live_segments_stream(
@@ -82,8 +59,8 @@ def live_segments_stream(
     """Move members between segments as their orders arrive.
 
     The thresholds are those of ``cuts_as_of``. They are stored before the first start and never
-    move, so an arrival only rescores the members that it has orders of. A new ``as_of`` changes
-    everyone's recency, and rescores all once.
+    move, so an arrival only rescores the members that it has orders of. A start with a new
+    ``as_of``, or with changed member tables, rescores all once.
     """
     folder = f"{output_folder(spark, output)}/live_segments_stream"
     pin_settings(spark, folder, cuts_as_of=cuts_as_of, rules=rules)
@@ -93,27 +70,43 @@ def live_segments_stream(
         found = quantile_cuts(materialize(purchasers.select(*METRICS)), METRICS)
         cuts.replace(cuts_table(spark, found).coalesce(1))
     points, segments = stored_cut_points(cuts.read()), read_segment_rules(spark, data_dir)
-    intake = _OrderIntake(spark, data_dir, folder, as_of, rules)
     live = KeyedTable(spark, f"{folder}/segments", LIVE_SEGMENTS, "member_id")
-    tenures = KeyedTable(spark, f"{folder}/eligible_members", _TENURES, "member_id")
-    tenures.replace(intake.eligible.withColumn("tenure_label", tenure_bucket(account_days(as_of))))
-
-    def scored(stored: DataFrame, members: DataFrame) -> DataFrame:
-        purchasers = intake.running.with_recency(stored).join(members, "member_id")
-        purchasers = purchasers.withColumn("is_purchaser", F.lit(True))
-        return materialize(
-            assign_segments(purchasers, points, segments).select(*LIVE_SEGMENTS.names)
-        )
+    standing = {"is_purchaser": F.lit(True), "tenure_label": tenure_bucket(F.col("account_days"))}
+
+    def rescore(changed: DataFrame) -> None:
+        scored = assign_segments(changed.withColumns(standing), points, segments)
+        live.upsert(scored.select(*LIVE_SEGMENTS.names))
+
+    totals = OrderTotals(spark, data_dir, folder, rules, on_change=rescore)
+    totals.run(as_of, pacing)
+    return live.read().where(F.col("edition") == totals.edition).drop("edition")
+
 
-    def absorb(orders: DataFrame, batch_no: int) -> None:
-        intake.absorb(orders, batch_no)
-        changed = intake.running.metrics.last_written()
-        live.upsert(scored(changed, tenures.lookup(changed)), as_of=str(as_of))
+def order_ledger_run(
+    spark: SparkSession,
+    data_dir: str,
+    daily_from: date = AS_OF,
+    output: str | None = None,
+    pacing: Pacing = CATCH_UP,
+) -> DataFrame:
+    """Archive order rows by load day as they arrive, and keep the latest version of every order.
+
+    ``OrderArchive`` reads the archive and explains ``daily_from``. Returns the stored ``ledger``.
+    """
+    folder = f"{output_folder(spark, output)}/order_ledger_run"
+    archive = OrderArchive(spark, folder, daily_from)
+    ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER, "order_id", place=F.col("order_id"))
+
+    def absorb(batch_no: int, arrived: DataFrame, changed: DataFrame) -> None:
+        in_parallel(
+            arrived.sparkSession,
+            lambda: archive.append(arrived, batch_no),
+            lambda: ledger.upsert(changed),
+        )
 
-    if intake.running.merged_deliveries and live.table.notes.get("as_of") != str(as_of):
-        live.replace(scored(intake.running.metrics.read(), tenures.read()), as_of=str(as_of))
-    pacing.run_batches(pacing.watch_table(spark, data_dir, "member_orders"), absorb, folder)
-    return live.read()
+    orders = pacing.watch_table(spark, data_dir, "member_orders")
+    pacing.run_with_state({"arrived": orders, "changed": order_ledger(orders)}, absorb, folder)
+    return ledger.read()
 
 
-JOBS = (order_metrics_stream, live_segments_stream)
+JOBS = (order_metrics_stream, live_segments_stream, order_ledger_run)

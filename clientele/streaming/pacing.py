@@ -1,14 +1,16 @@
 """File sources, and how a stream over them is paced and run."""
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from clientele.schemas import INPUT_TABLES, require_columns
+from clientele.sources.folders import as_pattern
 from clientele.sources.inputs import catalog_name, named_files, table_path
+from clientele.sources.tables import Table
+from clientele.streaming.state import by_branch, joined_branches, preferred_state_store
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,7 +31,7 @@ class Pacing:
             stream = self._reader(spark).table(full_name)
             require_columns(stream, INPUT_TABLES[name], name)
             return stream.select(*INPUT_TABLES[name].names)
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", table_path(data_dir, name))
+        literal = as_pattern(table_path(data_dir, name))
         # A pattern, unlike a plain path, may stand for a single file as well as for a folder.
         pattern = f"{literal[:-1]}[{literal[-1]}]"
         return self._reader(spark).schema(INPUT_TABLES[name]).parquet(pattern)
@@ -41,15 +43,7 @@ class Pacing:
 
     def run(self, writer: DataStreamWriter, folder: str) -> None:
         """Run a stream whose progress is kept in ``folder``, next to what it writes."""
-        if self.poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        query = writer.option("checkpointLocation", f"{folder}/progress").start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        _await(self._start(writer, folder), StreamingQuery.awaitTermination)
 
     def run_batches(
         self, stream: DataFrame, absorb: Callable[[DataFrame, int], None], folder: str
@@ -57,6 +51,34 @@ class Pacing:
         """Hand each micro-batch and its number to ``absorb``, which must bear a repeat of one."""
         self.run(stream.writeStream.foreachBatch(absorb), folder)
 
+    def run_with_state(
+        self,
+        branches: Mapping[str, DataFrame],
+        absorb: Callable[..., None],
+        folder: str,
+        feeds_itself: bool = False,
+    ) -> None:
+        """Run streams as one, and hand ``absorb`` each batch's number and its rows by branch name.
+
+        A branch that aggregates brings the keys that the batch has updated. With ``feeds_itself``,
+        every batch sees the files that the one before has written to a ``watch_writes`` table.
+        """
+        stream = joined_branches(branches)
+        writer = stream.writeStream.outputMode("update").foreachBatch(by_branch(absorb, folder))
+        # Taking in what is available lists the files only once, so such a stream runs until idle.
+        until_idle = feeds_itself and self.poll_seconds is None
+        with preferred_state_store(stream.sparkSession):
+            query = (Pacing(poll_seconds=0) if until_idle else self)._start(writer, folder)
+        wait = StreamingQuery.processAllAvailable if until_idle else StreamingQuery.awaitTermination
+        _await(query, wait)
+
+    def _start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+        if self.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark ignores a file that is a week older than the newest it has seen.
         reader = spark.readStream.option("maxFileAge", "36500d")
@@ -66,3 +88,16 @@ class Pacing:
 
 
 CATCH_UP = Pacing()
+
+
+def watch_writes(table: Table) -> DataFrame:
+    """All rows ever written to a Parquet table, as a stream; also those of unfinished writes."""
+    reader = CATCH_UP._reader(table.spark).option("recursiveFileLookup", True)
+    return reader.schema(table.read([]).schema).parquet(f"{as_pattern(table.path)}/data-*")
+
+
+def _await(query: StreamingQuery, wait: Callable[[StreamingQuery], None]) -> None:
+    try:
+        wait(query)
+    finally:
+        query.stop()

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from clientele.functions.dates import day_number, parse_day
 from clientele.functions.values import first_failure
-from clientele.operators.history import PREVIOUS, latest_per_member, with_previous
-from clientele.runtime import in_parallel, materialize, output_folder, spread
+from clientele.operators.history import PREVIOUS, with_previous
+from clientele.runtime import RollingCheckpoint, in_parallel, output_folder
 from clientele.schemas import BOOLEAN, SNAPSHOT, STRING, struct
 from clientele.sources.clustered import KeyedTable
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
 from clientele.sources.tables import GrowingTable
-from clientele.streaming.pacing import CATCH_UP, Pacing
+from clientele.streaming.pacing import CATCH_UP, Pacing, watch_writes
+from clientele.streaming.state import recall
 
 REVISABLE_STATE = struct(SNAPSHOT, **dict.fromkeys(PREVIOUS.values(), STRING))
 FILED_STATE = struct(SNAPSHOT, file_name=STRING)
@@ -25,9 +26,14 @@ class ChangeTracker:
     state keeps each member's previous entry too, against which the newest is judged again. The
     log is only added to: a revised entry supersedes its row there, or retracts it. Rows of earlier
     days are set aside in ``late_rows``.
+
+    An arrival is judged against its members' state from *before* it, which an aggregation of the
+    arrivals would have overwritten. So the state store is filled from what each micro-batch writes
+    to the ``state`` table, and the next one recalls its own members from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self.state = KeyedTable(spark, f"{folder}/state", REVISABLE_STATE, "member_id")
         self.late_rows = GrowingTable(spark, f"{folder}/late_rows", SNAPSHOT)
         entry, by_day = ("member_id", "created_on"), day_number("created_on")
@@ -36,10 +42,15 @@ class ChangeTracker:
     def log(self) -> DataFrame:
         return self._verdicts.read().where("logged").drop("logged")
 
-    def absorb(self, rows: DataFrame, batch_no: int) -> None:
+    def follow(self, snapshots: DataFrame, pacing: Pacing) -> None:
+        stored = recall(snapshots, watch_writes(self.state.table), "member_id")
+        branches = {"rows": snapshots, "stored": stored}
+        pacing.run_with_state(branches, self._absorb, self._folder, feeds_itself=True)
+
+    def _absorb(self, batch_no: int, rows: DataFrame, stored: DataFrame) -> None:
         """Write the log, then the state, whose commit marks the batch as done."""
         notes = self.state.table.notes
-        if notes.get("batch_no", -1) >= batch_no:
+        if notes.get("batch_no", -1) >= batch_no or rows.isEmpty():
             return
         open_day = notes.get("open_day")
         if open_day is not None:
@@ -49,28 +60,27 @@ class ChangeTracker:
         if first_day is None:
             return
 
-        known = with_previous(rows.unionByName(self._stored_entries(rows)))
-        judged = materialize(known.where(F.col("created_on") >= first_day))
-        self._verdicts.upsert(judged.where(F.col("logged") | (F.col("created_on") == open_day)))
-        self.state.upsert(judged.where("is_newest"), batch_no=batch_no, open_day=last_day)
+        known = with_previous(rows.unionByName(_both_entries(stored)))
+        with RollingCheckpoint() as checkpoint:
+            judged = checkpoint.advance(known.where(F.col("created_on") >= first_day))
+            self._verdicts.upsert(judged.where(F.col("logged") | (F.col("created_on") == open_day)))
+            self.state.upsert(judged.where("is_newest"), batch_no=batch_no, open_day=last_day)
 
-    def _stored_entries(self, rows: DataFrame) -> DataFrame:
-        """The newest and the previous entry of each member who occurs in ``rows``."""
-        stored = self.state.lookup(rows)
-        newest = F.struct(*PREVIOUS)
-        previous = F.struct(*(F.col(before).alias(now) for now, before in PREVIOUS.items()))
-        both = stored.select("member_id", F.inline(F.array(newest, previous)))
-        return both.dropna(subset="created_on")
+
+def _both_entries(state: DataFrame) -> DataFrame:
+    """The newest and the previous entry of each member."""
+    newest = F.struct(*PREVIOUS)
+    previous = F.struct(*(F.col(before).alias(now) for now, before in PREVIOUS.items()))
+    both = state.select("member_id", F.inline(F.array(newest, previous)))
+    return both.dropna(subset="created_on")
 
 
 def segment_change_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, pacing: Pacing = CATCH_UP
 ) -> DataFrame:
     """Keep the change log and the current state up to date as daily snapshots arrive."""
-    folder = f"{output_folder(spark, output)}/segment_change_stream"
-    tracker = ChangeTracker(spark, folder)
-    snapshots = pacing.watch_table(spark, data_dir, "segment_snapshots")
-    pacing.run_batches(snapshots, tracker.absorb, folder)
+    tracker = ChangeTracker(spark, f"{output_folder(spark, output)}/segment_change_stream")
+    tracker.follow(pacing.watch_table(spark, data_dir, "segment_snapshots"), pacing)
     return tracker.log()
 
 
@@ -90,33 +100,39 @@ def snapshot_file_stream(
     state = KeyedTable(spark, f"{folder}/state", FILED_STATE, "member_id")
     bad_files = GrowingTable(spark, f"{folder}/rejected_files")
     bad_records = GrowingTable(spark, f"{folder}/rejected_records")
-    record_tests = {
-        "no_member": F.col("member_id").isNotNull(),
-        "invalid_date": parse_day("created_on").isNotNull(),
-    }
-
-    def keep_newest(records: DataFrame) -> None:
-        stored = state.lookup(records)
-        newest = latest_per_member(records.unionByName(stored), further_ties=["file_name"])
-        state.upsert(materialize(newest))
 
-    def absorb(arrived: DataFrame, batch_no: int) -> None:
-        checked = materialize(check_files(spread(arrived, "file_name")))
-        records = accepted_records(checked).withColumn("reason", first_failure(record_tests))
-        records, sound = materialize(records), F.col("reason").isNull()
+    def absorb(batch_no: int, checked: DataFrame, newest: DataFrame) -> None:
         in_parallel(
-            arrived.sparkSession,
+            checked.sparkSession,
             lambda: bad_files.append(rejected_files(checked), batch_no),
-            lambda: bad_records.append(records.where(~sound), batch_no),
-            lambda: keep_newest(records.where(sound).drop("reason")),
+            lambda: bad_records.append(_judged_records(checked).dropna(subset="reason"), batch_no),
+            lambda: state.upsert(newest),
         )
 
     if files is None:
-        stream = pacing.watch_table(spark, data_dir, "snapshot_files")
+        checked = check_files(pacing.watch_table(spark, data_dir, "snapshot_files"))
     else:
-        stream = pacing.watch_files(spark, files, "*.csv")
-    pacing.run_batches(stream, absorb, folder)
+        checked = check_files(pacing.watch_files(spark, files, "*.csv"))
+    sound = _judged_records(checked).where(F.isnull("reason"))
+    pacing.run_with_state({"checked": checked, "newest": _newest_records(sound)}, absorb, folder)
     return state.read()
 
 
+def _judged_records(checked: DataFrame) -> DataFrame:
+    tests = {
+        "no_member": F.col("member_id").isNotNull(),
+        "invalid_date": parse_day("created_on").isNotNull(),
+    }
+    return accepted_records(checked).withColumn("reason", first_failure(tests))
+
+
+def _newest_records(records: DataFrame) -> DataFrame:
+    """Each member's latest record; ties go to the least score, category and file, nulls last."""
+    rank = [(-day_number("created_on")).alias("age"), F.col("created_on")]
+    for name in ("rfm_score", "category", "file_name"):
+        rank += [F.isnull(name).alias(f"lacks_{name}"), F.col(name)]
+    best = records.groupBy("member_id").agg(F.min(F.struct(*rank)).alias("best"))
+    return best.select("member_id", "best.*").select(*FILED_STATE.names)
+
+
 JOBS = (segment_change_stream, snapshot_file_stream)

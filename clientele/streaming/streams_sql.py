@@ -18,3 +18,13 @@ OUTBOX_MESSAGES = f"""
            (row_number() OVER (ORDER BY created_on, member_id, new_rfm NULLS FIRST) - 1) // 10
            AS batch_id
     FROM (SELECT DISTINCT member_id, created_on, category AS new_rfm FROM segment_log)"""
+
+ORDER_LEDGER = """
+    SELECT * EXCLUDE (loaded_at), min(loaded_at::DATE) OVER own AS first_load_day,
+           loaded_at::DATE AS last_load_day, count(*) OVER own AS n_rows,
+           count(DISTINCT (member_id, consumer_id, order_type, status_id, amount, order_date))
+           OVER own AS n_versions
+    FROM member_orders WINDOW own AS (PARTITION BY order_id)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC,
+        amount DESC NULLS LAST, status_id DESC NULLS LAST, order_type DESC NULLS LAST,
+        order_date DESC NULLS LAST, member_id DESC NULLS LAST, consumer_id DESC NULLS LAST) = 1"""

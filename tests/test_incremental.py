@@ -17,8 +17,7 @@ from clientele.stores.metrics import RunningMetrics
 from clientele.streaming import streams_sql
 from clientele.streaming.orders import live_segments_stream, order_metrics_stream
 from clientele.streaming.outbox import OutboxFeed
-from clientele.streaming.snapshots import ChangeTracker
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, unreadable
 
 STORED_ROWS = 4000
 # Two new rows, and one that repeats the oldest stored row.
@@ -36,9 +35,9 @@ SMALL_ARRIVAL = [STORED_ROWS, STORED_ROWS + 1, 0]
 )
 def test_moving_the_cutoff_equals_a_fresh_run(spark, awkward_dir, output, job, sql):
     job(spark, awkward_dir, AS_OF - timedelta(20), output=output)
-    progress = sorted(Path(output).rglob("commits/*"))
-    assert_matches_sql(job(spark, awkward_dir, AS_OF, output=output), sql, awkward_dir)
-    assert sorted(Path(output).rglob("commits/*")) == progress
+    with unreadable(Path(awkward_dir).glob("member_orders.parquet/*.parquet")):
+        moved = job(spark, awkward_dir, AS_OF, output=output)
+    assert_matches_sql(moved, sql, awkward_dir)
     with pytest.raises(ValueError, match="cannot go back"):
         job(spark, awkward_dir, AS_OF - timedelta(1), output=output)
 
@@ -72,19 +71,11 @@ def merge_orders(spark, folder: str):
     return lambda rows, turn: RunningMetrics(spark, folder).merge(turn, rows, AS_OF)
 
 
-def track_changes(spark, folder: str):
-    def absorb(rows, turn: int) -> None:
-        today = rows.withColumns({"rfm_score": F.lit("111"), "created_on": F.lit("2021-12-22")})
-        ChangeTracker(spark, folder).absorb(today.select(*SNAPSHOT.names), turn)
-
-    return absorb
-
-
 def feed_outbox(spark, folder: str):
     return OutboxFeed(spark, folder).absorb
 
 
-@pytest.mark.parametrize("intake", [merge_orders, track_changes, feed_outbox])
+@pytest.mark.parametrize("intake", [merge_orders, feed_outbox])
 def test_small_arrivals_read_and_write_little_of_a_large_state(spark, output, monkeypatch, intake):
     monkeypatch.setattr(clustered, "ROWS_PER_PART", 100)
     absorb = intake(spark, output)
