@@ -23,6 +23,7 @@ from clientele.plans import (
     churn_selection,
     churn_study,
     churn_tuning,
+    corrections,
     exports,
     incremental,
     log_reports,
@@ -47,6 +48,7 @@ _JOB_MODULES = (
     order_quality,
     exports,
     upkeep,
+    corrections,
     log_reports,
     marketing,
     churn_study,

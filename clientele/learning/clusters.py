@@ -27,9 +27,9 @@ def cluster_rows(rows: DataFrame, metrics: Sequence[str], k: int, seed: int = SE
     if k < 2:
         raise ValueError("clustering needs at least two clusters")
     points = materialize(rows.withColumn("_point", _standardised_logs(rows, metrics)))
-    if points.isEmpty():
-        nothing = {"cluster": F.lit(0), "squared_distance": F.lit(0.0)}
-        return points.drop("_point").withColumns(nothing)
+    # Without two distinct points, which MLlib needs, all lie at the origin.
+    if points.where(F.exists("_point", lambda value: value != 0)).isEmpty():
+        return rows.withColumns({"cluster": F.lit(1), "squared_distance": F.lit(0.0)})
     vectors = points.select(array_to_vector(F.col("_point")).alias("features"))
     start = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
     centres, means = _settle(points, [centre.tolist() for centre in start.clusterCenters()], k)

@@ -9,6 +9,8 @@ from clientele.plans import (
     churn_reliability_sql,
     churn_selection,
     churn_selection_sql,
+    corrections,
+    corrections_sql,
     exports,
     exports_sql,
     log_reports,
@@ -59,6 +61,8 @@ SQL_BY_JOB = {
     upkeep.segment_previous_state: upkeep_sql.PREVIOUS_STATE,
     upkeep.state_log_reconciliation: upkeep_sql.STATE_LOG_DISAGREEMENTS,
     upkeep.member_metrics_upsert: upkeep_sql.MERGED_MEMBER_METRICS,
+    corrections.segment_load_rollback: corrections_sql.ROLLBACK_DIFFERENCES,
+    corrections.member_erasure_run: corrections_sql.ERASURE_COUNTS,
     log_reports.segment_periods: log_reports_sql.SEGMENT_PERIODS,
     log_reports.segment_state_as_of: log_reports_sql.SEGMENT_STATE_AS_OF,
     log_reports.segment_daily_headcount: log_reports_sql.SEGMENT_DAILY_HEADCOUNT,
@@ -72,6 +76,7 @@ SQL_BY_JOB = {
     marketing.marketing_sync_catch_up: marketing_sql.CATCH_UP_MESSAGES,
     orders.order_metrics_stream: streams_sql.ORDER_METRICS,
     orders.live_segments_stream: streams_sql.LIVE_SEGMENTS,
+    orders.order_ledger_run: streams_sql.ORDER_LEDGER,
     snapshots.segment_change_stream: streams_sql.SEGMENT_CHANGES,
     outbox.marketing_sync_stream: streams_sql.OUTBOX_MESSAGES,
     churn_data.churn_preview: churn_data_sql.PREVIEW,
