@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while (size := forest.count()) > edges_per_task:
         thinned = forest.mapInArrow(_contract_each, schema)
         shares = thinned.repartition(math.ceil(size / edges_per_task), "node")
-        stars = materialize(shares.mapInArrow(_contract_all, schema))
+        stars = materialize(shares.mapInArrow(spanning_stars, schema))
         roots = materialize(
             stars.groupBy("node").agg(F.min("root").alias("above"), F.count("*").alias("roots"))
         )
@@ -36,15 +36,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         if roots.where("roots > 1").isEmpty() and jumps.where("above IS NOT NULL").isEmpty():
             return stars
         forest = jumps.select("node", F.coalesce("above", "root").alias("root"))
-    return materialize(forest.repartition(1).mapInArrow(_contract_all, schema))
+    return materialize(forest.repartition(1).mapInArrow(spanning_stars, schema))
 
 
 def _contract_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _contract_all([batch])
+        yield from spanning_stars([batch])
 
 
-def _contract_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def spanning_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges by one from each node to the smallest node that they connect it with."""
     pairs = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if not pairs:
