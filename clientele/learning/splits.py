@@ -28,7 +28,7 @@ def is_held_out(key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> C
 
 
 def is_held_back(key: str, share: float = HELD_BACK_SHARE) -> Column:
-    """True for a further ``share`` of all keys beside the test keys, to validate or calibrate on."""
+    """True for a further ``share`` of all keys, none held out, to validate or calibrate on."""
     return is_held_out(key, TEST_SHARE + share) & ~is_held_out(key)
 
 

@@ -7,11 +7,13 @@ def replayed_tables(condition: str) -> str:
     """The rows of log and state, by ``table_name``, from the snapshots that meet a condition."""
     return f"""(
         WITH days AS (
-            SELECT *, lag(created_on) OVER own IS NULL OR category <> lag(category) OVER own AS logged,
+            SELECT *,
+                   lag(created_on) OVER own IS NULL OR category <> lag(category) OVER own AS logged,
                    lead(created_on) OVER own IS NULL AS is_newest
             FROM {entries("segment_snapshots", condition)}
             WINDOW own AS (PARTITION BY member_id ORDER BY created_on))
-        SELECT 'log' AS table_name, member_id, created_on, category, rfm_score FROM days WHERE logged
+        SELECT 'log' AS table_name, member_id, created_on, category, rfm_score
+        FROM days WHERE logged
         UNION ALL
         SELECT 'state', member_id, created_on, category, rfm_score FROM days WHERE is_newest)"""
 
@@ -32,12 +34,14 @@ ERASURE_COUNTS = f"""
     marked_orders AS (
         SELECT *, (member_id IN (SELECT member_id FROM histories WHERE gone)) IS TRUE AS gone
         FROM member_orders)
-    SELECT table_name, day, count(*) FILTER (gone) AS n_erased, count(*) FILTER (NOT gone) AS n_rows,
+    SELECT table_name, day, count(*) FILTER (gone) AS n_erased,
+           count(*) FILTER (NOT gone) AS n_rows,
            count(DISTINCT member_id) FILTER (NOT gone) AS n_members, NULL::BIGINT AS n_consumers,
            NULL::{MONEY} AS amount
     FROM histories GROUP BY table_name, day
     UNION ALL
     SELECT 'member_orders', loaded_at::DATE::VARCHAR AS day, count(*) FILTER (gone), count(*),
-           count(DISTINCT member_id) FILTER (NOT gone), count(DISTINCT consumer_id) FILTER (NOT gone),
+           count(DISTINCT member_id) FILTER (NOT gone),
+           count(DISTINCT consumer_id) FILTER (NOT gone),
            sum(coalesce(amount, 0))::{MONEY}
     FROM marked_orders GROUP BY day"""

@@ -123,7 +123,7 @@ class LargeCsvFile:
 
 
 def _lines_with_effects(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its range, and whether it ends in quotes if begun outside or inside of them."""
+    """Each line with its range, and whether it ends in quotes if begun outside or inside them."""
     lines, line = spark.read.text(as_pattern(path), lineSep="\n"), F.col("value")
     has_quotes = line.contains('"')
     return lines.select(
@@ -151,8 +151,8 @@ def _chain_ranges(lines: DataFrame) -> tuple[dict[int, _Position], _Position]:
     starts, at = {}, _Position()
     summaries = lines.select(*_EFFECTS).mapInArrow(summarise, _SUMMARIES).collect()
     for byte_range, count, ends_open, records in sorted(summaries):
-        starts[byte_range] = at
-        at = _Position(ends_open[at.in_quotes], at.lines + count, at.records + records[at.in_quotes])
+        starts[byte_range], case = at, at.in_quotes
+        at = _Position(ends_open[case], at.lines + count, at.records + records[case])
     return starts, at
 
 
@@ -192,4 +192,5 @@ def _follow(
 def _with_fields(rows: DataFrame) -> DataFrame:
     text = F.col("text")
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return rows.withColumn("fields", F.when(text.contains('"'), quoted).otherwise(F.split(text, ",")))
+    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    return rows.withColumn("fields", fields)

@@ -47,7 +47,7 @@ class ErasableTables:
         self._counts, self._sources = Table(spark, f"{folder}/erasure_counts", COUNTS), sources
 
     def erase_deleted(self, members: DataFrame) -> DataFrame:
-        """Erase the accounts that a history knows and ``members`` lacks, and count by table and day.
+        """Erase the accounts that a history knows and ``members`` lacks, and count what is left.
 
         The ids are never stored. Orders go first, so that a restart still finds in the histories
         whatever is left to erase. The counts from before are stored at the start.
@@ -75,13 +75,14 @@ class ErasableTables:
         return self.tables[name].read() if self.tables[name].version else self._sources(name)
 
     def _deleted_accounts(self, members: DataFrame) -> DataFrame:
-        known = reduce(DataFrame.union, (self._read(name).select("member_id") for name in HISTORIES))
-        return known.dropna().distinct().subtract(members.select("member_id"))
+        snapshots, log = (self._read(name).select("member_id") for name in HISTORIES)
+        return snapshots.union(log).dropna().distinct().subtract(members.select("member_id"))
 
     def _with_what_is_left(self, erased: DataFrame) -> DataFrame:
         each = (_count_left(name, table.read()) for name, table in self.tables.items())
         left = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), each)
-        both = erased.select("table_name", "day", "n_erased").join(left, ["table_name", "day"], "left")
+        keys = ["table_name", "day"]
+        both = erased.select(*keys, "n_erased").join(left, keys, "left")
         return both.fillna(0, ["n_rows", "n_members"])
 
 

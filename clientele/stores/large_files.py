@@ -41,7 +41,7 @@ class LargeFileLoads:
         save_report(self._spark, self._folder, "large_file_load", rows=rows, **facts)
 
     def outcome(self) -> DataFrame:
-        """Every stored record, and the place of each rejected file's fault, told by ``accepted``."""
+        """Every ``accepted`` record, and the place of each rejected file's first fault."""
         loaded = self.records.read().withColumn("accepted", F.lit(True))
         rejected = self.rejections.read().select(*_PLACE.names, F.lit(False).alias("accepted"))
         return rejected.unionByName(loaded, allowMissingColumns=True)

@@ -96,7 +96,9 @@ class MarketingOutbox:
         waves = []
         for start in range(first, last + 1, batches_per_wave):
             wave = outstanding.where(batch_no.between(start, start + batches_per_wave - 1))
-            receipts = deliver_batches(wave, sender, connections, retries, set_aside, lane, throttle)
+            receipts = deliver_batches(
+                wave, sender, connections, retries, set_aside, lane, throttle
+            )
             waves.append(f"{mailing} run {run_no} wave {len(waves) + 1}")
             self._receipts.put(receipts.withColumn("run_no", F.lit(run_no)), waves[-1])
             held_back = wave.join(self._receipts.read(waves[-1:]), "batch_id", "anti")

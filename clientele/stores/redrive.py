@@ -26,9 +26,10 @@ PLAN = struct(_ORIGIN, outcome=STRING, batch_no=LONG, row_no=LONG)
 class Redrive:
     """The table ``redriven``, beside an outbox: what becomes of each message that was set aside.
 
-    It is ``superseded`` if the outbox holds a later message for its member, and otherwise ``resent``
-    in a new batch. Such a batch stays pending until it is accepted, and never changes. If a later
-    message overtakes one of its own meanwhile, it is withdrawn and the others are batched anew.
+    It is ``superseded`` if the outbox holds a later message for its member, and otherwise
+    ``resent`` in a new batch. Such a batch stays pending until it is accepted, and never changes.
+    If a later message overtakes one of its own meanwhile, it is withdrawn and the others are
+    batched anew.
     """
 
     def __init__(
@@ -55,9 +56,9 @@ class Redrive:
         receipts = accepted.select("batch_no", F.col("batch_no").alias("new_batch_no"), "run_no")
         plan = self._plan.read()
         resent = plan.dropna(subset="batch_no").join(receipts, "batch_no", "left")
-        return resent.unionByName(plan.where(F.isnull("batch_no")), allowMissingColumns=True).select(
-            "member_id", "created_on", "new_rfm", "old_batch_no", "outcome", "new_batch_no", "run_no"
-        )
+        every = resent.unionByName(plan.where(F.isnull("batch_no")), allowMissingColumns=True)
+        fate = "old_batch_no", "outcome", "new_batch_no", "run_no"
+        return every.select("member_id", "created_on", "new_rfm", *fate)
 
     def _revise_plan(self) -> None:
         plan, is_batched = self._plan.read(), F.col("batch_no").isNotNull()
@@ -71,14 +72,14 @@ class Redrive:
             return
 
         first_no = self._plan.notes.get("next_batch_no", 0)
-        resent = number_batches(
-            loose.where("NOT superseded"), ["member_id", "old_batch_id", "message"], self._batch_size
-        ).withColumns({"outcome": F.lit("resent"), "batch_no": F.col("batch_no") + first_no})
+        outcome = F.when(F.col("superseded"), "superseded").otherwise("resent")
+        loose, order = loose.withColumn("outcome", outcome), ["member_id", "message"]
+        resent = number_batches(loose.where("NOT superseded"), order, self._batch_size)
         revised = (
             plan.where(~is_batched)
             .unionByName(plan.where(is_batched).join(withdrawn, "batch_no", "anti"))
-            .unionByName(loose.where("superseded").withColumn("outcome", F.lit("superseded")).to(PLAN))
-            .unionByName(resent.to(PLAN))
+            .unionByName(loose.where("superseded").to(PLAN))
+            .unionByName(resent.withColumn("batch_no", F.col("batch_no") + first_no).to(PLAN))
         )
         new_batches = -(-resent.count() // self._batch_size)
         self._plan.replace(revised, next_batch_no=first_no + new_batches)

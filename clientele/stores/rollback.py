@@ -35,8 +35,10 @@ class RevocableHistory:
 
     def __init__(self, spark: SparkSession, folder: str, style: MessageFormat = PROFILE_UPDATES):
         self.snapshots = DailyTable(spark, f"{folder}/snapshots")
-        self.log, self.state = DailyTable(spark, f"{folder}/log"), DailyTable(spark, f"{folder}/state")
-        self.export, self.outbox = Export(spark, folder, "state_csv"), MarketingOutbox(spark, folder)
+        self.log = DailyTable(spark, f"{folder}/log")
+        self.state = DailyTable(spark, f"{folder}/state")
+        self.export = Export(spark, folder, "state_csv")
+        self.outbox = MarketingOutbox(spark, folder)
         self.withdrawn_rows = Table(spark, f"{folder}/withdrawn_rows", SNAPSHOT)
         self._differences = Table(spark, f"{folder}/differences", DIFFERENCES)
         self._journal, self._style = Versions(spark, f"{folder}/withdrawals"), style
@@ -106,7 +108,7 @@ class RevocableHistory:
         """Batches for the members who stay in the state under another category."""
         state = differences.where(F.col("table_name") == "state")
         before, after = (
-            state.where(F.col("action") == action).select("member_id", F.col("category").alias(name))
+            state.where(F.col("action") == action).selectExpr("member_id", f"category AS {name}")
             for action, name in (("removed", "old_rfm"), ("added", "new_rfm"))
         )
         moved = before.join(after, "member_id").where("old_rfm IS DISTINCT FROM new_rfm")

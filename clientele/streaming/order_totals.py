@@ -30,7 +30,8 @@ class OrderTotals:
     """The tables ``metrics``, ``waiting_orders`` and ``quarantined_orders`` of one order stream.
 
     The state holds every order seen, so that it counts once however far apart its rows arrive, and
-    every member's totals. A micro-batch reads no stored table: it writes the totals that it changed.
+    every member's totals. A micro-batch reads no stored table: it writes the totals that it
+    changed.
 
     Rows dated after the cutoff wait. Moving the cutoff begins a new ``edition``, whose *supplement*
     hands the rows that have fallen due to the stream as a second source, so no file is read again.

@@ -28,7 +28,7 @@ _one_start_at_a_time = Lock()
 
 @contextmanager
 def preferred_state_store(spark: SparkSession) -> Iterator[None]:
-    """A block in which starting streams take ``STATE_SETTINGS``, where the session has no others."""
+    """A block in which starting streams take ``STATE_SETTINGS``, unless the session has others."""
     with _one_start_at_a_time:
         unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         try:

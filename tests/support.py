@@ -101,7 +101,8 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
     def write(spoil: bool) -> None:
         for file, (content, time) in sound.items():
             footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
-            file.write_bytes(b"PAR1".ljust(footer, b"\xff") + content[footer:] if spoil else content)
+            spoilt = b"PAR1".ljust(footer, b"\xff") + content[footer:]
+            file.write_bytes(spoilt if spoil else content)
             os.utime(file, ns=(time, time))
 
     write(spoil=True)

@@ -31,7 +31,7 @@ def test_only_the_rows_of_new_files_are_scanned(spark, data_dir):
         if numbers:
             add_file(data_dir, "member_orders", undated_orders(numbers))
         rows, manifest, is_whole = scan_arrivals(spark, data_dir, "member_orders", manifest)
-        assert (scanned_rows(rows), rows.count(), is_whole) == (len(numbers), len(numbers), is_first)
+        assert scanned_rows(rows) == rows.count() == len(numbers) and is_whole == is_first
 
 
 def test_the_quarantine_opens_no_file_twice(spark, data_dir, output):

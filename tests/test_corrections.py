@@ -65,7 +65,8 @@ def test_a_withdrawal_survives_a_stop_at_every_step(spark, awkward_dir, output,
 
     segment_load_rollback(spark, awkward_dir, date(2021, 12, 23), output)
     rest = "created_on NOT IN ('2021-12-20', '2021-12-23')"
-    assert_matches_sql(history.snapshots.read(), f"FROM segment_snapshots WHERE {rest}", awkward_dir)
+    snapshots = history.snapshots.read()
+    assert_matches_sql(snapshots, f"FROM segment_snapshots WHERE {rest}", awkward_dir)
     assert_matches_sql(history.log.read(), replayed("log", rest), awkward_dir)
     for state in (history.state.read(), history.export.read(CSV)):
         assert_matches_sql(state, replayed("state", rest), awkward_dir)

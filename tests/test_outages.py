@@ -63,7 +63,7 @@ def test_an_outage_stops_the_offers_and_sets_nothing_aside(spark, output):
         Throttle(stop_after_refusals=0)
 
 
-def test_streamed_changes_wait_behind_a_mailing_that_an_outage_left_pending(spark, data_dir, output):
+def test_streamed_changes_wait_behind_what_an_outage_left_pending(spark, data_dir, output):
     wary = Throttle(stop_after_refusals=2)
     for day, sender in ((MONDAY, DOWN), (TUESDAY, UP)):
         add_file(data_dir, "segment_log", [("m", "A", "111", str(day))])

@@ -122,4 +122,5 @@ def test_the_ledger_survives_stops_and_old_rows_that_come_last(
     ledger = order_ledger_run(spark, data_dir, output=output, pacing=Pacing(1))
     assert_matches_sql(ledger, streams_sql.ORDER_LEDGER, awkward_dir)
     archived = OrderArchive(spark, f"{output}/order_ledger_run").read()
-    assert_matches_sql(archived, "SELECT *, loaded_at::DATE AS load_day FROM member_orders", data_dir)
+    unchanged = "SELECT *, loaded_at::DATE AS load_day FROM member_orders"
+    assert_matches_sql(archived, unchanged, data_dir)
