@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from clientele.llm.documents import prefer_small_arrow_batches, texts
 from clientele.llm.pair_grid import CHUNK_BITS, Grid, send_pairs
-from clientele.llm.parcels import PARCELS, as_table, by_topic, unwrap
+from clientele.llm.parcels import PARCELS, as_table, by_topic
 from clientele.llm.seating import Parent, PitmanYor, Sweep
 from clientele.runtime import materialize
 
 TEXT_BYTES_PER_BLOCK = 16 * 2**20
 CHUNK_TOKENS = 3_000_000
+# With more blocks than this, a chunk has under a hundred distinct pairs for each.
+MOST_DIRECT_BLOCKS = 128**2
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
@@ -39,6 +41,7 @@ def score_texts(
     model: PitmanYor = PitmanYor(),
     text_bytes_per_block: int = TEXT_BYTES_PER_BLOCK,
     chunk_tokens: int = CHUNK_TOKENS,
+    most_direct_blocks: int = MOST_DIRECT_BLOCKS,
 ) -> DataFrame:
     """Learn from the rows where ``held_out`` is false, and score every row.
 
@@ -49,13 +52,17 @@ def score_texts(
 
     A null or empty text is the end token alone. A row for which ``held_out`` is null is held out.
     Repeated rows and rows without id are counted and scored like any other. Without training rows,
-    every token is unknown and all scores are 0. An empty corpus gives no rows.
+    every token is unknown and all scores are 0. An empty corpus gives no rows. A very long text is
+    scored whole, and other columns are ignored, whatever their names.
+
+    The last three parameters only decide how the work is cut. They change no score.
     """
     prefer_small_arrow_batches(docs.sparkSession)
     corpus = texts(docs, F.coalesce(~held_out, F.lit(False)).alias("trains"))
     size = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    grid = Grid(math.ceil(math.sqrt(max(size / text_bytes_per_block, cores))))
+    side = math.ceil(math.sqrt(max(size / text_bytes_per_block, cores)))
+    grid = Grid(side, relayed=side**2 > most_direct_blocks)
     post = _Post(partitions=grid.side**2)
     sweep = Sweep(model, grid)
     try:
@@ -63,7 +70,10 @@ def score_texts(
         in_order = corpus.sortWithinPartitions("doc_id", "text", "trains")
         send = functools.partial(send_pairs, grid=grid, chunk_tokens=chunk_tokens)
         sent = post.keep(in_order.mapInArrow(send, PARCELS))
-        pairs, layouts = _about(sent, "pairs"), _about(sent, "layout")
+        layouts = _about(sent, "layout")
+        if grid.relayed:
+            sent = post.keep(post.deliver(sweep.relay_pairs, _about(sent, "pairs")))
+        pairs = _about(sent, "pairs")
         fixed = post.keep(post.deliver(sweep.open_shard, post.deliver(sweep.open_block, pairs)))
         repeated, ledgers = _about(fixed, "repeated"), _about(fixed, "ledger")
 
@@ -78,6 +88,8 @@ def score_texts(
         tables = post.deliver(sweep.report_samples, repeated, seatings)
         totals = post.deliver(sweep.tally_samples, ledgers, tables)
         answers = post.deliver(sweep.predict, pairs, totals.union(seatings))
+        if grid.relayed:
+            answers = post.deliver(sweep.relay_scores, _about(sent, "layout"), answers)
         scores = materialize(post.deliver(sweep.score_documents, layouts, answers, _SCORES))
     finally:
         post.release()
@@ -135,6 +147,8 @@ def _about(parcels: DataFrame, *topics: str) -> DataFrame:
 
 
 def _advanced(sweep: Sweep, state: DataFrame) -> Sweep:
-    """The next step. Each dish shard has reported four sums, and only those are fetched."""
-    reports = [unwrap(row.content)["sums"] for row in _about(state, "parent").collect()]
-    return dataclasses.replace(sweep, parents=(*sweep.parents, Parent(*map(sum, zip(*reports)))))
+    """The next step. Each dish shard reports four sums as text, and their totals are fetched."""
+    reported = F.split(F.col("content").cast("string"), " ").cast("array<long>")
+    totals = _about(state, "parent").agg(*(F.sum(reported[no]) for no in range(4))).first()
+    parent = Parent(*(total or 0 for total in totals))
+    return dataclasses.replace(sweep, parents=(*sweep.parents, parent))

@@ -4,9 +4,13 @@ Pairs lie in a square grid of *blocks*: the hash of the context picks the row, a
 (the word that follows) the column. Even the commonest word is thus spread over a whole row and
 column. Each word's totals are kept by one *shard*, which deals only with that row or column.
 Documents are read in *chunks*, and a chunk sends a pair once, however often it holds it.
+
+Chunks and blocks both grow in number with the corpus, so in a large grid a chunk would have a
+parcel of next to nothing for each block. It then sends one parcel per row instead, to a *relay*
+that merges those of many chunks and passes them on to the row's blocks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +32,13 @@ _LOW_HALF = 2**32 - 1
 
 @dataclass(frozen=True)
 class Grid:
-    """Addresses: first the blocks, then as many context shards and dish shards, then the chunks."""
+    """Addresses: first the blocks, then as many context shards and dish shards, then the chunks.
+
+    If the grid is ``relayed``, there is a relay for every block, among the chunks' addresses.
+    """
 
     side: int
+    relayed: bool = False
 
     def role(self, address: int) -> int | None:
         """``CONTEXT`` or ``DISH`` for a shard."""
@@ -38,13 +46,23 @@ class Grid:
 
     def shards(self, words: pa.Array, role: int) -> np.ndarray:
         """Each word's shard. Modulo ``side``, that is the word's row or column."""
-        spelled = words.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(words))
-        return (1 + role) * self.side**2 + hashes % self.side**2
+        return (1 + role) * self.side**2 + word_keys(words) % self.side**2
 
     def chunk(self, partition: int, serial: int) -> int:
         return 3 * self.side**2 + (partition << CHUNK_BITS) + serial
 
+    def first_stops(self, chunk: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Where a chunk sends the pairs of these rows and columns."""
+        if not self.relayed:
+            return rows * self.side + columns
+        turn = ((chunk >> CHUNK_BITS) + (chunk & _LOW_HALF)) % self.side
+        return rows.astype(np.int64) * self.side + turn + self.chunk(0, 2 ** (CHUNK_BITS - 1))
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    spelled = words.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.int64, len(words))
+
 
 def send_pairs(
     batches: Iterable[pa.RecordBatch], grid: Grid, chunk_tokens: int
@@ -91,6 +109,11 @@ class Block:
         self.customers = np.bincount(place, np.concatenate(counts)).astype(np.int64)
         self.asked = dict(zip(contents, np.split(place, bounds_of(list(map(len, counts)))[1:-1])))
 
+    def by_block(self, sender: int, grid: Grid) -> tuple[np.ndarray, Iterator[Parcel]]:
+        """A relay's pairs as parcels for their blocks, and each pair's place among all of those."""
+        row, column = (shards[end] % grid.side for shards, end in zip(self.shards, self.ends))
+        return _dispatch(sender, row * grid.side + column, self.words, self.ends, self.customers)
+
     def by_shard(self, role: int) -> Iterator[tuple[int, slice]]:
         """Each shard that keeps some of the words, and which."""
         shards, firsts = np.unique(self.shards[role], return_index=True)
@@ -119,24 +142,13 @@ class _Chunk:
         # The last text ends in the boundary, which rolls over to precede the first.
         pairs, place = _distinct(np.roll(tokens, 1).astype(np.int64) << 32 | tokens)
         customers = np.bincount(place[np.repeat(trains, lengths)], minlength=len(pairs))
-        blocks = lines[pairs >> 32] * grid.side + lines[pairs & _LOW_HALF]
-        order = np.argsort(blocks.astype(np.min_scalar_type(grid.side**2)), kind="stable")
+        ends = (pairs >> 32).astype(np.int32), (pairs & _LOW_HALF).astype(np.int32)
+        stops = grid.first_stops(address, lines[ends[CONTEXT]], lines[ends[DISH]])
+        rank, parcels = _dispatch(address, stops, (words, words), ends, customers)
 
         layout = {"doc_ids": self._doc_ids, "lengths": lengths, "trains": trains}
-        yield parcel(address, address, "layout", pair=_inverse(order)[place], **layout)
-        for some in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-            contexts, context = _distinct(pairs[some] >> 32)
-            dishes, dish = _distinct(pairs[some] & _LOW_HALF)
-            yield parcel(
-                blocks[some[0]],
-                address,
-                "pairs",
-                contexts=words.take(contexts),
-                dishes=words.take(dishes),
-                context=np.diff(context, prepend=0),
-                dish=dish,
-                customers=customers[some],
-            )
+        yield parcel(address, address, "layout", pair=rank[place], **layout)
+        yield from parcels
 
     def _numbered(self, grid: Grid) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The sorted words, each one's row or column, and all tokens as places among the words."""
@@ -150,6 +162,29 @@ class _Chunk:
         return words.take(order), lines.astype(np.int32), tokens
 
 
+def _dispatch(
+    sender: int, stops: np.ndarray, words: Sequence, ends: Sequence, customers: np.ndarray
+) -> tuple[np.ndarray, Iterator[Parcel]]:
+    """Cut pairs that are sorted by context into one parcel per stop, and tell each one's place."""
+    offsets = stops - stops.min()
+    order = np.argsort(offsets.astype(np.min_scalar_type(offsets.max())), kind="stable")
+
+    def wrapped(some: np.ndarray) -> Parcel:
+        (contexts, context), (dishes, dish) = (_distinct(end[some]) for end in ends)
+        return parcel(
+            stops[some[0]],
+            sender,
+            "pairs",
+            contexts=words[CONTEXT].take(contexts),
+            dishes=words[DISH].take(dishes),
+            context=np.diff(context, prepend=0),
+            dish=dish,
+            customers=customers[some],
+        )
+
+    return _inverse(order), map(wrapped, np.split(order, np.flatnonzero(np.diff(stops[order])) + 1))
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_tokens: int) -> Iterator[_Chunk]:
     chunk = _Chunk()
     for batch in small_batches(batches):

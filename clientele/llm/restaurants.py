@@ -4,47 +4,61 @@ Predictions depend on a seating only through how many tables serve each dish, so
 drawn, with the table sizes summed out. If ``c`` customers eat a dish and opening a table has the
 weight ``pull``, they sit at ``t`` tables with probability proportional to ``S(c, t) * pull ** t``,
 where ``S`` are the generalised Stirling numbers of the discount.
+
+Every draw follows from a 64-bit key of its own, so it does not matter which task makes it.
 """
 
 import numpy as np
 
-# Beyond this many customers of a dish, the draw is from a binomial of the same mean and variance.
-EXACT_CUSTOMERS = 256
+from clientele.llm.stirling import odds_by_integral, stirling_rows
+
+# Up to this many customers the odds come from the recurrence. Both ways give the same odds.
+TABULATED_CUSTOMERS = 512
 _NUMBERS_AT_ONCE = 2**20
 
 
+def derive_keys(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
+    """Keys that are independent of these, and of those for any other salts (by SplitMix64)."""
+    keys = keys.astype(np.uint64)
+    for salt in salts:
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + np.asarray(salt).astype(np.uint64) + 1
+        keys = (keys ^ keys >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        keys = (keys ^ keys >> 27) * np.uint64(0x94D049BB133111EB)
+        keys ^= keys >> 31
+    return keys
+
+
 def opening_weights(
-    tables: np.ndarray, discount: float, strength: float, rng: np.random.Generator
+    tables: np.ndarray, discount: float, strength: float, keys: np.ndarray
 ) -> np.ndarray:
     """Draw each restaurant's weight for a new table, on average ``strength + discount * tables``.
 
     Given this auxiliary variable, the dishes of a restaurant are seated independently, and so can
     be seated on different machines.
     """
-    return discount * rng.gamma(strength / discount + tables)
+    return discount * _gamma(strength / discount + tables, keys)
 
 
 def draw_tables(
-    customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator
+    customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndarray
 ) -> np.ndarray:
     """Seat all customers of each dish anew, and return at how many tables."""
-    tables = np.minimum(customers, 1)
-    many = customers > EXACT_CUSTOMERS
-    tables[many] = _draw_for_many(customers[many], pull[many], discount, rng)
+    tables, draws = np.minimum(customers, 1), _uniform(keys)
+    many = np.flatnonzero(customers > TABULATED_CUSTOMERS)
+    for dish, (fewest, odds) in zip(many, odds_by_integral(customers[many], pull[many], discount)):
+        reached = odds.cumsum()
+        tables[dish] = fewest + np.searchsorted(reached, draws[dish] * reached[-1])
 
-    few = np.flatnonzero((customers > 1) & ~many)
+    few = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
     few = few[np.argsort(customers[few], kind="stable")]
-    firsts = np.searchsorted(customers[few], np.arange(EXACT_CUSTOMERS + 2))
-    log_stirling = np.zeros(1)
-    for count in range(2, customers[few].max(initial=1) + 1):
-        joins = log_stirling + np.log(count - 1 - discount * np.arange(1, count))
-        log_stirling = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_stirling))
+    firsts = np.searchsorted(customers[few], np.arange(TABULATED_CUSTOMERS + 2))
+    for count, log_stirling in stirling_rows(customers[few].max(initial=1), discount):
         step = _NUMBERS_AT_ONCE // count
         for first in range(firsts[count], firsts[count + 1], step):
             dishes = few[first : min(first + step, firsts[count + 1])]
             odds = log_stirling[:, None] + np.outer(np.arange(count), np.log(pull[dishes]))
             reached = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
-            tables[dishes] = 1 + (reached < rng.random(len(dishes)) * reached[-1]).sum(axis=0)
+            tables[dishes] = 1 + (reached < draws[dishes] * reached[-1]).sum(axis=0)
     return tables
 
 
@@ -56,18 +70,19 @@ def predictive(
     return (customers - discount * tables + from_parent) / (strength + all_customers)
 
 
-def _draw_for_many(
-    customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator
-) -> np.ndarray:
-    """Draw by the saddle-point moments of the number of tables beside the first customer's."""
-    others = customers - 1.0
-    low, high = np.full(len(pull), -700.0), np.full(len(pull), 700.0)
-    for _ in range(50):
-        logit = (low + high) / 2
-        log_tilt, log_rest = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
-        too_few = np.log(pull) + log_tilt + (discount - 1) * log_rest < np.log(others)
-        low, high = np.where(too_few, logit, low), np.where(too_few, high, logit)
-    mean = -pull / discount * np.expm1(discount * log_rest)
-    variance = mean - others / (1 + (1 - discount) * np.exp(logit))
-    trials = np.clip(np.ceil(mean**2 / np.maximum(mean - variance, mean**2 / others)), 1, others)
-    return 1 + rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+def _uniform(keys: np.ndarray, turn: int = 0) -> np.ndarray:
+    return ((derive_keys(keys, turn) >> 12) + 0.5) / 2**52
+
+
+def _gamma(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """By rejection (Marsaglia and Tsang, 2000), for a shape greater by one, then scaled back."""
+    drawn, waiting, turn = np.empty(len(keys)), np.arange(len(keys)), 1
+    while len(waiting):
+        radius, angle, verdict = (_uniform(keys[waiting], turn + step) for step in range(3))
+        normal = np.sqrt(-2 * np.log(radius)) * np.cos(np.pi * angle)
+        centre = shapes[waiting] + 2 / 3
+        factor = np.maximum(1 + normal / np.sqrt(9 * centre), 1e-30) ** 3
+        drawn[waiting] = centre * factor
+        is_accepted = np.log(verdict) < normal**2 / 2 + centre * (1 - factor + np.log(factor))
+        waiting, turn = waiting[~is_accepted], turn + 3
+    return drawn * _uniform(keys) ** (1 / shapes)

@@ -2,6 +2,7 @@
 
 A pair that occurs once always has one table. Only repeated pairs are therefore reseated, and only
 their words (the *busy* ones) are mentioned between blocks and shards, by position and not by name.
+Each draw is keyed by the seed, the step and its word or pair, so no grid changes a score.
 """
 
 from collections.abc import Iterator
@@ -11,12 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from clientele.llm.pair_grid import CONTEXT, DISH, Block, Grid, unite
+from clientele.llm.pair_grid import CONTEXT, DISH, Block, Grid, unite, word_keys
 from clientele.llm.parcels import Parcel, parcel, unwrap
-from clientele.llm.restaurants import draw_tables, opening_weights, predictive
+from clientele.llm.restaurants import derive_keys, draw_tables, opening_weights, predictive
 from clientele.llm.words import bounds_of, run_sums
 
 Inbox = dict[str, dict[int, bytes]]
+# What a draw is for, beside a context's weight and a dish's tables in the parent.
+_PAIR, _PARENT = 2, 3
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class Sweep:
         """Give each pair one table, send shards the ``words`` and keep the ``repeated`` pairs."""
         block = Block(inbox["pairs"], self.grid)
         repeated = block.customers > 1
-        ends, routes = [], []
+        ends, routes, keys = [], [], []
         for role, end in enumerate(block.ends):
             customers = np.bincount(end, block.customers).astype(np.int64)
             pairs = np.bincount(end[block.customers > 0], minlength=len(customers))
@@ -72,8 +75,9 @@ class Sweep:
                 yield parcel(shard, address, "words", words=block.words[role][some], **values)
             ends.append((np.cumsum(busy) - 1)[end[repeated]])
             routes.append({shard: int(busy[some].sum()) for shard, some in block.by_shard(role)})
+            keys.append(word_keys(block.words[role].filter(busy)))
         values = {"ends": np.stack(ends), "customers": block.customers[repeated], "routes": routes}
-        yield parcel(address, address, "repeated", **values)
+        yield parcel(address, address, "repeated", contexts=keys[0], dishes=keys[1], **values)
 
     def open_shard(self, address: int, inbox: Inbox) -> Iterator[Parcel]:
         """Add up the blocks' ``words`` into a ``ledger`` that no longer needs their spelling."""
@@ -81,7 +85,7 @@ class Sweep:
             yield address, address, "repeated", inbox["repeated"][address]
             return
         sent = [unwrap(content) for content in inbox["words"].values()]
-        _, places = unite([values["words"] for values in sent])
+        words, places = unite([values["words"] for values in sent])
         place = np.concatenate(places)
         totals = {
             name: np.bincount(place, np.concatenate([v[name] for v in sent])).astype(np.int64)
@@ -89,6 +93,8 @@ class Sweep:
         }
         busy = np.concatenate([values["busy"] for values in sent])
         routes = dict(zip(inbox["words"], map(len, places)))
+        # Nothing is ever drawn for a word that occurs once.
+        totals["keys"] = word_keys(words.filter(totals["customers"] > 1))
         yield parcel(address, address, "ledger", place=place, busy=busy, routes=routes, **totals)
 
     def tally(self, address: int, inbox: Inbox) -> Iterator[Parcel]:
@@ -103,15 +109,14 @@ class Sweep:
         ledger = _Ledger(inbox["ledger"][address])
         tables = ledger.tables(inbox["tables"], samples=1)[0]
         if self.grid.role(address) == CONTEXT:
-            rng = self._rng(address, len(self.parents))
-            weights = opening_weights(tables, self.model.discount, self.model.strength, rng)
+            keys = self._keys(ledger.keys, CONTEXT, len(self.parents))
+            weights, shape = np.zeros(len(tables)), (self.model.discount, self.model.strength)
+            weights[ledger.recurs] = opening_weights(tables[ledger.recurs], *shape, keys)
         else:
-            parent_tables = self._seat_in_parent(address, tables, len(self.parents))
+            parent_tables = self._seat_in_parent(ledger, tables, len(self.parents))
             weights = tables - self.model.parent_discount * parent_tables
-            sums = ledger.customers.sum(), np.count_nonzero(
-                tables
-            ), tables.sum(), parent_tables.sum()
-            yield parcel(address, address, "parent", sums=list(map(int, sums)))
+            sums = (part.sum() for part in (ledger.customers, tables > 0, tables, parent_tables))
+            yield address, address, "parent", " ".join(map(str, sums)).encode()
         for block, places in ledger.busy_places.items():
             yield parcel(block, address, "weights", weights=weights[places].astype(np.float32))
 
@@ -123,8 +128,10 @@ class Sweep:
             for route, end in zip(pairs["routes"], pairs["ends"])
         )
         pull = opening * self._from_parent(popularity.astype(float), 0, self.parents[-1])
-        rng = self._rng(address, len(self.parents))
-        tables = draw_tables(pairs["customers"].astype(np.int64), pull, self.model.discount, rng)
+        context, dish = pairs["ends"]
+        keys = derive_keys(pairs["contexts"][context], pairs["dishes"][dish])
+        keys = self._keys(keys, _PAIR, len(self.parents))
+        tables = draw_tables(pairs["customers"].astype(np.int64), pull, self.model.discount, keys)
         yield from _report(address, pairs, tables[None])
         if len(self.parents) > self.model.burn_in:
             earlier = [unwrap(content)["tables"] for content in inbox["seatings"].values()]
@@ -145,7 +152,7 @@ class Sweep:
         if self.grid.role(address) == DISH:
             steps = enumerate(totals["tables"], start=self.model.burn_in + 1)
             totals["parent_tables"] = np.stack(
-                [self._seat_in_parent(address, t, s) for s, t in steps]
+                [self._seat_in_parent(ledger, t, s) for s, t in steps]
             )
         # Most words are rare and have the same totals, so each distinct set of them is sent once.
         kinds, kind = _distinct_columns(np.vstack(list(totals.values())))
@@ -172,18 +179,28 @@ class Sweep:
             )
         scores = np.log10(mean / samples).astype(np.float32)
         counts, count = np.unique(by_dish[0], return_inverse=True)
-        for chunk, asked in block.asked.items():
-            used, which = np.unique(count[dish[asked]], return_inverse=True)
-            yield parcel(
-                chunk, address, "scores", scores=scores[asked], counts=counts[used], count=which
-            )
+        yield from _answers(address, block.asked, scores, counts, count[dish])
+
+    def relay_pairs(self, address: int, inbox: Inbox) -> Iterator[Parcel]:
+        """Merge some chunks' ``pairs`` of one row, pass them on, and keep their ``layout``."""
+        merged = Block(inbox["pairs"], self.grid)
+        rank, parcels = merged.by_block(address, self.grid)
+        yield from parcels
+        asked = np.concatenate(list(merged.asked.values()))
+        routes = {chunk: len(pairs) for chunk, pairs in merged.asked.items()}
+        yield parcel(address, address, "layout", pair=rank[asked], routes=routes)
+
+    def relay_scores(self, address: int, inbox: Inbox) -> Iterator[Parcel]:
+        """Hand the blocks' answers back to the chunks that asked."""
+        layout, (scores, counts) = unwrap(inbox["layout"][address]), _answered(inbox)
+        cuts = bounds_of(list(layout["routes"].values()))[1:-1]
+        asked = dict(zip(layout["routes"], np.split(layout["pair"], cuts)))
+        yield from _answers(address, asked, scores, *np.unique(counts, return_inverse=True))
 
     def score_documents(self, address: int, inbox: Inbox) -> pa.Table:
         """Add up the blocks' answers for each document of a chunk."""
         layout, parent = unwrap(inbox["layout"][address]), self.parents[-1]
-        answers = [unwrap(content) for content in inbox["scores"].values()]
-        scores = np.concatenate([answer["scores"] for answer in answers])
-        counts = np.concatenate([answer["counts"][answer["count"]] for answer in answers])
+        scores, counts = _answered(inbox)
         add_one = np.log10((counts + 1.0) / (parent.tokens + parent.dishes + 1))
         pair, bounds = layout["pair"], bounds_of(layout["lengths"])
         return pa.table(
@@ -198,19 +215,19 @@ class Sweep:
             }
         )
 
-    def _rng(self, address: int, step: int) -> np.random.Generator:
-        """Seeded by place and step, so a task that is run again draws the same."""
-        return np.random.default_rng([self.model.seed, step, address + 1])
-
-    def _seat_in_parent(self, address: int, customers: np.ndarray, step: int) -> np.ndarray:
-        if not step:
-            return np.minimum(customers, 1)
-        discount, strength = self.model.parent_discount, self.model.parent_strength
-        opening = opening_weights(
-            self.parents[step - 1].tables, discount, strength, self._rng(-1, step)
-        )
-        pull = np.full(len(customers), opening / (self.parents[0].dishes + 1))
-        return draw_tables(customers, pull, discount, self._rng(address, step))
+    def _keys(self, keys: np.ndarray, purpose: int, step: int) -> np.ndarray:
+        return derive_keys(keys, self.model.seed, 4 * step + purpose)
+
+    def _seat_in_parent(self, ledger: "_Ledger", customers: np.ndarray, step: int) -> np.ndarray:
+        tables = np.minimum(customers, 1)
+        if step:
+            discount, strength = self.model.parent_discount, self.model.parent_strength
+            before, key = np.array([self.parents[step - 1].tables]), np.zeros(1)
+            (opening,) = opening_weights(before, discount, strength, self._keys(key, _PARENT, step))
+            keys = self._keys(ledger.keys, DISH, step)
+            pull = np.full(len(keys), opening / (self.parents[0].dishes + 1))
+            tables[ledger.recurs] = draw_tables(customers[ledger.recurs], pull, discount, keys)
+        return tables
 
     def _from_parent(self, customers, tables, parent: Parent) -> np.ndarray:
         """The parent's prediction. Its own base is uniform over the known words and one unknown."""
@@ -225,6 +242,7 @@ class _Ledger:
     def __init__(self, content: bytes):
         values = unwrap(content)
         self.customers = values["customers"].astype(np.int64)
+        self.recurs, self.keys = self.customers > 1, values["keys"]
         self._pairs = values["pairs"].astype(np.int64)
         cuts = bounds_of(list(values["routes"].values()))[1:-1]
         self.places = dict(zip(values["routes"], np.split(values["place"], cuts)))
@@ -248,6 +266,23 @@ def _report(address: int, pairs: dict, seatings: np.ndarray) -> Iterator[Parcel]
             yield parcel(shard, address, "tables", further=some)
 
 
+def _answers(
+    address: int, asked: dict, scores: np.ndarray, counts: np.ndarray, count: np.ndarray
+) -> Iterator[Parcel]:
+    """To each sender its pairs' scores, and their dishes' counts as places among distinct ones."""
+    for sender, pairs in asked.items():
+        used, which = np.unique(count[pairs], return_inverse=True)
+        values = {"scores": scores[pairs], "counts": counts[used], "count": which}
+        yield parcel(sender, address, "scores", **values)
+
+
+def _answered(inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """The score and the dish's count of every pair that was sent, in the order of sending."""
+    answers = [unwrap(content) for content in inbox["scores"].values()]
+    scores = np.concatenate([answer["scores"] for answer in answers])
+    return scores, np.concatenate([answer["counts"][answer["count"]] for answer in answers])
+
+
 def _totals(content: bytes) -> np.ndarray:
     """Rows of customers, of tables by seating and, for dishes, of parent tables by seating."""
     values = unwrap(content)

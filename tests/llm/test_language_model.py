@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clientele.llm import jobs
+from clientele.llm import jobs, restaurants
 from clientele.llm.language_model import score_texts
-from clientele.llm.restaurants import EXACT_CUSTOMERS, draw_tables
+from clientele.llm.restaurants import draw_tables, opening_weights
 from clientele.llm.seating import PitmanYor
+from clientele.llm.stirling import odds_by_integral, stirling_rows
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_same_rows, sample_tables
 
@@ -89,20 +90,43 @@ def test_tables_are_drawn_with_the_odds_of_all_seatings():
     pair, triple = 1 - discount, (1 - discount) * (2 - discount)
     seatings = np.array([triple * (3 - discount), 4 * triple + 3 * pair**2, 6 * pair, 1])
     odds = seatings * pull ** np.arange(4)
-    drawn = draw_tables(
-        np.full(100_000, 4), np.full(100_000, pull), discount, np.random.default_rng(1)
-    )
+    drawn = draw_tables(np.full(100_000, 4), np.full(100_000, pull), discount, np.arange(100_000))
     np.testing.assert_allclose(np.bincount(drawn)[1:] / 100_000, odds / odds.sum(), atol=0.005)
 
 
-@pytest.mark.parametrize("pull", [0.01, 1, 30, 1000])
-def test_the_draw_for_many_customers_continues_the_exact_one(pull):
-    exact, matched = (
-        draw_tables(np.full(20_000, count), np.full(20_000, pull), 0.8, np.random.default_rng(1))
-        for count in (EXACT_CUSTOMERS, EXACT_CUSTOMERS + 1)
-    )
-    assert matched.mean() == pytest.approx(exact.mean(), rel=0.03)
-    assert matched.std() == pytest.approx(exact.std(), rel=0.1)
+@pytest.mark.parametrize("discount", [0.02, 0.5, 0.75, 0.8, 0.95])
+def test_the_integral_gives_the_odds_of_the_recurrence(discount):
+    pulls = np.logspace(-6, 8, 29)
+    for count, row in stirling_rows(5000, discount):
+        integrals = odds_by_integral(np.full(len(pulls), count), pulls, discount)
+        for pull, (fewest, odds) in zip(pulls, integrals) if count in (513, 5000) else ():
+            logs = row + np.arange(count) * np.log(pull)
+            exact = np.exp(logs - np.logaddexp.reduce(logs))[fewest - 1 :][: len(odds)]
+            assert np.abs(odds / odds.sum() - exact).sum() < 1e-7
+
+
+@pytest.mark.parametrize("pull", [0.1, 300, 10_000, 3_000_000])
+def test_the_odds_of_ten_million_customers_match_the_closed_form_for_a_discount_of_a_half(pull):
+    count = 10**7
+    ((fewest, odds),) = odds_by_integral(np.array([count]), np.array([pull]), 0.5)
+    t = fewest + np.arange(len(odds) - 1.0)
+    exact = np.cumprod([1, *(4 * pull * (count - t) / (t * (2 * count - t - 1)))])
+    assert np.abs(odds / odds.sum() - exact / exact.sum()).sum() < 1e-7
+    assert exact[-1] < 1e-9 * exact.max() and (fewest == 1 or exact[0] < 1e-9 * exact.max())
+
+
+def test_either_way_to_the_odds_draws_the_same_tables(monkeypatch):
+    dishes = np.arange(200, 500), np.geomspace(0.01, 1e4, 300), 0.8, np.arange(300)
+    tabulated = draw_tables(*dishes)
+    monkeypatch.setattr(restaurants, "TABULATED_CUSTOMERS", 100)
+    assert (draw_tables(*dishes) == tabulated).all()
+
+
+@pytest.mark.parametrize("tables", [0, 40])
+def test_opening_weights_have_the_moments_of_their_gamma_distribution(tables):
+    drawn = opening_weights(np.full(10**6, tables), 0.5, 0.2, np.arange(10**6))
+    mean = 0.2 + 0.5 * tables
+    assert (drawn.mean(), drawn.var()) == pytest.approx((mean, mean / 2), rel=0.02)
 
 
 def test_scores_agree_with_a_customer_by_customer_sampler(spark):
@@ -132,7 +156,9 @@ def test_counts_are_exact_on_odd_rows_however_the_corpus_is_cut(spark):
     scored = score_texts(docs, held_out, SHORT_CHAIN).collect()
     assert_same_rows([row[:6] for row in scored], expected)
     assert all(-math.inf < row.score < 0 for row in scored)
-    assert_same_rows(score_texts(docs.coalesce(1), held_out, SHORT_CHAIN).collect(), scored)
+    other_grid = {"text_bytes_per_block": 30_000, "chunk_tokens": 50, "most_direct_blocks": 0}
+    recut = score_texts(docs.repartition(11), held_out, SHORT_CHAIN, **other_grid)
+    assert_same_rows(recut.collect(), scored)
 
 
 def test_without_training_rows_or_any_rows(spark):
