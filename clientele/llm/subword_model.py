@@ -26,8 +26,12 @@ class SubwordSettings:
     A few words decide the label of a long text, so a plain mean would drown them, and the fit would
     learn the other words by heart. Each bucket's step size therefore grows with how unevenly the
     classes use it, counting up to ``uses_per_text`` of a word. That log ratio is shrunk by
-    ``prior_count`` even uses. Only the ``most_vectors`` most uneven buckets from ``least_contrast``
-    on are trained; the others keep the zero vector.
+    ``prior_count`` even uses. Buckets below ``least_contrast`` would hardly move, and keep the zero
+    vector; at 0, every n-gram seen is trained.
+
+    The vectors must be large to tell in a long text, so in a few words a chance likeness would
+    decide. A bag of under ``least_bag`` n-grams, some 200 words, is therefore filled up with zero
+    vectors.
     """
 
     shortest: int = 3
@@ -40,7 +44,7 @@ class SubwordSettings:
     uses_per_text: int = 5
     prior_count: float = 20.0
     least_contrast: float = 1.0
-    most_vectors: int = 50_000
+    least_bag: int = 2000
     seed: int = 0
 
 
@@ -66,7 +70,7 @@ class SubwordModel:
             for some, word, bucket in _ngrams(words.vocabulary, self.settings):
                 totals[some] += np.bincount(word, margins[bucket], len(totals[some]))
                 sizes[some] += np.bincount(word, minlength=len(sizes[some]))
-            bag_sizes = np.maximum(run_sums(sizes[words.ids], words.bounds), 1)
+            bag_sizes = run_sums(sizes[words.ids], words.bounds).clip(self.settings.least_bag)
             means[rows] = run_sums(totals[words.ids], words.bounds) / bag_sizes
         return _second_class(means + self.bias[1] - self.bias[0])
 
@@ -149,7 +153,7 @@ class _Bags:
         self._row = np.searchsorted(self.buckets, bucket)
 
         self._texts, self._words = len(texts), len(vocabulary)
-        bag_sizes = np.maximum(np.bincount(text, uses * sizes[word], self._texts), 1)
+        bag_sizes = np.bincount(text, uses * sizes[word], self._texts).clip(settings.least_bag)
         matters = (np.bincount(self._member, minlength=self._words) > 0)[word]
         self._text, self._word = text[matters], word[matters]
         self._share = uses[matters] / bag_sizes[self._text]
@@ -173,13 +177,13 @@ def _telling_buckets(
     for some, member, bucket in _ngrams(vocabulary, settings):
         for count, uses in zip(counts, uses_by_class):
             np.add.at(count, bucket, uses[some].astype(np.float32)[member])
+    is_seen = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True) + 1
     counts *= totals.sum() / totals
     counts += settings.prior_count
     np.log(counts, out=counts)
     contrast = np.square(counts[1] - counts[0])
-    uneven = np.flatnonzero(contrast >= settings.least_contrast**2)
-    buckets = np.sort(uneven[np.argsort(-contrast[uneven], kind="stable")[: settings.most_vectors]])
+    buckets = np.flatnonzero(is_seen & (contrast >= settings.least_contrast**2))
     return buckets, contrast[buckets]
 
 

@@ -73,7 +73,10 @@ def _fetch(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
 
 
 def toxicity_score(spark: SparkSession, model: SubwordModel) -> Column:
-    """From 0 to 1, how likely the whole ``text`` is toxic. A null text scores as an empty one."""
+    """From 0 to 1, how likely the whole ``text`` is toxic, however long it is.
+
+    A null text scores as an empty one, equal texts score alike, and no other column is read.
+    """
     prefer_small_arrow_batches(spark)
     # As plain values, since workers need not have this package to unpickle them.
     shared = spark.sparkContext.broadcast(vars(model) | {"settings": vars(model.settings)})

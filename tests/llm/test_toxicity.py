@@ -1,12 +1,19 @@
 """The insults and their misspellings are made up for the tests."""
 
+import itertools
+import math
 import random
+import re
+import string
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clientele.llm import jobs, toxicity
+from clientele.llm import jobs, subword_model, toxicity
 from clientele.llm.documents import read_table
+from clientele.llm.subword_model import SubwordSettings, fit_subword_model
 from clientele.llm.toxicity import SampleBound, drop_toxic, toxicity_score, train_toxicity_model
 from clientele.runtime import literal_frame
 from clientele.schemas import INT, LONG, struct
@@ -30,6 +37,67 @@ def labelled(spark):
     return documents(spark, rows + odd_rows()), literal_frame(spark, labels, LABELS)
 
 
+def bag_of(text: str) -> list[int]:
+    """The bucket of every run of three to six characters of every word."""
+    buckets = []
+    for word in re.findall(r"[^\x20\x09-\x0D]+", text):
+        marked = f"<{word.lower().strip(string.punctuation)}>"
+        for start, end in itertools.combinations(range(len(marked) + 1), 2):
+            digest = 0
+            for character in marked[start:end]:
+                digest = (digest + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            buckets += [digest >> 42] if 3 <= end - start <= 6 else []
+    return buckets
+
+
+def chance_by_hand(bag: list[int], vectors: dict, weights, bias, least_bag: int) -> float:
+    total = sum((vectors.get(bucket, 0) for bucket in bag), np.zeros(len(weights)))
+    clean, toxic = total / max(len(bag), least_bag) @ weights + bias
+    return math.exp(toxic) / (math.exp(clean) + math.exp(toxic))
+
+
+TINY_TEXTS = ["You BLOCKHEAD!", "a blockhead, a café", "a calm day", "", "you, calm 😀"]
+TINY_LABELS = np.array([1, 1, 0, 0, 0])
+EVERY_NGRAM = SubwordSettings(least_contrast=0, prior_count=1, least_bag=30, epochs=3, l2=0)
+
+
+def test_scores_match_averaging_every_ngram_by_hand():
+    model = fit_subword_model(pa.array(TINY_TEXTS), TINY_LABELS, EVERY_NGRAM)
+    assert set(model.buckets) == {bucket for text in TINY_TEXTS for bucket in bag_of(text)}
+    texts, vectors = [*TINY_TEXTS, "blokhead " * 40], dict(zip(model.buckets, model.embeddings))
+    expected = [chance_by_hand(bag_of(t), vectors, model.weights, model.bias, 30) for t in texts]
+    np.testing.assert_allclose(model.probabilities(pa.array(texts)), expected, atol=1e-6)
+
+
+def test_training_follows_the_gradient_of_the_cross_entropy(monkeypatch):
+    bags = subword_model._Bags(pa.array(TINY_TEXTS), TINY_LABELS, EVERY_NGRAM)
+    step, checked = subword_model._Adam.step, []
+
+    def loss(vectors, weights, bias) -> float:
+        scaled = dict(zip(bags.buckets, bags.contrast[:, None] * vectors))
+        chances = [chance_by_hand(bag_of(text), scaled, weights, bias, 30) for text in TINY_TEXTS]
+        return -(np.log(chances[:2]).mean() + np.log1p(-np.array(chances[2:])).mean()) / 2
+
+    def checked_step(optimizer, *gradients):
+        parameters = [state[0] for state in optimizer._state]
+        nudges = [np.random.default_rng(0).normal(0, 1e-7, p.shape) for p in parameters]
+        rise = loss(*map(np.add, parameters, nudges)) - loss(*map(np.subtract, parameters, nudges))
+        checked.append(rise / sum(2 * (g * nudge).sum() for g, nudge in zip(gradients, nudges)))
+        step(optimizer, *gradients)
+
+    monkeypatch.setattr(subword_model._Adam, "step", checked_step)
+    fit_subword_model(pa.array(TINY_TEXTS), TINY_LABELS, EVERY_NGRAM)
+    assert checked == pytest.approx([1, 1, 1], rel=1e-4)
+
+
+def test_short_texts_that_merely_resemble_an_insult_stay(spark):
+    tables = sample_tables("sf0.1")
+    model = jobs.fit_toxicity(spark, read_table(spark, tables, "documents"), tables)
+    harmless = ["moreover", "closer", "The idiom is worth studying"]
+    docs = documents(spark, enumerate([*harmless, "what a stupid worthless idiot"]))
+    assert [row.text for row in drop_toxic(docs, model).collect()] == harmless
+
+
 def test_unseen_misspellings_go_and_clean_and_odd_rows_stay(spark, labelled):
     misspelt = ["Blockheadd!", "nincompooop", "dunderhaed"]
     toxic = [(n, text_with([word] * 3, n)) for n, word in enumerate(misspelt + INSULTS, 1000)]
