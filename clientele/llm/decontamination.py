@@ -7,17 +7,22 @@ at every position, equal hashes are joined, and the tokens around each hit are t
 A small benchmark is broadcast, and hits are verified in the scan. Of a large one only a Bloom
 filter is broadcast, and the few corpus seeds that pass it are shuffled to the items. Either way the
 bulk of the corpus's seeds, of which there are several per word, never leaves the scan.
+
+A phrase that many items share would pair each of its uses with each of them. So the hit of such a
+*crowded* seed is joined again, on the seed and one further token. That finds the items with which
+it shares an uncommon token. What it shares with many items is found once, for all of them together.
 """
 
 import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.functions.values import constant
 from clientele.llm.documents import join_findings, keyed_texts, whole_text
 from clientele.llm.spans import indices, let, merge_spans
 from clientele.operators.joins import lookup_join
@@ -28,6 +33,7 @@ MOST_BROADCAST_SEEDS = 400_000
 # A filter has a 64-bit word for every two seeds, and a broadcast word takes about 40 bytes.
 SEEDS_PER_FILTER = 8_000_000
 _BITS_PER_SEED = 4
+_TEXT_PADDING, _ITEM_PADDING = 0, 1
 # Chinese and Japanese have no spaces, so each of their characters is a token.
 _TOKEN = r"[\x{3040}-\x{9FFF}]|[\p{L}\p{N}\p{M}&&[^\x{3040}-\x{9FFF}]]+"
 
@@ -41,14 +47,20 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
 
     By default that includes any 13 equal tokens in a row. A shorter item is one window with
-    proportionally fewer substitutions. An item under ``shortest_item`` tokens is not searched for,
-    since clean text matches it by chance. ``masks`` that could miss an overlap are refused.
+    proportionally fewer substitutions. An item under ``shortest_item`` tokens is too short for the
+    masks, and overlaps where it occurs whole. ``masks`` that could miss an overlap are refused.
+
+    Clean text holds very short items by chance, so an overlap under ``convicting`` tokens is
+    reported but is no contamination. A passage of more than ``crowd`` items is reported under the
+    first alone.
     """
 
     masks: tuple[str, ...] = ("1011101", "10100111")
     window: int = 16
     substitutions: int = 3
     shortest_item: int = 8
+    convicting: int = 5
+    crowd: int = 32
 
     def __post_init__(self):
         if not 0 < self.shortest_item <= self.window or not 0 <= self.substitutions < self.window:
@@ -78,55 +90,68 @@ def benchmark_overlaps(
     most_broadcast: int = MOST_BROADCAST_SEEDS,
     seeds_per_filter: int = SEEDS_PER_FILTER,
 ) -> DataFrame:
-    """``doc_id, text_key, item_id, start, end``: the tokens of a document that an item overlaps.
+    """``doc_id, text_key, item_id, start, end, n_items``: the tokens that an item overlaps.
+
+    ``n_items`` is 1, or the size of the crowd that the item stands for. Every overlapped token is
+    reported, and so is every item with which a document shares more than such a crowd does.
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters and digits,
     so case, spacing and punctuation hide nothing. Null and empty texts overlap nothing. Null ids
-    are reported as they are, repeated rows once. If either table is empty, so is the result.
+    are reported as they are, repeated rows once. If either table is empty, so is the result. Texts
+    of any length are searched whole, and other columns are ignored, whatever their names.
 
     A benchmark of over ``most_broadcast`` seeds is not broadcast, and costs one scan of the corpus
     for every ``seeds_per_filter``. Neither bound changes the result.
     """
-    items = _seeded(benchmark.select("item_id", whole_text().alias("text")), seeds, padding=1)
-    size = F.least("n_tokens", F.lit(seeds.window))
-    index = materialize(
-        items.where(F.col("n_tokens") >= seeds.shortest_item)
-        .select("seed", "item_id", size.alias("size"), _around(seeds).alias("item_tokens"))
-        .distinct()
-    )
-    corpus = _seeded(keyed_texts(docs), seeds, padding=0)
-    if (n_seeds := index.count()) <= most_broadcast:
-        hits = corpus.join(F.broadcast(index), "seed").withColumn("tokens", _around(seeds))
+    items = benchmark.select("item_id", whole_text().alias("text"))
+    items = _tokenized(items, seeds, _ITEM_PADDING)
+    short = items.where(F.col("n_tokens").between(1, seeds.shortest_item - 1))
+    whole_masks = ["1" * size for (size,) in sorted(short.select("n_tokens").distinct().collect())]
+    index, refined = _indexes(items, seeds, whole_masks)
+    join = functools.partial(_hits, most_broadcast=most_broadcast, per_filter=seeds_per_filter)
+    corpus = _seeded(_tokenized(keyed_texts(docs), seeds, _TEXT_PADDING), seeds, whole_masks)
+    hits = join(corpus.drop("n_tokens", "mask_no"), index, _around(seeds))
+
+    keys = ["doc_id", "text_key", "item_id", "n_items"]
+    if refined is None:
+        found = hits.select(*keys, F.inline(_verified(seeds)))
     else:
-        sifted = (
-            materialize(rows.withColumn("tokens", _around(seeds)).drop("n_tokens"))
-            for rows in _sifted(corpus, index, n_seeds, seeds_per_filter)
-        )
-        likely = functools.reduce(DataFrame.unionByName, sifted)
-        hits = lookup_join(likely, index, "seed").where("size IS NOT NULL")
-    found = materialize(hits.select("doc_id", "text_key", "item_id", F.inline(_verified(seeds))))
-    return merge_spans(found.distinct(), ["doc_id", "text_key", "item_id"])
+        is_crowded = F.col("size") == 0
+        judged = hits.withColumn("spans", F.when(~is_crowded, _verified(seeds)))
+        # One pass verifies the hits, and keeps those that overlap or must be joined again.
+        kept = F.explode(F.when(is_crowded, F.array(F.lit(None))).otherwise(F.col("spans")))
+        judged = materialize(judged.select("*", kept.alias("span")).drop("spans", "item_tokens"))
+        asking = judged.where(is_crowded).select("doc_id", "text_key", "position", "seed", "tokens")
+        closer = join(_refined(asking, "tokens"), refined, F.col("tokens"))
+        found = judged.where(~is_crowded).select(*keys, "span.*")
+        found = found.union(closer.select(*keys, F.inline(_verified(seeds))))
+    merged = merge_spans(materialize(found).distinct(), keys)
+    return merged.select(*keys[:-1], "start", "end", "n_items")
 
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated`` and its ``overlaps`` (``item_id, start, end``)."""
+    """For each row: ``doc_id``, ``contaminated`` and all its ``benchmark_overlaps``."""
     joined, name = join_findings(docs, materialize(benchmark_overlaps(docs, benchmark, seeds)))
-    overlaps = F.col(name).alias("overlaps")
-    return joined.select("doc_id", (F.size(name) > 0).alias("contaminated"), overlaps)
+    verdict = _convicts(F.col(name), seeds).alias("contaminated")
+    return joined.select("doc_id", verdict, F.col(name).alias("overlaps"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows without ``benchmark_overlaps``, with all their columns."""
+    """The rows that ``mark_contaminated`` clears, with all their columns."""
     joined, name = join_findings(docs, materialize(benchmark_overlaps(docs, benchmark, seeds)))
-    return joined.where(F.size(name) == 0).drop(name)
+    return joined.where(~_convicts(F.col(name), seeds)).drop(name)
+
 
+def _convicts(overlaps: Column, seeds: SpacedSeeds) -> Column:
+    return F.exists(overlaps, lambda overlap: overlap["end"] - overlap["start"] >= seeds.convicting)
 
-def _seeded(rows: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
-    """One row per token ``position`` and mask, with its ``seed`` and the text's hashed ``tokens``.
+
+def _tokenized(rows: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
+    """Replace ``text`` by its hashed ``tokens``, and add ``n_tokens``.
 
     The tokens are padded at both ends, with a value that the other side's padding does not equal.
     """
@@ -136,8 +161,11 @@ def _seeded(rows: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
     )
     tokens = F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after)
     n_tokens = F.size("tokens") - seeds.margin - seeds.window
-    positions = rows.withColumn("tokens", tokens).drop("text")
-    positions = positions.select("*", F.explode(indices(n_tokens)).alias("position"))
+    return rows.withColumn("tokens", tokens).drop("text").withColumn("n_tokens", n_tokens)
+
+
+def _seeded(rows: DataFrame, seeds: SpacedSeeds, whole_masks: Sequence[str]) -> DataFrame:
+    """One row per token ``position`` and ``mask_no``, with its ``seed``. Whole masks come first."""
 
     def seed(mask: str) -> Column:
         under_ones = (
@@ -145,8 +173,74 @@ def _seeded(rows: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
         )
         return F.xxhash64(F.lit(int(mask, 2)), *under_ones)
 
-    each_seed = F.explode(F.array(*map(seed, seeds.masks))).alias("seed")
-    return positions.select("*", each_seed, n_tokens.alias("n_tokens"))
+    positions = rows.select("*", F.explode(indices(F.col("n_tokens"))).alias("position"))
+    each_seed = F.posexplode(F.array(*map(seed, [*whole_masks, *seeds.masks])))
+    return positions.select("*", each_seed.alias("mask_no", "seed"))
+
+
+def _indexes(
+    items: DataFrame, seeds: SpacedSeeds, whole_masks: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The items' tokens around each ``seed``; and by refined seed, if any seed is crowded.
+
+    In the first index, a crowded seed has an entry of ``size`` 0 that only says so. It also has one
+    for each set of common tokens around it, with the others blanked, if those could overlap alone.
+    """
+    size = F.least("n_tokens", F.lit(seeds.window)).alias("size")
+    mask_size = F.get(constant(list(map(len, whole_masks)), "array<int>"), F.col("mask_no"))
+    is_whole = (F.col("position") == 0) & (mask_size == F.col("n_tokens"))
+    is_spaced = mask_size.isNull() & (F.col("n_tokens") >= seeds.shortest_item)
+    entries = materialize(
+        _seeded(items, seeds, whole_masks)
+        .where(is_whole | is_spaced)
+        .select("seed", "item_id", size, _around(seeds).alias("item_tokens"))
+        .distinct()
+        .withColumn("n_items", F.lit(1).cast("long"))
+    )
+    if _crowded(entries, seeds).isEmpty():
+        return entries, None
+
+    marked = materialize(lookup_join(entries, _crowded(entries, seeds), "seed"))
+    pressed = marked.where("crowded").drop("crowded").withColumn("first_seed", F.col("seed"))
+    finer = materialize(_refined(pressed, "item_tokens").where(F.col("token") != _ITEM_PADDING))
+    finer = materialize(lookup_join(finer, _crowded(finer, seeds), "seed"))
+    common = finer.where("crowded").groupBy("first_seed", "item_id", "size", "item_tokens")
+    blanked = F.transform(
+        "item_tokens",
+        lambda token, no: F.when(F.array_contains("places", no), token).otherwise(_ITEM_PADDING),
+    )
+    crowds = (
+        common.agg(F.collect_list("place").alias("places"))
+        .where(F.size("places") >= _needed(seeds))
+        .groupBy(F.col("first_seed").alias("seed"), "size", blanked.alias("item_tokens"))
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    )
+    signs = pressed.select("seed", F.lit(0).alias("size")).distinct()
+    plain, refined = (t.where("crowded IS NULL").select(*entries.columns) for t in (marked, finer))
+    return materialize(plain.unionByName(crowds).unionByName(signs, True)), materialize(refined)
+
+
+def _crowded(entries: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    is_crowded = (F.count("*") > seeds.crowd).alias("crowded")
+    return entries.groupBy("seed").agg(is_crowded).where("crowded")
+
+
+def _refined(rows: DataFrame, around: str) -> DataFrame:
+    """One row per ``token`` around a hit, whose ``seed`` takes in that token and its ``place``."""
+    each = rows.select("*", F.posexplode(around).alias("place", "token"))
+    return each.withColumn("seed", F.xxhash64("seed", "place", "token"))
+
+
+def _hits(
+    corpus: DataFrame, index: DataFrame, around: Column, most_broadcast: int, per_filter: int
+) -> DataFrame:
+    """The corpus rows joined to their entries of ``index``, with the tokens ``around`` them."""
+    if (n_seeds := index.count()) <= most_broadcast:
+        return corpus.join(F.broadcast(index), "seed").withColumn("tokens", around)
+    sifted = _sifted(corpus, index, n_seeds, per_filter)
+    shares = (materialize(rows.withColumn("tokens", around)) for rows in sifted)
+    likely = functools.reduce(DataFrame.unionByName, shares)
+    return lookup_join(likely, index, "seed").where("size IS NOT NULL")
 
 
 def _sifted(
@@ -174,10 +268,14 @@ def _around(seeds: SpacedSeeds) -> Column:
     return F.slice("tokens", F.col("position") + 1, seeds.margin + seeds.window)
 
 
+def _needed(seeds: SpacedSeeds) -> Column:
+    """How many tokens of a window of ``size`` must be equal."""
+    return F.col("size") - F.floor(F.col("size") * seeds.substitutions / seeds.window).cast("int")
+
+
 def _verified(seeds: SpacedSeeds) -> Column:
     """The span of the overlaps around a hit, as an array that is empty if there is none."""
-    size = F.col("size")
-    needed = size - F.floor(size * seeds.substitutions / seeds.window).cast("int")
+    size, needed = F.col("size"), _needed(seeds)
     places = F.sequence(F.lit(0), F.lit(seeds.margin + seeds.window - 1))
     origin = F.col("position") - seeds.margin
 

@@ -82,7 +82,7 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), clean)
     marked = mark_contaminated(docs, benchmark).where("contaminated").drop("contaminated")
     spans = [(1, 1, 21), (1, 1, 21), (1, 0, 13), (1, 50_000, 50_020), (None, 1, 14)]
-    assert_same_rows(marked.collect(), [(row[0], [span]) for row, span in zip(leaks, spans)])
+    assert_same_rows(marked.collect(), [(row[0], [(*span, 1)]) for row, span in zip(leaks, spans)])
 
 
 def test_beside_a_large_benchmark_few_seeds_of_clean_text_are_shuffled(spark, monkeypatch):
@@ -96,10 +96,66 @@ def test_beside_a_large_benchmark_few_seeds_of_clean_text_are_shuffled(spark, mo
     items = [(n, " ".join(prose(40, seed=n))) for n in range(100)]
     docs = documents(spark, [(1, " ".join(prose(50_000, seed=500))), (2, items[7][1]), (3, None)])
     found = benchmark_overlaps(docs, literal_frame(spark, items, ITEMS), most_broadcast=1000)
-    assert_same_rows(found.drop("text_key").collect(), [(2, 7, 0, 40)])
+    assert_same_rows(found.drop("text_key").collect(), [(2, 7, 0, 40, 1)])
     assert shuffled[0] < 300
 
 
+def test_short_items_are_found_whole_and_the_caller_decides_what_convicts(spark):
+    seven, two = prose(7, seed=1), prose(2, seed=2)
+    benchmark = literal_frame(spark, enumerate(map(" ".join, [seven, two])), ITEMS)
+    texts = [seven, ["before", *two, "between", *two], seven[:6], [*seven[:6], "other"]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    assert_same_rows(
+        mark_contaminated(docs, benchmark).collect(),
+        [
+            (0, True, [(0, 0, 7, 1)]),
+            (1, False, [(1, 1, 3, 1), (1, 4, 6, 1)]),
+            (2, False, []),
+            (3, False, []),
+        ],
+    )
+    assert drop_contaminated(docs, benchmark, SpacedSeeds(convicting=1)).count() == 2
+
+
+@pytest.mark.parametrize("most_broadcast", [10**6, 0])
+def test_crowded_seeds_lose_no_overlapped_token(spark, most_broadcast):
+    draw, words, header = random.Random(2), prose(30, seed=1), prose(14, seed=2)
+    items = [draw.choices(words, k=5) + header[: draw.choice([9, 11, 14])] for _ in range(24)]
+    items = [item + draw.choices(words, k=4) for item in items]
+    docs = [[w if draw.random() < 0.85 else "other" for w in draw.choice(items)] for _ in range(60)]
+    found = benchmark_overlaps(
+        documents(spark, enumerate(map(" ".join, docs))),
+        literal_frame(spark, enumerate(map(" ".join, items)), ITEMS),
+        SpacedSeeds(crowd=2),
+        most_broadcast,
+    ).collect()
+    expected = {
+        (doc_id, token, item_id)
+        for (doc_id, doc), (item_id, item) in itertools.product(enumerate(docs), enumerate(items))
+        for token in overlapping_tokens(doc, item)
+    }
+    covered = {(r.doc_id, token, r.item_id) for r in found for token in range(r.start, r.end)}
+    assert covered <= expected and {row[:2] for row in covered} == {row[:2] for row in expected}
+    assert {row.n_items > 1 for row in found} == {False, True}
+
+
+@pytest.mark.parametrize("shared_words", [8, 14])
+def test_a_phrase_of_all_items_and_documents_pairs_nobody(spark, monkeypatch, shared_words):
+    phrase, join, hits = prose(shared_words, seed=0), decontamination._hits, []
+
+    def counting_join(*arguments, **bounds):
+        hits.append(join(*arguments, **bounds).count())
+        return join(*arguments, **bounds)
+
+    monkeypatch.setattr(decontamination, "_hits", counting_join)
+    texts = [(n, " ".join(phrase + [f"w{n}x{no}" for no in range(20)])) for n in range(1, 1000)]
+    docs, benchmark = documents(spark, texts[499:]), literal_frame(spark, texts[:500], ITEMS)
+    found = benchmark_overlaps(docs, benchmark).drop("text_key").collect()
+    as_a_crowd = [(doc_id, 1, 0, 14, 500) for doc_id, _ in texts[499:] if shared_words == 14]
+    assert_same_rows(found, [(500, 500, 0, shared_words + 20, 1), *as_a_crowd])
+    assert sum(hits) < 40 * 500
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, odd_rows()), literal_frame(spark, odd_rows()[:4], ITEMS)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(odd_rows())
