@@ -7,6 +7,8 @@ Only which documents are connected matters, so no bucket is ever expanded into a
 3. A bucket whose members are now all connected is finished. The members of the others are searched
    for links between different groups by prefix filtering, which is exact (Xiao et al., 2008). It
    looks only at a document's rarest shingles, so shared boilerplate yields no candidates.
+4. One link joins two groups. So each document first verifies its likeliest candidate alone, for as
+   long as that merges groups briskly. Only the candidates between what is left are all verified.
 """
 
 import functools
@@ -39,6 +41,8 @@ from clientele.operators.joins import lookup_join
 from clientele.runtime import materialize
 
 _HOLDERS_PER_SLICE = 256
+# Merging is brisk while it links over this share of the searched documents.
+_BRISK_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,8 @@ def mark_near_copies(docs: DataFrame, near: NearCopies = NearCopies()) -> DataFr
     ``component_id`` is the smallest id that links lead to, and that document is kept. A text that
     is null or has no words is linked with nothing. So is a row without id, which is kept and has no
     component. Rows that share an id are one document, with the links of all their texts. An empty
-    corpus gives no rows.
+    corpus gives no rows. Texts of any length are compared whole, and other columns are ignored,
+    whatever their names.
     """
     prefer_small_arrow_batches(docs.sparkSession)
     schema = "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>"
@@ -120,17 +125,32 @@ def _links(docs: DataFrame, distinct: DataFrame, near: NearCopies) -> DataFrame:
     sets = _full_sets(docs, materialize(members.select("doc_id").distinct()), near)
     groups = connected_components(_verified(_star_pairs(members), sets, near))
 
-    def grouped(rows: DataFrame) -> DataFrame:
-        joined = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        return joined.withColumn("root", F.coalesce("root", "doc_id"))
-
     # In a bucket of two, the only pair has been verified.
     crowded = members.where("size > 2")
     is_divided = (F.min("root") < F.max("root")).alias("divided")
-    divided = materialize(grouped(crowded).groupBy("bucket").agg(is_divided).where("divided"))
-    unsettled = lookup_join(crowded, divided, "bucket").where("divided")
-    searched = materialize(grouped(sets.join(unsettled.select("doc_id").distinct(), "doc_id")))
-    return groups.union(_verified(_prefix_pairs(searched, near), searched, near))
+    divided = _grouped(crowded, groups).groupBy("bucket").agg(is_divided).where("divided")
+    unsettled = lookup_join(crowded, materialize(divided), "bucket").where("divided")
+    searched = materialize(sets.join(unsettled.select("doc_id").distinct(), "doc_id"))
+    return _with_links_between(groups, searched, near)
+
+
+def _with_links_between(groups: DataFrame, sets: DataFrame, near: NearCopies) -> DataFrame:
+    """``groups``, and links that connect them just as all links among ``sets`` would."""
+    if not (size := sets.count()):
+        return groups
+    prefixes = _prefixes(sets, near)
+    while True:
+        pairs = _prefix_pairs(materialize(_grouped(prefixes, groups)), sets, near)
+        best = F.min_by("doc_id", F.struct("unlikeness", "doc_id")).alias("doc_id")
+        links = materialize(_verified(pairs.groupBy("other_id").agg(best), sets, near))
+        if links.count() <= _BRISK_SHARE * size:
+            return groups.union(_verified(pairs, sets, near))
+        groups = connected_components(groups.union(links))
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
@@ -148,13 +168,12 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     return lookup_join(members, centres, "bucket").where("doc_id != other_id")
 
 
-def _prefix_pairs(sets: DataFrame, near: NearCopies) -> DataFrame:
-    """Every pair from different groups that may be linked, as ``doc_id, other_id``.
+def _prefix_pairs(prefixes: DataFrame, sets: DataFrame, near: NearCopies) -> DataFrame:
+    """Every pair from different groups that may be linked, as ``doc_id, other_id, unlikeness``.
 
     Holders of a shingle that belong to one chosen group are never paired with each other. They are
     dealt into slices, and only the holders from other groups are repeated for each slice.
     """
-    prefixes = _prefixes(sets, near)
     by_group = prefixes.groupBy("shingle", "root").agg(
         F.count("*").alias("holders"), F.min("size").alias("size"), F.max("room").alias("room")
     )
@@ -189,7 +208,8 @@ def _prefix_pairs(sets: DataFrame, near: NearCopies) -> DataFrame:
         & (other["size"] <= F.col("room"))
         & (differing * (100 + near.percent) <= sizes * (100 - near.percent))
     )
-    return pairs.select("doc_id", other["doc_id"].alias("other_id"))
+    unlikeness = (differing / sizes).alias("unlikeness")
+    return pairs.select("doc_id", other["doc_id"].alias("other_id"), unlikeness)
 
 
 def _prefixes(sets: DataFrame, near: NearCopies) -> DataFrame:
@@ -198,9 +218,7 @@ def _prefixes(sets: DataFrame, near: NearCopies) -> DataFrame:
     ``room`` is the size of the largest set that can then be linked with it: all rarer shingles are
     lost to the overlap.
     """
-    shingles = sets.select(
-        "doc_id", "set_key", "root", "size", F.explode("shingles").alias("shingle")
-    )
+    shingles = sets.select("doc_id", "set_key", "size", F.explode("shingles").alias("shingle"))
     uses = materialize(
         shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
     )
