@@ -30,11 +30,14 @@ _ENDED_BY = {
 }
 # Words by which classes, ids and roles commonly name page furniture.
 _FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
-    "gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar trending widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alertdialog breadcrumb breadcrumbs comment "
+    "comments complementary contentinfo cookie cookies dialog disqus footer gdpr masthead modal "
+    "nav navbar navigation pagination popup sidebar toolbar topbar".split()
+)
+# Words that name furniture if they stand alone, but also occur in "share-price" or "related-work".
+_DOUBTFUL_NAMES = set(
+    "advertising banner consent menu newsletter notice promo recommended related replies reply "
+    "share sharing signup social sponsor sponsored subscribe trending widget".split()
 )
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # A class such as "has-sidebar" or "comments-open" says something about an element, not what it is.
@@ -52,10 +55,16 @@ class TagPath:
     tag: str
     parent: "TagPath | None"
     is_furniture: bool = False
+    is_doubtful: bool = False
     names: frozenset[str] = frozenset()
     elements: int = 0
     children: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        above = self.parent
+        self.in_article = above is not None and (above.in_article or above.tag == "article")
+        self.within_doubtful = self.is_doubtful or (above is not None and above.within_doubtful)
+
 
 @dataclass
 class Block:
@@ -106,7 +115,7 @@ class _BlockReader(HTMLParser):
         hidden = hidden or tag in _UNSEEN or _is_hidden(values)
         # In highlighted code, classes name parts of the syntax, such as its comments.
         if values and not (breaks or self._open_count["pre"] or self._open_count["code"]):
-            hidden = hidden or bool(_name_words(values.get("class", "")) & _FURNITURE_NAMES)
+            hidden = hidden or _names_furniture(_name_words(values.get("class", "")))
         self._open.append((tag, self._step(path, tag, values) if breaks else path, hidden))
         self._open_count[tag] += 1
 
@@ -147,16 +156,21 @@ class _BlockReader(HTMLParser):
             by_place = not (in_article or (names | parent.names) & _ARTICLE_NAMES)
         else:
             by_place = tag in _FURNITURE
-        by_name = tag not in ("html", "body", "main") and bool(names & _FURNITURE_NAMES)
-        key = tag, classes, by_place or by_name
+        telling = frozenset() if tag in ("html", "body", "main") else names
+        hints = by_place or _names_furniture(telling), bool(telling & _DOUBTFUL_NAMES)
+        key = tag, classes, hints
         if key not in parent.children:
             own_names = frozenset() if tag == "body" else names
-            parent.children[key] = TagPath(tag, parent, by_place or by_name, own_names)
+            parent.children[key] = TagPath(tag, parent, *hints, own_names)
             self.paths.append(parent.children[key])
         parent.children[key].elements += 1
         return parent.children[key]
 
 
+def _names_furniture(names: frozenset[str]) -> bool:
+    return bool(names) and (names <= _DOUBTFUL_NAMES or not names.isdisjoint(_FURNITURE_NAMES))
+
+
 def _heads_text(tag: str, names: frozenset[str]) -> bool:
     """Whether an element that is named a header heads a table or a section, and not the page."""
     return (tag in _TABLE_PARTS or tag in HEADINGS) and not names & {"page", "site"}

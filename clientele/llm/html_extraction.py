@@ -4,6 +4,9 @@ The paragraphs of an article share a tag path, and that path holds long, punctua
 path of a page, text length and punctuation are aggregated and taken relative to the page's best
 path. Both ratios are smoothed over neighbouring paths, so that an article's headline, lists and
 one-word paragraphs benefit from its body. They are then fused, and a threshold selects the paths.
+
+Tags, names and layout exclude nothing by themselves. They are hints that weigh a path's text and
+damp the smoothing into it, so enough text outweighs them, and a threshold of 0 keeps every block.
 """
 
 import math
@@ -15,21 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientele.llm import html_layout
 from clientele.llm.documents import whole_text
 from clientele.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
-from clientele.llm.html_layout import (
-    PUNCTUATION,
-    around_headline,
-    furniture,
-    link_lists,
-    outside_declared,
-    threads,
-)
 
 # Elements that give structure within an article rather than set it off from the page.
 _WITHIN_ARTICLE = set("blockquote dd dl figure li ol table tbody thead ul".split())
 _CONTAINERS = set("article body div main section td".split())
 
+ByPath = dict[TagPath, float]
+
 
 @dataclass(frozen=True)
 class PathRatios:
@@ -37,20 +35,26 @@ class PathRatios:
 
     A path lends its ratios in full to all paths under its parent, and times ``decay`` for each
     container further out. Punctuation has ``punctuation_weight`` in the fusion, length the rest.
+
     Text outside the element that holds the headline and its story counts ``outside_weight`` times.
+    What looks like furniture counts, and is lent, ``furniture_weight`` times. An element with a
+    name that articles and furniture both bear counts in full, but is lent only ``doubtful_share``.
     """
 
     threshold: float = 0.5
     decay: float = 0.3
     punctuation_weight: float = 0.4
     outside_weight: float = 0.2
+    furniture_weight: float = 0.0001
+    doubtful_share: float = 0.35
 
 
 def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> DataFrame:
     """``pages`` with the ``main_text`` of ``html`` as ``text``, in place of any such column.
 
-    A page that is null, empty or all furniture gives the empty text. Each row is handled on its
-    own, so repeated rows and nulls in other columns pass through, and no pages give no rows.
+    A page that is null, empty or all furniture gives the empty text, and a very long or deep one is
+    read whole. Each row is handled on its own, so repeated rows and all other columns, whatever
+    their names, pass through. No pages give no rows.
     """
 
     @F.arrow_udf("string")
@@ -62,39 +66,34 @@ def extract_main_text(pages: DataFrame, ratios: PathRatios = PathRatios()) -> Da
 
 def main_text(html: str, ratios: PathRatios = PathRatios()) -> str:
     """The content blocks in page order, one per line, with references decoded and spaces folded."""
+    rated = rate_blocks(html, ratios)
+    return "\n".join(text for text, ratio in rated if ratio >= ratios.threshold)
+
+
+def rate_blocks(html: str, ratios: PathRatios = PathRatios()) -> list[tuple[str, float]]:
+    """Every visible block in page order, with the fused ratio of its path."""
     blocks, paths = read_blocks(html)
-    for find in (furniture, threads, outside_declared):
-        excluded = find(blocks, paths)
-        blocks = [block for block in blocks if block.path not in excluded]
-
-    near = around_headline(blocks, paths)
-    weights = {path: 1 if path in near else ratios.outside_weight for path in paths}
-    length = _path_ratios(blocks, weights, len)
-    punctuation = _path_ratios(blocks, weights, lambda text: len(PUNCTUATION.findall(text)))
-    length, punctuation = (_smooth(ratio, paths, ratios.decay) for ratio in (length, punctuation))
+    hints = html_layout.read_hints(blocks, paths)
+    weights, shares = dict.fromkeys(paths, 1.0), {}
+    for path in paths:
+        if path in hints.furniture:
+            weights[path] = shares[path] = ratios.furniture_weight
+        elif path.is_doubtful:
+            shares[path] = ratios.doubtful_share
+        if path not in hints.around_headline:
+            weights[path] *= ratios.outside_weight
+
+    length, punctuation = (
+        _smooth(_path_ratios(blocks, weights, measure), paths, shares, ratios.decay)
+        for measure in (len, lambda text: len(html_layout.PUNCTUATION.findall(text)))
+    )
     weight = ratios.punctuation_weight
     fused = {path: (1 - weight) * length[path] + weight * punctuation[path] for path in paths}
-    content = {path for path in paths if fused[path] >= ratios.threshold} - link_lists(blocks)
-
-    # A heading may lie just outside the container of the text that it heads. The headline and its
-    # lead paragraphs may lie further out, unless that text has a title of its own.
-    one_step_out = ratios.threshold * ratios.decay
-    headings = {path for path in paths if path.tag in HEADINGS and fused[path] >= one_step_out}
-    heads = {path.parent for path in near if path.tag == "h1"}
-    leads = {path for path in near if path.tag in ("h1", "p") and path.parent in heads}
-    kept, adjoins = [], False
-    for block in reversed(blocks):
-        is_lead = adjoins and block.path in leads and kept[-1].path.tag not in ("h1", "h2")
-        adjoins = block.path in content or is_lead or (adjoins and block.path in headings)
-        if adjoins:
-            kept.append(block)
-    return "\n".join(block.text for block in reversed(kept))
+    return _lend_to_headings(blocks, fused, hints, ratios)
 
 
-def _path_ratios(
-    blocks: list[Block], weights: dict[TagPath, float], measure: Callable[[str], int]
-) -> dict[TagPath, float]:
-    """A measure of unlinked text by path, as a share of the best path's.
+def _path_ratios(blocks: list[Block], weights: ByPath, measure: Callable[[str], int]) -> ByPath:
+    """A weighted measure of unlinked text by path, as a share of the best path's, or else of 1.
 
     A path's total favours many small nodes and its mean a single large one, so their geometric
     mean is taken.
@@ -105,25 +104,46 @@ def _path_ratios(
         totals[block.path] += measure(block.text) * unlinked * weights[block.path]
     nodes = Counter(block.path for block in blocks)
     values = {path: total / math.sqrt(nodes[path]) for path, total in totals.items() if total}
-    best = max(values.values(), default=1)
+    best = max([1, *values.values()])
     return {path: value / best for path, value in values.items()}
 
 
-def _smooth(
-    ratios: dict[TagPath, float], paths: list[TagPath], decay: float
-) -> dict[TagPath, float]:
-    """Give each path the best ratio that any path lends it."""
-    in_article = {paths[0]: False}
-    for path in paths[1:]:
-        in_article[path] = in_article[path.parent] or path.parent.tag == "article"
+def _smooth(ratios: ByPath, paths: list[TagPath], shares: ByPath, decay: float) -> ByPath:
+    """Give each path the best ratio that any path lends it.
+
+    An element that is lent only a share adds that to the ratio from its own text.
+    """
     lent = dict.fromkeys(paths, 0.0)
     for path in reversed(paths[1:]):
         is_part = path.tag in _WITHIN_ARTICLE or (path.parent.tag, path.tag) == ("main", "section")
-        passed_on = lent[path] * (1 if in_article[path] or is_part else decay)
+        passed_on = lent[path] * (1 if path.in_article or is_part else decay)
         is_paragraph = path.tag == "div" and path.elements > 1
         is_container = path.tag in _CONTAINERS and not is_paragraph
-        own = ratios.get(path, 0.0) * (decay if is_container and not in_article[path] else 1)
+        own = ratios.get(path, 0.0) * (decay if is_container and not path.in_article else 1)
         lent[path.parent] = max(lent[path.parent], own, passed_on)
     for path in paths:
-        lent[path] = max(lent[path], ratios.get(path, 0.0), lent.get(path.parent, 0.0))
+        inner, outer = max(lent[path], ratios.get(path, 0.0)), lent.get(path.parent, 0.0)
+        lent[path] = max(inner, min(outer, inner + shares.get(path, 1) * outer))
     return lent
+
+
+def _lend_to_headings(
+    blocks: list[Block], fused: ByPath, hints: html_layout.Hints, ratios: PathRatios
+) -> list[tuple[str, float]]:
+    """Smooth once more, in page order: a heading takes the ratio of the text that it heads.
+
+    It may lie just outside that text's container. The headline and its lead paragraphs may lie
+    further out, unless the text has a title of its own.
+    """
+    heads = {path.parent for path in hints.around_headline if path.tag == "h1"}
+    rated, below, has_title = [], 0.0, False
+    for block in reversed(blocks):
+        path, ratio = block.path, fused[block.path]
+        if path not in hints.furniture:
+            is_lead = path.tag in ("h1", "p") and path.parent in heads and not has_title
+            if is_lead or (path.tag in HEADINGS and ratio >= ratios.threshold * ratios.decay):
+                ratio = max(ratio, below)
+            if ratio >= ratios.threshold or not path.within_doubtful:
+                below, has_title = ratio, path.tag in ("h1", "h2")
+        rated.append((block.text, ratio))
+    return rated[::-1]

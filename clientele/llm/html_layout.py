@@ -4,6 +4,8 @@ import bisect
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import partial
+from typing import NamedTuple
 
 from clientele.llm.html_blocks import HEADINGS, Block, TagPath
 
@@ -12,9 +14,29 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _PROSE_CHARACTERS = 60
 # A lone paragraph before this many times its own text only introduces that text.
 _INTRODUCED_TIMES = 5
+# Words by which a heading or a byline announces what readers have written.
+_DISCUSSION = re.compile(
+    r"\b(comments?|discussion|readers?|repl(y|ies)|responses?|says|wrote)\b", re.IGNORECASE
+)
 
 
-def furniture(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+class Hints(NamedTuple):
+    """The paths that look like furniture, and those in the element with the headline's story."""
+
+    furniture: set[TagPath]
+    around_headline: set[TagPath]
+
+
+def read_hints(blocks: list[Block], paths: list[TagPath]) -> Hints:
+    """Each kind of hint is looked for among the blocks that have none so far."""
+    hinted: set[TagPath] = set()
+    for find in (_marked, partial(_threads, every_block=blocks), _outside_declared):
+        hinted |= find(blocks, paths)
+        blocks = [block for block in blocks if block.path not in hinted]
+    return Hints(hinted | _link_lists(blocks), _around_headline(blocks, paths))
+
+
+def _marked(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     """The paths through an element that is marked as a menu, advert, comment or the like.
 
     Pages are often wrapped in a form, or in a layout named after its sidebar. Such a wrapper is no
@@ -37,10 +59,12 @@ def furniture(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     return _with_descendants({path for path in paths if path.is_furniture} - wrappers, paths)
 
 
-def threads(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+def _threads(blocks: list[Block], paths: list[TagPath], every_block: list[Block]) -> set[TagPath]:
     """The paths through unmarked comments or teasers: records that follow the last paragraph.
 
-    Records stay if they are listed right beside the paragraphs, or if they hold a headline.
+    Records stay if they are listed right beside the paragraphs, or if they hold a headline. Steps,
+    questions and live entries end an article in just this shape, so records in the paragraphs' own
+    container also stay, unless their labels are links or speak of a discussion.
     """
     first, last, size = {}, {}, Counter()
     for number, block in enumerate(blocks):
@@ -55,7 +79,7 @@ def threads(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     prose = [number for number, block in enumerate(blocks) if _is_prose(block)]
     headline = max((last[path] for path in last if path.tag == "h1"), default=-1)
     prose = prose[bisect.bisect(prose, headline) :]
-    found = set()
+    found, beside = set(), set()
     for record in _records(blocks, paths):
         if not (paragraphs := bisect.bisect_left(prose, first[record])):
             continue
@@ -67,11 +91,13 @@ def threads(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
             continue
         while first[record.parent] > ending:
             record = record.parent
-        found.add(record)
-    return _with_descendants(found, paths)
+        (beside if record.parent is paragraph.path.parent else found).add(record)
+    within = _with_descendants(beside, paths)
+    cues = _with_ancestors(b.path for b in every_block if b.path in within and _announces_thread(b))
+    return _with_descendants(found | (beside & cues), paths)
 
 
-def outside_declared(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+def _outside_declared(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     """The paths outside what the page itself declares to be its content, however short that is.
 
     That is an ``article`` with a headline, else ``main``, else a page's only ``article`` if no
@@ -93,7 +119,7 @@ def outside_declared(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     return set(paths) - inside
 
 
-def around_headline(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+def _around_headline(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     """The paths in the innermost elements that hold a headline and its story; else all paths."""
     stories = _with_ancestors(path.parent or path for path in _story_paths(blocks))
     with_text = _with_ancestors(b.path for b in blocks if b.path.tag not in HEADINGS)
@@ -103,8 +129,12 @@ def around_headline(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
     return _with_descendants(innermost or {paths[0]}, paths)
 
 
-def link_lists(blocks: list[Block]) -> set[TagPath]:
-    """Paths that are little but links, and no lone paragraph: unmarked menus and buttons."""
+def _link_lists(blocks: list[Block]) -> set[TagPath]:
+    """Paths that are little but links: unmarked menus and buttons.
+
+    A lone paragraph is none, and a list within a declared article may well be its sources.
+    """
+    blocks = [block for block in blocks if not (block.path.tag == "li" and block.path.in_article)]
     surplus: Counter = Counter()
     for block in blocks:
         surplus[block.path] += block.linked - 0.8 * len(block.text)
@@ -138,6 +168,11 @@ def _story_paths(blocks: list[Block]) -> set[TagPath]:
     return {path for path in paragraphs if paragraphs[path] > 1}
 
 
+def _announces_thread(block: Block) -> bool:
+    is_short = len(block.text) < _PROSE_CHARACTERS
+    return block.linked == len(block.text) or (is_short and bool(_DISCUSSION.search(block.text)))
+
+
 def _is_label(block: Block) -> bool:
     is_short = len(block.text) < _PROSE_CHARACTERS and block.path.tag not in HEADINGS
     return is_short or block.linked == len(block.text)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from clientele.llm import jobs
 from clientele.llm.documents import read_table
-from clientele.llm.html_extraction import extract_main_text, main_text
+from clientele.llm.html_extraction import PathRatios, extract_main_text, main_text, rate_blocks
 from clientele.runtime import literal_frame
 from clientele.schemas import LONG, STRING, struct
 from tests.llm.corpus import with_clashes
@@ -59,6 +59,14 @@ LAYOUTS = {
     "a link left open": f"<a href=x>Home <a href=y>News</a><div><h1>Title</h1>{BODY}</div>",
     "a name for a state": f"<div class=a>Hello</div><div class=comments-open><h2>Title</h2>{BODY}",
     "a lone teaser": f"<div class=a><h2>Title</h2>{BODY}</div><article><p>Read on</article>",
+    "a post in a widget": f"<div class=a><p>My diary, daily.</div><div class='widget Blog'>"
+    f"<h3>Title</h3>{BODY}</div><div class='widget Archive'><h2>Archive</h2>{LINKS}</div>",
+    "a body in a widget": f"<main><h1>Title</h1><div class='social-icons'>Follow us</div>"
+    f"<div class=elementor-widget>{BODY}</div></main>",
+    "a subject for a class": f"<article class='post social-media'><h2>Title</h2>{BODY}</article>",
+    "embedded comments": f"<article><h1>Title</h1>{BODY}<div id=disqus_thread>{RANT}</div>",
+    "doubtful furniture": f"<article><h1>Title</h1><div class=share-bar>Share this:</div>{BODY}"
+    f"<div class=related-posts><h3>More</h3>{LINKS}</div></article>",
     "a headline before main": f"<div><h1>Title</h1></div><main>{BODY}</main><div class=a>{RANT}",
 }
 
@@ -83,6 +91,28 @@ def test_a_long_unnamed_notice_does_not_outweigh_a_short_article(content, expect
 def test_rare_and_custom_phrases_do_not_break_a_paragraph():
     page = "<p>An <acronym>ABC</acronym> <picture><source><img></picture> of <x-y>terms</x-y>."
     assert main_text(page) == "An ABC of terms."
+    price = "<p>It closed at <span class=share-price>$41.20</span> on Friday"
+    assert main_text(price) == "It closed at $41.20 on Friday"
+
+
+def test_ratios_match_a_plain_recomputation_and_the_threshold_alone_selects():
+    columns = {"a": STORY, "b": ["Short, but marked!"] * 2, "c": ["a long bare line " * 9 + "x"]}
+    page = "".join(f"<div class={c}><p>{'<p>'.join(texts)}</div>" for c, texts in columns.items())
+    expected = dict.fromkeys(columns, 0.0)
+    for weight, measure in ((0.6, len), (0.4, lambda text: len(re.findall("[.,!]", text)))):
+        sums = {c: sum(map(measure, own)) / len(own) ** 0.5 for c, own in columns.items()}
+        for column, total in sums.items():
+            expected[column] += weight * max(total / max(sums.values()), 0.3)
+    blocks = [(text, expected[c]) for c, texts in columns.items() for text in texts]
+    assert_same_rows(rate_blocks(page), blocks)
+    for threshold, count in ((0.2, 7), (0.5, 5), (0.9, 4)):
+        assert len(main_text(page, PathRatios(threshold)).splitlines()) == count
+
+
+def test_hints_only_weigh():
+    page = f"<nav>{LINKS}</nav><div class=ad>Buy!</div><article>{BODY}</article><footer>Bye."
+    assert len(main_text(page, PathRatios(threshold=0)).splitlines()) == 9 + 1 + 4 + 1
+    assert main_text(page, PathRatios(furniture_weight=1, outside_weight=1)) == "\n".join(STORY)
 
 
 def test_blocks_within_an_article_stay_whole_and_in_order():
@@ -105,8 +135,12 @@ def test_blocks_within_an_article_stay_whole_and_in_order():
         f"{BODY}<pre><span class=comment># a remark</span></pre>",
         f"{BODY}<table><tr class=header><th>Year<th>Sum<tr><td>1<td>2</table>",
         f"<main><section class=a>{BODY}</section><section class=b><h2>End</h2><p>So.</section>",
+        f"<article>{BODY * 2}<section id=related-work><h2>Related work</h2><p>{STORY[0]}</section>",
+        f"<h1>Title</h1>{BODY}<div>" + f"<div class=step><b>Step 1</b><p>{STORY[0]}</div>" * 3,
+        f"<article>{BODY}<div>" + f"<article><time>10:42</time><p>{STORY[0]}</article>" * 3,
+        f"<article>{BODY}<h2>Sources</h2><ul>" + "<li><a href=x>A study of it</a>" * 3,
     ],
-    ids=["divs", "list", "sections", "parts", "standfirst", "quotes", "code", "table", "ending"],
+    ids="divs list sections parts lead quotes code table ending named steps live sources".split(),
 )
 def test_parts_of_an_article_that_resemble_furniture_stay(page):
     blocks = filter(None, map(str.strip, re.split("<[^>]*>", page)))
