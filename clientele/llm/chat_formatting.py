@@ -49,7 +49,8 @@ def format_conversations(
 
     A null text or role is empty. Rows of one turn number, repeated ones too, all stay, in the order
     of role and escaped text. Turns without a number come last. Rows without ``conv_id`` form one
-    conversation. Other columns are ignored, and no turns give no rows.
+    conversation. A very long text stays whole. Other columns are ignored, whatever their names, and
+    no turns give no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
     rows = turns.select("conv_id", F.col("turn").cast("long"), role, whole_text().alias("text"))

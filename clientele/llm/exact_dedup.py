@@ -55,8 +55,9 @@ def mark_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFram
     """For each row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of equal texts the smallest ``doc_id`` is kept. A null text is the empty text. Repeated rows
-    each count in ``group_size`` and get the same result. A null id comes after every other, so
-    it is kept only if its group has no id at all. An empty corpus gives no rows.
+    each count in ``group_size`` and get the same result. A null id comes after every other, so it
+    is kept only if its group has no id at all. An empty corpus gives no rows. A very long text is
+    compared whole, and other columns are ignored, whatever their names.
     """
     digest = F.unhex(F.sha2(_normal_form(), 256))
     rows = materialize(texts(docs).select("doc_id", digest.alias("digest")))

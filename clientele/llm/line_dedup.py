@@ -83,10 +83,11 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """``docs`` with the ``repeated_runs`` cut out of ``text``, blank lines within a run included.
 
-    All other columns stay, and a text without such runs is unchanged, also a null or empty one.
-    ``runs_column`` names a column for the deleted runs, and ``length_column`` one that holds the
-    text's length and must follow a cut. With ``drop_emptied``, a row goes if nothing but white
-    space is left of it. An empty corpus gives no rows.
+    All other columns stay, whatever their names. A very long text is searched whole, and a text
+    without such runs is unchanged, also a null or empty one. ``runs_column`` names a column for the
+    deleted runs, and ``length_column`` one that holds the text's length and must follow a cut. With
+    ``drop_emptied``, a row goes if nothing but white space is left of it. An empty corpus gives no
+    rows.
     """
     joined, name = join_findings(docs, materialize(repeated_runs(docs, winnowing)))
     runs = F.col(name)

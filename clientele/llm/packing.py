@@ -47,7 +47,9 @@ def pack_documents(
     ``offset`` within the sequence. Sequence ids are unique but not consecutive.
 
     Every row is packed, also one that is repeated or has no id. A null or empty text is the end id
-    alone. Pieces of equal length are placed in input order. An empty corpus gives no rows.
+    alone. Pieces of equal length are placed in input order. An empty corpus gives no rows. A text
+    longer than the window fills whole sequences first, and loses no id. Other columns are ignored,
+    whatever their names.
     """
     prefer_small_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})

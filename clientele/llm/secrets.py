@@ -76,7 +76,8 @@ def scan_secrets(
 
     A null text has no findings. All null owners count as one owner, and so do an owner's null
     repositories. Rows that are repeated or have no id are scanned and returned like any other, and
-    repeats add to no count. An empty corpus gives no rows.
+    repeats add to no count. An empty corpus gives no rows. A very long text is scanned whole, and
+    other columns are ignored, whatever their names.
     """
     matches = F.concat(*(_matches(detector, rank) for rank, detector in enumerate(detectors)))
     scanned = materialize(

@@ -1,3 +1,5 @@
+import hashlib
+import itertools
 from collections import defaultdict
 
 import duckdb
@@ -60,6 +62,20 @@ def test_odd_rows_and_a_hot_text_match_sql(spark, trie_bytes):
     assert_same_rows(mark_exact_copies(docs, trie_bytes).collect(), by_sql(docs))
 
 
+def test_the_job_matches_comparing_all_pairs(spark):
+    def folded(text: str | None) -> str:
+        runs = itertools.groupby(text or "", lambda character: character in " \t\n\v\f\r")
+        return "".join(" " if is_space else "".join(run) for is_space, run in runs)
+
+    tables, expected = sample_tables("sf0.01"), []
+    docs = [(d.doc_id, folded(d.text)) for d in read_table(spark, tables, "documents").collect()]
+    for doc_id, text in docs:
+        equal = [other_id for other_id, other in docs if other == text]
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.append((doc_id, min(equal), len(equal), doc_id == min(equal), digest))
+    assert_same_rows(jobs.exact_dedup(spark, tables).collect(), expected)
+
+
 def test_the_job_matches_sql(spark):
     tables = sample_tables("sf0.01")
     expected = by_sql(read_table(spark, tables, "documents"))
