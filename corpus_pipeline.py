@@ -24,28 +24,48 @@ from clientele.sources.tables import Table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones, rejects."""
+    """Drop the documents that a classifier, fitted on the labelled ones, rejects.
+
+    Only the whole text decides, however long, so repeated rows share one fate. A score of exactly
+    0.7 rejects. Null scores as empty, and other columns pass through, whatever their names.
+    """
     return drop_toxic(docs, fit_toxicity(spark, docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines, keep ``n_chars`` true, and drop documents left empty."""
+    """Cut out repeated runs of lines, keep ``n_chars`` true, and drop documents left empty.
+
+    A run stays where it first occurs, by id and then by line, so repeated rows are cut alike. Long
+    texts are searched whole. Null and empty texts, and other columns of any name, pass through.
+    """
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return remove_repeated_runs(docs, length_column=length_column, drop_emptied=True)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of repeated rows one stays. Long texts are compared whole, and those without words are never
+    copies. Other columns pass through, whatever their names.
+    """
     return drop_near_copies(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Long texts are searched whole, and repeated rows share one fate. An item of under five tokens
+    drops nothing. Null and empty texts, and other columns of any name, pass through.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a sequence of 2,048."""
+    """One row per piece of a document: its token ids and its place in a sequence of 2,048.
+
+    A long text is cut into several pieces, and a null or empty one is the end id alone. Repeated
+    rows are all packed, pieces of equal length in input order. Other columns are ignored.
+    """
     return piece_index(pack_documents(docs, WORD_BPE))
 
 
