@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,15 @@ class RollingCheckpoint:
         self._replace(materialize(df))
         return self._latest
 
+    def advance_and_total(self, df: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+        """``advance``, and the values of some aggregates over the rows, from the same pass."""
+        # In Spark 4.1 an Observation object would leave the session unserializable, and with it
+        # every MLlib model that has a training summary. A named observation does not.
+        observed = df.observe("totals", *totals)
+        stored = self.advance(observed)
+        row = observed._jdf.queryExecution().observedMetrics().apply("totals")
+        return stored, [row.get(place) for place in range(len(totals))]
+
     def _replace(self, successor: DataFrame | None) -> None:
         spent, self._latest = self._latest, successor
         if spent is not None:

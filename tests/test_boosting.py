@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from clientele.learning import boosting
 from clientele.learning.boosting import Boosting, Ensemble, NewtonBoosting, stopping_point
-from clientele.learning.classifiers import boosted_model
+from clientele.learning.classifiers import boosted_model, logistic_model
 from clientele.learning.holdout import Holdout
 from clientele.runtime import literal_frame, materialize
 from clientele.schemas import BOOLEAN, DOUBLE, INT, struct
@@ -88,6 +88,12 @@ def test_a_fit_leaves_no_checkpoints_behind(spark, noisy):
     assert set(checkpoints.iterdir()) <= before and rows.count() == 600
 
 
+def test_a_model_with_a_training_summary_still_scores_after_a_fit(spark, noisy):
+    rows = materialize(examples(spark, *noisy))
+    Ensemble(rows, SHALLOW).grow(1)
+    assert len(chances(logistic_model().fit(rows), rows)) == 600
+
+
 def test_separable_rows_and_too_few_rows_give_finite_chances(spark):
     for labels in ([0, 1] * 40, [0, 1, 1]):
         rows = examples(spark, [[label] for label in labels], labels)
