@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DecimalType
@@ -83,9 +83,8 @@ def cluster_vectors(vectors: DataFrame, start: Sequence[Vector], rounds: int) ->
     centroids, drift, scanned = np.array(start, np.int64), np.zeros(len(start)), []
 
     def stored(blocks: DataFrame) -> DataFrame:
-        seen = Observation()
-        blocks = checkpoint.advance(blocks.observe(seen, F.sum("scanned").alias("scanned")))
-        scanned.append(seen.get["scanned"] or 0)
+        blocks, (count,) = checkpoint.advance_and_total(blocks, F.sum("scanned"))
+        scanned.append(count or 0)
         return blocks
 
     with RollingCheckpoint() as checkpoint:
