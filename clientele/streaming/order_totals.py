@@ -87,10 +87,11 @@ class OrderTotals:
         day = F.col("order_day")
         rows = self._waiting.read().where((day > self.as_of.isoformat()) & (day <= F.lit(as_of)))
         if self._on_change:
-            ages = self._eligible(as_of).withColumn("account_days", account_days(as_of))
-            rows = rows.unionByName(ages, allowMissingColumns=True)
+            standing = {"account_days": account_days(as_of), "edition": F.lit(self.edition + 1)}
+            roster = self._eligible(as_of).withColumns(standing)
+            rows = rows.unionByName(roster, allowMissingColumns=True)
         attempt = uuid.uuid4().hex
-        rows = rows.withColumns({"edition": F.lit(self.edition + 1), "attempt": F.lit(attempt)})
+        rows = rows.withColumn("attempt", F.lit(attempt))
         notes = {"as_of": as_of.isoformat(), "members": members, "attempt": attempt}
         self._supplements.replace(rows.to(_SUPPLEMENTS), **notes)
 
