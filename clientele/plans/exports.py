@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from clientele.config import AS_OF, LAST_SNAPSHOT_DAY, METRICS, PURCHASES, UNSCORED, PurchaseRules
 from clientele.operators.ranking import paginate
 from clientele.plans.segmentation import member_rfm_metrics, rfm_segments
-from clientele.runtime import in_parallel, materialize, output_folder, spread
+from clientele.runtime import in_parallel, literal_frame, materialize, output_folder, spread
 from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.folders import Folder
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import scan_files, scan_table
+from clientele.sources.large_csv import LargeCsvFile
 from clientele.sources.publishing import publish, save_report
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
 from clientele.sources.tables import GrowingTable
@@ -22,6 +23,8 @@ from clientele.stores.large_files import LargeFileLoads
 
 PAGE_SIZE = 5_000_000
 FILE_NAMES = struct(file_name=STRING)
+REJECTED_FILES = struct(FILE_NAMES, content=STRING, reason=STRING)
+MOST_BYTES_IN_ONE_TASK = 64 * 2**20
 
 
 def export_snapshot(snapshot: DataFrame, day: date, folder: str) -> DataFrame:
@@ -97,35 +100,47 @@ def snapshot_csv_load(
 ) -> DataFrame:
     """Load archived snapshot CSV files into a table, rejecting malformed files whole.
 
-    The files are those of the folder ``files``, or else the rows of ``snapshot_files``.
+    The files are those of the folder ``files``, or else the rows of ``snapshot_files``. A folder's
+    files of over 64 MB are checked in byte ranges, and their content is not copied if rejected.
     """
+    folder = output_folder(spark, output)
     if files is None:
-        archive = scan_table(spark, data_dir, "snapshot_files")
-    else:
-        archive = scan_files(spark, files, "*.csv")
-    return load_snapshot_files(archive, output_folder(spark, output))
+        return load_snapshot_files(scan_table(spark, data_dir, "snapshot_files"), folder)
+    listed = scan_files(spark, files, "*.csv", "path", "length")
+    is_large = F.col("length") > MOST_BYTES_IN_ONE_TASK
+    small = listed.where(~is_large).select("file_name", "content")
+    return load_snapshot_files(small, folder, listed.where(is_large).select("file_name", "path"))
 
 
-def load_snapshot_files(files: DataFrame, folder: str) -> DataFrame:
+def load_snapshot_files(files: DataFrame, folder: str, large: DataFrame | None = None) -> DataFrame:
     """Append the records of the files not seen before, and return the whole stored table.
 
-    The names and rejects of a load are written first, but count only once its records are in.
-    A stop at any point therefore neither loses a file nor loads one twice.
+    ``files`` brings each file's ``content``, and ``large`` the ``path`` of further ones. The names
+    and rejects of a load are written first, but count only once its records are in. A stop at any
+    point therefore neither loses a file nor loads one twice.
     """
     spark = files.sparkSession
     records = GrowingTable(spark, f"{folder}/snapshot_records", struct(FILE_NAMES, SNAPSHOT))
     seen = GrowingTable(spark, f"{folder}/seen_files", FILE_NAMES)
-    rejects = GrowingTable(spark, f"{folder}/rejected_files")
+    rejects = GrowingTable(spark, f"{folder}/rejected_files", REJECTED_FILES)
 
     load_no = records.last_turn + 1
-    fresh = spread(files, "file_name").join(seen.read(without_turn=load_no), "file_name", "anti")
-    checked = materialize(check_files(fresh))
+    known = seen.read(without_turn=load_no)
+    checked = materialize(check_files(spread(files, "file_name").join(known, "file_name", "anti")))
+    accepted = accepted_records(checked)
+    for name, path in [] if large is None else large.join(known, "file_name", "anti").collect():
+        file = LargeCsvFile(spark, path, SNAPSHOT.names)
+        fault = file.first_fault()
+        verdict = literal_frame(spark, [(name, None, fault and fault.reason)], REJECTED_FILES)
+        checked = checked.unionByName(verdict)
+        if not fault:
+            accepted = accepted.union(file.records().select(F.lit(name), *SNAPSHOT.names))
     in_parallel(
         spark,
         lambda: seen.append(checked, load_no),
         lambda: rejects.append(rejected_files(checked), load_no),
     )
-    records.append(accepted_records(checked), load_no)
+    records.append(accepted, load_no)
     stored = records.read()
     save_report(spark, folder, "snapshot_load", load_no=load_no, rows=stored.count())
     return stored

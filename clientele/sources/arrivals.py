@@ -37,14 +37,14 @@ def scan_arrivals(spark: SparkSession, data_dir: str, name: str, known: dict | N
     except AnalysisException:
         return Arrivals(table, None, is_whole=True)
     paths = table.inputFiles() if catalog_name(data_dir, name) else table_path(data_dir, name)
-    manifest, covered = _survey(spark.read.load(paths, "binaryFile"), known)
+    manifest, covered = _digests(spark.read.load(paths, "binaryFile"), known)
     if known is None or covered != known["digest"]:
         return Arrivals(table.where(written <= _moment(manifest)), manifest, is_whole=True)
     is_new = (written > _moment(known)) & (written <= _moment(manifest))
     return Arrivals(table.where(is_new), manifest, is_whole=False)
 
 
-def _survey(files: DataFrame, known: dict | None) -> tuple[dict, str]:
+def _digests(files: DataFrame, known: dict | None) -> tuple[dict, str]:
     """The manifest of a listing, and the digest of its files that are no newer than ``known``."""
     time = F.col("modificationTime")
     mark = F.xxhash64("path", "length", time).cast("decimal(28,0)")

@@ -83,9 +83,6 @@ class ClusteredTable:
             self._fold()
         self._write(rows, self._measure(rows, turn), [turn], notes)
 
-    def replace(self, rows: DataFrame, turn: int, **notes) -> None:
-        self._write(rows, self._measure(rows, turn), self.turns, notes)
-
     def _layers(self) -> list[_Layer]:
         return [_Layer(*layer) for layer in self.table.notes.get("layers", [])]
 
@@ -147,14 +144,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert or replace ``rows``, which must hold each key once and are read twice."""
-        self._rows.append(*self._revised(rows), **notes)
-
-    def replace(self, rows: DataFrame, **notes) -> None:
-        self._rows.replace(*self._revised(rows), **notes)
-
-    def _revised(self, rows: DataFrame) -> tuple[DataFrame, int]:
         revision = self._rows.last_turn + 1
-        return rows.withColumn("revision", F.lit(revision).cast(LONG)), revision
+        revised = rows.withColumn("revision", F.lit(revision).cast(LONG))
+        self._rows.append(revised, revision, **notes)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         layered = len(self._rows.turns) > 1

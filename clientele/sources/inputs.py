@@ -53,14 +53,14 @@ def scan_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return literal_frame(spark, [], INPUT_TABLES[name])
 
 
-def scan_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files in and below a folder that match a glob, as ``file_name, content`` (bytes)."""
+def scan_files(spark: SparkSession, folder: str, pattern: str, *more: str) -> DataFrame:
+    """The files in and below a folder that match a glob, as ``named_files``."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return named_files(files, folder)
+    return named_files(files, folder, *more)
 
 
-def named_files(files: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as ``file_name, content``.
+def named_files(files: DataFrame, folder: str, *more: str) -> DataFrame:
+    """Spark's ``binaryFile`` source as ``file_name, content`` and ``more`` of its columns.
 
     The name is the path within ``folder``, from its first wildcard on if it has one, so that files
     with one base name in different subfolders stay apart.
@@ -70,7 +70,7 @@ def named_files(files: DataFrame, folder: str) -> DataFrame:
     path = F.col("path")
     within = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
     return files.select(
-        within.otherwise(F.substring_index(path, "/", -1)).alias("file_name"), "content"
+        within.otherwise(F.substring_index(path, "/", -1)).alias("file_name"), "content", *more
     )
 
 
