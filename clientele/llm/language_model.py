@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -97,14 +98,17 @@ def score_texts(
 
 
 class _Post:
-    """Groups parcels by address. Those needed again are cached in place and not shuffled again."""
+    """Groups parcels by address. Those needed again are cached in place and not shuffled again.
+
+    What memory cannot hold is read again from its shuffle files, so the cache takes no disk.
+    """
 
     def __init__(self, partitions: int):
         self._partitions = partitions
         self._kept: list[DataFrame] = []
 
     def keep(self, parcels: DataFrame) -> DataFrame:
-        self._kept.append(self._dealt(parcels).persist())
+        self._kept.append(self._dealt(parcels).persist(StorageLevel.MEMORY_ONLY))
         self._kept[-1].count()
         return self._kept[-1]
 
