@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from clientele.config import AS_OF, LAST_SNAPSHOT_DAY, METRICS, PURCHASES, UNSCORED, PurchaseRules
 from clientele.operators.ranking import paginate
 from clientele.plans.segmentation import member_rfm_metrics, rfm_segments
-from clientele.runtime import in_parallel, literal_frame, materialize, output_folder, spread
+from clientele.runtime import in_parallel, materialize, output_folder, spread
 from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.folders import Folder
 from clientele.sources.formats import CSV, JSON_LINES
 from clientele.sources.inputs import scan_files, scan_table
-from clientele.sources.large_csv import LargeCsvFile
+from clientele.sources.large_csv import (
+    CHECKED_FILES,
+    FILED_RECORDS,
+    MOST_BYTES_IN_ONE_TASK,
+    check_large_exports,
+)
 from clientele.sources.publishing import publish, save_report
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
 from clientele.sources.tables import GrowingTable
@@ -23,8 +28,6 @@ from clientele.stores.large_files import LargeFileLoads
 
 PAGE_SIZE = 5_000_000
 FILE_NAMES = struct(file_name=STRING)
-REJECTED_FILES = struct(FILE_NAMES, content=STRING, reason=STRING)
-MOST_BYTES_IN_ONE_TASK = 64 * 2**20
 
 
 def export_snapshot(snapshot: DataFrame, day: date, folder: str) -> DataFrame:
@@ -120,21 +123,17 @@ def load_snapshot_files(files: DataFrame, folder: str, large: DataFrame | None =
     point therefore neither loses a file nor loads one twice.
     """
     spark = files.sparkSession
-    records = GrowingTable(spark, f"{folder}/snapshot_records", struct(FILE_NAMES, SNAPSHOT))
+    records = GrowingTable(spark, f"{folder}/snapshot_records", FILED_RECORDS)
     seen = GrowingTable(spark, f"{folder}/seen_files", FILE_NAMES)
-    rejects = GrowingTable(spark, f"{folder}/rejected_files", REJECTED_FILES)
+    rejects = GrowingTable(spark, f"{folder}/rejected_files", CHECKED_FILES)
 
     load_no = records.last_turn + 1
     known = seen.read(without_turn=load_no)
     checked = materialize(check_files(spread(files, "file_name").join(known, "file_name", "anti")))
     accepted = accepted_records(checked)
-    for name, path in [] if large is None else large.join(known, "file_name", "anti").collect():
-        file = LargeCsvFile(spark, path, SNAPSHOT.names)
-        fault = file.first_fault()
-        verdict = literal_frame(spark, [(name, None, fault and fault.reason)], REJECTED_FILES)
-        checked = checked.unionByName(verdict)
-        if not fault:
-            accepted = accepted.union(file.records().select(F.lit(name), *SNAPSHOT.names))
+    if large is not None:
+        verdicts, more = check_large_exports(large.join(known, "file_name", "anti"))
+        checked, accepted = checked.unionByName(verdicts), accepted.unionByName(more)
     in_parallel(
         spark,
         lambda: seen.append(checked, load_no),

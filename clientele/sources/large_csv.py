@@ -16,10 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.schemas import BOOLEAN, LONG, struct
+from clientele.runtime import literal_frame
+from clientele.schemas import BOOLEAN, LONG, SNAPSHOT, STRING, struct
 from clientele.sources.folders import Folder, as_pattern
 from clientele.sources.snapshot_files import QUOTED, unquote
 
+MOST_BYTES_IN_ONE_TASK = 64 * 2**20
+CHECKED_FILES = struct(file_name=STRING, content=STRING, reason=STRING)
+FILED_RECORDS = struct(struct(file_name=STRING), SNAPSHOT)
+
 # What follows a closing quote makes its record malformed, but opens no new quotes.
 _LOOSE_FIELD = rf'(?>{QUOTED}|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_LOOSE_FIELD},)*+"(?:[^"]++|"")*+\z'
@@ -122,6 +127,23 @@ class LargeCsvFile:
         return _with_fields(placed.where(in_quotes | (line != "")).withColumn("text", text))
 
 
+def check_large_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Check the snapshot exports listed by ``file_name, path`` in turn, each with many tasks.
+
+    Returns every file with the ``reason`` for rejecting it, if any, and the records of the others.
+    A file's ``content`` is not copied, and is null.
+    """
+    spark, verdicts = files.sparkSession, []
+    accepted = literal_frame(spark, [], FILED_RECORDS)
+    for name, path in files.select("file_name", "path").collect():
+        file = LargeCsvFile(spark, path, SNAPSHOT.names)
+        fault = file.first_fault()
+        verdicts.append((name, None, fault and fault.reason))
+        if not fault:
+            accepted = accepted.union(file.records().select(F.lit(name), *SNAPSHOT.names))
+    return literal_frame(spark, verdicts, CHECKED_FILES), accepted
+
+
 def _lines_with_effects(spark: SparkSession, path: str) -> DataFrame:
     """Each line with its range, and whether it ends in quotes if begun outside or inside them."""
     lines, line = spark.read.text(as_pattern(path), lineSep="\n"), F.col("value")

@@ -36,10 +36,10 @@ class Pacing:
         pattern = f"{literal[:-1]}[{literal[-1]}]"
         return self._reader(spark).schema(INPUT_TABLES[name]).parquet(pattern)
 
-    def watch_files(self, spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-        """The files that arrive under a folder, as a stream of ``file_name, content`` (bytes)."""
+    def watch_files(self, spark: SparkSession, folder: str, pattern: str, *more: str) -> DataFrame:
+        """The files that arrive under a folder, as a stream of ``named_files``."""
         reader = self._reader(spark).options(pathGlobFilter=pattern, recursiveFileLookup=True)
-        return named_files(reader.load(folder, "binaryFile", _BINARY_FILE), folder)
+        return named_files(reader.load(folder, "binaryFile", _BINARY_FILE), folder, *more)
 
     def run(self, writer: DataStreamWriter, folder: str) -> None:
         """Run a stream whose progress is kept in ``folder``, next to what it writes."""

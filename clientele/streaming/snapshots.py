@@ -9,8 +9,9 @@ from clientele.operators.history import PREVIOUS, with_previous
 from clientele.runtime import RollingCheckpoint, in_parallel, output_folder
 from clientele.schemas import BOOLEAN, SNAPSHOT, STRING, struct
 from clientele.sources.clustered import KeyedTable
+from clientele.sources.large_csv import MOST_BYTES_IN_ONE_TASK, check_large_exports
 from clientele.sources.snapshot_files import accepted_records, check_files, rejected_files
-from clientele.sources.tables import GrowingTable
+from clientele.sources.tables import GrowingTable, Table
 from clientele.streaming.pacing import CATCH_UP, Pacing, watch_writes
 from clientele.streaming.state import recall
 
@@ -84,46 +85,83 @@ def segment_change_stream(
     return tracker.log()
 
 
+class ExportIntake:
+    """Each member's newest record among the CSV exports that have arrived, and what was refused.
+
+    The same record wins in any order of arrival and on any repeat, so a batch can safely be taken
+    twice. A small file is checked within the stream. A large one enters it only by name: its batch
+    checks it in byte ranges and stages its records, and the next batch takes those in like others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self.state = KeyedTable(spark, f"{folder}/state", FILED_STATE, "member_id")
+        self.rejected_files = GrowingTable(spark, f"{folder}/rejected_files")
+        self.rejected_records = GrowingTable(spark, f"{folder}/rejected_records")
+        self._staged = Table(spark, f"{folder}/staged_records", FILED_STATE)
+
+    def follow(self, small: DataFrame, large: DataFrame | None, pacing: Pacing) -> None:
+        """Take in a stream of ``file_name, content``, and maybe one of ``file_name, path``."""
+        branches = {"checked": check_files(small)}
+        sound = _sound(accepted_records(branches["checked"]))
+        if large is not None:
+            branches["large"] = large
+            sound = sound.unionByName(watch_writes(self._staged))
+        branches["newest"] = _newest_records(sound)
+        pacing.run_with_state(branches, self._absorb, self._folder, feeds_itself=large is not None)
+
+    def _absorb(
+        self, batch_no: int, checked: DataFrame, newest: DataFrame, large: DataFrame | None = None
+    ) -> None:
+        records = accepted_records(checked)
+        if large is not None and not large.isEmpty():
+            verdicts, more = check_large_exports(large)
+            self._staged.replace(_sound(more))
+            checked, records = checked.unionByName(verdicts), records.unionByName(more)
+        refused = _judged(records).dropna(subset="reason")
+        in_parallel(
+            checked.sparkSession,
+            lambda: self.rejected_files.append(rejected_files(checked), batch_no),
+            lambda: self.rejected_records.append(refused, batch_no),
+            lambda: self.state.upsert(newest),
+        )
+
+
 def snapshot_file_stream(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     files: str | None = None,
     pacing: Pacing = CATCH_UP,
+    large_file_bytes: int = MOST_BYTES_IN_ONE_TASK,
 ) -> DataFrame:
     """Validate exported snapshot CSV files as they arrive, and keep each member's newest record.
 
-    The files are those of the folder ``files``, or else the rows of ``snapshot_files``. The same
-    record wins in any order of arrival and on any repeat, so a batch can safely be taken twice.
+    The files are those of the folder ``files``, or else the rows of ``snapshot_files``. A folder's
+    files of over ``large_file_bytes`` are checked by many tasks, to the same result, and their
+    content is not copied if rejected.
     """
-    folder = f"{output_folder(spark, output)}/snapshot_file_stream"
-    state = KeyedTable(spark, f"{folder}/state", FILED_STATE, "member_id")
-    bad_files = GrowingTable(spark, f"{folder}/rejected_files")
-    bad_records = GrowingTable(spark, f"{folder}/rejected_records")
-
-    def absorb(batch_no: int, checked: DataFrame, newest: DataFrame) -> None:
-        in_parallel(
-            checked.sparkSession,
-            lambda: bad_files.append(rejected_files(checked), batch_no),
-            lambda: bad_records.append(_judged_records(checked).dropna(subset="reason"), batch_no),
-            lambda: state.upsert(newest),
-        )
-
+    intake = ExportIntake(spark, f"{output_folder(spark, output)}/snapshot_file_stream")
     if files is None:
-        checked = check_files(pacing.watch_table(spark, data_dir, "snapshot_files"))
+        intake.follow(pacing.watch_table(spark, data_dir, "snapshot_files"), None, pacing)
     else:
-        checked = check_files(pacing.watch_files(spark, files, "*.csv"))
-    sound = _judged_records(checked).where(F.isnull("reason"))
-    pacing.run_with_state({"checked": checked, "newest": _newest_records(sound)}, absorb, folder)
-    return state.read()
+        listed = pacing.watch_files(spark, files, "*.csv", "path", "length")
+        is_large = F.col("length") > large_file_bytes
+        small = listed.where(~is_large).select("file_name", "content")
+        intake.follow(small, listed.where(is_large).select("file_name", "path"), pacing)
+    return intake.state.read()
 
 
-def _judged_records(checked: DataFrame) -> DataFrame:
+def _judged(records: DataFrame) -> DataFrame:
     tests = {
         "no_member": F.col("member_id").isNotNull(),
         "invalid_date": parse_day("created_on").isNotNull(),
     }
-    return accepted_records(checked).withColumn("reason", first_failure(tests))
+    return records.withColumn("reason", first_failure(tests))
+
+
+def _sound(records: DataFrame) -> DataFrame:
+    return _judged(records).where(F.isnull("reason")).drop("reason")
 
 
 def _newest_records(records: DataFrame) -> DataFrame:
