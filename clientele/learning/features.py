@@ -178,8 +178,9 @@ class FeatureEncoder:
             placed = encoder.fit(placed).transform(placed)
         assembler = VectorAssembler(inputCols=[*parts, "_numbers"], outputCol="features")
         assembled = assembler.transform(placed).drop(*sizes, *parts, "_numbers")
+        width = {"num_attrs": len(self.feature_names)}
         return assembled.withMetadata(
-            "features", {"ml_attr": {"num_attrs": len(self.feature_names)}}
+            "features", {"ml_attr": width, "indicators": sum(sizes.values())}
         )
 
     def _placed(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:

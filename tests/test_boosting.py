@@ -129,3 +129,27 @@ def test_rare_levels_among_many_rows_are_learnt_at_default_settings(spark):
     scored = holdout.fit(boosted_model()).predict(holdout.test)
     flagged = dict(scored.groupBy(F.col("town") != "-1").avg("prediction").collect())
     assert flagged[True] >= 0.99 and flagged[False] <= 0.001
+
+
+def test_declaring_the_indicators_changes_no_tree(spark, noisy):
+    x, y = noisy
+    rows = examples(spark, np.hstack([x[:, :2] > 0, x[:, 2:]]), y, fitted=500)
+    marked = rows.withMetadata("features", {"ml_attr": {"num_attrs": 3}, "indicators": 2})
+    plain, declared = (Ensemble(given, SHALLOW).grow(3).model(3) for given in (rows, marked))
+    assert "feature 0 in {" in declared.toDebugString and "feature 2 <=" in declared.toDebugString
+    np.testing.assert_allclose(chances(declared, rows), chances(plain, rows))
+
+
+def test_newton_steps_can_split_on_levels_that_a_sample_of_the_rows_would_miss(spark):
+    # Made up for the test: 8 towns of 12 customers who all leave, among 200,000 who all stay.
+    is_rare = F.col("id") < 8 * 12
+    customers = spark.range(200_000, numPartitions=4).select(
+        F.col("id").alias("customer_id"),
+        is_rare.cast("int").alias("churn"),
+        F.when(is_rare, F.col("id") % 8).otherwise(-1).cast("string").alias("town"),
+    )
+    # As many small towns whose customers stay keep "not the big town" from telling who leaves.
+    loyal = spark.range(-8 * 12, 0).selectExpr("id", "0", "concat('loyal ', id % 8)")
+    holdout = Holdout(customers.union(loyal), held_out=F.lit(False), needs_test_rows=False)
+    scored = holdout.fit(NewtonBoosting(Boosting(12, 0.4), trees=1)).predict(holdout.rows)
+    assert scored.where("label != prediction").count() == 0
