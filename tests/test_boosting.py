@@ -10,6 +10,7 @@ from clientele.learning import boosting
 from clientele.learning.boosting import Boosting, Ensemble, NewtonBoosting, stopping_point
 from clientele.learning.classifiers import boosted_model, logistic_model
 from clientele.learning.holdout import Holdout
+from clientele.learning.tuning import Trial, Tuner
 from clientele.runtime import literal_frame, materialize
 from clientele.schemas import BOOLEAN, DOUBLE, INT, struct
 
@@ -80,6 +81,66 @@ def test_a_stopped_fit_goes_on_from_its_last_save(spark, noisy, output, monkeypa
     np.testing.assert_allclose(chances(reloaded, rows), chances(unbroken.model(7), rows))
 
 
+def test_a_shallower_fit_takes_over_the_saved_trees_that_are_not_too_deep(spark, noisy, output):
+    rows, deep = examples(spark, *noisy, 500), Boosting(30, 0.4)
+    depths = []
+    Ensemble(rows, deep, output).grow(5, on_tree=depths.append)
+    limited = deep._replace(max_depth=depths[0])
+    shared = next(no for no, depth in enumerate(depths) if depth > limited.max_depth)
+
+    follower, alone = Ensemble(rows, limited, output), Ensemble(rows, limited).grow(5)
+    follower.begin_like(Ensemble(rows, deep, output))
+    assert follower.errors == alone.errors[:shared]
+    assert follower.grow(5).errors == alone.errors
+    reloaded = Ensemble(rows, limited, output).model(5)
+    np.testing.assert_allclose(chances(reloaded, rows)[:500], chances(alone.model(5), rows)[:500])
+
+
+@pytest.mark.parametrize("other", [Boosting(2, 0.4), Boosting(5, 0.3)])
+def test_no_trees_are_taken_from_a_shallower_fit_or_another_rate(spark, noisy, other):
+    rows = examples(spark, *noisy)
+    with pytest.raises(ValueError, match="like a deeper one"):
+        Ensemble(rows, SHALLOW).begin_like(Ensemble(rows, other))
+
+
+@pytest.fixture(scope="module")
+def two_traits(spark) -> Holdout:
+    """Customers with two traits of two values each, so that no tree is deeper than two."""
+    leaves = "int(id div 4 % 10 < 1 + 3 * (id % 2) + 5 * (id div 2 % 2)) AS churn"
+    columns = "id AS customer_id", leaves, "id % 2 AS a", "id div 2 % 2 AS b"
+    return Holdout(spark.range(800, numPartitions=2).selectExpr(*columns))
+
+
+def test_depths_that_no_tree_exceeds_cost_one_fit(two_traits, output, monkeypatch):
+    grown, next_tree = [], boosting._NewtonSteps.next_tree
+
+    def noting_the_depth(steps):
+        grown.append(steps._settings.max_depth)
+        return next_tree(steps)
+
+    monkeypatch.setattr(boosting._NewtonSteps, "next_tree", noting_the_depth)
+    grid = Trial(n_trees=3), "max_depth", [1, 2, 5, 9]
+    sweep = Tuner(two_traits, output).sweep(*grid)
+    restarted = Tuner(two_traits, output)
+    assert restarted.sweep(*grid) == sweep
+    shared = restarted.model(sweep.trials[1])
+    assert sorted(grown) == [1, 1, 1, 9, 9, 9] and shared.settings["maxDepth"] == 2
+
+    alone = two_traits.fit(NewtonBoosting(sweep.trials[1].boosting, 3))
+    found, expected = (chances(model.classifier, two_traits.rows) for model in (shared, alone))
+    np.testing.assert_allclose(found, expected)
+
+
+def test_a_failing_fit_leaves_no_shallower_one_waiting(two_traits, output, monkeypatch):
+    def failing(steps):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(boosting._NewtonSteps, "next_tree", failing)
+    monkeypatch.setattr("clientele.learning.tuning.FITS_AT_ONCE", 2)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        Tuner(two_traits, output).sweep(Trial(n_trees=3), "max_depth", [1, 2, 3])
+
+
 def test_a_fit_leaves_no_checkpoints_behind(spark, noisy):
     rows = materialize(examples(spark, *noisy))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
