@@ -7,11 +7,13 @@ Only which documents are connected matters, so no bucket is ever expanded into a
 3. A bucket whose members are now all connected is finished. The members of the others are searched
    for links between different groups by prefix filtering, which is exact (Xiao et al., 2008). It
    looks only at a document's rarest shingles, so shared boilerplate yields no candidates.
-4. One link joins two groups. So each document first verifies its likeliest candidate alone, for as
-   long as that merges groups briskly. Only the candidates between what is left are all verified.
+4. One link joins two groups. So each document first meets only some of the others, and verifies the
+   likeliest of them alone, for as long as that merges groups briskly. Such a turn takes linear
+   work. Only between the groups that are then left are all candidates found and verified.
 """
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -40,8 +42,10 @@ from clientele.llm.words import small_batches
 from clientele.operators.joins import lookup_join
 from clientele.runtime import materialize
 
+_HOLDER = "doc_id", "root", "size", "room", "parity"
 _HOLDERS_PER_SLICE = 256
-# Merging is brisk while it links over this share of the searched documents.
+# Merging is brisk while it links over this share of the visitors; or, once they can visit every
+# slice, of all searched documents.
 _BRISK_SHARE = 0.1
 
 
@@ -139,11 +143,20 @@ def _with_links_between(groups: DataFrame, sets: DataFrame, near: NearCopies) ->
     if not (size := sets.count()):
         return groups
     prefixes = _prefixes(sets, near)
-    while True:
-        pairs = _prefix_pairs(materialize(_grouped(prefixes, groups)), sets, near)
-        best = F.min_by("doc_id", F.struct("unlikeness", "doc_id")).alias("doc_id")
+    best = F.min_by("doc_id", F.struct("unlikeness", "doc_id")).alias("doc_id")
+    visitor = F.when(~F.col("is_main"), F.col("doc_id"))
+    census = F.count("*"), F.count(visitor), F.count_distinct(visitor), F.max("slices")
+    for turn in itertools.count():
+        holders = _contested(materialize(_grouped(prefixes, groups)), sets)
+        rows, visiting_rows, visitors, most_slices = holders.agg(*census).first()
+        if not visitors:
+            return groups
+        # The fewer visitors are left, the more slices each can visit for the same work.
+        reach = rows // visiting_rows
+        pairs = _prefix_pairs(holders, _visits(holders, reach, turn), near)
         links = materialize(_verified(pairs.groupBy("other_id").agg(best), sets, near))
-        if links.count() <= _BRISK_SHARE * size:
+        if links.count() <= _BRISK_SHARE * (visitors if reach < most_slices else size):
+            pairs = _prefix_pairs(holders, _visits(holders, most_slices, turn), near)
             return groups.union(_verified(pairs, sets, near))
         groups = connected_components(groups.union(links))
 
@@ -168,11 +181,10 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     return lookup_join(members, centres, "bucket").where("doc_id != other_id")
 
 
-def _prefix_pairs(prefixes: DataFrame, sets: DataFrame, near: NearCopies) -> DataFrame:
-    """Every pair from different groups that may be linked, as ``doc_id, other_id, unlikeness``.
+def _contested(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The holders of the shingles through which different groups may be linked.
 
-    Holders of a shingle that belong to one chosen group are never paired with each other. They are
-    dealt into slices, and only the holders from other groups are repeated for each slice.
+    A shingle's holders fill so many ``slices``, and ``is_main`` marks its largest group's.
     """
     by_group = prefixes.groupBy("shingle", "root").agg(
         F.count("*").alias("holders"), F.min("size").alias("size"), F.max("room").alias("room")
@@ -186,23 +198,34 @@ def _prefix_pairs(prefixes: DataFrame, sets: DataFrame, near: NearCopies) -> Dat
     )
     hopeful = lookup_join(prefixes, materialize(contested.where("groups > 1")), "shingle")
     hopeful = hopeful.where("least_size <= room AND size <= most_room")
-    holders = materialize(
-        hopeful.join(sets.select("set_key", "doc_id", "parity"), ["set_key", "doc_id"])
-    )
-
-    shared = "doc_id", "root", "size", "room", "parity"
+    holders = hopeful.join(sets.select("set_key", "doc_id", "parity"), ["set_key", "doc_id"])
     is_main = (F.col("root") == F.col("main_root")).alias("is_main")
-    own_slice = F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    dealt = holders.select("shingle", own_slice, is_main, *shared)
-    repeated = holders.where(~is_main).select(
-        "shingle", every_slice, F.struct(*shared).alias("other")
-    )
+    return materialize(holders.select("shingle", "slices", is_main, *_HOLDER))
+
+
+def _visits(holders: DataFrame, reach: int, turn: int) -> DataFrame:
+    """Each holder from outside the main group, once for each of up to ``reach`` slices.
 
+    Which slices those are changes with the shingle and the turn, so that it meets new partners.
+    """
+    slices = F.col("slices")
+    step = F.explode(F.sequence(F.lit(1), F.least(slices, F.lit(reach))))
+    first = F.pmod(F.xxhash64("doc_id", "shingle", F.lit(turn)), slices)
+    visited = ((first + F.col("step")) % slices).alias("slice")
+    steps = holders.where("NOT is_main").withColumn("step", step)
+    return steps.select("shingle", visited, F.struct(*_HOLDER).alias("other"))
+
+
+def _prefix_pairs(holders: DataFrame, visits: DataFrame, near: NearCopies) -> DataFrame:
+    """``doc_id, other_id, unlikeness`` where a visit meets another group's holder that may link.
+
+    The holders of a main group visit nothing, so they are never paired with each other.
+    """
+    dealt = holders.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
     other = F.col("other")
     words = (F.col("parity")[i].bitwiseXOR(other["parity"][i]) for i in range(PARITY_WORDS))
     differing, sizes = sum(map(F.bit_count, words)), F.col("size") + other["size"]
-    pairs = dealt.join(repeated, ["shingle", "slice"]).where(
+    pairs = dealt.join(visits, ["shingle", "slice"]).where(
         (F.col("is_main") | (F.col("root") < other["root"]))
         & (F.col("size") <= other["room"])
         & (other["size"] <= F.col("room"))
