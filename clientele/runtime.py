@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -102,6 +103,32 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int =
         return [future.result() for future in futures]
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, file_bytes: int, shuffle_bytes: int) -> Iterator[None]:
+    """Within the block, aim at no more bytes of files, or of a shuffle, per task than given.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that rows take once
+    they are sorted or hashed. Smaller settings of the session stay, and all are restored.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes,
+    }
+    before = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name, most in limits.items():
+            if before[name] is None or as_bytes(before[name]) > most:
+                spark.conf.set(name, most)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a relation whose size the optimizer knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

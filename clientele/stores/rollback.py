@@ -1,6 +1,7 @@
 """A segment history that keeps its snapshots, so that a bad day can be withdrawn later on."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from clientele.config import PROFILE_UPDATES, MessageFormat
 from clientele.operators.history import with_previous
 from clientele.operators.outbox import batch_payloads, number_batches, with_messages
-from clientele.runtime import in_parallel, materialize
+from clientele.runtime import in_parallel, materialize, small_tasks
 from clientele.schemas import SNAPSHOT, STRING, struct
 from clientele.sources.folders import Versions
 from clientele.sources.formats import CSV
@@ -16,6 +17,9 @@ from clientele.sources.publishing import Export
 from clientele.sources.tables import DailyTable, Table
 from clientele.stores.outbox import MarketingOutbox
 
+# Either holds about half a million snapshot rows, which take some 100 MB to sort or hash.
+FILE_BYTES_PER_TASK = 4 * 2**20
+SHUFFLE_BYTES_PER_TASK = 8 * 2**20
 DIFFERENCES = struct(
     table_name=STRING,
     member_id=STRING,
@@ -42,6 +46,7 @@ class RevocableHistory:
         self.withdrawn_rows = Table(spark, f"{folder}/withdrawn_rows", SNAPSHOT)
         self._differences = Table(spark, f"{folder}/differences", DIFFERENCES)
         self._journal, self._style = Versions(spark, f"{folder}/withdrawals"), style
+        self._small_tasks = partial(small_tasks, spark, FILE_BYTES_PER_TASK, SHUFFLE_BYTES_PER_TASK)
 
     @property
     def exists(self) -> bool:
@@ -49,14 +54,15 @@ class RevocableHistory:
 
     def create(self, snapshots: DataFrame) -> None:
         """Store a copy of ``snapshots``, the log and state that replaying gives, and the export."""
-        entries = materialize(with_previous(snapshots))
-        in_parallel(
-            snapshots.sparkSession,
-            lambda: self.snapshots.replace(snapshots),
-            lambda: self.log.replace(entries.where("logged")),
-            lambda: self.state.replace(entries.where("is_newest")),
-            lambda: self.export.replace(entries.where("is_newest").select(*SNAPSHOT.names), CSV),
-        )
+        with self._small_tasks():
+            entries = materialize(with_previous(snapshots))
+            in_parallel(
+                snapshots.sparkSession,
+                lambda: self.snapshots.replace(snapshots),
+                lambda: self.log.replace(entries.where("logged")),
+                lambda: self.state.replace(entries.where("is_newest")),
+                lambda: self.export.replace(entries.where("is_newest").select(*SNAPSHOT.names), CSV),
+            )
         self._journal.add({"finished": []})
 
     def withdraw(self, day: date) -> DataFrame:
@@ -64,13 +70,14 @@ class RevocableHistory:
 
         Another day's withdrawal that was stopped is finished first.
         """
-        for begun in self._differences.parts:
-            self._finish(begun)
-        text = day.isoformat()
-        if text not in self._differences.parts:
-            self.withdrawn_rows.put(self.snapshots.read([text]), text)
-            self._differences.put(self._compare_without(text), text)
-            self._finish(text)
+        with self._small_tasks():
+            for begun in self._differences.parts:
+                self._finish(begun)
+            text = day.isoformat()
+            if text not in self._differences.parts:
+                self.withdrawn_rows.put(self.snapshots.read([text]), text)
+                self._differences.put(self._compare_without(text), text)
+                self._finish(text)
         return self._differences.read([text])
 
     def _compare_without(self, day: str) -> DataFrame:

@@ -12,9 +12,9 @@ from clientele.schemas import SNAPSHOT
 from clientele.sources.formats import CSV
 from clientele.sources.publishing import last_report
 from clientele.sources.tables import Table
-from clientele.stores import erasure
+from clientele.stores import erasure, rollback
 from clientele.stores.rollback import RevocableHistory
-from tests.support import add_file, assert_matches_sql, rows_of
+from tests.support import add_file, assert_matches_sql, rows_of, session_settings
 
 DAYS = "2021-12-19", "2021-12-20", "2021-12-21"
 
@@ -24,6 +24,26 @@ def replayed(name: str, condition: str) -> str:
     return f"SELECT {columns} FROM {replayed_tables(condition)} WHERE table_name = '{name}'"
 
 
+def test_a_large_day_is_shared_among_tasks_whatever_the_session_prefers(
+    spark, data_dir, output, monkeypatch
+):
+    monkeypatch.setattr(rollback, "SHUFFLE_BYTES_PER_TASK", 2**12, raising=False)
+    for file_no in range(4):
+        members = [f"{file_no}-{no}" for no in range(1000)]
+        rows = [(member, "A", "111", day) for member in members for day in DAYS]
+        add_file(data_dir, "segment_snapshots", rows)
+    shuffles = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    files = "spark.sql.files.maxPartitionBytes"
+    file_bytes = spark.conf.get(files, None)
+    with session_settings(spark, {shuffles: "1g"}):
+        differences = segment_load_rollback(spark, data_dir, output=output)
+        assert (spark.conf.get(shuffles), spark.conf.get(files, None)) == ("1g", file_bytes)
+    assert_matches_sql(differences, ROLLBACK_DIFFERENCES, data_dir)
+    (day,) = RevocableHistory(spark, output).snapshots.table.paths(DAYS[:1])
+    sizes = [pq.read_metadata(file).num_rows for file in Path(day).glob("*.parquet")]
+    assert sum(sizes) == 4000 and max(sizes) <= 2000
+
+
 def test_hand_worked_withdrawal(spark, data_dir, output):
     histories = {"blip": "ABA", "early": "ABB", "falls back": "AB", "only then": " B"}
     rows = [
