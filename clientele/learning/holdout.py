@@ -1,5 +1,6 @@
 """Labelled rows, split and encoded once, on which any number of classifiers can be tried."""
 
+import math
 from collections import Counter
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -19,6 +20,8 @@ from clientele.schemas import INT, LONG, STRING, SchemaError, struct
 
 # Fits run many short jobs, for which a task should be worth starting.
 ROWS_PER_TASK = 10_000
+# Learners cache a task's rows as one block, at some 700 bytes each, and reread it for every level.
+MOST_ROWS_PER_TASK = 200_000
 # An unpruned tree grows with the rows and is held by the application, so few are fitted at once.
 FOLDS_AT_ONCE = 2
 _ADDED_COLUMNS = {"split", "label", "features", "unseen", "refused", "probability", "prediction"}
@@ -45,6 +48,14 @@ def with_split(rows: DataFrame, label: str, held_out: Column) -> DataFrame:
     return rows.withColumns({"split": split_of(outcome, held_out), "label": outcome})
 
 
+def _dealt(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Share out ``size`` rows. Too many for one task per core are dealt evenly, in whole waves."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if (waves := math.ceil(size / (cores * MOST_ROWS_PER_TASK))) > 1:
+        return rows.repartition(waves * cores, column(key))
+    return spread(rows, key, 1 + size // ROWS_PER_TASK)
+
+
 class Holdout:
     """The labelled rows of a table, encoded and materialized. Test rows never affect a fit.
 
@@ -68,7 +79,7 @@ class Holdout:
             lambda: fit_encoder(labelled, key, label, held_out, synonyms),
             labelled.count,
         )
-        rows = self.encoder.vectorize(spread(labelled, key, 1 + size // ROWS_PER_TASK))
+        rows = self.encoder.vectorize(_dealt(labelled, key, size))
         kept = key, "split", "label", "refused", "unseen", *self.encoder.levels, "features"
         encoded = materialize(with_split(rows, label, held_out).select(*map(column, kept)))
         self.rows = encoded.where(~F.col("refused")).drop("refused", "unseen")
