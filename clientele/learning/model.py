@@ -4,7 +4,8 @@ import uuid
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,10 @@ from clientele.functions.values import column
 from clientele.learning.features import FeatureEncoder
 from clientele.sources.folders import Versions
 
+# Wider rows stay sparse, so that their cost does not grow with the number of levels.
+MOST_DENSE_FEATURES = 128
 _MLLIB_PARTS = ("classifier", "correction")
+_TREE_MODELS = (DecisionTreeClassificationModel, GBTClassificationModel)
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,17 @@ class ChurnModel:
         applied = self.classifier.extractParamMap().items()
         return self.recipe or {p.name: v for p, v in applied if isinstance(v, str | int | float)}
 
+    def encode(self, customers: DataFrame) -> DataFrame:
+        """Raw rows with the ``features`` that the classifier reads fastest.
+
+        A tree looks up one entry at every node, which in a sparse vector is a search.
+        """
+        is_narrow = len(self.encoder.feature_names) <= MOST_DENSE_FEATURES
+        if is_narrow and isinstance(self.classifier, _TREE_MODELS):
+            encoded = self.encoder.transform(customers)
+            return encoded.withColumn("features", array_to_vector("features"))
+        return self.encoder.vectorize(customers)
+
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``probability`` (of label 1) and ``prediction`` to rows with a ``features`` vector.
 
@@ -69,7 +84,7 @@ class ChurnModel:
 
         A row with a level that training never saw is refused and gets no prediction.
         """
-        scored = self.predict(self.encoder.vectorize(customers))
+        scored = self.predict(self.encode(customers))
         accepted = ~F.col("refused")
         results = [F.when(accepted, F.col(c)).alias(c) for c in ("probability", "prediction")]
         return scored.select(column(key), "refused", *results, "unseen")
