@@ -52,31 +52,34 @@ def permutation_importance(model: ChurnModel, test: DataFrame, key: str, label:
     """The accuracy that ``model`` loses on raw ``test`` rows when one column is shuffled.
 
     The rows are put in the order of their key's hash, and each lends its values to the next. One
-    join and one pass of the model thus serve all columns.
+    join thus serves all columns. A row is scored again only for the values that have changed.
     """
     names = [*model.encoder.levels, *model.encoder.scales]
-    usable = model.encoder.transform(test).where(~F.col("refused"))
+    usable = model.predict(model.encode(test)).where(~F.col("refused"))
+    was_hit = (F.col("prediction") == column(label)).alias("_was_hit")
     numbered = number_rows(
-        usable.select(*map(column, (key, label, *names))), [F.xxhash64(key), key]
+        materialize(usable.select(*map(column, (key, label, *names)), was_hit)),
+        [F.xxhash64(key), key],
     )
-    size = numbered.count()
+    size, intact = numbered.agg(F.count("*"), F.count_if("_was_hit")).first()
     lent = F.struct(*map(column, names)).alias("_lent")
     lenders = numbered.select(((F.col("row_no") + 1) % size).alias("row_no"), lent)
 
     shuffled = F.col("_shuffled")
+    changed = (F.when(~column(name).eqNullSafe(F.col("_lent")[name]), name) for name in names)
     trials = numbered.join(lenders, "row_no").withColumn(
-        "_shuffled", F.explode(F.lit([None, *names]))
+        "_shuffled", F.explode(F.array_compact(F.array(*changed)))
     )
     values = (
         F.when(shuffled == name, F.col("_lent")[name]).otherwise(column(name)).alias(name)
         for name in names
     )
-    trial = F.struct(shuffled.alias("shuffled"), column(label).alias("label")).alias("_trial")
+    trial = F.struct(shuffled, column(label).alias("label"), "_was_hit").alias("_trial")
     scored = model.score(trials.select(trial, *values), key="_trial")
-    is_hit = F.col("prediction") == F.col("_trial.label")
-    hits = dict(scored.groupBy("_trial.shuffled").agg(F.count_if(is_hit)).collect())
+    gain = F.count_if(F.col("prediction") == F.col("_trial.label")) - F.count_if("_trial._was_hit")
+    gains = dict(scored.groupBy("_trial._shuffled").agg(gain).collect())
 
-    intact = hits.pop(None)
+    hits = {name: intact + gains.get(name, 0) for name in names}
     ranked = enumerate(sorted(hits, key=lambda name: (hits[name], name)), start=1)
     rows = [
         (name, size, intact / size, hits[name] / size, (intact - hits[name]) / size, rank)
