@@ -1,11 +1,16 @@
 """The classifiers of the churn study. Any other binary ``pyspark.ml`` classifier works too."""
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clientele.learning.boosting import Boosting, NewtonBoosting
+from clientele.learning.histograms import BinnedFit, is_worth_binning
 from clientele.learning.splits import SEED
+from clientele.learning.tree_files import as_model
+from clientele.runtime import RollingCache
 
 # MLlib has no penalty on leaf values, so a least leaf size keeps single rows from being learnt.
 ROWS_PER_BOOSTED_LEAF = 10
@@ -27,6 +32,39 @@ class PenalisedLogistic(Estimator):
         return solver.fit(dataset)
 
 
+class GradientBoosting(Estimator):
+    """Grows the trees that ``learner`` describes: through it, or over binned rows if they are many.
+
+    MLlib rebuilds and caches an object per row for every tree, which binned rows are spared. Their
+    thresholds come from all rows, where MLlib's come from a sample.
+    """
+
+    def __init__(self, learner: GBTClassifier):
+        super().__init__()
+        self._learner = learner
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        learner, size, spark = self._learner, dataset.count(), dataset.sparkSession
+        if not is_worth_binning(size):
+            return learner.fit(dataset)
+        rows, trees = dataset.withColumns({"fits": F.lit(True), "margin": F.lit(0.0)}), []
+        weights = [learner.getStepSize() if no else 1.0 for no in range(learner.getMaxIter())]
+        limits = learner.getMaxDepth(), learner.getMinInstancesPerNode(), learner.getMaxBins()
+        with RollingCache(spark) as cache:
+            fit = BinnedFit(rows, size, learner.getMaxBins(), _slopes, cache)
+            for weight in weights:
+                tree = fit.best_tree(*limits)
+                # The first tree is fitted to the signs themselves, which are half their slopes.
+                trees.append(tree if trees else tree._replace(value=tree.value / 2))
+                fit.add(trees[-1], weight)
+        return learner._copyValues(as_model(spark, trees, weights))
+
+
+def _slopes(signs: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, None]:
+    """How fast the logistic loss falls, for margins that are half the log odds."""
+    return 4 * signs / (1 + np.exp(np.minimum(2 * signs * margins, 700))), None
+
+
 def logistic_model(c: float = 1.0) -> Estimator:
     return PenalisedLogistic(c)
 
@@ -48,13 +86,14 @@ def boosted_model(max_depth: int = 6, learning_rate: float = 0.3, trees: int = 1
     """
     if not learning_rate:
         return majority_model()
-    return GBTClassifier(
+    learner = GBTClassifier(
         maxDepth=max_depth,
         stepSize=float(learning_rate),
         maxIter=trees,
         minInstancesPerNode=ROWS_PER_BOOSTED_LEAF,
         seed=SEED,
     )
+    return GradientBoosting(learner)
 
 
 def tuned_model() -> Estimator:

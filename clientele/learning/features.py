@@ -178,9 +178,9 @@ class FeatureEncoder:
             placed = encoder.fit(placed).transform(placed)
         assembler = VectorAssembler(inputCols=[*parts, "_numbers"], outputCol="features")
         assembled = assembler.transform(placed).drop(*sizes, *parts, "_numbers")
-        width = {"num_attrs": len(self.feature_names)}
+        width, levels = {"num_attrs": len(self.feature_names)}, list(sizes.values())
         return assembled.withMetadata(
-            "features", {"ml_attr": width, "indicators": sum(sizes.values())}
+            "features", {"ml_attr": width, "indicators": sum(levels), "levels": levels}
         )
 
     def _placed(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -8,12 +8,13 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TURNS_PER_CHECKPOINT = 10
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -91,9 +92,59 @@ class RollingCheckpoint:
     def _replace(self, successor: DataFrame | None) -> None:
         spent, self._latest = self._latest, successor
         if spent is not None:
-            spark, written = spent.sparkSession, spent._jdf.logicalPlan().rdd().getCheckpointFile()
-            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written.get())
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            written = spent._jdf.logicalPlan().rdd().getCheckpointFile()
+            _delete_checkpoint(spent.sparkSession, written.get())
+
+
+class RollingCache:
+    """The state of a loop whose turns are too short for a checkpoint each.
+
+    Every state is cached and every tenth is also checkpointed, so a lost executor costs a few turns
+    of its own partitions. Only those checkpoints are deleted, the last as the ``with`` block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        shared_folder(spark)
+        self._spark, self._turns = spark, 0
+        self._cached: RDD | None = None
+        self._written: str | None = None
+
+    def __enter__(self) -> "RollingCache":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._keep_cached(None)
+        self._keep_written(None)
+
+    @contextmanager
+    def advancing(self, state: RDD) -> Iterator[RDD]:
+        """The block must compute all of ``state``, after which the one before it is let go."""
+        is_due = self._turns % TURNS_PER_CHECKPOINT == 0
+        self._turns += 1
+        state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if is_due:
+            state.checkpoint()
+        try:
+            yield state
+        finally:
+            self._keep_cached(state)
+        if is_due:
+            self._keep_written(state.getCheckpointFile())
+
+    def _keep_cached(self, state: RDD | None) -> None:
+        spent, self._cached = self._cached, state
+        if spent is not None:
+            spent.unpersist()
+
+    def _keep_written(self, folder: str | None) -> None:
+        spent, self._written = self._written, folder
+        if spent is not None:
+            _delete_checkpoint(self._spark, spent)
+
+
+def _delete_checkpoint(spark: SparkSession, folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:
