@@ -3,9 +3,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from clientele.learning import bins, histograms
+from clientele.learning.boosting import Boosting, Ensemble
 from clientele.learning.classifiers import boosted_model
 from clientele.learning.holdout import Holdout
 from clientele.learning.model import ChurnModel
@@ -95,3 +97,17 @@ def test_thresholds_divide_very_many_values_evenly(spark):
     rows = rows.withColumns({"fits": F.lit(True), "margin": F.lit(0.0)})
     codes = np.concatenate([block[1] for block in bins.Bins(rows, 32).pack(rows).collect()])
     np.testing.assert_allclose(np.bincount(codes[:, 0]), [200_000 / 32] * 32, rtol=0.02)
+
+
+def test_newton_steps_over_binned_rows_are_those_that_mllib_takes(spark, monkeypatch):
+    coarse = F.floor(F.sqrt("balance") / 5)
+    holdout = Holdout(customers(spark, 6000).withColumn("balance", coarse))
+    rows, settings = holdout.rows.withColumn("fits", F.expr("split = 'train'")), Boosting(5, 0.4)
+    expected = ChurnModel(holdout.encoder, Ensemble(rows, settings).grow(4).model(4))
+
+    monkeypatch.setattr(histograms, "LEAST_ROWS", 1)
+    monkeypatch.setattr(DecisionTreeRegressor, "_to_java", lambda _: pytest.fail("not binned"))
+    ensemble, train = Ensemble(rows, settings).grow(4), rows.where("fits")
+    found = ChurnModel(holdout.encoder, ensemble.model(4))
+    np.testing.assert_allclose(chances(found, train), chances(expected, train), atol=1e-9)
+    assert ensemble.errors[-1] == found.predict(holdout.test).where("label != prediction").count()
