@@ -1,5 +1,6 @@
 """Orderings that never gather a table, or one large group of it, in a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from clientele.operators.joins import lookup_join
 from clientele.runtime import materialize
 
 BROADCAST_GROUPS = 10_000
+ROWS_PER_RANGE = 250_000
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -21,14 +23,25 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str = "row_no", size: int | None = None
+) -> DataFrame:
     """Number all rows from 0, without gaps, in an order that leaves no ties.
 
     The rows are range-sorted and numbered within each partition. One count per partition then
     tells where its numbers start. The checkpoint keeps both passes on the same partitions.
+
+    Spark sizes ranges by compressed bytes, and makes no more than the session's shuffle partitions.
+    Given the number of rows as ``size``, more rows make more ranges instead of larger ones.
     """
+    if size is None:
+        in_order = df.orderBy(*order)
+    else:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        ranges = max(cores, math.ceil(size / ROWS_PER_RANGE))
+        in_order = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     marks = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    placed = materialize(df.orderBy(*order).withColumns(marks))
+    placed = materialize(in_order.withColumns(marks))
     partitions = sorted(placed.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 0)
     before = 0
