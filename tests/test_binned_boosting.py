@@ -111,3 +111,16 @@ def test_newton_steps_over_binned_rows_are_those_that_mllib_takes(spark, monkeyp
     found = ChurnModel(holdout.encoder, ensemble.model(4))
     np.testing.assert_allclose(chances(found, train), chances(expected, train), atol=1e-9)
     assert ensemble.errors[-1] == found.predict(holdout.test).where("label != prediction").count()
+
+
+def test_binned_trees_are_saved_without_becoming_a_model_and_a_restart_goes_on(
+    holdout, always_binned, output, monkeypatch
+):
+    rows, settings = holdout.rows.withColumn("fits", F.expr("split = 'train'")), Boosting(3, 0.4)
+    with monkeypatch.context() as patch:
+        patch.setattr(Ensemble, "_assemble", lambda *_: pytest.fail("built a model to save it"))
+        Ensemble(rows, settings, output).grow(3, save_at=[1])
+    resumed, unbroken = Ensemble(rows, settings, output), Ensemble(rows, settings).grow(5)
+    assert resumed.errors == unbroken.errors[:3] and resumed.grow(5).errors == unbroken.errors
+    found, expected = (ChurnModel(holdout.encoder, fit.model(5)) for fit in (resumed, unbroken))
+    np.testing.assert_allclose(chances(found, rows), chances(expected, rows), atol=1e-9)
