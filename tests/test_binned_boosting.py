@@ -124,3 +124,16 @@ def test_binned_trees_are_saved_without_becoming_a_model_and_a_restart_goes_on(
     assert resumed.errors == unbroken.errors[:3] and resumed.grow(5).errors == unbroken.errors
     found, expected = (ChurnModel(holdout.encoder, fit.model(5)) for fit in (resumed, unbroken))
     np.testing.assert_allclose(chances(found, rows), chances(expected, rows), atol=1e-9)
+
+
+def test_more_binned_rows_make_more_tasks_and_not_larger_ones(spark):
+    for parts in (24, 132, 1320):
+        blocks = spark.sparkContext.parallelize(range(parts), parts)
+        tasks = histograms._merged(blocks, parts * 200_000, cores=12).getNumPartitions()
+        assert tasks >= 12 and parts * 200_000 / tasks <= histograms.MOST_ROWS_PER_TASK
+
+
+def test_a_binned_row_takes_a_byte_per_source_column(holdout):
+    rows = holdout.rows.withColumns({"fits": F.lit(True), "margin": F.lit(0.0)})
+    blocks = bins.Bins(rows, 32).pack(rows).collect()
+    assert sum(codes.nbytes for _, codes, _, _ in blocks) == 4 * rows.count()
