@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clientele.learning.boosting import Boosting, NewtonBoosting
 from clientele.learning.histograms import BinnedFit, is_worth_binning
 from clientele.learning.splits import SEED
-from clientele.learning.tree_files import as_model
+from clientele.learning.tree_files import as_gini_model, as_model
 from clientele.runtime import RollingCache
 
 # MLlib has no penalty on leaf values, so a least leaf size keeps single rows from being learnt.
@@ -47,19 +47,50 @@ class GradientBoosting(Estimator):
         learner, size, spark = self._learner, dataset.count(), dataset.sparkSession
         if not is_worth_binning(size):
             return learner.fit(dataset)
-        rows, trees = dataset.withColumns({"fits": F.lit(True), "margin": F.lit(0.0)}), []
         weights = [learner.getStepSize() if no else 1.0 for no in range(learner.getMaxIter())]
-        limits = learner.getMaxDepth(), learner.getMinInstancesPerNode(), learner.getMaxBins()
         with RollingCache(spark) as cache:
-            fit = BinnedFit(rows, size, learner.getMaxBins(), _slopes, cache)
+            fit, trees = BinnedFit(_fresh(dataset), size, learner.getMaxBins(), _slopes, cache), []
             for weight in weights:
-                tree = fit.best_tree(*limits)
+                tree = fit.best_tree(*_limits(learner))
                 # The first tree is fitted to the signs themselves, which are half their slopes.
                 trees.append(tree if trees else tree._replace(value=tree.value / 2))
                 fit.add(trees[-1], weight)
         return learner._copyValues(as_model(spark, trees, weights))
 
 
+class GiniTree(Estimator):
+    """Grows the tree that ``learner`` describes: through it, or over binned rows if they are many.
+
+    In MLlib every task reports totals for every node. Both grow in number with the rows of an
+    unpruned tree, so its work grows with their square. Over binned rows, small nodes have one task.
+    """
+
+    def __init__(self, learner: DecisionTreeClassifier):
+        super().__init__()
+        self._learner = learner
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        learner, size, spark = self._learner, dataset.count(), dataset.sparkSession
+        if not is_worth_binning(size):
+            return learner.fit(dataset)
+        with RollingCache(spark) as cache:
+            fit = BinnedFit(_fresh(dataset), size, learner.getMaxBins(), _labels, cache)
+            tree = fit.best_tree(*_limits(learner))
+        return learner._copyValues(as_gini_model(spark, tree))
+
+
+def _fresh(dataset: DataFrame) -> DataFrame:
+    return dataset.withColumns({"fits": F.lit(True), "margin": F.lit(0.0)})
+
+
+def _limits(learner: GBTClassifier | DecisionTreeClassifier) -> tuple[int, int, int]:
+    return learner.getMaxDepth(), learner.getMinInstancesPerNode(), learner.getMaxBins()
+
+
+def _labels(signs: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, None]:
+    return signs > 0, None
+
+
 def _slopes(signs: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, None]:
     """How fast the logistic loss falls, for margins that are half the log odds."""
     return 4 * signs / (1 + np.exp(np.minimum(2 * signs * margins, 700))), None
@@ -71,7 +102,7 @@ def logistic_model(c: float = 1.0) -> Estimator:
 
 def tree_model(seed: int = SEED) -> Estimator:
     """An unpruned Gini tree with leaves down to one row. 30 is MLlib's greatest depth."""
-    return DecisionTreeClassifier(impurity="gini", maxDepth=30, maxBins=64, seed=seed)
+    return GiniTree(DecisionTreeClassifier(impurity="gini", maxDepth=30, maxBins=64, seed=seed))
 
 
 def majority_model() -> Estimator:

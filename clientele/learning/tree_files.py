@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +32,9 @@ _NODE = """named_struct(
 # Squared targets and row counts are not kept. Neither predictions nor importances need them.
 _STEP = """'prediction', value, 'impurity', double('NaN'),
     'impurityStats', array(weight, weight * value, double('NaN')), 'rawCount', -1L"""
+_VOTE = """'prediction', double(value > 0.5), 'impurity', 2 * value * (1 - value),
+    'impurityStats', array(rint(weight * (1 - value)), rint(weight * value)),
+    'rawCount', bigint(weight)"""
 
 
 def write_trees(
@@ -62,6 +65,18 @@ def as_model(
         return GBTClassificationModel.read().session(spark).load(path)
 
 
+def as_gini_model(spark: SparkSession, tree: Tree) -> DecisionTreeClassificationModel:
+    """A tree that was fitted to labels of 0 and 1, whose Gini impurity is twice their variance."""
+    sizes = {"numFeatures": tree.bins.width, "numClasses": 2}
+    header = _header(spark, "classification.DecisionTreeClassificationModel", "gini", **sizes)
+    about_model = literal_frame(spark, [(header,)], struct(value=STRING))
+    nodes = _nodes(spark, [tree._replace(gain=2 * tree.gain)], _VOTE)
+    with scratch_folder(spark, shared_folder(spark)) as path:
+        about_model.coalesce(1).write.text(f"{path}/metadata")
+        nodes.select("nodeData.*").write.parquet(f"{path}/data")
+        return DecisionTreeClassificationModel.read().session(spark).load(path)
+
+
 def _header(spark: SparkSession, kind: str, impurity: str, **facts) -> str:
     return json.dumps(
         {
