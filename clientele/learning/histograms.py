@@ -32,6 +32,8 @@ MOST_CELLS_FETCHED = 1_000_000
 MOST_LEVELS_UNSHUFFLED = 10
 # A node is left to one task if it has at most so many rows, and at most half of all.
 MOST_ROWS_PER_BRANCH = 400_000
+# Testing one split on all rows is about so many times faster than moving each row down a level.
+MASKS_PER_LEVEL = 12
 
 # From signs and margins to each row's weighted target and its weight; None if all weigh 1.
 Gradients = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]]
@@ -212,6 +214,22 @@ def _within(nodes: np.ndarray, count: int, reached: np.ndarray) -> tuple[np.ndar
     return rows, slots.take(rows)
 
 
+def _rows_of(leaves: np.ndarray, routes: tuple, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that end in one of ``leaves``, and its place in those."""
+    depth, column, code, span, left = routes
+    if len(left) // 2 > MASKS_PER_LEVEL * depth:
+        return _within(leaves, len(left), _reached(routes, codes))
+    inner = np.flatnonzero(left != np.arange(len(left)))
+    values = {no: codes[:, no].copy() for no in set(column[inner])}
+    masks = {0: np.ones(len(codes), bool)}
+    for node in inner:
+        is_here = masks.pop(node)
+        goes_right = is_here & (values[column[node]] - code[node] < span[node])
+        masks[left[node]], masks[left[node] + 1] = is_here ^ goes_right, goes_right
+    rows = [np.flatnonzero(masks[leaf]) for leaf in leaves]
+    return np.concatenate(rows), np.repeat(np.arange(len(leaves)), list(map(len, rows)))
+
+
 def _totals(
     routes: tuple,
     nodes: np.ndarray,
@@ -228,7 +246,7 @@ def _totals(
         if not fits:
             errors += np.count_nonzero((margins > 0) != (signs > 0))
             continue
-        rows, slots = _within(nodes, len(routes[-1]), _reached(routes, codes))
+        rows, slots = _rows_of(nodes, routes, codes)
         targets, weights = gradients(signs.take(rows), margins.take(rows))
         starts, pairs = slots * width, _paired(targets, weights)
         for first, column in zip(firsts, codes.take(rows, axis=0).T):
@@ -248,7 +266,7 @@ def _by_share(
     leaves, found = np.concatenate(shares), []
     for fits, codes, signs, margins in blocks:
         if fits:
-            rows, slots = _within(leaves, len(routes[-1]), _reached(routes, codes))
+            rows, slots = _rows_of(leaves, routes, codes)
             slots = slots.astype(np.min_scalar_type(len(leaves)))
             found.append([slots, *(part.take(rows, axis=0) for part in (codes, signs, margins))])
     if not found:
