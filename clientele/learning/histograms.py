@@ -10,6 +10,7 @@ import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from clientele.learning.bins import ROWS_PER_BLOCK, Bins
 from clientele.learning.nodes import Nodes, Rules
+from clientele.learning.tally import Tally
 from clientele.runtime import RollingCache
 
 # With fewer rows, starting a level's job takes longer than its work, and MLlib's learners are used.
@@ -25,6 +27,8 @@ LEAST_ROWS = 100_000
 # A packed row takes some 25 bytes, and a task should be worth starting.
 LEAST_ROWS_PER_TASK = 100_000
 MOST_ROWS_PER_TASK = 2_000_000
+# Testing a split on fewer rows takes less time than calling NumPy for it.
+LEAST_ROWS_PER_BLOCK = 60_000
 # A wider level takes several passes. Above the second limit, a shuffle adds up the tasks' totals.
 MOST_CELLS_PER_PASS = 1_000_000
 MOST_CELLS_FETCHED = 1_000_000
@@ -35,10 +39,12 @@ MOST_LEVELS_UNSHUFFLED = 10
 MOST_ROWS_PER_BRANCH = 400_000
 MOST_SHARE_PER_BRANCH = 0.75
 # Testing one split on all rows is about so many times faster than moving each row down a level.
-MASKS_PER_LEVEL = 12
+MASKS_PER_LEVEL = 24
 
 # From signs and margins to each row's weighted target and its weight; None if all weigh 1.
 Gradients = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray | None]]
+# From a block's codes to some of its rows, and the group of each.
+Selection = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Tree(NamedTuple):
@@ -77,14 +83,13 @@ class BinnedFit:
         side_by_side: int = 1,
     ):
         self._bins, self._gradients = Bins(rows.where("fits"), most_bins), gradients
-        self._cache = cache
+        self._cache, self._size = cache, size
         self._branch_rows = min(MOST_ROWS_PER_BRANCH, int(size * MOST_SHARE_PER_BRANCH))
-        self._firsts = np.flatnonzero(self._bins.code == 0)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         own_cores = min(cores, 1 + math.ceil(cores / side_by_side))
         blocks = _merged(self._bins.pack(rows), size, own_cores)
         self._tasks = blocks.getNumPartitions()
-        self._store(blocks)
+        self._store(blocks.mapPartitions(_joined))
 
     def best_tree(self, max_depth: int, least_weight: float, most_bins: int) -> Tree:
         """The tree whose splits each lower the weighted variance of the targets most.
@@ -100,7 +105,8 @@ class BinnedFit:
 
         def totals_of(nodes: np.ndarray) -> np.ndarray:
             routes = self._routes(tree.cell, tree.left, tree.depths[nodes[0]])
-            return self._total(routes, nodes, kept)[0]
+            select, rows = partial(_rows_of, nodes, routes), tree.sums[-1, nodes].sum()
+            return self._total(select, len(nodes), rows, kept)[0]
 
         if max_depth:
             totals = np.add.reduceat(self._root, kept, axis=2)
@@ -114,29 +120,35 @@ class BinnedFit:
     def add(self, tree: Tree, rate: float) -> None:
         """Move each row's margin by ``rate`` times the value of its leaf."""
         routes = self._routes(tree.cell, tree.left, tree.levels)
-        self._store(self._blocks.map(partial(_moved, routes, rate * tree.value)))
+        leaves = np.flatnonzero(tree.left == np.arange(len(tree.left)))
+        self._store(self._blocks.map(partial(_moved, routes, leaves, rate * tree.value[leaves])))
 
     def _store(self, blocks: RDD) -> None:
-        root, every_cell = np.zeros(1, int), np.arange(len(self._bins.code))
+        every_cell = np.arange(len(self._bins.code))
         with self._cache.advancing(blocks) as self._blocks:
-            self._root, self.errors = self._total(self._routes(root, root, 0), root, every_cell)
+            self._root, self.errors = self._total(None, 1, self._size, every_cell)
 
     def _routes(self, cell: np.ndarray, left: np.ndarray, depth: int) -> tuple:
         return depth, self._bins.column[cell], self._bins.code[cell], self._bins.span[cell], left
 
-    def _total(self, routes: tuple, nodes: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, int]:
-        """Each node's targets, weights and rows from each ``kept`` cell on, and the errors."""
-        is_small = self._tasks * len(nodes) * len(kept) <= MOST_CELLS_FETCHED
+    def _total(
+        self, select: Selection | None, groups: int, rows: float, kept: np.ndarray
+    ) -> tuple[np.ndarray, int]:
+        """Each group's targets, weights and rows from each ``kept`` cell on, and the errors.
+
+        Up to ``rows`` rows are selected. Without a selection, all rows are one group.
+        """
+        is_small = self._tasks * groups * len(kept) <= MOST_CELLS_FETCHED
         pieces = 1 if is_small else math.isqrt(self._tasks) + 1
-        cells = self._firsts, len(self._bins.code), kept
-        total = partial(_totals, routes, nodes, cells, self._gradients, pieces)
+        layout = np.bincount(self._bins.column).tolist(), groups, int(rows) // self._tasks
+        total = partial(_totals, select, layout, kept, self._gradients, pieces)
         parts = self._blocks.mapPartitions(total)
         if is_small:
             sums = sum(piece for _, piece in parts.collect())
         else:
             added = parts.reduceByKey(np.add, pieces, int).collectAsMap()
             sums = np.concatenate([added[no] for no in range(pieces)])
-        return sums[:-1].reshape(-1, len(nodes), len(kept)), int(sums[-1])
+        return sums[:-1].reshape(-1, groups, len(kept)), int(sums[-1])
 
     def _finish(self, tree: Nodes, leaves: np.ndarray, rules: Rules) -> None:
         """Grow the branches below ``leaves``, each in the task that its rows are shuffled to."""
@@ -163,6 +175,22 @@ def _merged(blocks: RDD, size: int, cores: int) -> RDD:
     return blocks.coalesce(math.ceil(parts / each))
 
 
+def _joined(blocks: Iterable[tuple]) -> Iterator[tuple]:
+    """The same rows in fewer blocks. Rows that are fitted stay apart from the others."""
+
+    def join(fits: bool) -> tuple:
+        codes, signs, margins = map(np.concatenate, zip(*held.pop(fits)))
+        # A split reads one column of many rows, so the codes of a column lie together.
+        return fits, np.asfortranarray(codes), signs, margins
+
+    held = {}
+    for fits, *parts in blocks:
+        held.setdefault(fits, []).append(parts)
+        if sum(len(codes) for codes, *_ in held[fits]) >= LEAST_ROWS_PER_BLOCK:
+            yield join(fits)
+    yield from map(join, list(held))
+
+
 def _even_shares(sizes: np.ndarray, count: int) -> list[list[int]]:
     """The places of ``sizes`` in ``count`` shares; each, largest first, joins the smallest."""
     shares, loads = [[] for _ in range(count)], np.zeros(count)
@@ -173,21 +201,63 @@ def _even_shares(sizes: np.ndarray, count: int) -> list[list[int]]:
     return shares
 
 
-def _reached(routes: tuple, codes: np.ndarray, node: np.ndarray | int = 0) -> np.ndarray:
-    """The node in which each row ends, if it sets out from ``node``."""
+def _reached(routes: tuple, codes: np.ndarray) -> np.ndarray:
+    """The node in which each row ends, found by walking all rows down level by level."""
     depth, column, code, span, left = routes
-    firsts = np.arange(0, codes.size, codes.shape[1])
+    by_column, firsts = codes.ravel("F"), column * len(codes)
+    rows, node = np.arange(len(codes)), np.zeros(len(codes), int)
     for _ in range(depth):
         # Codes are unsigned, so one below the split's own wraps round to beyond its span.
-        beyond = codes.take(firsts + column.take(node)) - code.take(node)
+        beyond = by_column.take(firsts.take(node) + rows) - code.take(node)
         node = left.take(node) + (beyond < span.take(node))
-    return np.broadcast_to(node, len(codes))
+    return node
+
 
+def _is_small(routes: tuple) -> bool:
+    depth, *_, left = routes
+    return len(left) // 2 <= MASKS_PER_LEVEL * depth
 
-def _moved(routes: tuple, steps: np.ndarray, block: tuple) -> tuple:
+
+def _masks(routes: tuple, codes: np.ndarray) -> dict[int, np.ndarray]:
+    """For each leaf, whether each row ends in it."""
+    _, column, code, span, left = routes
+    inner = np.flatnonzero(left != np.arange(len(left)))
+    splits = (part[inner].tolist() for part in (left, column, code, span))
+    columns, masks = list(codes.T), {0: np.ones(len(codes), bool)}
+    for node, child, no, first, count in zip(inner.tolist(), *splits):
+        is_here = masks.pop(node)
+        goes_right = columns[no] - first < count
+        goes_right &= is_here
+        is_here ^= goes_right
+        masks[child], masks[child + 1] = is_here, goes_right
+    return masks
+
+
+def _places(leaves: np.ndarray, routes: tuple, codes: np.ndarray) -> np.ndarray:
+    """The place of each row's leaf in ``leaves``, counted from 1; 0 if it ends in another."""
+    kind = np.min_scalar_type(len(leaves))
+    numbers = np.arange(1, len(leaves) + 1, dtype=kind)
+    if not _is_small(routes):
+        place_of = np.zeros(len(routes[-1]), kind)
+        place_of[leaves] = numbers
+        return place_of.take(_reached(routes, codes))
+    places, masks = np.zeros(len(codes), kind), _masks(routes, codes)
+    for number, leaf in zip(numbers, leaves.tolist()):
+        places += masks[leaf].view(np.uint8) * number
+    return places
+
+
+def _rows_of(leaves: np.ndarray, routes: tuple, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that end in one of ``leaves``, and its place in those."""
+    places = _places(leaves, routes, codes)
+    rows = np.flatnonzero(places > 0)
+    return rows, places.take(rows) - 1
+
+
+def _moved(routes: tuple, leaves: np.ndarray, steps: np.ndarray, block: tuple) -> tuple:
     _freeze_imports()
     fits, codes, signs, margins = block
-    return fits, codes, signs, margins + steps.take(_reached(routes, codes))
+    return fits, codes, signs, margins + steps.take(_places(leaves, routes, codes) - 1)
 
 
 def _freeze_imports() -> None:
@@ -208,56 +278,30 @@ def _paired(targets: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
     return pairs
 
 
-def _within(nodes: np.ndarray, count: int, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that have reached one of ``nodes``, of ``count`` in all; and its place in those."""
-    slot_of = np.full(count, -1)
-    slot_of[nodes] = np.arange(len(nodes))
-    slots = slot_of.take(reached)
-    rows = np.flatnonzero(slots >= 0)
-    return rows, slots.take(rows)
-
-
-def _rows_of(leaves: np.ndarray, routes: tuple, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that end in one of ``leaves``, and its place in those."""
-    depth, column, code, span, left = routes
-    if len(left) // 2 > MASKS_PER_LEVEL * depth:
-        return _within(leaves, len(left), _reached(routes, codes))
-    inner = np.flatnonzero(left != np.arange(len(left)))
-    values = {no: codes[:, no].copy() for no in set(column[inner])}
-    masks = {0: np.ones(len(codes), bool)}
-    for node in inner:
-        is_here = masks.pop(node)
-        goes_right = is_here & (values[column[node]] - code[node] < span[node])
-        masks[left[node]], masks[left[node] + 1] = is_here ^ goes_right, goes_right
-    rows = [np.flatnonzero(masks[leaf]) for leaf in leaves]
-    return np.concatenate(rows), np.repeat(np.arange(len(leaves)), list(map(len, rows)))
-
-
 def _totals(
-    routes: tuple,
-    nodes: np.ndarray,
-    cells: tuple,
+    select: Selection | None,
+    layout: tuple,
+    kept: np.ndarray,
     gradients: Gradients,
     pieces: int,
     blocks: Iterable[tuple],
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """One task's sums for ``nodes``, followed by its errors, in numbered pieces."""
+    """One task's sums for the selected rows, followed by its errors, in numbered pieces."""
     _freeze_imports()
-    firsts, width, kept = cells
-    sums, counts, errors = np.zeros(len(nodes) * width, complex), np.zeros(len(nodes) * width), 0
+    tally, errors = Tally(*layout), 0
     for fits, codes, signs, margins in blocks:
         if not fits:
             errors += np.count_nonzero((margins > 0) != (signs > 0))
             continue
-        rows, slots = _rows_of(nodes, routes, codes)
-        targets, weights = gradients(signs.take(rows), margins.take(rows))
-        starts, pairs = slots * width, _paired(targets, weights)
-        for first, column in zip(firsts, codes.take(rows, axis=0).T):
-            np.add.at(sums[first:], places := starts + column, pairs)
-            if weights is not None:
-                np.add.at(counts[first:], places, 1.0)
-    by_cell = np.stack([sums.real, sums.imag, counts if counts.any() else sums.imag])
-    by_bin = np.add.reduceat(by_cell.reshape(3, len(nodes), width), kept, axis=2)
+        group, columns = np.zeros(len(codes), np.uint8), codes.T
+        if select:
+            rows, group = select(codes)
+            columns, signs, margins = (part.take(rows, -1) for part in (columns, signs, margins))
+        targets, weights = gradients(signs, margins)
+        ones = [] if weights is None else [np.ones(len(group))]
+        tally.add(group, columns, _paired(targets, weights), *ones)
+    sums, counts = (np.add.reduceat(tally.sums(term), kept, axis=1) for term in (0, 1))
+    by_bin = np.stack([sums.real, sums.imag, counts if counts.any() else sums.imag])
     return enumerate(np.array_split(np.append(by_bin, errors), pieces))
 
 
@@ -266,20 +310,21 @@ def _by_share(
 ) -> Iterator[tuple[int, tuple]]:
     """One task's rows in the nodes of each share, with the place of their node in it."""
     _freeze_imports()
-    leaves, found = np.concatenate(shares), []
+    leaves, firsts = np.concatenate(shares), np.cumsum([0, *map(len, shares[:-1])])
+    found = [[] for _ in shares]
     for fits, codes, signs, margins in blocks:
         if fits:
             rows, slots = _rows_of(leaves, routes, codes)
-            slots = slots.astype(np.min_scalar_type(len(leaves)))
-            found.append([slots, *(part.take(rows, axis=0) for part in (codes, signs, margins))])
-    if not found:
-        return
-    slots, *parts = map(np.concatenate, zip(*found))
-    order, firsts = slots.argsort(kind="stable"), np.cumsum([0, *map(len, shares[:-1])])
-    for no, rows in enumerate(np.split(order, np.searchsorted(slots.take(order), firsts[1:]))):
-        if len(rows):
-            own = [part.take(rows, axis=0) for part in parts]
-            yield no, (origin, slots.take(rows) - int(firsts[no]), *own)
+            order = slots.argsort(kind="stable")
+            rows, slots = rows.take(order), slots.take(order)
+            parts = [slots, *(part.take(rows, -1) for part in (codes.T, signs, margins))]
+            for no, (start, end) in enumerate(pairwise([*slots.searchsorted(firsts), len(rows)])):
+                if start < end:
+                    found[no].append([part[..., start:end] for part in parts])
+    for no, own in enumerate(found):
+        if own:
+            slots, *parts = (np.concatenate(part, axis=-1) for part in zip(*own))
+            yield no, (origin, slots - int(firsts[no]), *parts)
 
 
 def _branches(
@@ -287,25 +332,33 @@ def _branches(
 ) -> Iterator[tuple[int, tuple]]:
     """The number of the share whose rows this task holds, and the nodes grown from its roots."""
     _freeze_imports()
-    parcels = sorted(parcels, key=lambda parcel: parcel[1][0])
-    no = parcels[0][0]
-    reached, codes, signs, margins = map(np.concatenate, zip(*(rows[1:] for _, rows in parcels)))
-    tree, pairs, width = Nodes(*roots[no]), _paired(*gradients(signs, margins)), len(rules.kept)
-    bin_of = np.searchsorted(rules.kept, np.arange(len(splits[1])), side="right") - 1
-    bin_of, firsts = bin_of.astype(np.min_scalar_type(width)), np.flatnonzero(splits[1] == 0)
-    bins = np.stack([bin_of[first:].take(column) for first, column in zip(firsts, codes.T)], axis=1)
+    if not (parcels := sorted(parcels, key=lambda parcel: parcel[1][0])):
+        return
+    no, received = parcels[0][0], zip(*(rows[1:] for _, rows in parcels))
+    slots, columns, signs, margins = (np.concatenate(part, axis=-1) for part in received)
+    tree, pairs = Nodes(*roots[no]), _paired(*gradients(signs, margins))
+    column, code, span = splits
+    sizes = np.bincount(column).tolist()
+    by_root = np.split(slots.argsort(kind="stable"), np.bincount(slots).cumsum()[:-1])
+    rows_in = dict(enumerate(by_root))
 
     def totals_of(nodes: np.ndarray) -> np.ndarray:
-        nonlocal reached
-        reached = _reached((1, *(part[tree.cell] for part in splits), tree.left), codes, reached)
-        rows, slots = _within(nodes, len(tree.left), reached)
-        sums = np.zeros(len(nodes) * width, complex)
+        """Rows are divided only on the way to ``nodes``, so those of leaves are left alone."""
+        inner = np.flatnonzero(tree.left != np.arange(len(tree.left)))
+        parent_of = np.full(len(tree.left), -1)
+        parent_of[tree.left[inner]] = parent_of[tree.left[inner] + 1] = inner
+        for parent in filter(rows_in.__contains__, parent_of[nodes].tolist()):
+            rows, cell, child = rows_in.pop(parent), tree.cell[parent], int(tree.left[parent])
+            is_right = columns[column[cell]].take(rows) - code[cell] < span[cell]
+            rows_in[child], rows_in[child + 1] = rows.compress(~is_right), rows.compress(is_right)
+        own = [rows_in[node] for node in nodes.tolist()]
+        rows, group = np.concatenate(own), np.repeat(np.arange(len(own)), list(map(len, own)))
+        tally = Tally(sizes, len(nodes), len(rows))
         for start in range(0, len(rows), ROWS_PER_BLOCK):
             block = slice(start, start + ROWS_PER_BLOCK)
-            starts, terms = slots[block] * width, pairs.take(rows[block])
-            for column in bins.take(rows[block], axis=0).T:
-                np.add.at(sums, starts + column, terms)
-        return np.stack([sums.real, sums.imag]).reshape(2, len(nodes), width)
+            tally.add(group[block], columns.take(rows[block], 1), pairs.take(rows[block]))
+        sums = np.add.reduceat(tally.sums(0), rules.kept, axis=1)
+        return np.stack([sums.real, sums.imag])
 
     nodes = np.arange(len(tree.left))
     tree.grow(nodes, totals_of(nodes), rules, totals_of)
